@@ -21,6 +21,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """`value` as a generator of one row.
+
+    Spark copies a projection into each later filter on it, but not a generator, so a costly value that
+    is selected this way is computed once.
+    """
+    return F.explode(F.array(value))
+
+
 def ordered_list(value: Column, *order: Column) -> Column:
     """Aggregate a group's non-null values into an array that is sorted by `order`."""
     keys = [key.alias(f"key_{index}") for index, key in enumerate(order)]
@@ -29,7 +38,7 @@ def ordered_list(value: Column, *order: Column) -> Column:
 
 
 def term_counts(terms: Column) -> Column:
-    """The distinct elements of an array with their counts, as ``(term, tf)`` in term order."""
+    """The distinct elements of an array with their counts, as ``(term, tf)`` in no particular order."""
 
     def count_runs(ordered: Column) -> Column:
         marks = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i + 1))
@@ -44,7 +53,18 @@ def term_counts(terms: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(terms), count_runs)
+    def count(listed: Column) -> Column:
+        ones = F.array_repeat(F.lit(1).cast("bigint"), F.size(listed))
+        each_once = F.arrays_zip(listed.alias("term"), ones.alias("tf"))
+        has_repeats = F.size(F.array_distinct(listed)) < F.size(listed)
+        return F.when(has_repeats, let(F.sort_array(listed), count_runs)).otherwise(each_once)
+
+    return let(terms, count)
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def sum_of_squares(counts: Column) -> Column:

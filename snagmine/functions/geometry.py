@@ -1,5 +1,6 @@
 """Distances between a row's point and a list of cluster centres."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -12,13 +13,13 @@ from snagmine.functions.arrays import let
 TIE_TOLERANCE = 1e-9
 
 
-def squared_distance(a: Column, b: Column, dimensions: int) -> Column:
-    """The squared Euclidean distance between two arrays of coordinates."""
-    gaps = (a[axis] - b[axis] for axis in range(dimensions))
+def squared_distance(point: Sequence[Column], centre: Column) -> Column:
+    """The squared Euclidean distance from a point's coordinates to those in an array."""
+    gaps = (coordinate - centre[axis] for axis, coordinate in enumerate(point))
     return reduce(add, (gap * gap for gap in gaps))
 
 
-def nearest_centre(point: Column, centres: Column, dimensions: int) -> Column:
+def nearest_centre(point: Sequence[Column], centres: Column) -> Column:
     """``(cluster_id, squared_distance)`` of the nearest centre; ties go to the lower position."""
 
     def choose(distances: Column) -> Column:
@@ -31,4 +32,4 @@ def nearest_centre(point: Column, centres: Column, dimensions: int) -> Column:
             lambda at: F.struct(at.alias("cluster_id"), F.get(distances, at).alias("squared_distance")),
         )
 
-    return let(F.transform(centres, lambda centre: squared_distance(point, centre, dimensions)), choose)
+    return let(F.transform(centres, lambda centre: squared_distance(point, centre)), choose)

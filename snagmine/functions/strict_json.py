@@ -13,35 +13,45 @@ from snagmine.functions.arrays import let
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SEAL = "_seal"
+# The type for an object whose fields are not declared.
+ANY_OBJECT = "map<string, string>"
 
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
-def _parse_sealed(text: Column, object_type: str) -> Column:
-    # The text is parsed as the first of two list elements. The second holds the text's own hash, so
-    # the parser reaches it only if the text is one complete value.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
-    return let(
-        F.from_json(sealed, f"array<{object_type}>", STANDARD_JSON),
-        lambda pair: F.when(F.get(pair, 1)[SEAL] == seal, F.get(pair, 0)),
-    )
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The declared `fields` (in DDL) of a JSON object; null if the text is anything but one object."""
-    return _parse_sealed(text, f"struct<{fields}, {SEAL} string>")
+def object_type(fields: str) -> str:
+    """The type to parse an object as, given its declared fields in DDL."""
+    return f"struct<{fields}, {SEAL} string>"
 
 
-def parse_any_object(text: Column) -> Column:
-    """All top-level fields of a JSON object as a map to text; null if it is anything but one object."""
-    return _parse_sealed(text, "map<string, string>")
+def parse_sealed(text: Column, data_type: str) -> Column:
+    """Parse a text as the first of two list elements, for `unseal` to check.
+
+    The second element holds the text's own hash, so the parser reaches it only if the text is one complete value.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(sealed, f"array<{data_type}>", STANDARD_JSON)
+
+
+def unseal(parsed: Column, text: Column) -> Column:
+    """The object that `parse_sealed` found in a text; null if the text is anything but one object."""
+    return F.when(F.get(parsed, 1)[SEAL] == _seal(text), F.get(parsed, 0))
+
+
+def parse_object(text: Column, data_type: str = ANY_OBJECT) -> Column:
+    """Both steps in one expression, which is handier but slower per row."""
+    return let(text, lambda bound: let(parse_sealed(bound, data_type), lambda parsed: unseal(parsed, bound)))
 
 
 def quote_fractions(text: Column, fields: Iterable[str]) -> Column:
     """Put quotes around bare fractions in the given fields, so that version 3.10 keeps its zero."""
     field = r'("(?:' + "|".join(fields) + r')"\s*:\s*)'
-    return F.regexp_replace(text, rf"{field}({_FRACTION})(?=\s*[,}}])", '$1"$2"')
+    quoted = F.regexp_replace(text, rf"{field}({_FRACTION})(?=\s*[,}}])", '$1"$2"')
+    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
 
 
 def mark_quoted_objects(text: Column) -> Column:

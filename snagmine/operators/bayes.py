@@ -1,11 +1,12 @@
 """Multinomial naive Bayes whose model is a pair of tables.
 
-``pyspark.ml`` keeps a dense matrix of classes by terms on the Spark driver, which a vocabulary of one-off
+``pyspark.ml`` keeps a dense matrix of classes by terms on one machine, which a vocabulary of one-off
 codes outgrows. Here only the pairs of class and term that occur are stored, and scoring is a join.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,13 +92,13 @@ class NaiveBayes:
             .agg(F.collect_set(entry).alias("evidence"))
         )
 
-    def save(self, folder: str) -> "NaiveBayes":
+    def save(self, folder: str) -> Self:
         """Write the model and return the written copy. The classes go last and mark it as complete."""
         terms = write_output(self.terms, folder, "terms")
-        return NaiveBayes(write_output(self.classes, folder, "classes"), terms, self.by)
+        return replace(self, classes=write_output(self.classes, folder, "classes"), terms=terms)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         terms = read_output(spark, folder, "terms")
         return cls(read_output(spark, folder, "classes"), terms, tuple(terms.drop("term", "evidence").columns))
 

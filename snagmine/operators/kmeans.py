@@ -2,21 +2,24 @@
 
 Scores are whole numbers, so very many bugs share a point. Every fit therefore runs on sites: the distinct
 points, each weighted by its number of bugs. The result is that of clustering the bugs themselves, but
-the rounds read a table that grows far more slowly than the tracker, and a crowded point is one row.
+the iterations read a table that grows far more slowly than the tracker, and a crowded point is one row.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from typing import Self
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import constant
 from snagmine.functions.geometry import nearest_centre
+from snagmine.parallel import side_by_side
 from snagmine.scratch import local_table, materialize
 from snagmine.sources.tables import read_output, write_output
 
@@ -24,11 +27,17 @@ log = logging.getLogger(__name__)
 
 PLANE = ("x", "y")
 N_CLUSTERS = 25
-MAX_ROUNDS = 20
-# How many of the farthest sites one pass of the farthest-first start brings to the Spark driver.
+MAX_ITERATIONS = 20
+# How many of the farthest sites one pass of the farthest-first start fetches.
 SHORTLIST = 2000
 
 
+@cache
+def _nearest(axes: tuple[str, ...]) -> Column:
+    """The assignment to the list in ``_centres``, built once for all the iterations of a fit."""
+    return F.inline(F.array(nearest_centre([F.col(axis) for axis in axes], F.col("_centres"))))
+
+
 @dataclass(frozen=True)
 class Centres:
     """Cluster centres over the columns `axes`. A centre's position in `points` is its cluster id."""
@@ -38,8 +47,8 @@ class Centres:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of the nearest centre and the ``squared_distance`` to it."""
-        centres = constant(self.points, "array<array<double>>")
-        return rows.select("*", F.inline(F.array(nearest_centre(F.array(*self.axes), centres, len(self.axes)))))
+        with_centres = rows.withColumn("_centres", constant(self.points, "array<array<double>>"))
+        return with_centres.select("*", _nearest(self.axes)).drop("_centres")
 
     def with_centre(self, assigned: DataFrame) -> DataFrame:
         """Add ``centre``, the coordinates of each row's cluster."""
@@ -66,7 +75,7 @@ class Centres:
         return write_output(self.table(spark).coalesce(1), output_dir, "centres")
 
     @classmethod
-    def load(cls, spark: SparkSession, output_dir: str) -> "Centres":
+    def load(cls, spark: SparkSession, output_dir: str) -> Self:
         table = read_output(spark, output_dir, "centres")
         axes = tuple(column.removeprefix("centre_") for column in table.columns[1:])
         return cls(axes, [list(row[1:]) for row in sorted(table.collect())])
@@ -81,19 +90,19 @@ def _axes(sites: DataFrame) -> tuple[str, ...]:
     return tuple(sites.drop("n_bugs").columns)
 
 
-def fit_seeded(sites: DataFrame, *, seed: int, k: int = N_CLUSTERS, max_rounds: int = MAX_ROUNDS) -> Centres:
+def fit_seeded(sites: DataFrame, *, seed: int, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS) -> Centres:
     """At most `k` centres from a random k-means|| start."""
     axes = _axes(sites)
     if sites.isEmpty():
         return Centres(axes, [])
     features = sites.select(array_to_vector(F.array(*axes)).alias("features"), "n_bugs")
-    model = KMeans(k=k, maxIter=max_rounds, seed=seed, weightCol="n_bugs").fit(features)
+    model = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="n_bugs").fit(features)
     return Centres(axes, [centre.tolist() for centre in model.clusterCenters()])
 
 
-def fit_repeatable(sites: DataFrame, *, k: int = N_CLUSTERS, rounds: int = MAX_ROUNDS) -> Centres:
+def fit_repeatable(sites: DataFrame, *, k: int = N_CLUSTERS, iterations: int = MAX_ITERATIONS) -> Centres:
     """At most `k` centres that are the same, and numbered the same, in every run on the same points."""
-    return refine(sites, farthest_first(sites, k), rounds)
+    return refine(sites, farthest_first(sites, k), iterations)
 
 
 def farthest_first(sites: DataFrame, k: int, shortlist: int = SHORTLIST) -> Centres:
@@ -122,10 +131,10 @@ def farthest_first(sites: DataFrame, k: int, shortlist: int = SHORTLIST) -> Cent
     return Centres(axes, chosen)
 
 
-def refine(sites: DataFrame, centres: Centres, rounds: int) -> Centres:
-    """Move each centre to the mean of its bugs, `rounds` times or until none moves."""
+def refine(sites: DataFrame, centres: Centres, iterations: int) -> Centres:
+    """Move each centre to the mean of its bugs, `iterations` times or until none moves."""
     mean = F.array(*(F.sum(F.col(axis) * F.col("n_bugs")) / F.sum("n_bugs") for axis in centres.axes))
-    for _ in range(rounds):
+    for _ in range(iterations):
         means = dict(centres.assign(sites).groupBy("cluster_id").agg(mean).collect())
         moved = [means.get(cluster, point) for cluster, point in enumerate(centres.points)]
         if moved == centres.points:
@@ -144,16 +153,30 @@ class Trial:
 
 
 def sweep_cluster_count(
-    sites: DataFrame, *, seed: int, start: int = N_CLUSTERS, step: int = 5, max_k: int = 50, threshold: float = 5.0
+    sites: DataFrame,
+    *,
+    seed: int,
+    start: int = N_CLUSTERS,
+    step: int = 5,
+    max_k: int = 50,
+    threshold: float = 5.0,
+    parallelism: int = 6,
 ) -> list[Trial]:
-    """Fit with a growing k until the error is below `threshold` or k is `max_k`. The last fit is the choice."""
-    trials = []
-    for k in range(start, max_k + 1, step):
+    """Fit with a growing k until the error is below `threshold` or k is `max_k`. The last fit is the choice.
+
+    One fit rarely fills a cluster, so `parallelism` values of k are tried at a time.
+    """
+
+    def attempt(k: int) -> Trial:
         centres = fit_seeded(sites, seed=seed, k=k)
-        if not centres.points:
-            break
-        trials.append(Trial(k, centres, centres.total_cost(sites)))
-        log.info("%d clusters leave an error of %s", k, trials[-1].cost)
-        if trials[-1].cost < threshold:
-            break
+        return Trial(k, centres, centres.total_cost(sites))
+
+    trials: list[Trial] = []
+    waiting = [] if sites.isEmpty() else [partial(attempt, k) for k in range(start, max_k + 1, step)]
+    for first in range(0, len(waiting), parallelism):
+        for trial in side_by_side(sites.sparkSession, *waiting[first : first + parallelism]):
+            log.info("%d clusters leave an error of %s", trial.k, trial.cost)
+            trials.append(trial)
+            if trial.cost < threshold:
+                return trials
     return trials

@@ -7,10 +7,12 @@ that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity
 * A document's *reach* on a path is the part of its squared length that it can still share, that is, all
   but the terms which the path skips. The cosine is at most the root of the product of both reaches, so a
   document takes only the paths on which its reach is at least the squared threshold.
-* On each path a probe is compared with the few bugs of greatest reach. The next bug's reach bounds all
-  the others. Only if that bound beats the probe's best match is the path split by one more shared term.
+* On each path a probe meets a fixed number of bugs, those of greatest reach. The next bug's reach bounds
+  all the others. Only if that bound beats the probe's best match is the path split by one more term.
+* Bit signatures rule out most of the bugs that a probe meets before their terms are fetched.
 
-Each step pairs a probe with a bounded number of bugs per path, and no bug that could win is left out.
+Long documents, such as pasted traces, would split into too many paths. They stay on paths of one term and
+meet everything there.
 """
 
 import logging
@@ -29,9 +31,15 @@ from snagmine.scratch import materialize
 log = logging.getLogger(__name__)
 
 MIN_COSINE = 0.8
-# How many bugs a probe meets per path. The number doubles with each split, up to the second value.
-FIRST_WIDTH = 64
-MAX_WIDTH = 512
+# How many bugs a probe meets per path, and the most distinct terms with which a document is still split.
+WIDTH = 128
+SPLIT_UP_TO = 24
+# A signature gives each term's share of the squared length to this many binary digits.
+SHARE_DIGITS = 8
+
+# A document on a path: hashes of the path's terms and of its counts of them, the squared sum of those
+# counts, the number of its terms that lie behind it, and the cosine that a match must reach.
+_PATH_STATE = ("is_bug", "doc", "path", "counts", "mass", "passed", "floor")
 
 
 def nearest_bugs(
@@ -40,89 +48,86 @@ def nearest_bugs(
     keys: Sequence[str] = (),
     *,
     min_cosine: float = MIN_COSINE,
-    width: int = FIRST_WIDTH,
+    width: int = WIDTH,
+    split_up_to: int = SPLIT_UP_TO,
 ) -> DataFrame:
     """`keys`, ``id``, ``nearest_id`` and ``cosine`` for each probe that has a bug of at least `min_cosine`.
 
     Both sides have ``id`` and ``terms`` and are read twice; `keys` and ``id`` together identify a probe.
-    A probe never matches the bug with its own id. Ties may fall either way.
+    A probe never matches the bug with its own id. Ties may fall either way. `width` and `split_up_to`
+    change the cost of the search but not the cosines that it finds.
     """
     if width < 2:
         raise ValueError("width must be at least 2, since one of the bugs met may be the probe itself")
-    floor = min_cosine - TIE_TOLERANCE
-    probe_vectors, bug_vectors = _ordered_vectors(
-        probes.select(F.struct(*keys, "id").alias("doc"), "terms"), corpus.select(F.col("id").alias("doc"), "terms")
+    documents = (
+        probes.select(F.lit(False).alias("is_bug"), *keys, "id", "terms")
+        .unionByName(corpus.select(F.lit(True).alias("is_bug"), "id", "terms"), allowMissingColumns=True)
+        .select("is_bug", F.struct(*keys, "id").alias("doc"), "terms")
     )
-    probe_paths, bug_paths = _branch(_roots(probe_vectors, floor)), _branch(_roots(bug_vectors, floor))
-    found = []
+    vectors = _vectors(documents).withColumn("is_long", F.size("entries") > split_up_to)
+    root = {"path": 0, "counts": 0, "mass": 0.0, "passed": 0, "floor": min_cosine - TIE_TOLERANCE}
+    paths = _branch(vectors.withColumns({name: F.lit(value) for name, value in root.items()}))
+
+    is_bug, is_long = F.col("is_bug"), F.col("is_long")
+    meetings = [
+        lookup(_as_bugs(paths.where(is_bug)), paths.where(~is_bug & is_long), "path"),
+        lookup(paths.where(~is_bug & ~is_long), _as_bugs(paths.where(is_bug & is_long)), "path"),
+    ]
+    paths, found = paths.where(~is_long), []
     while True:
-        ranked = top_per_group(bug_paths, ["path", "ending"], [F.desc("reach"), "doc"], width + 1, "rank")
-        needed = F.col("ending").isNull() | (F.col("rank") <= 2)
-        leaders = materialize(
-            ranked.where(needed).select("path", "rank", F.col("doc").alias("bug"), F.col("reach").alias("bug_reach"))
-        )
-        meetings = (
-            lookup(probe_paths, leaders, "path")
-            .withColumn("bound", F.sqrt(F.col("reach") * F.col("bug_reach")))
-            .where(F.col("bound") >= F.col("floor"))
-        )
-        found.append(materialize(_best_matches(meetings, probe_vectors, bug_vectors)))
-
-        unsettled = materialize(
-            meetings.where(F.col("rank") > width)
-            .join(found[-1].select("doc", "cosine"), "doc", "left")
-            .withColumn("floor", F.coalesce(F.col("cosine") + TIE_TOLERANCE, F.col("floor")))
-            .where(F.col("bound") >= F.col("floor"))
-            .select(*_PATH_STATE)
-        )
+        leaders = _leaders(paths.where(is_bug), width)
+        meetings.append(lookup(paths.where(~is_bug), leaders, "path"))
+        found.append(materialize(_best_matches(meetings, vectors)))
+        unsettled = _unsettled(paths.where(~is_bug), leaders.where(F.col("rank") > width), found[-1])
         if unsettled.isEmpty():
             break
-        crowded = materialize(lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi"))
-        probe_paths = _branch(unsettled.join(probe_vectors, "doc"))
-        bug_paths = _branch(crowded.join(bug_vectors, "doc"))
-        width = max(width, min(2 * width, MAX_WIDTH))
+        crowded = lookup(paths.where(is_bug), unsettled.select("path").distinct(), "path", "left_semi")
+        states = unsettled.unionByName(crowded.select(*_PATH_STATE))
+        paths, meetings = _branch(states.join(vectors, ["is_bug", "doc"])), []
 
     log.info("Nearest bugs found on paths of up to %d terms", len(found))
     best = _best_per_probe(reduce(DataFrame.unionByName, found))
     return best.select("doc.*", F.col("bug").alias("nearest_id"), "cosine")
 
 
-def _ordered_vectors(probes: DataFrame, bugs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides as ``(doc, norm2, entries)``, with only the terms that both sides have, rarest first.
+def _vectors(documents: DataFrame) -> DataFrame:
+    """Each document's ``norm2``, ``signature`` and ``entries``: the terms that both sides have, rarest first.
 
-    An entry is ``(term, tf, rest)``, where ``rest`` is the squared length from that entry on.
+    An entry is ``(term, tf, rest)``, with the term as a 64-bit hash and the squared length from there on.
     """
-    held_by_probes, held_by_bugs = (
-        side.select(F.explode(F.array_distinct("terms")).alias("term"), F.lit(side is bugs).alias("in_bug"))
-        for side in (probes, bugs)
-    )
-    n_pairs = F.count_if(F.col("in_bug")).cast("double") * F.count_if(~F.col("in_bug"))
+    is_bug = F.col("is_bug")
     shared = materialize(
-        held_by_probes.unionByName(held_by_bugs).groupBy("term").agg(n_pairs.alias("n_pairs")).where("n_pairs > 0")
+        documents.select(is_bug, F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy(F.xxhash64("term").alias("term"))
+        .agg((F.count_if(is_bug).cast("double") * F.count_if(~is_bug)).alias("n_pairs"))
+        .where(F.col("n_pairs") > 0)
+    )
+    counts = documents.select(is_bug, "doc", F.inline(count_vector(F.col("terms"))))
+    commonest_first = Window.partitionBy("is_bug", "doc").orderBy(F.desc("n_pairs"), "term")
+    vectors = (
+        lookup(counts.withColumn("term", F.xxhash64("term")), shared, "term")
+        .withColumn("rest", F.sum(F.col("tf") * F.col("tf")).over(commonest_first))
+        .groupBy("is_bug", "doc", "norm2")
+        .agg(ordered_list(F.struct("term", "tf", "rest"), -F.col("rest")).alias("entries"), _signature())
     )
-
-    def ordered(side: DataFrame) -> DataFrame:
-        entries = lookup(side.select("doc", F.inline(count_vector(F.col("terms")))), shared, "term")
-        commonest_first = Window.partitionBy("doc").orderBy(F.desc("n_pairs"), F.desc("term"))
-        return (
-            entries.withColumn("rest", F.sum(F.col("tf") * F.col("tf")).over(commonest_first))
-            .groupBy("doc", "norm2")
-            .agg(ordered_list(F.struct("term", "tf", "rest"), -F.col("rest")).alias("entries"))
-        )
-
     # Of bugs with the same entries the shortest always wins, or the next if the shortest is the probe itself.
-    distinct_bugs = top_per_group(ordered(bugs), ["entries"], ["norm2", "doc"], 2, "rank").drop("rank")
-    return materialize(ordered(probes)), materialize(distinct_bugs)
+    distinct_bugs = top_per_group(vectors.where(is_bug), ["entries"], ["norm2", "doc"], 2, "rank").drop("rank")
+    return materialize(vectors.where(~is_bug).unionByName(distinct_bugs))
 
 
-# A document on a path: its counts of the path's terms and their squared sum, the number of entries that
-# it has passed, and the cosine that a match must reach.
-_PATH_STATE = ("doc", "path", "counts", "mass", "passed", "floor")
+def _signature() -> Column:
+    """Aggregate terms to one of 64 bits each: a mask of all, then a mask per binary digit of their shares."""
+    bit = F.expr("shiftleft(1L, int(term & 63))")
+    share = F.floor(F.col("tf") * F.col("tf") / F.col("norm2") * (2**SHARE_DIGITS - 1))
+    digits = (F.bit_or(bit * F.bit_get(share, F.lit(digit))) for digit in range(SHARE_DIGITS))
+    return F.array(F.bit_or(bit), *digits).alias("signature")
 
 
-def _roots(vectors: DataFrame, floor: float) -> DataFrame:
-    empty = {"path": "", "counts": "", "mass": 0.0, "passed": 0, "floor": floor}
-    return vectors.withColumns({name: F.lit(value) for name, value in empty.items()})
+def _shareable(own: Column, other: Column) -> Column:
+    """At most this part of a document is shared: the terms on a bit that the other lacks are surely not."""
+    lacking = F.bitwise_not(other[0])
+    lost = sum(F.bit_count(own[digit + 1].bitwiseAND(lacking)) * 2**digit for digit in range(SHARE_DIGITS))
+    return 1 - lost / (2**SHARE_DIGITS - 1)
 
 
 def _branch(states: DataFrame) -> DataFrame:
@@ -131,39 +136,68 @@ def _branch(states: DataFrame) -> DataFrame:
     On such an ended path, bugs with the same counts differ only in length, so the shortest is the best.
     Those counts are the row's ``ending``, which is otherwise null.
     """
-    end = F.struct(F.lit("").alias("term"), F.lit(0).cast("bigint").alias("tf"), F.lit(0).cast("bigint").alias("rest"))
-    steps = states.select(*_PATH_STATE, "norm2", F.posexplode(F.array_append("entries", end)).alias("pos", "step"))
-    step = F.col("step")
-    return (
-        steps.withColumn("reach", (F.col("mass") + step["rest"]) / F.col("norm2"))
-        .where((F.col("pos") >= F.col("passed")) & (F.sqrt("reach") >= F.col("floor")))
-        .where((F.col("passed") > 0) | (step["tf"] > 0))
-        .select(
-            "doc",
-            F.concat_ws(" ", "path", step["term"]).alias("path"),
-            F.concat_ws(" ", "counts", step["tf"]).alias("counts"),
-            (F.col("mass") + step["tf"] * step["tf"]).alias("mass"),
-            (F.col("pos") + 1).alias("passed"),
-            "floor",
-            "reach",
-            F.when(step["tf"] == 0, F.col("counts")).alias("ending"),
+    end = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("term", "tf", "rest")))
+    term, tf, rest = (F.col("step")[name] for name in ("term", "tf", "rest"))
+    return materialize(
+        states.select("*", F.posexplode(F.array_append("entries", end)).alias("pos", "step"))
+        .withColumn("reach", (F.col("mass") + rest) / F.col("norm2"))
+        .where((F.col("pos") >= F.col("passed")) & (F.sqrt("reach") >= F.col("floor")) & (F.col("reach") > 0))
+        .withColumns(
+            {
+                "ending": F.when(tf == 0, F.col("counts")),
+                "path": F.xxhash64("path", term),
+                "counts": F.xxhash64("counts", tf),
+                "mass": F.col("mass") + tf * tf,
+                "passed": F.col("pos") + 1,
+            }
         )
+        .select(*_PATH_STATE, "reach", "ending", "signature", "is_long")
     )
 
 
-def _as_map(entries: Column) -> Column:
-    return F.map_from_arrays(entries["term"], entries["tf"])
+def _as_bugs(paths: DataFrame, *keep: str) -> DataFrame:
+    own = (F.col(name).alias(f"bug_{name}") for name in ("reach", "signature"))
+    return paths.select("path", F.col("doc.id").alias("bug"), *own, *keep)
+
+
+def _leaders(bug_paths: DataFrame, width: int) -> DataFrame:
+    """The `width` + 1 bugs of greatest reach on each open path, and the best two of each ending."""
+    ranked = top_per_group(bug_paths, ["path", "ending"], [F.desc("reach"), "doc.id"], width + 1, "rank")
+    return materialize(_as_bugs(ranked.where(F.col("ending").isNull() | (F.col("rank") <= 2)), "rank"))
+
+
+def _within_reach() -> Column:
+    return F.sqrt(F.col("reach") * F.col("bug_reach")) >= F.col("floor")
+
+
+def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame) -> DataFrame:
+    """The paths on which a bug that the probe has not met could still beat its best match."""
+    return materialize(
+        lookup(probe_paths, last_leaders, "path")
+        .join(found.select("doc", "cosine"), "doc", "left")
+        .withColumn("floor", F.coalesce(F.col("cosine") + TIE_TOLERANCE, F.col("floor")))
+        .where(_within_reach())
+        .select(*_PATH_STATE)
+    )
 
 
-def _best_matches(meetings: DataFrame, probe_vectors: DataFrame, bug_vectors: DataFrame) -> DataFrame:
+def _best_matches(meetings: Sequence[DataFrame], vectors: DataFrame) -> DataFrame:
     """``(doc, bug, cosine)``: the best of the bugs that each probe met, if it reaches the probe's floor."""
-    pairs = meetings.where(F.col("doc.id") != F.col("bug")).select("doc", "bug", "floor").distinct()
-    both = lookup(pairs, bug_vectors.toDF("bug", "bug_norm2", "bug_entries"), "bug").join(probe_vectors, "doc")
-    products = F.map_zip_with(
-        _as_map(F.col("entries")), _as_map(F.col("bug_entries")), lambda _, a, b: F.coalesce(a * b, F.lit(0))
+    own, other = F.col("signature"), F.col("bug_signature")
+    promising = _within_reach() & (F.sqrt(_shareable(own, other) * _shareable(other, own)) >= F.col("floor"))
+    candidates = (meeting.where(promising).select("doc", "bug", "floor") for meeting in meetings)
+    pairs = reduce(DataFrame.union, candidates).where(F.col("doc.id") != F.col("bug")).distinct()
+
+    tfs = F.map_from_arrays("entries.term", "entries.tf")
+    probes = vectors.where(~F.col("is_bug")).select("doc", "norm2", tfs.alias("tfs"))
+    bugs = vectors.where("is_bug").select("doc.id", "norm2", tfs).toDF("bug", "bug_norm2", "bug_tfs")
+    dot = F.aggregate(
+        F.array_intersect(F.map_keys("tfs"), F.map_keys("bug_tfs")),
+        F.lit(0.0),
+        lambda total, term: total + F.col("tfs")[term] * F.col("bug_tfs")[term],
     )
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    scored = both.withColumn("cosine", dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2")))
+    cosine = dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))
+    scored = lookup(pairs, bugs, "bug").join(probes, "doc").withColumn("cosine", cosine)
     return _best_per_probe(scored, "floor").where(F.col("cosine") >= F.col("floor")).drop("floor")
 
 

@@ -14,8 +14,8 @@ def number_rows(
 ) -> DataFrame:
     """Add the column `name`, which counts the rows from `start` in a total `order`.
 
-    The rows are range-partitioned and numbered inside each range; only the size of each range reaches
-    the Spark driver. With `within`, a non-null column of a few distinct values, each value counts anew.
+    The rows are range-partitioned and numbered inside each range; only the size of each range is
+    collected. With `within`, a non-null column of a few distinct values, each value counts anew.
     """
     sort_key = [within, *order] if within else list(order)
     ranges = materialize(

@@ -34,14 +34,14 @@ def _look_up(batch: pa.RecordBatch, head: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _split_weights(
-    batch: pa.RecordBatch, probabilities: np.ndarray, alpha: float, rounds: int
+    batch: pa.RecordBatch, probabilities: np.ndarray, alpha: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each document's mix of topics, and each of its weights divided among them."""
     lengths = batch["weights"].value_lengths().to_numpy()
     weights = batch["weights"].flatten().to_numpy()
     starts = np.cumsum(lengths) - lengths
     mix = np.ones((len(probabilities), len(lengths)))
-    for _ in range(rounds):
+    for _ in range(steps):
         split = np.repeat(mix, lengths, axis=1)
         split *= probabilities
         split *= weights / split.sum(axis=0)
@@ -49,12 +49,12 @@ def _split_weights(
     return mix / mix.sum(axis=0), split
 
 
-def counts_by_id(batches: Batches, head: np.ndarray, alpha: float, rounds: int) -> Batches:
+def counts_by_id(batches: Batches, head: np.ndarray, alpha: float, steps: int) -> Batches:
     """``(term_id, counts)``: the weight that a term gives to each topic. Head terms come once per task."""
     head_counts = np.zeros_like(head)
     for batch in batches:
         indices, probabilities = _look_up(batch, head)
-        _, split = _split_weights(batch, probabilities, alpha, rounds)
+        _, split = _split_weights(batch, probabilities, alpha, steps)
         in_head = indices < head.shape[1]
         for counts, part in zip(head_counts, split):
             np.add.at(counts, indices[in_head], part[in_head])
@@ -63,15 +63,19 @@ def counts_by_id(batches: Batches, head: np.ndarray, alpha: float, rounds: int)
     yield pa.record_batch({"term_id": touched, "counts": _as_lists(head_counts[:, touched])})
 
 
-def counts_by_term(batches: Batches, n_topics: int, alpha: float, rounds: int) -> Batches:
+def counts_by_term(batches: Batches, n_topics: int, alpha: float, steps: int) -> Batches:
     """``(term, counts)`` for documents that list their ``terms`` and bring all their ``probabilities``."""
     for batch in batches:
-        _, split = _split_weights(batch, as_matrix(batch["probabilities"], n_topics), alpha, rounds)
+        _, split = _split_weights(batch, as_matrix(batch["probabilities"], n_topics), alpha, steps)
         yield pa.record_batch({"term": batch["terms"].flatten(), "counts": _as_lists(split)})
 
 
-def topic_shares(batches: Batches, head: np.ndarray, alpha: float, rounds: int) -> Batches:
-    """The documents with their mix of topics, ``shares``, in place of ``tail``."""
+def topic_shares(batches: Batches, head: np.ndarray, alpha: float, steps: int) -> Batches:
+    """The documents with ``shares``, their mix of topics, and the ``log_likelihood`` under it in place of ``tail``."""
     for batch in batches:
-        shares, _ = _split_weights(batch, _look_up(batch, head)[1], alpha, rounds)
-        yield batch.drop_columns("tail").append_column("shares", _as_lists(shares))
+        _, probabilities = _look_up(batch, head)
+        shares, _ = _split_weights(batch, probabilities, alpha, steps)
+        owners = batch["weights"].value_parent_indices().to_numpy()
+        per_entry = batch["weights"].flatten().to_numpy() * np.log((shares[:, owners] * probabilities).sum(axis=0))
+        described = batch.drop_columns("tail").append_column("shares", _as_lists(shares))
+        yield described.append_column("log_likelihood", pa.array(np.bincount(owners, per_entry)))

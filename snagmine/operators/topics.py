@@ -2,13 +2,14 @@
 
 The fit is expectation-maximisation of the posterior (Asuncion et al., "On Smoothing and Inference for
 Topic Models", 2009). It is not ``pyspark.ml``'s LDA, whose topics can only be read by bringing them to
-the Spark driver. Here only the most frequent terms are broadcast. The long tail stays in a table and is
+one machine. Here only the most frequent terms are broadcast. The long tail stays in a table and is
 joined to the documents; since the frequent terms are not in it, that join has no hot keys.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snagmine.folders import is_committed
-from snagmine.functions.arrays import ordered_list
+from snagmine.functions.arrays import array_sum, ordered_list
 from snagmine.operators import topic_batches
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import number_rows
@@ -32,11 +33,11 @@ MAX_PASSES = 30
 TOPIC_PRIOR_MASS = 50
 TERM_PRIOR_MASS = 200
 
-# The number of probabilities that are broadcast: 32 MB of doubles.
+# The most probabilities that are ever broadcast: 32 MB of doubles.
 BROADCAST_VALUES = 4_000_000
 # How often a document's mix of topics is refined within a pass, and when the mix itself is the result.
-FITTING_ROUNDS = 5
-INFERENCE_ROUNDS = 30
+FITTING_STEPS = 5
+INFERENCE_STEPS = 30
 
 COUNTS_BY_TERM = "term string, counts array<double>"
 _COUNTS_BY_ID = "term_id int, counts array<double>"
@@ -45,18 +46,25 @@ _PARAMETERS = "totals array<double>, vocab_size bigint, alpha double, beta doubl
 
 def corpus_priors(corpus: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """One row of ``n_docs``, ``vocab_size`` and the symmetric priors ``alpha`` and ``beta``."""
-    sizes = corpus.select(F.posexplode_outer("terms")).agg(
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_docs"), F.count_distinct("col").alias("vocab_size")
+    vocab_size = F.count_distinct("col")
+    return corpus.select(F.posexplode_outer("terms")).agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_docs"),
+        vocab_size.alias("vocab_size"),
+        F.lit(TOPIC_PRIOR_MASS / n_topics + 1).alias("alpha"),
+        (F.try_divide(F.lit(TERM_PRIOR_MASS), vocab_size) + 1).alias("beta"),
     )
-    alpha = F.lit(TOPIC_PRIOR_MASS / n_topics + 1)
-    return sizes.withColumns({"alpha": alpha, "beta": F.try_divide(F.lit(TERM_PRIOR_MASS), "vocab_size") + 1})
 
 
-def _probabilities(counts: Column, totals: list[float], vocab_size: int, beta: float) -> Column:
-    smoothing = beta - 1
-    return F.array(
-        *((counts[topic] + smoothing) / (total + vocab_size * smoothing) for topic, total in enumerate(totals))
-    )
+def summed_counts(n_topics: int) -> Column:
+    """Aggregate the lists in ``counts`` topic by topic."""
+    sums = (F.coalesce(F.sum(F.get("counts", topic)), F.lit(0.0)) for topic in range(n_topics))
+    return F.array(*sums).alias("counts")
+
+
+def _probabilities(totals: list[float], vocab_size: int, beta: float) -> Column:
+    """A term's probability under each topic, from its ``counts``."""
+    divisors = (total + vocab_size * (beta - 1) for total in totals)
+    return F.array(*((F.get("counts", topic) + (beta - 1)) / divisor for topic, divisor in enumerate(divisors)))
 
 
 @dataclass(frozen=True)
@@ -66,29 +74,31 @@ class _SplitTopics:
     head_counts: np.ndarray
     head: Broadcast
     tail: DataFrame | None
-    totals: list[float]
 
     @classmethod
-    def of(cls, counts: DataFrame, n_topics: int, vocab_size: int, beta: float, head_size: int) -> "_SplitTopics":
-        """Split ``(term_id, counts)``, which is read again later only if there is a tail."""
+    def of(cls, counts: DataFrame, n_topics: int, vocab_size: int, beta: float, broadcast_values: int) -> Self:
+        """Compute ``(term_id, counts)`` once and split it. Term ids are ranks by frequency."""
+        head_size = min(vocab_size, max(1, broadcast_values // n_topics))
+        has_tail = head_size < vocab_size
+        if has_tail:
+            counts = materialize(counts)
+
         rows = counts.where(F.col("term_id") < head_size).select("term_id", "counts").toArrow()
-        head_counts = np.zeros((n_topics, min(head_size, vocab_size)))
+        head_counts = np.zeros((n_topics, head_size))
         head_counts[:, rows["term_id"].to_numpy()] = topic_batches.as_matrix(rows["counts"].combine_chunks(), n_topics)
 
         totals, tail = head_counts.sum(axis=1).tolist(), None
-        if vocab_size > head_size:
+        if has_tail:
             totals = counts.select(summed_counts(n_topics)).first()[0]
-            probabilities = _probabilities(F.col("counts"), totals, vocab_size, beta)
-            tail = counts.where(F.col("term_id") >= head_size).select("term_id", probabilities.alias("p"))
+            probabilities = _probabilities(totals, vocab_size, beta).alias("probabilities")
+            tail = counts.where(F.col("term_id") >= head_size).select("term_id", probabilities)
         head = (head_counts + (beta - 1)) / (np.array(totals)[:, None] + vocab_size * (beta - 1))
-        return cls(head_counts, counts.sparkSession.sparkContext.broadcast(head), tail, totals)
+        return cls(head_counts, counts.sparkSession.sparkContext.broadcast(head), tail)
 
-    def apply(
-        self, step: Callable, vectors: DataFrame, alpha: float, rounds: int, schema: StructType | str
-    ) -> DataFrame:
+    def apply(self, task: Callable, vectors: DataFrame, alpha: float, steps: int, schema: StructType | str) -> DataFrame:
         """Run a function of `topic_batches` over the vectors."""
         head = self.head
-        return self._with_tail(vectors).mapInArrow(lambda batches: step(batches, head.value, alpha, rounds), schema)
+        return self._with_tail(vectors).mapInArrow(lambda batches: task(batches, head.value, alpha, steps), schema)
 
     def _with_tail(self, vectors: DataFrame) -> DataFrame:
         without_tail = vectors.withColumn("tail", F.array().cast("array<double>"))
@@ -101,22 +111,16 @@ class _SplitTopics:
             .where(F.col("term_id") >= head_size)
             .join(self.tail, "term_id")
             .groupBy("id")
-            .agg(F.flatten(ordered_list(F.col("p"), F.col("term_id"))).alias("tail"))
+            .agg(F.flatten(ordered_list(F.col("probabilities"), F.col("term_id"))).alias("tail"))
         )
         return without_tail.where(~reaches_tail).unionByName(vectors.where(reaches_tail).join(tails, "id"))
 
 
-def summed_counts(n_topics: int) -> Column:
-    """Aggregate the lists in ``counts`` topic by topic."""
-    sums = (F.coalesce(F.sum(F.col("counts")[topic]), F.lit(0.0)) for topic in range(n_topics))
-    return F.array(*sums).alias("counts")
-
-
 @dataclass(frozen=True)
 class TopicModel:
     """Topics as the weight that each term gave to each of them.
 
-    `terms` is ``(term, term_id, counts)`` and `totals` sums ``counts``. Beta is null without terms.
+    `terms` is ``(term, term_id, counts)`` and `totals` sums ``counts``. Beta is None if there are no terms.
     """
 
     terms: DataFrame
@@ -125,17 +129,23 @@ class TopicModel:
     alpha: float
     beta: float | None
 
+    @classmethod
+    def of(cls, terms: DataFrame, n_topics: int, alpha: float, beta: float | None) -> Self:
+        """Store the counts of a whole vocabulary and total them."""
+        stored = materialize(terms)
+        return cls(stored, *stored.select(summed_counts(n_topics), F.count("*")).first(), alpha, beta)
+
     @property
     def n_topics(self) -> int:
         return len(self.totals)
 
     def weights(self) -> DataFrame:
         """``(topic, term, term_id, weight)``, summing to 1 per topic; no rows if nothing had weight."""
-        if not any(self.totals):
-            return local_table(self.terms.sparkSession, [], "topic int, term string, term_id int, weight double")
-        probabilities = _probabilities(F.col("counts"), self.totals, self.vocab_size, self.beta)
-        spread = self.terms.select("term", "term_id", F.posexplode(probabilities).alias("topic", "weight"))
-        return spread.select("topic", "term", "term_id", "weight")
+        probabilities = F.array().cast("array<double>")
+        if any(self.totals):
+            probabilities = _probabilities(self.totals, self.vocab_size, self.beta)
+        spread = self.terms.select("*", F.posexplode(probabilities).alias("topic", "weight"))
+        return spread.select("topic", *self.terms.drop("counts").columns, "weight")
 
     def top_terms(self, limit: int | None = None) -> DataFrame:
         """``(topic, term_rank, term, weight)``; by default each topic lists its share of the vocabulary."""
@@ -146,43 +156,42 @@ class TopicModel:
         return ranked.where(F.col("term_rank") <= limit).select("topic", "term_rank", "term", "weight")
 
     def with_shares(self, vectors: DataFrame, broadcast_values: int = BROADCAST_VALUES) -> DataFrame:
-        """Add ``shares``, each document's mix of the topics, to non-empty vectors."""
-        shape = vectors.withColumn("shares", F.lit(None).cast("array<double>"))
+        """Add to non-empty vectors ``shares``, their mix of the topics, and the ``log_likelihood`` under it."""
+        unknown = F.lit(None)
+        shape = vectors.withColumns({"shares": unknown.cast("array<double>"), "log_likelihood": unknown.cast("double")})
         if not any(self.totals):
             return shape
-        head_size = max(1, broadcast_values // self.n_topics)
-        topics = _SplitTopics.of(self.terms, self.n_topics, self.vocab_size, self.beta, head_size)
-        return topics.apply(topic_batches.topic_shares, vectors, self.alpha, INFERENCE_ROUNDS, shape.schema)
+        topics = _SplitTopics.of(self.terms, self.n_topics, self.vocab_size, self.beta, broadcast_values)
+        return topics.apply(topic_batches.topic_shares, vectors, self.alpha, INFERENCE_STEPS, shape.schema)
 
     def expected_counts(self, weights: DataFrame) -> DataFrame:
         """``(term, counts)``: what documents of ``(id, term, weight)`` rows would add to the topics.
 
         A term that the model lacks says nothing about its document, and follows the document's other terms.
         """
-        n_topics, alpha = self.n_topics, self.alpha
-        known = _probabilities(F.col("counts"), self.totals, self.vocab_size, self.beta)
+        n_topics, alpha, steps, task = self.n_topics, self.alpha, INFERENCE_STEPS, topic_batches.counts_by_term
+        known = _probabilities(self.totals, self.vocab_size, self.beta)
         probabilities = F.when(F.col("counts").isNotNull(), known).otherwise(F.array_repeat(F.lit(1.0), n_topics))
-        documents = (
+        return (
             lookup(weights.where(F.col("weight") > 0), self.terms, "term", "left")
             .groupBy("id")
-            .agg(F.collect_list(F.struct("term", "weight", probabilities.alias("p"))).alias("entries"))
-            .select("entries.term", "entries.weight", F.flatten("entries.p"))
+            .agg(F.collect_list(F.struct("term", "weight", probabilities.alias("probabilities"))).alias("entries"))
+            .select("entries.term", "entries.weight", F.flatten("entries.probabilities"))
             .toDF("terms", "weights", "probabilities")
+            .mapInArrow(lambda batches: task(batches, n_topics, alpha, steps), COUNTS_BY_TERM)
+            .groupBy("term")
+            .agg(summed_counts(n_topics))
         )
-        partials = documents.mapInArrow(
-            lambda batches: topic_batches.counts_by_term(batches, n_topics, alpha, INFERENCE_ROUNDS), COUNTS_BY_TERM
-        )
-        return partials.groupBy("term").agg(summed_counts(n_topics))
 
-    def save(self, folder: str) -> "TopicModel":
+    def save(self, folder: str) -> Self:
         """Write the model with its vocabulary, and return the written copy."""
         terms = write_output(self.terms, folder, "terms")
         parameters = (self.totals, self.vocab_size, self.alpha, self.beta)
         write_output(local_table(terms.sparkSession, [parameters], _PARAMETERS), folder, "parameters")
-        return TopicModel(terms, *parameters)
+        return replace(self, terms=terms)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(read_output(spark, folder, "terms"), *read_output(spark, folder, "parameters").first())
 
     @staticmethod
@@ -202,50 +211,62 @@ def fit_topics(
 ) -> TopicModel:
     """Fit topics to non-empty ``(id, indices, weights)`` vectors, whose weights act as counts.
 
-    `vectors` is read once per pass. Fitting ends early when a pass moves less than `tolerance` of the
-    frequent terms' weight from one topic to another. The start depends on `seed` alone, not on partitioning.
+    `vectors` is read once per pass. Once a pass moves less than `tolerance` of the frequent terms' weight
+    from one topic to another, the next is the last. The start depends on `seed`, not on the partitioning.
     """
     vocab_size = vocabulary.count()
     alpha = TOPIC_PRIOR_MASS / n_topics + 1
     beta = TERM_PRIOR_MASS / vocab_size + 1 if vocab_size else None
-    no_counts = F.array_repeat(F.lit(0.0), n_topics)
     terms = vocabulary.select("term", "term_id")
+    no_counts, summed = F.array_repeat(F.lit(0.0), n_topics), summed_counts(n_topics)
     if vectors.isEmpty():
-        return TopicModel(terms.withColumn("counts", no_counts), [0.0] * n_topics, vocab_size, alpha, beta)
+        return TopicModel.of(terms.withColumn("counts", no_counts), n_topics, alpha, beta)
 
-    head_size = max(1, broadcast_values // n_topics)
     counts = terms.select("term_id", _random_counts(n_topics, seed).alias("counts"))
-    topics = _SplitTopics.of(counts, n_topics, vocab_size, beta, head_size)
-    for done in range(1, max_passes + 1):
-        partials = topics.apply(topic_batches.counts_by_id, vectors, alpha, FITTING_ROUNDS, _COUNTS_BY_ID)
-        counts = partials.groupBy("term_id").agg(summed_counts(n_topics))
-        if vocab_size > head_size:
-            counts = materialize(counts)
-        previous, topics = topics, _SplitTopics.of(counts, n_topics, vocab_size, beta, head_size)
-        previous.head.unpersist()
-        moved = np.abs(topics.head_counts - previous.head_counts).sum() / 2
-        if moved < tolerance * topics.head_counts.sum():
-            log.info("Topics settled after %d passes", done)
-            break
-    fitted = terms.join(counts, "term_id", "left").select("term", "term_id", F.coalesce("counts", no_counts).alias("counts"))
-    return TopicModel(fitted, topics.totals, vocab_size, alpha, beta)
+    previous = None
+    for n_passes in range(1, max_passes + 1):
+        topics = _SplitTopics.of(counts, n_topics, vocab_size, beta, broadcast_values)
+        partials = topics.apply(topic_batches.counts_by_id, vectors, alpha, FITTING_STEPS, _COUNTS_BY_ID)
+        counts = partials.groupBy("term_id").agg(summed)
+        if previous:
+            previous.head.destroy()
+            if np.abs(topics.head_counts - previous.head_counts).sum() / 2 < tolerance * topics.head_counts.sum():
+                log.info("The topics settle in %d passes", n_passes)
+                break
+        previous = topics
+    fitted = terms.join(counts, "term_id", "left").withColumn("counts", F.coalesce("counts", no_counts))
+    return TopicModel.of(fitted.select("term", "term_id", "counts"), n_topics, alpha, beta)
 
 
 def _random_counts(n_topics: int, seed: int) -> Column:
     """Exponentially distributed values that depend only on the term, the topic and the seed."""
-    steps = 2**32
-    draws = (F.pmod(F.xxhash64("term", F.lit(topic), F.lit(seed)), F.lit(steps)) for topic in range(n_topics))
-    return F.array(*(-F.log((draw + 0.5) / steps) for draw in draws))
+    levels = 2**32
+    draws = (F.pmod(F.xxhash64("term", F.lit(topic), F.lit(seed)), F.lit(levels)) for topic in range(n_topics))
+    return F.array(*(-F.log((draw + 0.5) / levels) for draw in draws))
 
 
 def bug_topic_shares(corpus: DataFrame, vectors: DataFrame, model: TopicModel) -> DataFrame:
     """``(id, total_weight, shares, top_topic)``; a bug with no weight has equal shares and no top topic."""
     mixes = model.with_shares(vectors).select(
         "id",
-        F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight).alias("total_weight"),
+        array_sum(F.col("weights")).alias("total_weight"),
         "shares",
         (F.array_position("shares", F.array_max("shares")) - 1).cast("int").alias("top_topic"),
     )
     equal_shares = F.array_repeat(F.lit(1 / model.n_topics), model.n_topics)
     every_bug = corpus.select("id").join(mixes, "id", "left").fillna({"total_weight": 0.0})
     return every_bug.withColumn("shares", F.coalesce("shares", equal_shares))
+
+
+def perplexity(vectors: DataFrame, model: TopicModel) -> DataFrame:
+    """One row: the ``perplexity`` per unit of weight, the ``baseline`` of a single topic, and their ``ratio``."""
+    weight = F.col("weight")
+    per_term = model.terms.select(array_sum(F.col("counts")).alias("weight")).where(weight > 0)
+    baseline = per_term.select(F.sum(weight) / F.exp(F.sum(weight * F.log(weight)) / F.sum(weight)))
+    fitted = F.exp(-F.sum("log_likelihood") / F.sum(array_sum(F.col("weights"))))
+    return (
+        model.with_shares(vectors)
+        .select(fitted.alias("perplexity"))
+        .withColumn("baseline", baseline.scalar())
+        .withColumn("ratio", F.col("perplexity") / F.col("baseline"))
+    )

@@ -10,11 +10,13 @@ from snagmine.operators import clusters, kmeans, patterns, scores
 from snagmine.operators.corpus import keep_terms
 from snagmine.operators.kmeans import N_CLUSTERS, Centres
 from snagmine.operators.topics import N_TOPICS
+from snagmine.parallel import side_by_side
 from snagmine.plans.inputs import Tracker
-from snagmine.plans.topics import DEFAULT_SEED, learn_topics
+from snagmine.plans.topics import DEFAULT_SEED, TopicRun, learn_topics
 from snagmine.schemas import CATEGORY_ATTRIBUTES, TEXT_ATTRIBUTES, TRIAGE_ATTRIBUTES
 from snagmine.scratch import local_table, materialize
 from snagmine.sources.tables import write_output
+from snagmine.sources.word_lists import WordFiles
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +25,7 @@ SUMMARY = "n_docs bigint, alpha double, beta double, final_error double"
 
 
 def place_bugs(
-    corpus: DataFrame, history: DataFrame, frequent: DataFrame, topic_terms: DataFrame | None = None
+    corpus: DataFrame, codes: DataFrame, frequent: DataFrame, topic_terms: DataFrame | None = None
 ) -> DataFrame:
     """Add ``x``, ``y`` and the scores behind them to a corpus that carries the scored attributes.
 
@@ -35,14 +37,31 @@ def place_bugs(
     else:
         bugs = keep_terms(bugs, topic_terms, "listed").withColumn("n_topic", F.size("listed")).drop("listed")
     bugs = patterns.keep_frequent_terms(bugs, frequent).drop("kept_terms")
-    bugs = scores.with_content_score(scores.with_triage_score(bugs))
-    return scores.with_metadata_score(bugs, scores.category_codes(history))
+    return scores.with_metadata_score(scores.with_content_score(scores.with_triage_score(bugs)), codes)
 
 
 def place_by_rules(tracker: Tracker) -> DataFrame:
     """`place_bugs` for a tracker's resolved bugs with topic scoring off, which is cheap and repeatable."""
-    corpus = tracker.stored_corpus(*SCORED_ATTRIBUTES)
-    return place_bugs(corpus, tracker.history, patterns.frequent_terms(corpus))
+    corpus, codes = side_by_side(
+        tracker.spark,
+        lambda: tracker.stored_corpus(*SCORED_ATTRIBUTES),
+        lambda: scores.category_codes(tracker.history),
+    )
+    return place_bugs(corpus, codes, patterns.frequent_terms(corpus))
+
+
+def place_with_topics(
+    tracker: Tracker, output_dir: str, seed: int = DEFAULT_SEED, n_topics: int = N_TOPICS
+) -> tuple[DataFrame, TopicRun]:
+    """`place_bugs` with newly fitted topics. Writes ``topic_model``, ``topic_terms`` and ``frequent_terms``."""
+    corpus = tracker.stored_corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES)
+    topics, frequent, codes = side_by_side(
+        tracker.spark,
+        lambda: learn_topics(corpus, output_dir, seed=seed, n_topics=n_topics),
+        lambda: write_output(patterns.frequent_terms(corpus), output_dir, "frequent_terms"),
+        lambda: scores.category_codes(tracker.history),
+    )
+    return place_bugs(corpus, codes, frequent, topics.write_topic_terms()), topics
 
 
 def cluster_by_rules(tracker: Tracker, *columns: str) -> DataFrame:
@@ -78,27 +97,33 @@ def cluster_tracker(
     Writes ``topic_model``, ``topic_terms``, ``frequent_terms``, ``centres``, ``assignments``, ``report`` and
     ``summary`` to `output_dir`, each in place of that of the last run.
     """
-    spark = tracker.reports.sparkSession
-    corpus = tracker.stored_corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES)
-    topics = learn_topics(corpus, output_dir, seed=seed, n_topics=n_topics)
-    frequent = write_output(patterns.frequent_terms(corpus), output_dir, "frequent_terms")
-    points = materialize(place_bugs(corpus, tracker.history, frequent, topics.write_topic_terms()).select("id", "x", "y"))
-
+    spark = tracker.spark
+    placed, topics = place_with_topics(tracker, output_dir, seed, n_topics)
+    points = materialize(placed.select("id", "x", "y"))
     sites = kmeans.weighted_sites(points)
     centres = kmeans.fit_seeded(sites, seed=seed, k=k)
-    centres.save(spark, output_dir)
     assignments = write_output(centres.assign(points), output_dir, "assignments")
-    write_output(clusters.cluster_report(assignments), output_dir, "report")
-
-    error = centres.total_cost(sites)
+    error, _, _ = side_by_side(
+        spark,
+        lambda: centres.total_cost(sites),
+        lambda: centres.save(spark, output_dir),
+        lambda: write_output(clusters.cluster_report(assignments), output_dir, "report"),
+    )
     log.info("The clustering error is %s", error)
     summary = local_table(spark, [(topics.n_docs, topics.model.alpha, topics.model.beta, error)], SUMMARY)
-    return ClusterRun(corpus, centres, assignments, write_output(summary, output_dir, "summary"))
+    return ClusterRun(topics.corpus, centres, assignments, write_output(summary, output_dir, "summary"))
 
 
 def cluster_resolved_bugs(
-    spark: SparkSession, input_dir: str, dictionary_file: str, output_dir: str, seed: int = DEFAULT_SEED, **sizes: int
+    spark: SparkSession,
+    input_dir: str,
+    dictionary_file: WordFiles,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    *,
+    n_topics: int = N_TOPICS,
+    k: int = N_CLUSTERS,
 ) -> ClusterRun:
     """Run `cluster_tracker` on a dump of twelve JSON-lines files. An invalid line stops the job."""
     tracker = Tracker.from_files(spark, input_dir, dictionary_file, (*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES))
-    return cluster_tracker(tracker, output_dir, seed, **sizes)
+    return cluster_tracker(tracker, output_dir, seed, n_topics=n_topics, k=k)

@@ -14,7 +14,7 @@ from snagmine.sources.dumps import infer_report_schema, infer_reports, read_line
 from snagmine.sources.exports import judge_exports, read_export_files
 from snagmine.sources.records import REPORT_FILE, TRACKER_FILES
 from snagmine.sources.tables import write_output
-from snagmine.sources.word_lists import read_word_list
+from snagmine.sources.word_lists import WordFiles, read_word_list
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class Delivery:
     def write_history(self) -> DataFrame:
         return write_output(records.valid_history(self.judged, *self.origin), self.output_dir, "history")
 
-    def write_corpus(self, dictionary_file: str) -> DataFrame:
+    def write_corpus(self, dictionary_file: WordFiles) -> DataFrame:
         """Write ``(id, terms, n_terms)`` for the resolved bugs, and log how many there are."""
         corpus = corpus_of_records(self.judged, read_word_list(self.judged.sparkSession, dictionary_file))
         written = write_output(corpus.withColumn("n_terms", F.size("terms")), self.output_dir, "corpus")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from snagmine.schemas import ATTRIBUTES
 from snagmine.scratch import materialize
 from snagmine.sources.dumps import read_tracker
 from snagmine.sources.tables import read_table
-from snagmine.sources.word_lists import read_word_list
+from snagmine.sources.word_lists import WordFiles, read_word_list
 
 
 @dataclass(frozen=True)
@@ -23,18 +24,22 @@ class Tracker:
     dictionary: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Tracker":
+    def from_tables(cls, spark: SparkSession, tables_dir: str) -> Self:
         """Open the Parquet tables ``bug_reports``, ``bug_history`` and ``dictionary_words``."""
         names = ("bug_reports", "bug_history", "dictionary_words")
         return cls(*(read_table(spark, tables_dir, name) for name in names))
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, input_dir: str, dictionary_file: str, attributes: Sequence[str] = ATTRIBUTES
-    ) -> "Tracker":
+        cls, spark: SparkSession, input_dir: str, dictionary_file: WordFiles, attributes: Sequence[str] = ATTRIBUTES
+    ) -> Self:
         """Load a JSON-lines dump, keeping the logs of `attributes`. Any invalid line raises an error."""
         return cls(*read_tracker(spark, input_dir, attributes), read_word_list(spark, dictionary_file))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.reports.sparkSession
+
     def resolved_bugs(self, *attributes: str) -> DataFrame:
         """``id`` and the first values of `attributes` for each resolved bug."""
         return attach_attributes(resolved_reports(self.reports).select("id"), self.history, attributes)

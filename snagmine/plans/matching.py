@@ -10,7 +10,7 @@ from snagmine.operators.bayes import NaiveBayes, fit_classifier
 from snagmine.plans.clustering import cluster_resolved_bugs
 from snagmine.plans.topics import DEFAULT_SEED
 from snagmine.scratch import materialize
-from snagmine.sources.word_lists import read_word_list
+from snagmine.sources.word_lists import WordFiles, read_word_list
 from snagmine.streaming import intake, sink, tagging
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ class MatchingRun:
 def match_new_bugs(
     spark: SparkSession,
     input_dir: str,
-    dictionary_file: str,
+    dictionary_file: WordFiles,
     messages: DataFrame,
     output_dir: str,
     seed: int = DEFAULT_SEED,

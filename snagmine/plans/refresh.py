@@ -3,6 +3,8 @@
 Every step can be repeated: applying a dump again, or again after a stop, leaves the same tables.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ class TrackerStore:
         self.history = StoredTable(spark, f"{folder}/history", schemas.HISTORY)
         self.vocabulary = StoredTable(spark, f"{folder}/vocabulary", VOCABULARY)
 
-    def seed(self, tracker: Tracker) -> "TrackerStore":
+    def seed(self, tracker: Tracker) -> Self:
         """Fill those of the tables that do not exist yet."""
         self.reports.seed(tracker.reports)
         self.history.seed(tracker.history)

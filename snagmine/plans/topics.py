@@ -12,6 +12,7 @@ from snagmine.plans.inputs import Tracker
 from snagmine.schemas import TEXT_ATTRIBUTES
 from snagmine.scratch import materialize
 from snagmine.sources.tables import write_output
+from snagmine.sources.word_lists import WordFiles
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +21,10 @@ DEFAULT_SEED = 42
 
 @dataclass(frozen=True)
 class TopicRun:
-    """A saved model, the vectors that it was fitted to, and the size of their corpus."""
+    """A saved model, with the corpus and the vectors that it was fitted to."""
 
     model: TopicModel
+    corpus: DataFrame
     vectors: DataFrame
     n_docs: int
     output_dir: str
@@ -37,7 +39,7 @@ def learn_topics(corpus: DataFrame, output_dir: str, *, seed: int = DEFAULT_SEED
     vocabulary = build_vocabulary(corpus)
     vectors = materialize(weight_vectors(term_weights(corpus.repartition("id")), vocabulary))
     model = fit_topics(vectors, vocabulary, seed=seed, n_topics=n_topics).save(f"{output_dir}/topic_model")
-    run = TopicRun(model, vectors, corpus.count(), output_dir)
+    run = TopicRun(model, corpus, vectors, corpus.count(), output_dir)
     log.info("The corpus has %d bugs; alpha is %s and beta is %s", run.n_docs, model.alpha, model.beta)
     return run
 
@@ -45,7 +47,7 @@ def learn_topics(corpus: DataFrame, output_dir: str, *, seed: int = DEFAULT_SEED
 def discover_topics(
     spark: SparkSession,
     input_dir: str,
-    dictionary_file: str,
+    dictionary_file: WordFiles,
     output_dir: str,
     seed: int = DEFAULT_SEED,
     *,

@@ -55,3 +55,10 @@ def recommend_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_classifier(labelled_corpus(tracker, final_assignees(tracker.history)), "assignee")
     predictions = model.classify(tracker.descriptions(open_reports(tracker.reports)))
     return predictions.select("id", F.col("predicted").alias("assignee"), "score")
+
+
+def assignee_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fold, how often the recommended assignee is the real one, against always naming the busiest person."""
+    tracker = Tracker.from_tables(spark, tables_dir)
+    assigned = labelled_corpus(tracker, final_assignees(tracker.history))
+    return evaluation.fold_accuracy(evaluation.held_out_predictions(assigned, "assignee"), "assignee")

@@ -101,3 +101,5 @@ training AS (SELECT *, 0 AS fold FROM truths), {MODEL_STEPS},
 wanted AS (SELECT id FROM reports WHERE current_status IN ('UNCONFIRMED', 'NEW', 'ASSIGNED', 'REOPENED')),
 {DESCRIPTION_STEPS}
 SELECT doc AS id, predicted AS assignee, score FROM predictions"""
+
+ASSIGNEE_ACCURACY = f"WITH {CORPUS_STEPS}, {ASSIGNEE_STEPS}, {HELD_OUT_STEPS} {FOLD_ACCURACY}"

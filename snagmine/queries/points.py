@@ -1,13 +1,13 @@
 """The scores that place each resolved bug on a plane."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snagmine.operators import scores
-from snagmine.operators.patterns import frequent_terms
-from snagmine.plans.clustering import SCORED_ATTRIBUTES, place_bugs, place_by_rules
+from snagmine.plans.clustering import place_by_rules, place_with_topics
 from snagmine.plans.inputs import Tracker
-from snagmine.plans.topics import DEFAULT_SEED, learn_topics
-from snagmine.schemas import CATEGORY_ATTRIBUTES, TEXT_ATTRIBUTES, TRIAGE_ATTRIBUTES
+from snagmine.plans.topics import DEFAULT_SEED
+from snagmine.schemas import CATEGORY_ATTRIBUTES, TRIAGE_ATTRIBUTES
 from snagmine.scratch import run_folder
 from snagmine.sources.tables import read_table
 
@@ -39,11 +39,8 @@ def bug_points(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each resolved bug's point: x from its metadata, y from its triage, topic terms and frequent terms."""
-    tracker = Tracker.from_tables(spark, tables_dir)
-    corpus = tracker.stored_corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES)
-    topic_terms = learn_topics(corpus, output_dir or run_folder(spark, "topics"), seed=seed).write_topic_terms()
-    placed = place_bugs(corpus, tracker.history, frequent_terms(corpus), topic_terms)
-    return placed.selectExpr("id", "x", "triage", "size(terms) AS n_terms", "n_frequent", "n_topic", "y")
+    placed, _ = place_with_topics(Tracker.from_tables(spark, tables_dir), output_dir or run_folder(spark, "points"), seed)
+    return placed.select("id", "x", "triage", F.size("terms").alias("n_terms"), "n_frequent", "n_topic", "y")
 
 
 def approx_point_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from snagmine.schemas import TEXT_ATTRIBUTES
 from snagmine.scratch import run_folder
 
 
-def _fit(spark: SparkSession, tables_dir: str, output_dir: str | None, seed: int) -> tuple[DataFrame, TopicRun]:
+def _fit(spark: SparkSession, tables_dir: str, output_dir: str | None, seed: int) -> TopicRun:
     corpus = Tracker.from_tables(spark, tables_dir).stored_corpus(*TEXT_ATTRIBUTES)
-    return corpus, learn_topics(corpus, output_dir or run_folder(spark, "topics"), seed=seed)
+    return learn_topics(corpus, output_dir or run_folder(spark, "topics"), seed=seed)
 
 
 def corpus_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,21 +24,28 @@ def topic_model(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Five topics, each as a probability for every term of the vocabulary."""
-    _, run = _fit(spark, tables_dir, output_dir, seed)
-    return run.model.weights()
+    return _fit(spark, tables_dir, output_dir, seed).model.weights()
 
 
 def bug_topic_shares(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each resolved bug's mix of the five topics, and the leading one."""
-    corpus, run = _fit(spark, tables_dir, output_dir, seed)
-    return topics.bug_topic_shares(corpus, run.vectors, run.model)
+    run = _fit(spark, tables_dir, output_dir, seed)
+    return topics.bug_topic_shares(run.corpus, run.vectors, run.model)
 
 
 def topic_term_occurrences(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each resolved bug's terms, beside those of them that are on some topic's top list."""
-    corpus, run = _fit(spark, tables_dir, output_dir, seed)
-    return keep_terms(corpus.select("id", "terms"), run.write_topic_terms(), "topic_terms")
+    run = _fit(spark, tables_dir, output_dir, seed)
+    return keep_terms(run.corpus.select("id", "terms"), run.write_topic_terms(), "topic_terms")
+
+
+def topic_perplexity(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How much better five topics describe the resolved bugs than one does; a ratio near 1 means not at all."""
+    run = _fit(spark, tables_dir, output_dir, seed)
+    return topics.perplexity(run.vectors, run.model)

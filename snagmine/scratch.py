@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +48,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+@cache
+def _application_scratch(spark: SparkSession, parent: str) -> OwnFolder:
+    folder = OwnFolder(spark, _unused_path(parent, "scratch"))
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return a scan of the result.
 
     The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = frame.sparkSession
-    folder = _enclosing_scope.get()
-    if folder is None:
-        folder = OwnFolder(spark, _unused_path(shared_folder(spark), "scratch"))
-        folder.remove_on_exit()
+    folder = _enclosing_scope.get() or _application_scratch(spark, shared_folder(spark))
     path = _unused_path(folder.path, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snagmine.folders import child_names, exists
 from snagmine.functions.arrays import let
-from snagmine.functions.strict_json import parse_any_object, quote_fractions
+from snagmine.functions.strict_json import parse_object, quote_fractions
 from snagmine.schemas import ATTRIBUTES, REPORT_FIELDS
 from snagmine.scratch import local_table, materialize
 from snagmine.sources import records
@@ -73,7 +73,7 @@ def _report_lines(lines: DataFrame) -> DataFrame:
 
 def infer_report_schema(lines: DataFrame) -> str | None:
     """The fields and types that the report lines have between them. Mixed types show as VARIANT."""
-    objects = _report_lines(lines).where(parse_any_object(F.col("raw_line")).isNotNull())
+    objects = _report_lines(lines).where(parse_object(F.col("raw_line")).isNotNull())
     return objects.select(F.schema_of_variant_agg(F.try_parse_json("raw_line"))).first()[0]
 
 
@@ -92,6 +92,6 @@ def infer_reports(lines: DataFrame) -> DataFrame:
         record = let(F.when(entries.isNotNull(), known), lambda fields: records.typed_record(text, fields, field("opening")))
         return F.struct(record.alias("record"), extra.alias("extra_fields"))
 
-    parsed = let(F.map_entries(parse_any_object(quote_fractions(text, records.TEXT_FIELDS))), retype)
+    parsed = let(F.map_entries(parse_object(quote_fractions(text, records.TEXT_FIELDS))), retype)
     judged = _report_lines(lines).select("file_name", F.inline(F.array(parsed))).select("*", "record.*")
     return records.valid_reports(judged, "extra_fields").select("id", *REPORT_FIELDS, "extra_fields")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snagmine.functions.strict_json import mark_quoted_objects, parse_object, quote_fractions
+from snagmine.functions.strict_json import mark_quoted_objects, object_type, parse_object, quote_fractions
 from snagmine.sources.records import TEXT_FIELDS, TRACKER_FILES, judge_lines
 
 UNREADABLE_FILE = "unreadable_file"
@@ -39,7 +39,7 @@ def judge_exports(files: DataFrame) -> DataFrame:
         return F.struct(raw_line.alias("raw_line"), F.lit(readable).alias("readable"))
 
     def listed_under(key: str) -> Column:
-        return F.when(F.col("file_name") == f"{key}.json", parse_object(text, f"{key} array<string>")[key])
+        return F.when(F.col("file_name") == f"{key}.json", parse_object(text, object_type(f"{key} array<string>"))[key])
 
     text = mark_quoted_objects(quote_fractions(F.col("file_text"), TEXT_FIELDS))
     elements = F.coalesce(*(listed_under(name.removesuffix(".json")) for name in TRACKER_FILES))

@@ -7,8 +7,8 @@ null or missing. Integers may be quoted. Unknown fields are ignored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import let
-from snagmine.functions.strict_json import as_integer, parse_object, quote_fractions
+from snagmine.functions.arrays import once
+from snagmine.functions.strict_json import as_integer, object_type, parse_sealed, quote_fractions, unseal
 from snagmine.schemas import ATTRIBUTES
 
 REPORT_FILE = "reports.json"
@@ -27,7 +27,7 @@ LOG_TEXT_FIELDS = ("what", "who")
 TEXT_FIELDS = (*REPORT_TEXT_FIELDS, *LOG_TEXT_FIELDS)
 
 # Integers are declared as text too, so that quoted ones can be read and bad ones named.
-_DECLARED = ", ".join(f"`{name}` string" for name in ("id", "opening", "when", *TEXT_FIELDS))
+_DECLARED = object_type(", ".join(f"`{name}` string" for name in ("id", "opening", "when", *TEXT_FIELDS)))
 
 
 def typed_record(text: Column, fields: Column, time: Column) -> Column:
@@ -49,12 +49,15 @@ def typed_record(text: Column, fields: Column, time: Column) -> Column:
 
 def judge_records(frame: DataFrame, text: Column, is_report: Column) -> DataFrame:
     """Add the columns of `typed_record` for the JSON in `text`."""
-    record = let(
-        parse_object(quote_fractions(text, TEXT_FIELDS), _DECLARED),
-        lambda fields: typed_record(text, fields, F.when(is_report, fields["opening"]).otherwise(fields["when"])),
+    prepared, fields = F.col("_text"), F.col("_fields")
+    time = F.when(is_report, fields["opening"]).otherwise(fields["when"])
+    return (
+        frame.withColumn("_text", once(quote_fractions(text, TEXT_FIELDS)))
+        .withColumn("_parsed", once(parse_sealed(prepared, _DECLARED)))
+        .withColumn("_fields", once(unseal(F.col("_parsed"), prepared)))
+        .select(*frame.columns, once(typed_record(prepared, fields, time)).alias("_record"))
+        .select(*frame.columns, "_record.*")
     )
-    # Unlike a projection, a generator is not copied into later filters, so each record is parsed once.
-    return frame.select("*", F.inline(F.array(record)))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

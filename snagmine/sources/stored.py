@@ -7,6 +7,7 @@ change goes to a new subfolder, which counts only once Spark has marked it with
 import re
 import uuid
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,7 +60,7 @@ class StoredTable:
         """All rows of the current version."""
         return self._scan([part.path for part in self._current()])
 
-    def seed(self, rows: DataFrame) -> "StoredTable":
+    def seed(self, rows: DataFrame) -> Self:
         """Give a new table its first rows. A table that exists is left as it is."""
         if not self.exists():
             self._write(rows, 0, SNAPSHOT)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# One word file, or several that count as one.
+WordFiles = str | list[str]
 
-def read_word_list(spark: SparkSession, *paths: str) -> DataFrame:
-    """The distinct lines of the files as ``term``.
+
+def read_word_list(spark: SparkSession, path: WordFiles) -> DataFrame:
+    """The distinct lines as ``term``.
 
     Lines may end in LF or CRLF, and the last needs no line end. Case and spaces are kept.
     """
-    return spark.read.text(list(paths)).toDF("term").distinct()
+    return spark.read.text(path).toDF("term").distinct()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from snagmine.scratch import scratch_scope
+from snagmine.scratch import materialize, scratch_scope
 from snagmine.sources.stored import StoredTable
 
 BATCH_INTERVAL = "10 seconds"
@@ -64,8 +64,9 @@ def start(messages: DataFrame, *tables: StreamTable, checkpoint_dir: str, live:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
+            fetched = materialize(batch) if len(tables) > 1 else batch
             for table in tables:
-                table.absorb(batch, batch_id)
+                table.absorb(fetched, batch_id)
 
     return launch(messages.writeStream.foreachBatch(absorb), checkpoint_dir, live)
 

@@ -7,21 +7,25 @@ from snagmine.operators.messages import BUG_TOPIC, on_topic
 from snagmine.schemas import MESSAGES
 
 KAFKA_SCHEME = "kafka://"
+# A backlog is worked off in batches of at most this size, so that a stop loses little work.
+KAFKA_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 500_000_000}
+FILE_OPTIONS = {"maxFilesPerTrigger": 2000}
 
 
 def open_topic(spark: SparkSession, source: str, topic: str = BUG_TOPIC, **options) -> DataFrame:
     """Stream one topic from its earliest offset, as ``(msg_partition, msg_offset, sent_at, msg_value)``.
 
     `source` is ``kafka://<bootstrap servers>``, which needs Spark's Kafka connector, or the path of a Parquet
-    message log. `options` go to the reader; ``maxOffsetsPerTrigger`` and ``maxFilesPerTrigger`` size the batches.
+    message log. `options` go to Spark's reader.
     """
-    reader = spark.readStream.options(**options)
     if source.startswith(KAFKA_SCHEME):
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", source.removeprefix(KAFKA_SCHEME))
-        return on_topic(from_kafka(reader.load(subscribe=topic, startingOffsets="earliest")), topic)
-    # The file source takes a single file only if it is named by a pattern.
-    parent, slash, name = source.rstrip("/").rpartition("/")
-    return on_topic(reader.schema(MESSAGES).parquet(f"{parent}{slash}{{{name}}}"), topic)
+        address = {"kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME), "subscribe": topic}
+        log = from_kafka(spark.readStream.load(format="kafka", **(KAFKA_OPTIONS | address | options)))
+    else:
+        # The file source takes a single file only if it is named by a pattern.
+        parent, slash, name = source.rstrip("/").rpartition("/")
+        log = spark.readStream.load(f"{parent}{slash}{{{name}}}", "parquet", MESSAGES, **(FILE_OPTIONS | options))
+    return on_topic(log, topic)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

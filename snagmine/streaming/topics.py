@@ -39,9 +39,7 @@ def updated_topics(spark: SparkSession, folder: str, model: TopicModel, dictiona
         return TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta).expected_counts(weights)
 
     def beside_initial(counts: DataFrame) -> DataFrame:
-        terms = materialize(counts).withColumn("term_id", F.lit(None).cast("int"))
-        totals, vocab_size = terms.select(summed_counts(model.n_topics), F.count("*")).first()
-        current = TopicModel(terms, totals, vocab_size, model.alpha, beta).weights().drop("term_id")
+        current = TopicModel.of(counts, model.n_topics, model.alpha, beta).weights()
         initial = model.weights().select("topic", "term", F.col("weight").alias("initial_weight"))
         return current.join(initial, ["topic", "term"], "left")
 
