@@ -47,14 +47,20 @@ def normalize(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), any_deleted, "")
 
 
-def tokenize(text: Column) -> Column:
-    """The normalised, trimmed tokens of a text that have at least two characters; none for null.
-
-    The marks around a separator are cut out with it, so one pass both splits and trims.
-    """
+def trimmed_pieces(text: Column) -> Column:
+    """The pieces of a normalised text, however short. The marks around a separator are cut out with it."""
     padded = F.concat_ws("", F.lit(" "), normalize(text), F.lit(" "))
-    pieces = F.split(padded, TRAILING_MARKS + SEPARATOR + LEADING_MARKS)
-    return F.filter(pieces, lambda piece: F.length(piece) > 1)
+    return F.split(padded, TRAILING_MARKS + SEPARATOR + LEADING_MARKS)
+
+
+def is_token(piece: Column) -> Column:
+    """Whether a piece has the two characters that it takes to count."""
+    return F.length(piece) > 1
+
+
+def tokenize(text: Column) -> Column:
+    """The tokens of a text in order; none for null."""
+    return F.filter(trimmed_pieces(text), is_token)
 
 
 def raw_words(text: Column) -> Column:
@@ -62,15 +68,22 @@ def raw_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
-def is_noise(token: Column, kinds: Iterable[str] = tuple(NOISE_PATTERNS)) -> Column:
-    """Whether a token is noise of any of the given kinds."""
+def _matches(token: Column, kinds: Iterable[str]) -> Column:
     alternatives = "|".join(NOISE_PATTERNS[kind] for kind in kinds)
     return token.rlike(rf"(?s)\A(?:{alternatives})\z")
 
 
+def is_noise(token: Column, kinds: Iterable[str] = tuple(NOISE_PATTERNS)) -> Column:
+    """Whether a token is noise of any of the given kinds."""
+    # Every pattern implies one of these cheap signs, and most words have none.
+    signs = (token < "a") | token.contains("@") | token.startswith("http") | token.startswith("ftp")
+    endings = token.endswith("ed") | token.endswith("ly") | token.endswith("ing")
+    return (signs | endings) & _matches(token, kinds)
+
+
 def noise_kind(token: Column) -> Column:
     """The kind of noise that a token is, or null."""
-    return F.coalesce(*(F.when(is_noise(token, [kind]), kind) for kind in NOISE_PATTERNS))
+    return F.when(is_noise(token), F.coalesce(*(F.when(_matches(token, [kind]), kind) for kind in NOISE_PATTERNS)))
 
 
 def term_hash(term: Column) -> Column:

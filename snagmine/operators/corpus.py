@@ -24,9 +24,9 @@ def _spread(documents: DataFrame, keys: Sequence[str], terms: Column) -> DataFra
     The header keeps a document alive when all its terms are dropped. It alone holds the other columns,
     so a long text is not copied once per term.
     """
-    rows = documents.select("*", F.posexplode(F.array_prepend(terms, None)).alias("pos", "term"))
-    others = (F.when(F.col("pos") == 0, F.col(name)).alias(name) for name in documents.drop(*keys).columns)
-    return rows.select(*keys, *others, "pos", "term")
+    headers = (F.array(name).alias(name) for name in documents.drop(*keys).columns)
+    entries = F.arrays_zip(*headers, F.array_prepend(terms, None).alias("term"))
+    return documents.select(*keys, F.posexplode(entries)).select(*keys, "pos", "col.*")
 
 
 def _gather(rows: DataFrame, documents: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -42,10 +42,11 @@ def clean_texts(
 
     `keys` must identify a row. Dictionary entries are compared exactly, so capitalised ones never match.
     """
-    tokens = _spread(documents, keys, text.tokenize(source))
-    words = tokens.where(F.col("term").isNull() | ~text.is_noise(F.col("term")))
+    term = F.col("term")
+    pieces = _spread(documents, keys, text.trimmed_pieces(source))
+    words = pieces.where(term.isNull() | (text.is_token(term) & ~text.is_noise(term)))
     jargon = lookup(words, dictionary.select("term"), "term", "left_anti")
-    return _gather(jargon, documents, keys, F.col("term"), "terms")
+    return _gather(jargon, documents, keys, term, "terms")
 
 
 def resolved_texts(reports: DataFrame, history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -32,3 +32,7 @@ TRIAGE_SCORES = f"WITH {POINT_STEPS} SELECT * FROM triaged"
 METADATA_SCORES = f"WITH {POINT_STEPS} SELECT * FROM metadata"
 
 RULE_POINTS = f"WITH {POINT_STEPS} SELECT * FROM points"
+
+UNSCALED_SIGNALS = f"""WITH {POINT_STEPS}
+SELECT id, coalesce(COLUMNS('_code$'), 0), priority_score, severity_score, n_frequent
+FROM metadata JOIN triaged USING (id) JOIN frequent_lists USING (id)"""

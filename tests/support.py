@@ -2,12 +2,15 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +101,30 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join without keys, no row-by-row Python, and no window over a whole table."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+
+
+def squared_distances(points, centres) -> np.ndarray:
+    """A matrix with a row per point and a column per centre."""
+    return ((np.asarray(points)[:, None] - np.asarray(centres)[None]) ** 2).sum(axis=2)
+
+
+def assert_settled_clusters(points, cluster_ids, centres) -> None:
+    """Each point is with its nearest centre, and moving the centres once more would gain at most 5%."""
+    points, cluster_ids = np.asarray(points), np.asarray(cluster_ids)
+    costs = ((points - centres) ** 2).sum(axis=1)
+    assert np.allclose(costs, squared_distances(points, np.unique(centres, axis=0)).min(axis=1))
+    means = [points[cluster_ids == cluster].mean(axis=0) for cluster in set(cluster_ids)]
+    assert squared_distances(points, means).min(axis=1).sum() >= 0.95 * costs.sum()
