@@ -87,7 +87,8 @@ def match(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy every message of a topic to a folder exactly once."""
-    intake.archive_topic(spark, args.source, args.topic, args.output, args.checkpoint, live=args.live).awaitTermination()
+    copying = intake.archive_topic(spark, args.source, args.topic, args.output, args.checkpoint, live=args.live)
+    copying.awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -16,7 +16,7 @@ TIE_TOLERANCE = 1e-9
 def squared_distance(point: Sequence[Column], centre: Column) -> Column:
     """The squared Euclidean distance from a point's coordinates to those in an array."""
     gaps = (coordinate - centre[axis] for axis, coordinate in enumerate(point))
-    return reduce(add, (gap * gap for gap in gaps))
+    return reduce(add, (gap**2 for gap in gaps))
 
 
 def nearest_centre(point: Sequence[Column], centres: Column) -> Column:

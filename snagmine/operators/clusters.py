@@ -43,7 +43,9 @@ def cluster_profiles(assigned: DataFrame, frequent: DataFrame, n_terms: int = 10
 
     The `frequent` terms of the whole corpus are left out, since they tell no cluster from another.
     """
-    per_product = assigned.groupBy("cluster_id", "product").agg(F.count("*").alias("n"), F.sum("triage").alias("triage"))
+    per_product = assigned.groupBy("cluster_id", "product").agg(
+        F.count("*").alias("n"), F.sum("triage").alias("triage")
+    )
     commonest_first = F.when(F.col("product").isNotNull(), F.struct(-F.col("n"), "product"))
     summaries = per_product.groupBy("cluster_id").agg(
         F.sum("n").alias("n_bugs"),

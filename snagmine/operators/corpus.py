@@ -31,7 +31,8 @@ def _spread(documents: DataFrame, keys: Sequence[str], terms: Column) -> DataFra
 
 def _gather(rows: DataFrame, documents: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Undo `_spread`, listing each document's non-null values in the new column `name`."""
-    others = (F.first(other, ignorenulls=True).alias(other) for other in documents.drop(*keys, name).columns)
+    # Not `first`, which copies the value that it holds for every further row.
+    others = (F.get(F.collect_list(other), 0).alias(other) for other in documents.drop(*keys, name).columns)
     return rows.groupBy(*keys).agg(*others, ordered_list(value, F.col("pos")).alias(name))
 
 

@@ -6,19 +6,20 @@ the iterations read a table that grows far more slowly than the tracker, and a c
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import constant
-from snagmine.functions.geometry import nearest_centre
+from snagmine.functions.geometry import TIE_TOLERANCE, nearest_centre
 from snagmine.parallel import side_by_side
 from snagmine.scratch import local_table, materialize
 from snagmine.sources.tables import read_output, write_output
@@ -34,7 +35,7 @@ SHORTLIST = 2000
 
 @cache
 def _nearest(axes: tuple[str, ...]) -> Column:
-    """The assignment to the list in ``_centres``, built once for all the iterations of a fit."""
+    """The assignment to the list in ``_centres``, built once for all passes over the sites."""
     return F.inline(F.array(nearest_centre([F.col(axis) for axis in axes], F.col("_centres"))))
 
 
@@ -47,12 +48,14 @@ class Centres:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of the nearest centre and the ``squared_distance`` to it."""
-        with_centres = rows.withColumn("_centres", constant(self.points, "array<array<double>>"))
-        return with_centres.select("*", _nearest(self.axes)).drop("_centres")
+        return rows.withColumn("_centres", self._as_column()).select("*", _nearest(self.axes)).drop("_centres")
 
     def with_centre(self, assigned: DataFrame) -> DataFrame:
         """Add ``centre``, the coordinates of each row's cluster."""
-        return assigned.withColumn("centre", constant(self.points, "array<array<double>>")[F.col("cluster_id")])
+        return assigned.withColumn("centre", self._as_column()[F.col("cluster_id")])
+
+    def _as_column(self) -> Column:
+        return constant(self.points, "array<array<double>>")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """``cluster_id`` and one ``centre_<axis>`` column per axis."""
@@ -133,14 +136,35 @@ def farthest_first(sites: DataFrame, k: int, shortlist: int = SHORTLIST) -> Cent
 
 def refine(sites: DataFrame, centres: Centres, iterations: int) -> Centres:
     """Move each centre to the mean of its bugs, `iterations` times or until none moves."""
-    mean = F.array(*(F.sum(F.col(axis) * F.col("n_bugs")) / F.sum("n_bugs") for axis in centres.axes))
-    for _ in range(iterations):
-        means = dict(centres.assign(sites).groupBy("cluster_id").agg(mean).collect())
-        moved = [means.get(cluster, point) for cluster, point in enumerate(centres.points)]
-        if moved == centres.points:
+    weighted = sites.select(*centres.axes, "n_bugs")
+    points = np.array(centres.points, dtype=float)
+    for _ in range(iterations if centres.points else 0):
+        totals = _cluster_totals(weighted, points)
+        sums, sizes = totals[:, :-1], totals[:, -1:]
+        previous, points = points, np.divide(sums, sizes, out=points.copy(), where=sizes > 0)
+        if np.array_equal(points, previous):
             break
-        centres = Centres(centres.axes, moved)
-    return centres
+    return Centres(centres.axes, points.tolist())
+
+
+def _cluster_totals(weighted: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the summed coordinates of its bugs followed by their number.
+
+    Each task reduces its sites to one such matrix, so an iteration needs no shuffle.
+    """
+    shape = (len(centres), centres.shape[1] + 1)
+
+    def total_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            *axes, n_bugs = (column.to_numpy() for column in batch.columns)
+            distances = sum((axis[:, None] - own) ** 2 for axis, own in zip(axes, centres.T))
+            nearest = (distances <= distances.min(axis=1, keepdims=True) + TIE_TOLERANCE).argmax(axis=1)
+            np.add.at(totals, nearest, np.column_stack([*(axis * n_bugs for axis in axes), n_bugs]))
+        yield pa.record_batch({"totals": [totals.ravel()]})
+
+    per_task = weighted.mapInArrow(total_up, "totals array<double>").collect()
+    return np.reshape(per_task, (-1, *shape)).sum(axis=0)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snagmine.operators.corpus import clean_texts
 from snagmine.schemas import MESSAGE_KEY
-from snagmine.sources.records import VALID, judge_records
+from snagmine.sources.records import VALID, check_records
 
 BUG_TOPIC = "bugs"
 LATE_AFTER = timedelta(minutes=5)
@@ -22,8 +22,8 @@ def on_topic(messages: DataFrame, topic: str = BUG_TOPIC) -> DataFrame:
 
 def arriving_bugs(messages: DataFrame) -> DataFrame:
     """The messages whose value is a valid description record, with its ``id``, ``changed_at`` and ``what``."""
-    judged = judge_records(messages, F.col("msg_value"), is_report=F.lit(False))
-    accepted = judged.where(F.col("outcome") == VALID)
+    checked = check_records(messages, F.col("msg_value"), is_report=F.lit(False))
+    accepted = checked.where(F.col("outcome") == VALID)
     return accepted.select(*MESSAGE_KEY, "id", "sent_at", F.col("time").alias("changed_at"), "what")
 
 

@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import count_vector, ordered_list
 from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import top_per_group
@@ -37,9 +36,11 @@ SPLIT_UP_TO = 24
 # A signature gives each term's share of the squared length to this many binary digits.
 SHARE_DIGITS = 8
 
+# One term of a document: the squared length from this term on, the term as a 64-bit hash, and its count.
+_ENTRY = ("rest", "term", "tf")
 # A document on a path: hashes of the path's terms and of its counts of them, the squared sum of those
 # counts, the number of its terms that lie behind it, and the cosine that a match must reach.
-_PATH_STATE = ("is_bug", "doc", "path", "counts", "mass", "passed", "floor")
+_PATH_STATE = ("doc", "path", "counts", "mass", "passed", "floor")
 
 
 def nearest_bugs(
@@ -53,16 +54,15 @@ def nearest_bugs(
 ) -> DataFrame:
     """`keys`, ``id``, ``nearest_id`` and ``cosine`` for each probe that has a bug of at least `min_cosine`.
 
-    Both sides have ``id`` and ``terms`` and are read twice; `keys` and ``id`` together identify a probe.
-    A probe never matches the bug with its own id. Ties may fall either way. `width` and `split_up_to`
-    change the cost of the search but not the cosines that it finds.
+    Both sides have ``id`` and ``terms``. A probe never matches the bug with its own id, and ties may fall
+    either way. `width` and `split_up_to` change the cost of the search but not the cosines that it finds.
     """
     if width < 2:
         raise ValueError("width must be at least 2, since one of the bugs met may be the probe itself")
-    documents = (
+    documents = materialize(
         probes.select(F.lit(False).alias("is_bug"), *keys, "id", "terms")
         .unionByName(corpus.select(F.lit(True).alias("is_bug"), "id", "terms"), allowMissingColumns=True)
-        .select("is_bug", F.struct(*keys, "id").alias("doc"), "terms")
+        .withColumn("doc", F.monotonically_increasing_id())
     )
     vectors = _vectors(documents).withColumn("is_long", F.size("entries") > split_up_to)
     root = {"path": 0, "counts": 0, "mass": 0.0, "passed": 0, "floor": min_cosine - TIE_TOLERANCE}
@@ -83,18 +83,15 @@ def nearest_bugs(
             break
         crowded = lookup(paths.where(is_bug), unsettled.select("path").distinct(), "path", "left_semi")
         states = unsettled.unionByName(crowded.select(*_PATH_STATE))
-        paths, meetings = _branch(states.join(vectors, ["is_bug", "doc"])), []
+        paths, meetings = _branch(states.join(vectors, "doc")), []
 
     log.info("Nearest bugs found on paths of up to %d terms", len(found))
     best = _best_per_probe(reduce(DataFrame.unionByName, found))
-    return best.select("doc.*", F.col("bug").alias("nearest_id"), "cosine")
+    return best.join(documents.where(~is_bug), "doc").select(*keys, "id", F.col("bug").alias("nearest_id"), "cosine")
 
 
 def _vectors(documents: DataFrame) -> DataFrame:
-    """Each document's ``norm2``, ``signature`` and ``entries``: the terms that both sides have, rarest first.
-
-    An entry is ``(term, tf, rest)``, with the term as a 64-bit hash and the squared length from there on.
-    """
+    """Each document's ``norm2``, ``signature`` and ``entries``: the terms that both sides have, rarest first."""
     is_bug = F.col("is_bug")
     shared = materialize(
         documents.select(is_bug, F.explode(F.array_distinct("terms")).alias("term"))
@@ -102,16 +99,21 @@ def _vectors(documents: DataFrame) -> DataFrame:
         .agg((F.count_if(is_bug).cast("double") * F.count_if(~is_bug)).alias("n_pairs"))
         .where(F.col("n_pairs") > 0)
     )
-    counts = documents.select(is_bug, "doc", F.inline(count_vector(F.col("terms"))))
-    commonest_first = Window.partitionBy("is_bug", "doc").orderBy(F.desc("n_pairs"), "term")
+    occurrences = documents.repartition("doc").select("doc", is_bug, "id", F.explode("terms").alias("term"))
+    counts = occurrences.groupBy("doc", is_bug, "id", F.xxhash64("term").alias("term")).agg(F.count("*").alias("tf"))
+    commonest_first = Window.partitionBy("doc", is_bug).orderBy(F.desc_nulls_last("n_pairs"), "term")
+    squares = F.sum(F.col("tf") * F.col("tf"))
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     vectors = (
-        lookup(counts.withColumn("term", F.xxhash64("term")), shared, "term")
-        .withColumn("rest", F.sum(F.col("tf") * F.col("tf")).over(commonest_first))
-        .groupBy("is_bug", "doc", "norm2")
-        .agg(ordered_list(F.struct("term", "tf", "rest"), -F.col("rest")).alias("entries"), _signature())
+        lookup(counts, shared, "term", "left")
+        .withColumns({"rest": squares.over(commonest_first), "norm2": squares.over(whole)})
+        .where(F.col("n_pairs").isNotNull())
+        .groupBy("doc", is_bug, "id", "norm2")
+        .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY)), asc=False).alias("entries"), _signature())
     )
     # Of bugs with the same entries the shortest always wins, or the next if the shortest is the probe itself.
-    distinct_bugs = top_per_group(vectors.where(is_bug), ["entries"], ["norm2", "doc"], 2, "rank").drop("rank")
+    bugs = vectors.where(is_bug).withColumn("alike", F.xxhash64("entries"))
+    distinct_bugs = top_per_group(bugs, ["alike"], ["norm2", "id"], 2, "rank").drop("alike", "rank")
     return materialize(vectors.where(~is_bug).unionByName(distinct_bugs))
 
 
@@ -136,8 +138,8 @@ def _branch(states: DataFrame) -> DataFrame:
     On such an ended path, bugs with the same counts differ only in length, so the shortest is the best.
     Those counts are the row's ``ending``, which is otherwise null.
     """
-    end = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("term", "tf", "rest")))
-    term, tf, rest = (F.col("step")[name] for name in ("term", "tf", "rest"))
+    end = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _ENTRY))
+    rest, term, tf = (F.col("step")[name] for name in _ENTRY)
     return materialize(
         states.select("*", F.posexplode(F.array_append("entries", end)).alias("pos", "step"))
         .withColumn("reach", (F.col("mass") + rest) / F.col("norm2"))
@@ -151,18 +153,18 @@ def _branch(states: DataFrame) -> DataFrame:
                 "passed": F.col("pos") + 1,
             }
         )
-        .select(*_PATH_STATE, "reach", "ending", "signature", "is_long")
+        .select(*_PATH_STATE, "is_bug", "id", "reach", "ending", "signature", "is_long")
     )
 
 
 def _as_bugs(paths: DataFrame, *keep: str) -> DataFrame:
     own = (F.col(name).alias(f"bug_{name}") for name in ("reach", "signature"))
-    return paths.select("path", F.col("doc.id").alias("bug"), *own, *keep)
+    return paths.select("path", F.col("id").alias("bug"), *own, *keep)
 
 
 def _leaders(bug_paths: DataFrame, width: int) -> DataFrame:
     """The `width` + 1 bugs of greatest reach on each open path, and the best two of each ending."""
-    ranked = top_per_group(bug_paths, ["path", "ending"], [F.desc("reach"), "doc.id"], width + 1, "rank")
+    ranked = top_per_group(bug_paths, ["path", "ending"], [F.desc("reach"), "id"], width + 1, "rank")
     return materialize(_as_bugs(ranked.where(F.col("ending").isNull() | (F.col("rank") <= 2)), "rank"))
 
 
@@ -185,22 +187,23 @@ def _best_matches(meetings: Sequence[DataFrame], vectors: DataFrame) -> DataFram
     """``(doc, bug, cosine)``: the best of the bugs that each probe met, if it reaches the probe's floor."""
     own, other = F.col("signature"), F.col("bug_signature")
     promising = _within_reach() & (F.sqrt(_shareable(own, other) * _shareable(other, own)) >= F.col("floor"))
-    candidates = (meeting.where(promising).select("doc", "bug", "floor") for meeting in meetings)
-    pairs = reduce(DataFrame.union, candidates).where(F.col("doc.id") != F.col("bug")).distinct()
+    candidates = (meeting.where(promising & (F.col("id") != F.col("bug"))) for meeting in meetings)
+    pairs = materialize(reduce(DataFrame.union, (met.select("doc", "bug", "floor") for met in candidates)).distinct())
 
     tfs = F.map_from_arrays("entries.term", "entries.tf")
     probes = vectors.where(~F.col("is_bug")).select("doc", "norm2", tfs.alias("tfs"))
-    bugs = vectors.where("is_bug").select("doc.id", "norm2", tfs).toDF("bug", "bug_norm2", "bug_tfs")
-    dot = F.aggregate(
-        F.array_intersect(F.map_keys("tfs"), F.map_keys("bug_tfs")),
-        F.lit(0.0),
-        lambda total, term: total + F.col("tfs")[term] * F.col("bug_tfs")[term],
+    bugs = vectors.where("is_bug").select("id", "norm2", tfs).toDF("bug", "bug_norm2", "bug_tfs")
+    dot = F.sum(F.col("tfs")[F.col("term")] * F.col("bug_tfs")[F.col("term")])
+    scored = (
+        lookup(pairs, bugs, "bug")
+        .join(probes, "doc")
+        .withColumn("term", F.explode(F.array_intersect(F.map_keys("tfs"), F.map_keys("bug_tfs"))))
+        .groupBy("doc", "bug", "floor", "norm2", "bug_norm2")
+        .agg((dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))).alias("cosine"))
     )
-    cosine = dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))
-    scored = lookup(pairs, bugs, "bug").join(probes, "doc").withColumn("cosine", cosine)
-    return _best_per_probe(scored, "floor").where(F.col("cosine") >= F.col("floor")).drop("floor")
+    return _best_per_probe(scored.where(F.col("cosine") >= F.col("floor")))
 
 
-def _best_per_probe(scored: DataFrame, *keep: str) -> DataFrame:
+def _best_per_probe(scored: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.col("cosine"), "bug", "cosine"))
-    return scored.groupBy("doc", *keep).agg(best.alias("best")).select("doc", *keep, "best.bug", "best.cosine")
+    return scored.groupBy("doc").agg(best.alias("best")).select("doc", "best.bug", "best.cosine")

@@ -95,7 +95,9 @@ class _SplitTopics:
         head = (head_counts + (beta - 1)) / (np.array(totals)[:, None] + vocab_size * (beta - 1))
         return cls(head_counts, counts.sparkSession.sparkContext.broadcast(head), tail)
 
-    def apply(self, task: Callable, vectors: DataFrame, alpha: float, steps: int, schema: StructType | str) -> DataFrame:
+    def apply(
+        self, task: Callable, vectors: DataFrame, alpha: float, steps: int, schema: StructType | str
+    ) -> DataFrame:
         """Run a function of `topic_batches` over the vectors."""
         head = self.head
         return self._with_tail(vectors).mapInArrow(lambda batches: task(batches, head.value, alpha, steps), schema)

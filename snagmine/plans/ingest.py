@@ -11,7 +11,7 @@ from snagmine.operators.corpus import build_corpus
 from snagmine.scratch import materialize
 from snagmine.sources import records
 from snagmine.sources.dumps import infer_report_schema, infer_reports, read_lines
-from snagmine.sources.exports import judge_exports, read_export_files
+from snagmine.sources.exports import check_exports, read_export_files
 from snagmine.sources.records import REPORT_FILE, TRACKER_FILES
 from snagmine.sources.tables import write_output
 from snagmine.sources.word_lists import WordFiles, read_word_list
@@ -19,15 +19,15 @@ from snagmine.sources.word_lists import WordFiles, read_word_list
 log = logging.getLogger(__name__)
 
 
-def corpus_of_records(judged: DataFrame, dictionary: DataFrame) -> DataFrame:
+def corpus_of_records(checked: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(id, terms)`` for each bug that any valid report record shows as resolved."""
-    reports = records.valid_reports(judged).select("id", "current_status").distinct()
-    return build_corpus(reports, records.valid_history(judged), dictionary)
+    reports = records.valid_reports(checked).select("id", "current_status").distinct()
+    return build_corpus(reports, records.valid_history(checked), dictionary)
 
 
-def parse_once(judged: DataFrame) -> DataFrame:
-    """Store judged records for repeated reading. Only those that are not valid keep their raw text."""
-    return materialize(judged.withColumn("raw_line", F.when(F.col("outcome") != records.VALID, F.col("raw_line"))))
+def parse_once(checked: DataFrame) -> DataFrame:
+    """Store checked records for repeated reading. Only those that are not valid keep their raw text."""
+    return materialize(checked.withColumn("raw_line", F.when(F.col("outcome") != records.VALID, F.col("raw_line"))))
 
 
 @dataclass(frozen=True)
@@ -37,22 +37,22 @@ class Delivery:
     `origin` names the columns that say where a record came from.
     """
 
-    judged: DataFrame
+    checked: DataFrame
     output_dir: str
     origin: tuple[str, ...] = ()
 
     def write_quarantine(self) -> DataFrame:
-        return write_output(records.rejected(self.judged, *self.origin), self.output_dir, "quarantine")
+        return write_output(records.rejected(self.checked, *self.origin), self.output_dir, "quarantine")
 
     def write_reports(self) -> DataFrame:
-        return write_output(records.valid_reports(self.judged, *self.origin), self.output_dir, "reports")
+        return write_output(records.valid_reports(self.checked, *self.origin), self.output_dir, "reports")
 
     def write_history(self) -> DataFrame:
-        return write_output(records.valid_history(self.judged, *self.origin), self.output_dir, "history")
+        return write_output(records.valid_history(self.checked, *self.origin), self.output_dir, "history")
 
     def write_corpus(self, dictionary_file: WordFiles) -> DataFrame:
         """Write ``(id, terms, n_terms)`` for the resolved bugs, and log how many there are."""
-        corpus = corpus_of_records(self.judged, read_word_list(self.judged.sparkSession, dictionary_file))
+        corpus = corpus_of_records(self.checked, read_word_list(self.checked.sparkSession, dictionary_file))
         written = write_output(corpus.withColumn("n_terms", F.size("terms")), self.output_dir, "corpus")
         log.info("The corpus has %d bugs", written.count())
         return written
@@ -61,7 +61,7 @@ class Delivery:
 def receive_dump(spark: SparkSession, dump_dir: str, output_dir: str, files: Sequence[str] = TRACKER_FILES) -> Delivery:
     """Parse `files` of a JSON-lines dump and write the invalid lines, except blank ones, to ``quarantine``."""
     lines = read_lines(spark, dump_dir, files).drop("line_id")
-    delivery = Delivery(parse_once(records.judge_lines(lines)), output_dir)
+    delivery = Delivery(parse_once(records.check_lines(lines)), output_dir)
     delivery.write_quarantine()
     return delivery
 
@@ -71,7 +71,7 @@ def receive_exports(
 ) -> Delivery:
     """Parse the exports of `files` and write unreadable files and invalid records to ``quarantine``."""
     exports = read_export_files(spark, exports_dir, files)
-    delivery = Delivery(parse_once(judge_exports(exports)), output_dir, ("export_id",))
+    delivery = Delivery(parse_once(check_exports(exports)), output_dir, ("export_id",))
     delivery.write_quarantine()
     return delivery
 

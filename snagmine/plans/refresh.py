@@ -14,7 +14,7 @@ from snagmine.operators.merge import missing_history, upsert_reports
 from snagmine.operators.vocabulary import build_vocabulary, extend_vocabulary
 from snagmine.plans.ingest import parse_once
 from snagmine.plans.inputs import Tracker
-from snagmine.sources.records import judge_lines, valid_history, valid_reports
+from snagmine.sources.records import check_lines, valid_history, valid_reports
 from snagmine.sources.stored import StoredTable
 
 VOCABULARY = "term string, term_id int, n bigint, n_bugs bigint"
@@ -36,15 +36,15 @@ class TrackerStore:
             self.vocabulary.seed(build_vocabulary(tracker.corpus()))
         return self
 
-    def merge_reports(self, judged_lines: DataFrame) -> DataFrame:
+    def merge_reports(self, checked_lines: DataFrame) -> DataFrame:
         """Upsert a dump's valid reports. Returns every report with the ``outcome`` that it had."""
-        merged = upsert_reports(self.reports.read(), valid_reports(judged_lines, "line_id"))
+        merged = upsert_reports(self.reports.read(), valid_reports(checked_lines, "line_id"))
         self.reports.replace(merged)
         return merged
 
-    def merge_history(self, judged_lines: DataFrame) -> DataFrame:
+    def merge_history(self, checked_lines: DataFrame) -> DataFrame:
         """Append the dump's log records that the history lacks, and return them."""
-        return self.history.append(missing_history(self.history.read(), valid_history(judged_lines)))
+        return self.history.append(missing_history(self.history.read(), valid_history(checked_lines)))
 
     def recount_vocabulary(self, dictionary: DataFrame) -> DataFrame:
         """Bring the vocabulary in line with the stored bugs. Returns ``(term, term_id, n_before, n_after)``."""
@@ -55,7 +55,7 @@ class TrackerStore:
 
     def apply_dump(self, lines: DataFrame, dictionary: DataFrame) -> DataFrame:
         """Merge a dump's ``(line_id, file_name, raw_line)`` and return the recounted vocabulary."""
-        judged = parse_once(judge_lines(lines))
-        self.merge_reports(judged)
-        self.merge_history(judged)
+        checked = parse_once(check_lines(lines))
+        self.merge_reports(checked)
+        self.merge_history(checked)
         return self.recount_vocabulary(dictionary)

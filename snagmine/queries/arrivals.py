@@ -39,7 +39,7 @@ def _saved_classifier(spark: SparkSession, tables_dir: str, folder: str) -> Naiv
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How late messages arrive in each partition, to judge how long windows must stay open."""
+    """How late messages arrive in each partition, to decide how long windows must stay open."""
     bug_messages = messages.on_topic(read_table(spark, tables_dir, "bug_messages"))
     return messages.lateness(messages.message_delays(bug_messages))
 
@@ -61,7 +61,8 @@ def stream_offset_ranges(spark: SparkSession, tables_dir: str, output_dir: str |
 def stream_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each arriving description, cleaned exactly like the corpus of resolved bugs."""
     folder = output_dir or run_folder(spark, "cleaning")
-    return _run(spark, tables_dir, folder, intake.cleaned_bugs(spark, f"{folder}/corpus", _dictionary(spark, tables_dir)))
+    table = intake.cleaned_bugs(spark, f"{folder}/corpus", _dictionary(spark, tables_dir))
+    return _run(spark, tables_dir, folder, table)
 
 
 def stream_merge_descriptions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,7 +114,8 @@ def stream_unseen_terms(spark: SparkSession, tables_dir: str, output_dir: str |
 def approx_heavy_terms(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The terms that make up at least 0.2% of the stream, tracked with a fixed number of counters."""
     folder = output_dir or run_folder(spark, "terms")
-    return _run(spark, tables_dir, folder, terms.heavy_terms(spark, f"{folder}/counters", _dictionary(spark, tables_dir)))
+    table = terms.heavy_terms(spark, f"{folder}/counters", _dictionary(spark, tables_dir))
+    return _run(spark, tables_dir, folder, table)
 
 
 def stream_topic_update(
@@ -125,4 +127,5 @@ def stream_topic_update(
     if not TopicModel.is_saved(spark, f"{folder}/topic_model"):
         learn_topics(tracker.stored_corpus(*TEXT_ATTRIBUTES), folder, seed=seed)
     model = TopicModel.load(spark, f"{folder}/topic_model")
-    return _run(spark, tables_dir, folder, topics.updated_topics(spark, f"{folder}/topic_counts", model, tracker.dictionary))
+    table = topics.updated_topics(spark, f"{folder}/topic_counts", model, tracker.dictionary)
+    return _run(spark, tables_dir, folder, table)

@@ -25,7 +25,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def classify_unlabelled_bugs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most likely class of problem of every bug that has no label, judged by its description."""
+    """The most likely class of problem of every bug that has no label, going by its description."""
     tracker, labels = Tracker.from_tables(spark, tables_dir), read_table(spark, tables_dir, "bug_labels")
     model = fit_classifier(labelled_corpus(tracker, labels), "problem_class")
     return model.classify(tracker.descriptions(tracker.reports.join(labels, "id", "left_anti")))

@@ -77,7 +77,8 @@ def sweep_cluster_count(
     trials = kmeans.sweep_cluster_count(_sites(spark, tables_dir), seed=seed, max_k=max_k, threshold=threshold)
     if trials:
         trials[-1].centres.save(spark, output_dir or run_folder(spark, "clusters"))
-    return local_table(spark, ((trial.k, trial.centres.points, trial.cost, trial is trials[-1]) for trial in trials), SWEEP)
+    outcomes = [(trial.k, trial.centres.points, trial.cost, trial is trials[-1]) for trial in trials]
+    return local_table(spark, outcomes, SWEEP)
 
 
 def suggested_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:

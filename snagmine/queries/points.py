@@ -26,8 +26,8 @@ def triage_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metadata_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resolved bug's four category codes and their sum, its x coordinate."""
     tracker = Tracker.from_tables(spark, tables_dir)
-    bugs = tracker.resolved_bugs(*CATEGORY_ATTRIBUTES)
-    return scores.with_metadata_score(bugs, scores.category_codes(tracker.history)).select("id", *scores.CODE_COLUMNS, "x")
+    bugs, codes = tracker.resolved_bugs(*CATEGORY_ATTRIBUTES), scores.category_codes(tracker.history)
+    return scores.with_metadata_score(bugs, codes).select("id", *scores.CODE_COLUMNS, "x")
 
 
 def rule_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def bug_points(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each resolved bug's point: x from its metadata, y from its triage, topic terms and frequent terms."""
-    placed, _ = place_with_topics(Tracker.from_tables(spark, tables_dir), output_dir or run_folder(spark, "points"), seed)
+    tracker = Tracker.from_tables(spark, tables_dir)
+    placed, _ = place_with_topics(tracker, output_dir or run_folder(spark, "points"), seed)
     return placed.select("id", "x", "triage", F.size("terms").alias("n_terms"), "n_frequent", "n_topic", "y")
 
 

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in `similarity`. Names that end in ``_STEPS`` are shared WITH clauses."""
 
 from snagmine.queries.text_sql import CLEANED_DOCUMENTS, CORPUS_STEPS
-from snagmine.queries.tracker_sql import JUDGED_LINES
+from snagmine.queries.tracker_sql import CHECKED_LINES
 
 TEMPLATE_STEPS = f"""
 templates AS (
@@ -25,7 +25,7 @@ messages AS (SELECT msg_partition, msg_offset, sent_at, msg_value FROM bug_messa
 arrivals AS (
     SELECT msg_partition, msg_offset, id, sent_at, time AS changed_at, record ->> 'what' AS what
     FROM (WITH lines AS (SELECT *, 'short_desc.json' AS file_name, msg_value AS raw_line FROM messages)
-        {JUDGED_LINES})
+        {CHECKED_LINES})
     WHERE outcome = 'valid'
 ),
 arrival_corpus AS (

@@ -9,7 +9,7 @@ from snagmine.plans.inputs import Tracker
 from snagmine.plans.refresh import TrackerStore
 from snagmine.schemas import TEXT_ATTRIBUTES
 from snagmine.scratch import materialize, run_folder
-from snagmine.sources.exports import judge_exports
+from snagmine.sources.exports import check_exports
 from snagmine.sources.tables import read_table
 
 
@@ -61,7 +61,7 @@ def approx_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_tracker_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widespread each term is in this tracker and in the one whose exports were landed."""
     tracker = Tracker.from_tables(spark, tables_dir)
-    exported = corpus_of_records(judge_exports(read_table(spark, tables_dir, "export_files")), tracker.dictionary)
+    exported = corpus_of_records(check_exports(read_table(spark, tables_dir, "export_files")), tracker.dictionary)
     return vocabularies.compare_corpora(tracker.stored_corpus(), materialize(exported))
 
 

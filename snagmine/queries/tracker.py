@@ -8,7 +8,7 @@ from snagmine.plans.inputs import Tracker
 from snagmine.plans.refresh import TrackerStore
 from snagmine.scratch import run_folder
 from snagmine.sources.dumps import validate_lines
-from snagmine.sources.records import judge_lines
+from snagmine.sources.records import check_lines
 from snagmine.sources.tables import read_table
 
 
@@ -49,11 +49,11 @@ def merge_dump_reports(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Upsert the dump's reports into a stored copy of the report table, and say what became of each bug."""
     store = TrackerStore(spark, output_dir or run_folder(spark, "tracker"))
     store.reports.seed(read_table(spark, tables_dir, "bug_reports"))
-    return store.merge_reports(judge_lines(read_table(spark, tables_dir, "dump_lines")))
+    return store.merge_reports(check_lines(read_table(spark, tables_dir, "dump_lines")))
 
 
 def merge_dump_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add to a stored copy of the history the dump's records that it lacks, and return those."""
     store = TrackerStore(spark, output_dir or run_folder(spark, "tracker"))
     store.history.seed(read_table(spark, tables_dir, "bug_history"))
-    return store.merge_history(parse_once(judge_lines(read_table(spark, tables_dir, "dump_lines"))))
+    return store.merge_history(parse_once(check_lines(read_table(spark, tables_dir, "dump_lines"))))

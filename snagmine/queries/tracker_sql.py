@@ -20,7 +20,7 @@ bugs AS (FROM resolved LEFT JOIN wide USING (id))"""
 BUG_STEPS = f"{STORED_TRACKER_STEPS}, {FIRST_VALUE_STEPS}"
 
 # Adds outcome, id, time and the parsed record to a relation `lines` with file_name and raw_line.
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
 SELECT * EXCLUDE (id_text, time_text),
     CASE WHEN regexp_extract(file_name, '^(.*)[.]json$', 1) NOT IN ('reports', {ATTRIBUTE_LIST})
               THEN 'unknown_file'
@@ -39,21 +39,21 @@ FROM (
     FROM lines
 )"""
 
-# Needs judged, with a column origin.
+# Needs checked, with a column origin.
 RECORD_STEPS = """
 valid_reports AS (
     SELECT origin, id, time AS opening, record ->> 'reporter' AS reporter,
         record ->> 'current_status' AS current_status, record ->> 'current_resolution' AS current_resolution
-    FROM judged WHERE outcome = 'valid' AND file_name = 'reports.json'
+    FROM checked WHERE outcome = 'valid' AND file_name = 'reports.json'
 ),
 valid_history AS (
     SELECT origin, id, replace(file_name, '.json', '') AS attr, time AS changed_at,
         record ->> 'what' AS what, record ->> 'who' AS who
-    FROM judged WHERE outcome = 'valid' AND file_name <> 'reports.json'
+    FROM checked WHERE outcome = 'valid' AND file_name <> 'reports.json'
 )"""
 
 DUMP_STEPS = f"""
-judged AS (WITH lines AS (SELECT line_id AS origin, file_name, raw_line FROM dump_lines) {JUDGED_LINES}),
+checked AS (WITH lines AS (SELECT line_id AS origin, file_name, raw_line FROM dump_lines) {CHECKED_LINES}),
 {RECORD_STEPS}"""
 
 EXPORT_STEPS = f"""
@@ -62,11 +62,11 @@ lists AS (
         CASE WHEN json_valid(file_text) THEN file_text::JSON -> replace(file_name, '.json', '') END AS list
     FROM export_files
 ),
-judged AS (
+checked AS (
     WITH lines AS (
         SELECT export_id AS origin, file_name, unnest(list -> '$[*]')::VARCHAR AS raw_line
         FROM lists WHERE json_type(list) = 'ARRAY'
-    ) {JUDGED_LINES}
+    ) {CHECKED_LINES}
 ),
 {RECORD_STEPS}"""
 
@@ -106,7 +106,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY id, attr) AS rows_of_bug FROM histor
 VALIDATE_DUMP = f"""WITH {DUMP_STEPS}
 SELECT file_name, outcome, count(*) AS n_lines, count(DISTINCT raw_line) AS n_distinct,
     min(origin) AS first_line_id
-FROM judged GROUP BY file_name, outcome"""
+FROM checked GROUP BY file_name, outcome"""
 
 MERGE_DUMP_REPORTS = f"""WITH {MERGE_STEPS}
 SELECT merged.*,

@@ -20,7 +20,8 @@ def single_machine_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.buffer.pageSize": "2m",
+        # Just under 2 MB: with its header a page of exactly that size takes up twice as much heap.
+        "spark.buffer.pageSize": "2040k",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

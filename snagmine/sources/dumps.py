@@ -31,13 +31,14 @@ def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = N
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-    ).alias("line_id")
+    )
+    names = [name for name in child_names(spark, folder) if not name.startswith(("_", "."))]
     scans = [
-        spark.read.text(f"{folder}/{name}").select(line_id, F.lit(name).alias("file_name"), F.col("value").alias("raw_line"))
-        for name in child_names(spark, folder)
-        if not name.startswith(("_", ".")) and (files is None or name in files)
+        spark.read.text(f"{folder}/{name}").select(line_id, F.lit(name), "value")
+        for name in names
+        if files is None or name in files
     ]
-    return reduce(DataFrame.union, scans) if scans else local_table(spark, [], _LINES)
+    return reduce(DataFrame.union, scans, local_table(spark, [], _LINES))
 
 
 def read_tracker(
@@ -53,16 +54,16 @@ def read_tracker(
     outcome = F.col("outcome")
     complaint = F.format_string("Invalid line in %s (%s): %s", "file_name", outcome, "raw_line")
     wanted = F.col("file_name").isin(REPORT_FILE, *(f"{attribute}.json" for attribute in attributes))
-    keep = F.when(outcome == records.VALID, wanted).when(outcome == records.BLANK, False).otherwise(F.raise_error(complaint))
-    judged = records.judge_lines(read_lines(spark, folder, TRACKER_FILES).drop("line_id"))
-    typed = materialize(judged.where(keep).drop("raw_line"))
+    keep = F.when(outcome == records.VALID, wanted).when(outcome != records.BLANK, F.raise_error(complaint))
+    checked = records.check_lines(read_lines(spark, folder, TRACKER_FILES).drop("line_id"))
+    typed = materialize(checked.where(keep).drop("raw_line"))
     return records.valid_reports(typed), records.valid_history(typed)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Per file and outcome, the number of lines and of distinct lines, and where the first one is."""
     texts = lines.groupBy("file_name", "raw_line").agg(F.count("*").alias("n"), F.min("line_id").alias("line_id"))
-    return records.judge_lines(texts).groupBy("file_name", "outcome").agg(
+    return records.check_lines(texts).groupBy("file_name", "outcome").agg(
         F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"), F.min("line_id").alias("first_line_id")
     )
 
@@ -86,12 +87,14 @@ def infer_reports(lines: DataFrame) -> DataFrame:
             named = F.filter(entries, lambda entry: entry["key"] == name)
             return F.try_element_at(named, F.lit(-1))["value"]
 
-        known = F.struct(*(field(name).alias(name) for name in ("id", *records.TEXT_FIELDS)))
+        known = F.struct(*(field(name).alias(name) for name in ("id", "opening", *records.TEXT_FIELDS)))
         filled = F.filter(entries, lambda entry: entry["value"].isNotNull())["key"]
         extra = F.sort_array(F.array_except(filled, F.lit(["id", *REPORT_FIELDS])))
-        record = let(F.when(entries.isNotNull(), known), lambda fields: records.typed_record(text, fields, field("opening")))
+        record = let(
+            F.when(entries.isNotNull(), known), lambda fields: records.typed_record(text, fields, fields["opening"])
+        )
         return F.struct(record.alias("record"), extra.alias("extra_fields"))
 
     parsed = let(F.map_entries(parse_object(quote_fractions(text, records.TEXT_FIELDS))), retype)
-    judged = _report_lines(lines).select("file_name", F.inline(F.array(parsed))).select("*", "record.*")
-    return records.valid_reports(judged, "extra_fields").select("id", *REPORT_FIELDS, "extra_fields")
+    checked = _report_lines(lines).select("file_name", F.inline(F.array(parsed))).select("*", "record.*")
+    return records.valid_reports(checked, "extra_fields").select("id", *REPORT_FIELDS, "extra_fields")

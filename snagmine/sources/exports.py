@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.functions.strict_json import mark_quoted_objects, object_type, parse_object, quote_fractions
-from snagmine.sources.records import TEXT_FIELDS, TRACKER_FILES, judge_lines
+from snagmine.sources.records import TEXT_FIELDS, TRACKER_FILES, check_lines
 
 UNREADABLE_FILE = "unreadable_file"
 
@@ -28,8 +28,8 @@ def read_export_files(spark: SparkSession, folder: str, files: Sequence[str] = T
     ).where(F.col("file_name").isin(*files))
 
 
-def judge_exports(files: DataFrame) -> DataFrame:
-    """One judged row per list element, and one row with the whole text for each file that is unreadable.
+def check_exports(files: DataFrame) -> DataFrame:
+    """One checked row per list element, and one row with the whole text for each file that is unreadable.
 
     A file is readable only if all of it is one object with a list under its own name. Nothing is salvaged
     from a file that was cut off, whereas an invalid element does not spoil its neighbours.
@@ -47,6 +47,6 @@ def judge_exports(files: DataFrame) -> DataFrame:
         F.transform(elements, lambda element: entry(F.coalesce(element, F.lit("null")), True)),
         F.array(entry(F.col("file_text"), False)),
     )
-    judged = judge_lines(files.select("export_id", "file_name", F.inline(entries)))
+    checked = check_lines(files.select("export_id", "file_name", F.inline(entries)))
     outcome = F.when(F.col("readable"), F.col("outcome")).otherwise(UNREADABLE_FILE)
-    return judged.withColumn("outcome", outcome).drop("readable")
+    return checked.withColumn("outcome", outcome).drop("readable")

@@ -1,4 +1,4 @@
-"""Judge and type the JSON records that dumps, exports and messages are made of.
+"""Check and type the JSON records that dumps, exports and messages are made of.
 
 A record is valid if it is exactly one JSON object, its ``id`` is an integer, and its time is an integer,
 null or missing. Integers may be quoted. Unknown fields are ignored.
@@ -47,7 +47,7 @@ def typed_record(text: Column, fields: Column, time: Column) -> Column:
     )
 
 
-def judge_records(frame: DataFrame, text: Column, is_report: Column) -> DataFrame:
+def check_records(frame: DataFrame, text: Column, is_report: Column) -> DataFrame:
     """Add the columns of `typed_record` for the JSON in `text`."""
     prepared, fields = F.col("_text"), F.col("_fields")
     time = F.when(is_report, fields["opening"]).otherwise(fields["when"])
@@ -60,27 +60,27 @@ def judge_records(frame: DataFrame, text: Column, is_report: Column) -> DataFram
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Judge ``raw_line`` as the kind of record that ``file_name`` calls for."""
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Check ``raw_line`` as the kind of record that ``file_name`` calls for."""
     file_name = F.col("file_name")
-    judged = judge_records(lines, F.col("raw_line"), file_name == REPORT_FILE)
+    checked = check_records(lines, F.col("raw_line"), file_name == REPORT_FILE)
     outcome = F.when(file_name.isin(*TRACKER_FILES), F.col("outcome")).otherwise(UNKNOWN_FILE)
-    return judged.withColumn("outcome", outcome)
+    return checked.withColumn("outcome", outcome)
 
 
-def valid_reports(judged: DataFrame, *keep: str) -> DataFrame:
+def valid_reports(checked: DataFrame, *keep: str) -> DataFrame:
     """The valid report records as a report table, after the columns in `keep`."""
-    accepted = judged.where((F.col("file_name") == REPORT_FILE) & (F.col("outcome") == VALID))
+    accepted = checked.where((F.col("file_name") == REPORT_FILE) & (F.col("outcome") == VALID))
     return accepted.select(*keep, "id", F.col("time").alias("opening"), *REPORT_TEXT_FIELDS)
 
 
-def valid_history(judged: DataFrame, *keep: str) -> DataFrame:
+def valid_history(checked: DataFrame, *keep: str) -> DataFrame:
     """The valid records of all logs as one history table, after the columns in `keep`."""
-    accepted = judged.where(F.col("file_name").isin(*LOG_FILES) & (F.col("outcome") == VALID))
+    accepted = checked.where(F.col("file_name").isin(*LOG_FILES) & (F.col("outcome") == VALID))
     attr = F.substring_index("file_name", ".", 1)
     return accepted.select(*keep, "id", attr.alias("attr"), F.col("time").alias("changed_at"), *LOG_TEXT_FIELDS)
 
 
-def rejected(judged: DataFrame, *keep: str) -> DataFrame:
+def rejected(checked: DataFrame, *keep: str) -> DataFrame:
     """The records that are neither valid nor blank, with their file and the reason."""
-    return judged.where(~F.col("outcome").isin(VALID, BLANK)).select(*keep, "file_name", "outcome", "raw_line")
+    return checked.where(~F.col("outcome").isin(VALID, BLANK)).select(*keep, "file_name", "outcome", "raw_line")

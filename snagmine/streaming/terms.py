@@ -60,11 +60,10 @@ def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share:
         return kept.unionByName(total.withColumn("n", F.col("n") - n_kept), allowMissingColumns=True)
 
     def heavy(counters: DataFrame) -> DataFrame:
-        return (
-            counters.select("term", F.col("n").alias("n_estimate"), counters.select(F.sum("n")).scalar().alias("n_total"))
-            .where(F.col("term").isNotNull())
-            .where(F.col("n_estimate") >= F.col("n_total") * (share - 1 / n_counters))
-        )
+        total = counters.select(F.sum("n")).scalar()
+        estimates = counters.select("term", F.col("n").alias("n_estimate"), total.alias("n_total"))
+        could_be_heavy = F.col("n_estimate") >= F.col("n_total") * (share - 1 / n_counters)
+        return estimates.where(F.col("term").isNotNull() & could_be_heavy)
 
     table = StoredTable(spark, folder, TERM_COUNTERS)
     return StreamTable(table, count_terms, combine=summarize, present=heavy, compact_every=1)

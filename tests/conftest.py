@@ -8,8 +8,10 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = open_session(
-        single_machine_settings(4)
+        single_machine_settings(8)
         | {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

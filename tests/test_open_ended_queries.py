@@ -6,9 +6,21 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from snagmine.queries import clusters, points, points_sql, similarity, similarity_sql, terms, terms_sql, topics
+from snagmine.queries import (
+    arrivals,
+    arrivals_sql,
+    clusters,
+    clusters_sql,
+    points,
+    points_sql,
+    similarity,
+    similarity_sql,
+    terms,
+    terms_sql,
+    topics,
+)
 from snagmine.sources.tables import read_output
-from tests.support import assert_settled_clusters, rows, run_sql, sample_tables
+from tests.support import assert_settled_clusters, rows, run_sql, sample_tables, squared_distances
 
 
 def test_vocabulary_estimates_are_within_five_percent(spark):
@@ -53,3 +65,25 @@ def test_clusters_on_separate_signals_use_scaled_features(spark, messy_tables):
     assert np.array_equal(features, signals / signals.max(axis=0))
     assert len(set(cluster_ids)) >= 20
     assert_settled_clusters(features, cluster_ids, centres)
+
+
+def test_every_fit_of_the_sweep_rivals_the_repeatable_one_and_the_last_is_saved(spark, messy_tables, tmp_path):
+    plane = rows(run_sql(points_sql.RULE_POINTS, messy_tables).drop_columns("id"))
+    repeatable_cost = run_sql(clusters_sql.CLUSTER_COSTS, messy_tables)["total_cost"][0].as_py()
+    trials = rows(clusters.sweep_cluster_count(spark, messy_tables, str(tmp_path)))
+    assert [(k, chosen) for k, _, _, chosen in trials] == [(k, k == 50) for k in range(25, 51, 5)]
+    for _, centres, cost, _ in trials:
+        assert cost == pytest.approx(squared_distances(plane, centres).min(axis=1).sum())
+        assert cost <= 1.5 * repeatable_cost
+    assert trials[-1][2] < trials[0][2]
+    assert [list(centre[1:]) for centre in rows(read_output(spark, str(tmp_path), "centres"))] == trials[-1][1]
+
+
+def test_heavy_terms_are_within_a_thousandth_of_the_total(spark):
+    tables = sample_tables("sf0.01")
+    exact = dict(rows(run_sql(arrivals_sql.EXACT_ARRIVAL_COUNTS, tables)))
+    total, listed = sum(exact.values()), rows(arrivals.approx_heavy_terms(spark, tables))
+    assert {term for term, *_ in listed} >= {term for term, n in exact.items() if n >= total / 500}
+    for term, estimate, n_total in listed:
+        assert n_total == total
+        assert abs(estimate - exact[term]) <= total / 1000 <= exact[term]

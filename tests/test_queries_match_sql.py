@@ -1,11 +1,12 @@
 """Every query that SQL can state is compared with an independent DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from snagmine.queries.catalog import named_queries
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_scalable_plan, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_scalable_plan
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -13,18 +14,9 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_messy_tracker(spark, messy_tables, name):
-    result = QUERIES[name](spark, messy_tables)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, STATEMENTS[name], messy_tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+NAMES_BY_SETTING = {
+    "messy": list(STATEMENTS),
+    "empty": [
         "bug_vectors",
         "classifier_accuracy",
         "cluster_costs",
@@ -36,12 +28,30 @@ def test_on_a_messy_tracker(spark, messy_tables, name):
         "suggested_cluster_count",
         "top_technical_terms",
     ],
-)
-def test_on_an_empty_tracker(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), STATEMENTS[name], empty_tables)
+    "no_broadcast": ["encode_corpus", "metadata_scores", "recommend_assignee", "template_common_runs"],
+}
+CASES = [(setting, name) for setting, names in NAMES_BY_SETTING.items() for name in names]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_tables, empty_tables):
+    """The selected cases, run a few at a time because tables this small leave most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+
+    def compare(setting: str, name: str) -> None:
+        tables = empty_tables if setting == "empty" else messy_tables
+        result = QUERIES[name](as_if_large if setting == "no_broadcast" else spark, tables)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, STATEMENTS[name], tables)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["encode_corpus", "metadata_scores", "recommend_assignee", "template_common_runs"])
-def test_when_nothing_may_be_broadcast(spark, messy_tables, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, messy_tables), STATEMENTS[name], messy_tables)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_query_equals_its_statement(comparisons, case):
+    comparisons[case].result()
