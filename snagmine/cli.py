@@ -91,6 +91,12 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     copying.awaitTermination()
 
 
+def tail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show arriving messages on the console."""
+    messages = open_topic(spark, args.source, args.topic)
+    intake.print_messages(messages, args.checkpoint, live=args.live).awaitTermination()
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep offsets, cleaned bugs, sliding word counts and dominant terms of arriving bugs up to date."""
     dictionary = materialize(read_word_list(spark, args.dictionary))
@@ -138,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(cluster, "input", "dictionary", "output", "seed", "topics", "clusters")
     add(match, "input", "dictionary", "source", "topic", "output", "seed", "live")
     add(archive, "source", "topic", "output", "checkpoint", "live")
+    add(tail, "source", "topic", "checkpoint", "live")
     add(watch, "source", "topic", "dictionary", "output", "classifier", "live")
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")

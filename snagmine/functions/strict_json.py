@@ -13,8 +13,6 @@ from snagmine.functions.arrays import let
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SEAL = "_seal"
-# The type for an object whose fields are not declared.
-ANY_OBJECT = "map<string, string>"
 
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
@@ -42,9 +40,9 @@ def unseal(parsed: Column, text: Column) -> Column:
     return F.when(F.get(parsed, 1)[SEAL] == _seal(text), F.get(parsed, 0))
 
 
-def parse_object(text: Column, data_type: str = ANY_OBJECT) -> Column:
-    """Both steps in one expression, which is handier but slower per row."""
-    return let(text, lambda bound: let(parse_sealed(bound, data_type), lambda parsed: unseal(parsed, bound)))
+def parse_any_object(text: Column) -> Column:
+    """All top-level fields as a map to their text; null if the text is anything but one object."""
+    return let(parse_sealed(text, "map<string, string>"), lambda parsed: unseal(parsed, text))
 
 
 def quote_fractions(text: Column, fields: Iterable[str]) -> Column:

@@ -118,7 +118,7 @@ def fit_classifier(
 ) -> NaiveBayes:
     """Learn from ``terms`` and the non-null column `label`, which may be a number or text.
 
-    `training` is read twice. With `by`, one model is fitted for each value of those columns.
+    `training` is read more than once. With `by`, one model is fitted for each value of those columns.
     """
     examples = training.select(*by, F.col(label).alias("label"), "terms")
     evidence = F.struct("label", "tf", F.log1p(F.col("tf") / smoothing).alias("gain"))

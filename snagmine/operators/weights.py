@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snagmine.functions.text import raw_words
 from snagmine.operators.lookup import lookup
@@ -63,6 +65,15 @@ def bug_vectors(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def as_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """`bug_vectors` as ``(id, features)`` with the sparse vector type that ``pyspark.ml`` estimators take."""
+    # No built-in function makes a sparse vector, but the JSON reader can, and that keeps the rows in the JVM.
+    fields = {"type": F.lit(0), "size": F.col("vector_size"), "indices": F.col("indices"), "values": F.col("weights")}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items())).alias("features")
+    parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))
+    return vectors.select("id", parsed["features"].alias("features"))
+
+
 def heaviest_terms(corpus: DataFrame, group: str = "product", limit: int = 10) -> DataFrame:
     """The `limit` terms of each group with the greatest summed weight."""
     weights = term_weights(corpus.where(F.col(group).isNotNull()), ["id", group])

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snagmine.functions.strict_json import mark_quoted_objects, object_type, parse_object, quote_fractions
+from snagmine.functions.arrays import once
+from snagmine.functions.strict_json import mark_quoted_objects, object_type, parse_sealed, quote_fractions, unseal
 from snagmine.sources.records import TEXT_FIELDS, TRACKER_FILES, check_lines
 
 UNREADABLE_FILE = "unreadable_file"
@@ -17,15 +18,18 @@ def read_export_files(spark: SparkSession, folder: str, files: Sequence[str] = T
     """``(export_id, file_name, file_text)`` for the exports of `files` in a folder and below.
 
     A file is named after its download and its content, like ``17.cc.json``; without the number
-    ``export_id`` is null. Spark does not open files of no bytes, so those have no row.
+    ``export_id`` is null. Like a blank line in a dump, a file of no bytes is passed over.
     """
     name = F.col("_metadata.file_name")
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{{{','.join(files)}}}")
-    return texts.select(
-        F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint").alias("export_id"),
-        F.regexp_extract(name, _NUMBERED_NAME, 2).alias("file_name"),
-        F.col("value").alias("file_text"),
-    ).where(F.col("file_name").isin(*files))
+    return (
+        spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(files) + "}")
+        .select(
+            F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint").alias("export_id"),
+            F.regexp_extract(name, _NUMBERED_NAME, 2).alias("file_name"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+        .where(F.col("file_name").isin(*files))
+    )
 
 
 def check_exports(files: DataFrame) -> DataFrame:
@@ -34,19 +38,27 @@ def check_exports(files: DataFrame) -> DataFrame:
     A file is readable only if all of it is one object with a list under its own name. Nothing is salvaged
     from a file that was cut off, whereas an invalid element does not spoil its neighbours.
     """
+    text = F.col("_text")
+
+    def holding(key: str) -> str:
+        return object_type(f"{key} array<string>")
+
+    def parsed_if_named(name: str) -> Column:
+        parsed = parse_sealed(text, holding(name.removesuffix(".json")))
+        return F.when(F.col("file_name") == name, parsed.cast(f"array<{holding('records')}>"))
 
     def entry(raw_line: Column, readable: bool) -> Column:
         return F.struct(raw_line.alias("raw_line"), F.lit(readable).alias("readable"))
 
-    def listed_under(key: str) -> Column:
-        return F.when(F.col("file_name") == f"{key}.json", parse_object(text, object_type(f"{key} array<string>"))[key])
-
-    text = mark_quoted_objects(quote_fractions(F.col("file_text"), TEXT_FIELDS))
-    elements = F.coalesce(*(listed_under(name.removesuffix(".json")) for name in TRACKER_FILES))
+    records = unseal(F.col("_parsed"), text)["records"]
     entries = F.coalesce(
-        F.transform(elements, lambda element: entry(F.coalesce(element, F.lit("null")), True)),
+        F.transform(records, lambda record: entry(F.coalesce(record, F.lit("null")), True)),
         F.array(entry(F.col("file_text"), False)),
     )
-    checked = check_lines(files.select("export_id", "file_name", F.inline(entries)))
+    lines = (
+        files.withColumn("_text", once(mark_quoted_objects(quote_fractions(F.col("file_text"), TEXT_FIELDS))))
+        .withColumn("_parsed", once(F.coalesce(*map(parsed_if_named, TRACKER_FILES))))
+        .select("export_id", "file_name", F.inline(entries))
+    )
     outcome = F.when(F.col("readable"), F.col("outcome")).otherwise(UNREADABLE_FILE)
-    return checked.withColumn("outcome", outcome).drop("readable")
+    return check_lines(lines).withColumn("outcome", outcome).drop("readable")

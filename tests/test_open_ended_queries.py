@@ -1,11 +1,13 @@
 """Queries with a random start or an allowed error, checked against what must hold for any outcome."""
 
 from bisect import bisect_left, bisect_right
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from snagmine.parallel import side_by_side
 from snagmine.queries import (
     arrivals,
     arrivals_sql,
@@ -87,3 +89,51 @@ def test_heavy_terms_are_within_a_thousandth_of_the_total(spark):
     for term, estimate, n_total in listed:
         assert n_total == total
         assert abs(estimate - exact[term]) <= total / 1000 <= exact[term]
+
+
+@pytest.fixture(scope="module")
+def topic_results(spark, messy_tables) -> dict[str, list[tuple]]:
+    """Several queries that each fit the topics anew, from the same seed."""
+    fits = (topics.topic_model, topics.bug_topic_shares, topics.topic_perplexity, arrivals.stream_topic_update)
+    results = side_by_side(spark, *(partial(query, spark, messy_tables) for query in fits))
+    return {query.__name__: rows(result) for query, result in zip(fits, results)}
+
+
+def test_five_topics_describe_the_bugs_far_better_than_one(topic_results, messy_tables):
+    weights = {(topic, term): weight for topic, term, _, weight in topic_results["topic_model"]}
+    mixes = {bug: mix for bug, _, mix, _ in topic_results["bug_topic_shares"]}
+    entries = rows(run_sql(terms_sql.TERM_WEIGHTS, messy_tables))
+    chances = [sum(share * weights[topic, term] for topic, share in enumerate(mixes[bug])) for bug, term, *_ in entries]
+    ((perplexity, _, ratio),) = topic_results["topic_perplexity"]
+    assert perplexity == pytest.approx(np.exp(-np.average(np.log(chances), weights=[entry[3] for entry in entries])))
+    assert ratio <= 0.8
+
+
+def test_the_stream_starts_from_the_fitted_topics_and_adds_terms(topic_results):
+    updated = topic_results["stream_topic_update"]
+    initial = {(topic, term): weight for topic, term, _, weight in updated if weight is not None}
+    assert initial == pytest.approx({(topic, term): weight for topic, term, _, weight in topic_results["topic_model"]})
+    assert len(updated) > len(initial)
+    assert sum(weight for _, _, weight, _ in updated) == pytest.approx(5)
+
+
+def test_the_parts_of_y_add_up(spark, small_tables):
+    placed = rows(points.bug_points(spark, small_tables))
+    assert [row[:5] for row in placed][:2] == [(1, 3, 200, 5, 5), (2, 5, 100, 3, 1)]
+    for _, _, triage, n_terms, n_frequent, n_topic, y in placed:
+        assert 0 <= n_topic <= n_terms and y == triage + 10 * n_topic + 10 * n_frequent
+
+
+def test_seeded_centres_come_with_their_true_loads(spark, messy_tables):
+    _, xs, ys, sizes, costs = zip(*rows(clusters.fit_cluster_centres(spark, messy_tables)))
+    plane = rows(run_sql(points_sql.RULE_POINTS, messy_tables).drop_columns("id"))
+    distances = squared_distances(plane, list(zip(xs, ys)))
+    assert list(sizes) == np.bincount(distances.argmin(axis=1), minlength=25).tolist()
+    assert costs == pytest.approx(np.bincount(distances.argmin(axis=1), distances.min(axis=1), 25))
+
+
+def test_every_pair_that_shares_a_term_is_aligned(spark, messy_tables):
+    aligned = rows(similarity.template_aligned_similarity(spark, messy_tables))
+    matched = rows(run_sql(similarity_sql.TEMPLATE_MATCHES, messy_tables))
+    assert [pair[:2] for pair in aligned] == [pair[:2] for pair in matched]
+    assert all(0 < pair[-1] <= 1 for pair in aligned)

@@ -57,6 +57,19 @@ def test_bugs_of_one_theme_share_a_top_topic_and_weightless_bugs_have_none(run):
     assert all(sum(mix) == pytest.approx(1) and mix[top] > 0.9 for _, _, mix, top in shares[2:])
 
 
+def test_a_pass_equals_plain_expectation_maximisation(run):
+    fit = partial(topics.fit_topics, run.vectors, build_vocabulary(run.corpus), seed=1, n_topics=3)
+    before, counts = probability_matrix(fit(max_passes=1)), np.zeros((3, 31))
+    for _, indices, weights in rows(run.vectors):
+        mix = np.ones(3)
+        for _ in range(topics.FITTING_STEPS):
+            parts = [weight * mix * before[:, at] / np.dot(mix, before[:, at]) for at, weight in zip(indices, weights)]
+            mix = sum(parts) + 50 / 3
+        counts[:, indices] += np.transpose(parts)
+    smoothed = counts + 200 / 31
+    assert probability_matrix(fit(max_passes=2)) == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(run):
     fit = partial(topics.fit_topics, vocabulary=build_vocabulary(run.corpus), seed=1, n_topics=3, max_passes=2)
     whole, split = fit(run.vectors), fit(run.vectors.repartition(3), broadcast_values=60)

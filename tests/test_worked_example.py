@@ -1,6 +1,7 @@
 """Results for the small tracker, worked out by hand."""
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from snagmine.operators import clusters, kmeans, patterns, scores, vocabulary, weights
 from snagmine.operators.topics import corpus_priors
@@ -62,6 +63,13 @@ def test_vocabulary_is_ordered_by_count_and_decodes_what_it_encoded(corpus):
     assert_rows(vocabulary.decode_terms(encoded, numbered).select("id", "terms"), TERMS)
 
 
+def test_vectors_leave_out_zero_weights_and_convert_for_spark_ml(corpus):
+    vectors = dict(weights.as_ml_vectors(weights.bug_vectors(corpus, vocabulary.build_vocabulary(corpus))).collect())
+    assert vectors[2] == SparseVector(7, [1, 3, 6], [1000, 1100, 10000])
+    assert vectors[4].indices.tolist() == [5]
+    assert vectors[6] == SparseVector(7, [], [])
+
+
 def test_priors_use_real_division(corpus):
     assert_rows(corpus_priors(corpus), [(5, 7, 11.0, 200 / 7 + 1)])
 
