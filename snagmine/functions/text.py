@@ -30,6 +30,7 @@ NOISE_PATTERNS = {
     "inflected": r"\w*(ed|ly|ing)",
     "link": r"(http|ftp).*",
 }
+NOISE_KINDS = tuple(NOISE_PATTERNS)
 
 # Stands in for the text of a bug that has neither a description nor a resolution.
 NO_TEXT = "no history"
@@ -73,7 +74,7 @@ def _matches(token: Column, kinds: Iterable[str]) -> Column:
     return token.rlike(rf"(?s)\A(?:{alternatives})\z")
 
 
-def is_noise(token: Column, kinds: Iterable[str] = tuple(NOISE_PATTERNS)) -> Column:
+def is_noise(token: Column, kinds: Iterable[str] = NOISE_KINDS) -> Column:
     """Whether a token is noise of any of the given kinds."""
     # Every pattern implies one of these cheap signs, and most words have none.
     signs = (token < "a") | token.contains("@") | token.startswith("http") | token.startswith("ftp")

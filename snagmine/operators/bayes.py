@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snagmine.folders import is_committed
 from snagmine.functions.arrays import term_counts
 from snagmine.functions.geometry import TIE_TOLERANCE
-from snagmine.operators.lookup import lookup
+from snagmine.operators.lookup import fits_broadcast, lookup
 from snagmine.scratch import materialize
 from snagmine.sources.tables import read_output, write_output
 
@@ -52,13 +52,17 @@ class NaiveBayes:
         The other columns must identify a document. Unknown terms are ignored, so with no known term the
         prior decides. Ties go to the least label. An empty model predicts null.
         """
+        evidence = self.terms.unionByName(self._contenders())
+        if not fits_broadcast(evidence):
+            # The join will then depend on the size and the keys of the documents.
+            documents = materialize(documents)
         keys = documents.drop("terms").columns
         document = Window.partitionBy(*keys)
         entry_point = F.struct(F.lit(_ANY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
         counts = F.array_append(term_counts(F.col("terms")), entry_point)
         occurrences = documents.select(*keys, F.inline(counts).alias("term", "n"))
 
-        found = lookup(occurrences, self.terms.unionByName(self._contenders()), [*self.by, "term"], "left")
+        found = lookup(occurrences, evidence, [*self.by, "term"], "left")
         known = found.where(F.col("evidence").isNotNull() | (F.col("term") == _ANY_DOCUMENT))
         gains = (
             known.withColumn("n_known", F.sum("n").over(document).cast("int"))

@@ -2,7 +2,7 @@
 
 A corpus has one row per document and the column ``terms``: what is left of the text, in order and with
 repeats, once ordinary words and noise are gone. Other columns ride along, so that later steps need not
-join back to the bugs.
+join back to the bugs. Bags are the same without the order: one row per document and distinct term.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions import text
-from snagmine.functions.arrays import ordered_list
+from snagmine.functions.arrays import ordered_list, term_counts
 from snagmine.operators.history import attach_attributes, resolved_reports
 from snagmine.operators.lookup import lookup
 from snagmine.schemas import TEXT_ATTRIBUTES
@@ -36,18 +36,25 @@ def _gather(rows: DataFrame, documents: DataFrame, keys: Sequence[str], value: C
     return rows.groupBy(*keys).agg(*others, ordered_list(value, F.col("pos")).alias(name))
 
 
+def _technical_only(pieces: DataFrame, dictionary: DataFrame, noise_kinds: Sequence[str]) -> DataFrame:
+    term = F.col("term")
+    words = pieces.where(term.isNull() | (text.is_token(term) & ~text.is_noise(term, noise_kinds)))
+    return lookup(words, dictionary.select("term"), "term", "left_anti")
+
+
 def clean_texts(
-    documents: DataFrame, source: Column, dictionary: DataFrame, keys: Sequence[str] = ("id",)
+    documents: DataFrame,
+    source: Column,
+    dictionary: DataFrame,
+    keys: Sequence[str] = ("id",),
+    noise_kinds: Sequence[str] = text.NOISE_KINDS,
 ) -> DataFrame:
-    """Add ``terms``: the tokens of `source` that are neither noise nor in the dictionary.
+    """Add ``terms``: the tokens of `source` that are neither of `noise_kinds` nor in the dictionary.
 
     `keys` must identify a row. Dictionary entries are compared exactly, so capitalised ones never match.
     """
-    term = F.col("term")
-    pieces = _spread(documents, keys, text.trimmed_pieces(source))
-    words = pieces.where(term.isNull() | (text.is_token(term) & ~text.is_noise(term)))
-    jargon = lookup(words, dictionary.select("term"), "term", "left_anti")
-    return _gather(jargon, documents, keys, term, "terms")
+    rows = _technical_only(_spread(documents, keys, text.trimmed_pieces(source)), dictionary, noise_kinds)
+    return _gather(rows, documents, keys, F.col("term"), "terms")
 
 
 def resolved_texts(reports: DataFrame, history: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -66,6 +73,18 @@ def build_corpus(
     return clean_texts(texts, F.col("raw_text"), dictionary).drop("raw_text")
 
 
+def bags_of_terms(corpus: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, ``term`` and its count ``tf`` for each distinct term of each document, without a shuffle."""
+    return corpus.select(*columns, F.inline(term_counts(F.col("terms"))))
+
+
+def build_bags(reports: DataFrame, history: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(id, term, tf)`` for the resolved bugs. Where order does not matter, this saves building the lists."""
+    pieces = F.explode(text.trimmed_pieces(F.col("raw_text"))).alias("term")
+    rows = _technical_only(resolved_texts(reports, history).select("id", pieces), dictionary, text.NOISE_KINDS)
+    return rows.groupBy("id", "term").agg(F.count("*").alias("tf"))
+
+
 def description_corpus(reports: DataFrame, history: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(id, terms)`` from the first description alone, which is all that an unresolved bug has."""
     bugs = attach_attributes(reports.select("id"), history, ["short_desc"])

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import term_counts
 from snagmine.functions.text import term_hash
 from snagmine.operators.lookup import lookup
 from snagmine.scratch import materialize
 
 
-def hash_terms(corpus: DataFrame) -> DataFrame:
+def hash_terms(bags: DataFrame) -> DataFrame:
     """``(id, term_hash, tf)``; terms of one bug that collide share a row."""
-    hashes = F.transform("terms", lambda term: term_hash(term))
-    return corpus.select("id", F.inline(term_counts(hashes)).alias("term_hash", "tf"))
+    return bags.groupBy("id", term_hash(F.col("term")).alias("term_hash")).agg(F.sum("tf").alias("tf"))
 
 
 def hash_collisions(corpus: DataFrame) -> DataFrame:

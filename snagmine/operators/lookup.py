@@ -11,16 +11,30 @@ from snagmine.scratch import materialize
 PROBE_FRACTION = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    frequencies: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to `table` so that no task gets all the rows of a hot key.
 
-    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, and otherwise the
-    join is salted. `how` is inner, left, left_semi or left_anti.
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. If only the rows are that small, as
+    a stream's batch is, the table is first cut down to their keys and so is not shuffled. Otherwise the
+    join is salted. Finding the hot keys takes a pass over `rows`, unless `frequencies` has the keys and
+    their ``count``. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    if fits_broadcast(rows):
+        needed = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        return rows.join(needed, keys, how)
+    if frequencies is None:
+        frequencies = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
+    return _salted_join(rows, table, keys, how, _hot_keys(frequencies, keys))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,9 +43,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     """A shuffle join that deals each hot key's rows over several tasks and copies its entries to each."""
-    hot = hot_keys(rows, keys)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         same_key = F.struct(*keys) == F.col("_key")
@@ -42,14 +55,13 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(frequencies: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, null included, that would fill more than a quarter of a shuffle partition.
 
     There can be no more than four per partition, which bounds their broadcast. Each comes with the
     number of parts to split it into.
     """
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.struct(*keys).alias("_key")).sample(PROBE_FRACTION, seed=0).groupBy("_key").count()
-    total = counts.select(F.sum("count")).scalar()
-    salts = counts.select("_key", F.ceil(F.col("count") / total * parts).alias("_salts"))
+    parts = 4 * int(frequencies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.try_divide("count", frequencies.select(F.sum("count")).scalar())
+    salts = frequencies.select(F.struct(*keys).alias("_key"), F.ceil(share * parts).alias("_salts"))
     return materialize(salts.where(F.col("_salts") > 1))

@@ -6,7 +6,6 @@ One-off codes make the vocabulary grow with the tracker, so it is always handled
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import term_counts
 from snagmine.operators.corpus import translate_terms
 from snagmine.operators.numbering import number_rows
 from snagmine.scratch import materialize
@@ -15,19 +14,14 @@ from snagmine.scratch import materialize
 SKETCH_PRECISION = 15
 
 
-def document_terms(corpus: DataFrame, *columns: str) -> DataFrame:
-    """`columns`, ``term`` and ``tf`` for each distinct term of each document, without a shuffle."""
-    return corpus.select(*columns, F.inline(term_counts(F.col("terms"))))
-
-
-def count_terms(corpus: DataFrame) -> DataFrame:
+def count_terms(bags: DataFrame) -> DataFrame:
     """``(term, n, n_bugs)``: the occurrences of each term and the number of bugs that hold it."""
-    return document_terms(corpus).groupBy("term").agg(F.sum("tf").alias("n"), F.count("*").alias("n_bugs"))
+    return bags.groupBy("term").agg(F.sum("tf").alias("n"), F.count("*").alias("n_bugs"))
 
 
-def build_vocabulary(corpus: DataFrame) -> DataFrame:
+def build_vocabulary(bags: DataFrame) -> DataFrame:
     """``(term, term_id, n, n_bugs)``, numbered from 0 by falling count and then by term."""
-    numbered = number_rows(count_terms(corpus), [F.desc("n"), "term"], "term_id")
+    numbered = number_rows(count_terms(bags), [F.desc("n"), "term"], "term_id")
     return numbered.select("term", "term_id", "n", "n_bugs")
 
 
@@ -41,24 +35,24 @@ def decode_terms(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return translate_terms(encoded, "term_ids", vocabulary.select("term_id", "term"), "terms")
 
 
-def extend_vocabulary(vocabulary: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Recount a vocabulary on a newer corpus without moving any index that a saved model relies on.
+def extend_vocabulary(vocabulary: DataFrame, bags: DataFrame) -> DataFrame:
+    """Recount a vocabulary on newer bugs without moving any index that a saved model relies on.
 
     New terms are numbered on from the last index. Terms that vanished stay with a count of 0. The
     earlier count is kept in ``n_before``.
     """
     before = vocabulary.select("term", "term_id", F.col("n").alias("n_before"))
     recounted = materialize(
-        before.join(count_terms(corpus), "term", "full").fillna(0, ["n_before", "n", "n_bugs"])
+        before.join(count_terms(bags), "term", "full").fillna(0, ["n_before", "n", "n_bugs"])
     )
     unseen = recounted.where(F.col("term_id").isNull()).drop("term_id")
     numbered = number_rows(unseen, [F.desc("n"), "term"], "term_id", start=vocabulary.count())
     return recounted.where(F.col("term_id").isNotNull()).unionByName(numbered)
 
 
-def top_terms(corpus: DataFrame, limit: int = 100) -> DataFrame:
+def top_terms(bags: DataFrame, limit: int = 100) -> DataFrame:
     """The `limit` most frequent terms with their rank and their share of all occurrences."""
-    counts = corpus.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    counts = bags.groupBy("term").agg(F.sum("tf").alias("n"))
     leaders = counts.orderBy(F.desc("n"), "term").limit(limit)
     ranked = leaders.agg(F.sort_array(F.collect_list(F.struct(-F.col("n"), "term", "n"))).alias("list"))
     return ranked.select(F.posexplode("list")).select(

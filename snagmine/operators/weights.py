@@ -48,7 +48,8 @@ def term_weights(corpus: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
 def weight_vectors(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(id, indices, weights)``: a sparse vector for each bug that has a term of positive weight."""
     positive = weights.where(F.col("weight") > 0).select("id", "term", "weight")
-    indexed = lookup(positive, vocabulary.select("term", "term_id"), "term")
+    frequencies = vocabulary.select("term", F.col("n_bugs").alias("count"))
+    indexed = lookup(positive, vocabulary.select("term", "term_id"), "term", frequencies=frequencies)
     vectors = indexed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("v"))
     return vectors.select("id", F.col("v.term_id").alias("indices"), F.col("v.weight").alias("weights"))
 

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snagmine.operators.corpus import build_corpus, description_corpus
+from snagmine.operators.corpus import build_bags, build_corpus, description_corpus
 from snagmine.operators.history import attach_attributes, resolved_reports
 from snagmine.schemas import ATTRIBUTES
 from snagmine.scratch import materialize
@@ -52,6 +52,10 @@ class Tracker:
         """`corpus`, computed once for steps that read it more often."""
         return materialize(self.corpus(*attributes))
 
+    def bags(self) -> DataFrame:
+        """``(id, term, tf)`` for each distinct term of each resolved bug."""
+        return build_bags(self.reports, self.history, self.dictionary)
+
     def descriptions(self, reports: DataFrame) -> DataFrame:
         """``(id, terms)`` from the first description of each of the given reports."""
         return description_corpus(reports, self.history, self.dictionary)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine import schemas
-from snagmine.operators.corpus import build_corpus
+from snagmine.operators.corpus import build_bags
 from snagmine.operators.merge import missing_history, upsert_reports
 from snagmine.operators.vocabulary import build_vocabulary, extend_vocabulary
+from snagmine.parallel import side_by_side
 from snagmine.plans.ingest import parse_once
 from snagmine.plans.inputs import Tracker
 from snagmine.sources.records import check_lines, valid_history, valid_reports
@@ -30,10 +31,10 @@ class TrackerStore:
 
     def seed(self, tracker: Tracker) -> Self:
         """Fill those of the tables that do not exist yet."""
-        self.reports.seed(tracker.reports)
-        self.history.seed(tracker.history)
+        steps = [lambda: self.reports.seed(tracker.reports), lambda: self.history.seed(tracker.history)]
         if not self.vocabulary.exists():
-            self.vocabulary.seed(build_vocabulary(tracker.corpus()))
+            steps.append(lambda: self.vocabulary.seed(build_vocabulary(tracker.bags())))
+        side_by_side(tracker.spark, *steps)
         return self
 
     def merge_reports(self, checked_lines: DataFrame) -> DataFrame:
@@ -48,14 +49,13 @@ class TrackerStore:
 
     def recount_vocabulary(self, dictionary: DataFrame) -> DataFrame:
         """Bring the vocabulary in line with the stored bugs. Returns ``(term, term_id, n_before, n_after)``."""
-        corpus = build_corpus(self.reports.read(), self.history.read(), dictionary)
-        extended = extend_vocabulary(self.vocabulary.read(), corpus)
+        bags = build_bags(self.reports.read(), self.history.read(), dictionary)
+        extended = extend_vocabulary(self.vocabulary.read(), bags)
         self.vocabulary.replace(extended)
         return extended.select("term", "term_id", "n_before", F.col("n").alias("n_after"))
 
     def apply_dump(self, lines: DataFrame, dictionary: DataFrame) -> DataFrame:
         """Merge a dump's ``(line_id, file_name, raw_line)`` and return the recounted vocabulary."""
         checked = parse_once(check_lines(lines))
-        self.merge_reports(checked)
-        self.merge_history(checked)
+        side_by_side(lines.sparkSession, lambda: self.merge_reports(checked), lambda: self.merge_history(checked))
         return self.recount_vocabulary(dictionary)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snagmine.operators.corpus import bags_of_terms
 from snagmine.operators.topics import N_TOPICS, TopicModel, fit_topics
 from snagmine.operators.vocabulary import build_vocabulary
 from snagmine.operators.weights import term_weights, weight_vectors
@@ -36,7 +37,7 @@ class TopicRun:
 
 def learn_topics(corpus: DataFrame, output_dir: str, *, seed: int = DEFAULT_SEED, n_topics: int = N_TOPICS) -> TopicRun:
     """Fit topics to a stored corpus that carries both text attributes, and save them to ``topic_model``."""
-    vocabulary = build_vocabulary(corpus)
+    vocabulary = build_vocabulary(bags_of_terms(corpus))
     vectors = materialize(weight_vectors(term_weights(corpus.repartition("id")), vocabulary))
     model = fit_topics(vectors, vocabulary, seed=seed, n_topics=n_topics).save(f"{output_dir}/topic_model")
     run = TopicRun(model, corpus, vectors, corpus.count(), output_dir)

@@ -106,7 +106,7 @@ def stream_unseen_terms(spark: SparkSession, tables_dir: str, output_dir: str |
     """The terms of arriving bugs that no resolved bug had when the stream first started."""
     folder = output_dir or run_folder(spark, "terms")
     tracker = Tracker.from_tables(spark, tables_dir)
-    known = StoredTable(spark, f"{folder}/known_terms", WORDS).seed(count_terms(tracker.corpus()))
+    known = StoredTable(spark, f"{folder}/known_terms", WORDS).seed(count_terms(tracker.bags()))
     table = terms.unseen_terms(spark, f"{folder}/unseen_terms", known.read(), tracker.dictionary)
     return _run(spark, tables_dir, folder, table)
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snagmine.operators import hashing, weights
 from snagmine.operators import vocabulary as vocabularies
+from snagmine.operators.corpus import bags_of_terms
+from snagmine.parallel import side_by_side
 from snagmine.plans.ingest import corpus_of_records
 from snagmine.plans.inputs import Tracker
 from snagmine.plans.refresh import TrackerStore
@@ -15,18 +17,19 @@ from snagmine.sources.tables import read_table
 
 def top_technical_terms(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     """The technical terms that occur most in resolved bugs."""
-    return vocabularies.top_terms(Tracker.from_tables(spark, tables_dir).corpus(), limit)
+    return vocabularies.top_terms(Tracker.from_tables(spark, tables_dir).bags(), limit)
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every technical term with its counts and a dense index, the most frequent first."""
-    return vocabularies.build_vocabulary(Tracker.from_tables(spark, tables_dir).corpus())
+    return vocabularies.build_vocabulary(Tracker.from_tables(spark, tables_dir).bags())
 
 
 def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The terms of each resolved bug as vocabulary indices."""
     corpus = Tracker.from_tables(spark, tables_dir).stored_corpus()
-    return vocabularies.encode_terms(corpus, vocabularies.build_vocabulary(corpus)).select("id", "term_ids")
+    numbered = vocabularies.build_vocabulary(bags_of_terms(corpus))
+    return vocabularies.encode_terms(corpus, numbered).select("id", "term_ids")
 
 
 def refresh_vocabulary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +47,7 @@ def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bug_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resolved bug as a sparse vector of term weights."""
     corpus = Tracker.from_tables(spark, tables_dir).stored_corpus(*TEXT_ATTRIBUTES)
-    return weights.bug_vectors(corpus, vocabularies.build_vocabulary(corpus))
+    return weights.bug_vectors(corpus, vocabularies.build_vocabulary(bags_of_terms(corpus)))
 
 
 def top_terms_by_product(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
@@ -62,12 +65,12 @@ def compare_tracker_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widespread each term is in this tracker and in the one whose exports were landed."""
     tracker = Tracker.from_tables(spark, tables_dir)
     exported = corpus_of_records(check_exports(read_table(spark, tables_dir, "export_files")), tracker.dictionary)
-    return vocabularies.compare_corpora(tracker.stored_corpus(), materialize(exported))
+    return vocabularies.compare_corpora(*side_by_side(spark, tracker.stored_corpus, lambda: materialize(exported)))
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resolved bug as counts of hashed term ids, which need no shared vocabulary."""
-    return hashing.hash_terms(Tracker.from_tables(spark, tables_dir).corpus())
+    return hashing.hash_terms(Tracker.from_tables(spark, tables_dir).bags())
 
 
 def hash_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from snagmine.operators.messages import BUG_TOPIC, on_topic
 from snagmine.schemas import MESSAGES
 
 KAFKA_SCHEME = "kafka://"
-# A backlog is worked off in batches of at most this size, so that a stop loses little work.
-KAFKA_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 500_000_000}
+# A backlog is worked off in bounded batches, so that a stop loses little work, and a busy partition is
+# read by several tasks.
+KAFKA_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 500_000_000, "maxRecordsPerPartition": 250_000}
 FILE_OPTIONS = {"maxFilesPerTrigger": 2000}
 
 

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snagmine.operators.corpus import bags_of_terms
+from snagmine.operators.lookup import lookup
 from snagmine.operators.messages import message_corpus
-from snagmine.operators.vocabulary import document_terms
 from snagmine.scratch import materialize
 from snagmine.sources.stored import StoredTable
 from snagmine.streaming.sink import StreamTable
@@ -29,10 +30,10 @@ def unseen_terms(spark: SparkSession, folder: str, vocabulary: DataFrame, dictio
         )
 
     def figures_of(batch: DataFrame) -> DataFrame:
-        sightings = document_terms(message_corpus(batch, dictionary), "sent_at").withColumns(
+        sightings = bags_of_terms(message_corpus(batch, dictionary), "sent_at").withColumns(
             {"n": F.col("tf"), "n_messages": F.lit(1), "first_seen": F.col("sent_at"), "last_seen": F.col("sent_at")}
         )
-        return add_up(sightings).join(vocabulary, "term", "left_anti")
+        return lookup(materialize(add_up(sightings)), vocabulary, "term", "left_anti")
 
     return StreamTable(StoredTable(spark, folder, UNSEEN_TERMS), figures_of, combine=add_up)
 

@@ -46,6 +46,15 @@ def test_a_small_table_is_broadcast(skewed, table):
     assert "hashpartitioning" not in physical_plan(lookup(skewed, table, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_large_table_is_cut_down_to_the_keys_of_a_few_rows(spark, table, how):
+    large = spark.range(100, 100_000).selectExpr("string(id) AS key", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = lookup(table, large, "key", how)
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(joined)
+        assert rows(joined) == rows(table.join(large, "key", how))
+
+
 def test_numbering_runs_on_across_partitions(spark):
     rng = random.Random(2)
     items = [(rng.choice("aaab"), value) for value in rng.sample(range(10_000), 3000)]

@@ -69,7 +69,7 @@ def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.StreamTab
     tracker = Tracker.from_tables(spark, messy_tables)
     words, templates = tracker.dictionary, read_table(spark, messy_tables, "bug_templates")
     model = train_classifier(tracker, read_table(spark, messy_tables, "bug_labels"), "problem_class", f"{folder}/model")
-    vocabulary = materialize(count_terms(tracker.corpus()))
+    vocabulary = materialize(count_terms(tracker.bags()))
 
     def open_tables() -> dict[str, sink.StreamTable]:
         tables = {

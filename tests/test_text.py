@@ -58,7 +58,8 @@ def test_the_first_matching_pattern_names_the_noise(spark):
 
 def test_noise_can_be_limited_to_some_kinds(spark):
     tokens = local_table(spark, [(token,) for token in NOISE], "token string")
-    assert_rows(tokens.where(text.is_noise(F.col("token"), ["date", "run"])), [("12/31/2015",), ("......",)])
+    cleaned = clean_texts(tokens, F.col("token"), local_table(spark, [], "term string"), ["token"], ["date", "run"])
+    assert_rows(cleaned.where("size(terms) = 0").select("token"), [("12/31/2015",), ("......",)])
 
 
 def test_one_pass_tokenizing_equals_splitting_and_then_trimming(spark):

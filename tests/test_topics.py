@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from snagmine.operators import topics
-from snagmine.operators.vocabulary import build_vocabulary
 from snagmine.plans.topics import learn_topics
 from snagmine.scratch import local_table, materialize
 from tests.support import assert_rows, rows
@@ -58,7 +57,7 @@ def test_bugs_of_one_theme_share_a_top_topic_and_weightless_bugs_have_none(run):
 
 
 def test_a_pass_equals_plain_expectation_maximisation(run):
-    fit = partial(topics.fit_topics, run.vectors, build_vocabulary(run.corpus), seed=1, n_topics=3)
+    fit = partial(topics.fit_topics, run.vectors, run.model.terms, seed=1, n_topics=3)
     before, counts = probability_matrix(fit(max_passes=1)), np.zeros((3, 31))
     for _, indices, weights in rows(run.vectors):
         mix = np.ones(3)
@@ -71,7 +70,7 @@ def test_a_pass_equals_plain_expectation_maximisation(run):
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(run):
-    fit = partial(topics.fit_topics, vocabulary=build_vocabulary(run.corpus), seed=1, n_topics=3, max_passes=2)
+    fit = partial(topics.fit_topics, vocabulary=run.model.terms, seed=1, n_topics=3, max_passes=2)
     whole, split = fit(run.vectors), fit(run.vectors.repartition(3), broadcast_values=60)
     assert_rows(split.weights(), rows(whole.weights()))
     assert_rows(whole.with_shares(run.vectors, broadcast_values=60), rows(whole.with_shares(run.vectors)))

@@ -30,6 +30,11 @@ def corpus(tracker):
     return tracker.stored_corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES)
 
 
+@pytest.fixture(scope="module")
+def numbered(tracker):
+    return vocabulary.build_vocabulary(tracker.bags())
+
+
 @pytest.fixture(scope="module")
 def points(spark, tracker, corpus):
     topic_terms = local_table(spark, [("npe",), ("leak",), ("npe",)], "term string")
@@ -54,8 +59,7 @@ def test_weights_need_the_term_exactly_as_cleaned_for_a_field_bonus(corpus):
     )
 
 
-def test_vocabulary_is_ordered_by_count_and_decodes_what_it_encoded(corpus):
-    numbered = vocabulary.build_vocabulary(corpus)
+def test_vocabulary_is_ordered_by_count_and_decodes_what_it_encoded(corpus, numbered):
     assert_rows(
         numbered.select("term_id", "term"), enumerate(["npe", "lsp", "gfx", "classpath", "invalid", "leak", "wontfix"])
     )
@@ -63,8 +67,8 @@ def test_vocabulary_is_ordered_by_count_and_decodes_what_it_encoded(corpus):
     assert_rows(vocabulary.decode_terms(encoded, numbered).select("id", "terms"), TERMS)
 
 
-def test_vectors_leave_out_zero_weights_and_convert_for_spark_ml(corpus):
-    vectors = dict(weights.as_ml_vectors(weights.bug_vectors(corpus, vocabulary.build_vocabulary(corpus))).collect())
+def test_vectors_leave_out_zero_weights_and_convert_for_spark_ml(corpus, numbered):
+    vectors = dict(weights.as_ml_vectors(weights.bug_vectors(corpus, numbered)).collect())
     assert vectors[2] == SparseVector(7, [1, 3, 6], [1000, 1100, 10000])
     assert vectors[4].indices.tolist() == [5]
     assert vectors[6] == SparseVector(7, [], [])
