@@ -16,7 +16,7 @@ from snagmine.plans.refresh import TrackerStore
 from snagmine.queries.catalog import named_queries
 from snagmine.scratch import materialize
 from snagmine.session import open_session, single_machine_settings
-from snagmine.sources.dumps import read_lines, validate_lines
+from snagmine.sources.dumps import BadDump, read_lines, validate_lines
 from snagmine.sources.tables import write_output
 from snagmine.sources.word_lists import read_word_list
 from snagmine.streaming import intake, sink, tagging, terms, windows
@@ -61,7 +61,10 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a dump into the stored reports and history, and recount the stored vocabulary."""
-    TrackerStore(spark, args.output).apply_dump(read_lines(spark, args.input), read_word_list(spark, args.dictionary))
+    store = TrackerStore(spark, args.output)
+    counts = store.apply_dump(read_lines(spark, args.input), read_word_list(spark, args.dictionary))
+    changed = F.count_if(F.col("n_before") != F.col("n_after"))
+    _show(counts.select(F.count("*").alias("n_terms"), changed.alias("n_recounted")))
 
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,10 +127,17 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("%", "%%")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snagmine", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -160,5 +170,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("snagmine").setLevel(logging.INFO)
     settings = single_machine_settings(args.local) if args.local else {}
-    settings.update(setting.split("=", 1) for setting in args.conf)
-    args.run(open_session(settings), args)
+    try:
+        args.run(open_session(settings | dict(args.conf)), args)
+    except BadDump as error:
+        raise SystemExit(f"snagmine: {error}") from None

@@ -6,6 +6,7 @@ Each of these names may be a file or a folder of part files.
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,17 @@ from snagmine.sources.records import REPORT_FILE, TRACKER_FILES
 _LINES = "line_id struct<part: string, block: bigint, row: bigint>, file_name string, raw_line string"
 
 
+class BadDump(ValueError):
+    """A dump is missing, incomplete or, where that is not tolerated, has an invalid line."""
+
+
 def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> DataFrame:
     """``(line_id, file_name, raw_line)`` for those of `files` that the dump has, by default for all its files.
 
     ``line_id`` is a struct that sorts in the order in which a file's lines were written.
     """
     if not exists(spark, folder):
-        raise FileNotFoundError(folder)
+        raise BadDump(f"{folder} does not exist")
     line_id = F.struct(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -46,17 +51,22 @@ def read_tracker(
 ) -> tuple[DataFrame, DataFrame]:
     """The reports and the logs of `attributes`, from a dump that must be complete and free of bad lines.
 
-    All twelve files are parsed once, here. A missing file or an invalid line raises an error that names it.
+    All twelve files are parsed once, here. A missing file or an invalid line raises `BadDump`.
     """
     missing = sorted(set(TRACKER_FILES) - set(child_names(spark, folder)))
     if missing:
-        raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
+        raise BadDump(f"{folder} lacks {', '.join(missing)}")
     outcome = F.col("outcome")
     complaint = F.format_string("Invalid line in %s (%s): %s", "file_name", outcome, "raw_line")
     wanted = F.col("file_name").isin(REPORT_FILE, *(f"{attribute}.json" for attribute in attributes))
     keep = F.when(outcome == records.VALID, wanted).when(outcome != records.BLANK, F.raise_error(complaint))
     checked = records.check_lines(read_lines(spark, folder, TRACKER_FILES).drop("line_id"))
-    typed = materialize(checked.where(keep).drop("raw_line"))
+    try:
+        typed = materialize(checked.where(keep).drop("raw_line"))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise BadDump(error.getMessageParameters()["errorMessage"]) from error
     return records.valid_reports(typed), records.valid_history(typed)
 
 

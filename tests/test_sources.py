@@ -93,13 +93,13 @@ def test_an_unknown_file_outranks_every_other_outcome(spark):
 def test_strict_reading_stops_at_a_bad_line_even_in_a_log_that_is_not_needed(spark, tmp_path):
     dump, _ = write_dump(tmp_path, SMALL_TRACKER)
     Path(dump, "cc.json").write_text('\n{"id": 1, "wh')
-    with pytest.raises(Exception, match=r"Invalid line in cc.json \(malformed\)"):
+    with pytest.raises(dumps.BadDump, match=r"Invalid line in cc.json \(malformed\)"):
         dumps.read_tracker(spark, dump, ["short_desc"])
 
 
 def test_strict_reading_names_missing_files(spark, tmp_path):
     files = {name: "" for name in records.TRACKER_FILES if name != "version.json"}
-    with pytest.raises(FileNotFoundError, match="lacks version.json"):
+    with pytest.raises(dumps.BadDump, match="lacks version.json"):
         dumps.read_tracker(spark, write_files(tmp_path, files))
 
 
