@@ -3,6 +3,7 @@
 Joining on shared terms is quadratic when a third of all bugs share some. This search is a branch and bound
 that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007):
 
+* Documents that differ only in terms which the other side lacks are searched as one.
 * Terms are ordered from rare to common. Two documents meet on a *path*: the first terms that they share.
 * A document's *reach* on a path is the part of its squared length that it can still share, that is, all
   but the terms which the path skips. The cosine is at most the root of the product of both reaches, so a
@@ -11,8 +12,8 @@ that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity
   all the others. Only if that bound beats the probe's best match is the path split by one more term.
 * Bit signatures rule out most of the bugs that a probe meets before their terms are fetched.
 
-Long documents, such as pasted traces, would split into too many paths. They stay on paths of one term and
-meet everything there.
+Long documents, such as pasted traces, would split into too many paths. Where the bound does not settle a
+path of one term, they meet the rest of that path instead.
 """
 
 import logging
@@ -64,30 +65,29 @@ def nearest_bugs(
         .unionByName(corpus.select(F.lit(True).alias("is_bug"), "id", "terms"), allowMissingColumns=True)
         .withColumn("doc", F.monotonically_increasing_id())
     )
-    vectors = _vectors(documents).withColumn("is_long", F.size("entries") > split_up_to)
+    vectors, copies = _merge_copies(_vectors(documents))
+    vectors = vectors.withColumn("is_long", F.size("entries") > split_up_to)
     root = {"path": 0, "counts": 0, "mass": 0.0, "passed": 0, "floor": min_cosine - TIE_TOLERANCE}
     paths = _branch(vectors.withColumns({name: F.lit(value) for name, value in root.items()}))
 
-    is_bug, is_long = F.col("is_bug"), F.col("is_long")
-    meetings = [
-        lookup(_as_bugs(paths.where(is_bug)), paths.where(~is_bug & is_long), "path"),
-        lookup(paths.where(~is_bug & ~is_long), _as_bugs(paths.where(is_bug & is_long)), "path"),
-    ]
-    paths, found = paths.where(~is_long), []
+    is_bug = F.col("is_bug")
+    found, long_meetings = [], []
     while True:
-        leaders = _leaders(paths.where(is_bug), width)
-        meetings.append(lookup(paths.where(~is_bug), leaders, "path"))
-        found.append(materialize(_best_matches(meetings, vectors)))
-        unsettled = _unsettled(paths.where(~is_bug), leaders.where(F.col("rank") > width), found[-1])
+        probe_paths, bug_paths = paths.where(~is_bug), paths.where(is_bug)
+        leaders = _leaders(bug_paths, width)
+        found.append(materialize(_best_matches([lookup(probe_paths, leaders, "path"), *long_meetings], vectors)))
+        unsettled = _unsettled(probe_paths, leaders.where(F.col("rank") > width), found[-1])
         if unsettled.isEmpty():
             break
-        crowded = lookup(paths.where(is_bug), unsettled.select("path").distinct(), "path", "left_semi")
-        states = unsettled.unionByName(crowded.select(*_PATH_STATE))
-        paths, meetings = _branch(states.join(vectors, "doc")), []
+        crowded = lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi")
+        long_meetings = _long_meetings(unsettled, crowded) if len(found) == 1 else []
+        to_split = unsettled.unionByName(crowded).where(~F.col("is_long"))
+        paths = _branch(to_split.select(*_PATH_STATE).join(vectors, "doc"))
 
     log.info("Nearest bugs found on paths of up to %d terms", len(found))
     best = _best_per_probe(reduce(DataFrame.unionByName, found))
-    return best.join(documents.where(~is_bug), "doc").select(*keys, "id", F.col("bug").alias("nearest_id"), "cosine")
+    matched = lookup(copies, best.withColumnRenamed("doc", "stand_in"), "stand_in").join(documents, "doc")
+    return matched.select(*keys, "id", F.col("bug").alias("nearest_id"), "cosine")
 
 
 def _vectors(documents: DataFrame) -> DataFrame:
@@ -104,17 +104,31 @@ def _vectors(documents: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("doc", is_bug).orderBy(F.desc_nulls_last("n_pairs"), "term")
     squares = F.sum(F.col("tf") * F.col("tf"))
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    vectors = (
+    return materialize(
         lookup(counts, shared, "term", "left")
         .withColumns({"rest": squares.over(commonest_first), "norm2": squares.over(whole)})
         .where(F.col("n_pairs").isNotNull())
         .groupBy("doc", is_bug, "id", "norm2")
         .agg(F.sort_array(F.collect_list(F.struct(*_ENTRY)), asc=False).alias("entries"), _signature())
     )
-    # Of bugs with the same entries the shortest always wins, or the next if the shortest is the probe itself.
-    bugs = vectors.where(is_bug).withColumn("alike", F.xxhash64("entries"))
-    distinct_bugs = top_per_group(bugs, ["alike"], ["norm2", "id"], 2, "rank").drop("alike", "rank")
-    return materialize(vectors.where(~is_bug).unionByName(distinct_bugs))
+
+
+def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that need to be searched, and for each probe's ``doc`` its ``stand_in`` among them.
+
+    Of bugs with the same entries the shortest always wins, or the next if the shortest is the probe itself.
+    Probes with the same entries and length have the same match, unless their own id rules out a bug.
+    """
+    alike = vectors.where("is_bug").withColumn("alike", F.xxhash64("entries"))
+    bugs = top_per_group(alike, ["alike"], ["norm2", "id"], 2, "rank").select(*vectors.columns)
+    probes = (
+        vectors.where(~F.col("is_bug"))
+        .join(bugs.select("id", F.col("id").alias("ruled_out")), "id", "left")
+        .withColumn("stand_in", F.xxhash64("entries", "norm2", "ruled_out"))
+    )
+    stand_ins = top_per_group(probes, ["stand_in"], ["doc"], 1, "rank")
+    renamed = stand_ins.withColumns({"doc": F.col("stand_in"), "id": F.col("ruled_out")})
+    return materialize(bugs.union(renamed.select(*vectors.columns))), probes.select("doc", "stand_in")
 
 
 def _signature() -> Column:
@@ -179,15 +193,24 @@ def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame
         .join(found.select("doc", "cosine"), "doc", "left")
         .withColumn("floor", F.coalesce(F.col("cosine") + TIE_TOLERANCE, F.col("floor")))
         .where(_within_reach())
-        .select(*_PATH_STATE)
+        .select(*probe_paths.columns)
     )
 
 
+def _long_meetings(probe_paths: DataFrame, bug_paths: DataFrame) -> list[DataFrame]:
+    """Every meeting in which the probe or the bug is long."""
+    is_long = F.col("is_long")
+    return [
+        lookup(_as_bugs(bug_paths), probe_paths.where(is_long), "path"),
+        lookup(probe_paths.where(~is_long), _as_bugs(bug_paths.where(is_long)), "path"),
+    ]
+
+
 def _best_matches(meetings: Sequence[DataFrame], vectors: DataFrame) -> DataFrame:
     """``(doc, bug, cosine)``: the best of the bugs that each probe met, if it reaches the probe's floor."""
     own, other = F.col("signature"), F.col("bug_signature")
     promising = _within_reach() & (F.sqrt(_shareable(own, other) * _shareable(other, own)) >= F.col("floor"))
-    candidates = (meeting.where(promising & (F.col("id") != F.col("bug"))) for meeting in meetings)
+    candidates = (meeting.where(promising & ~F.col("id").eqNullSafe(F.col("bug"))) for meeting in meetings)
     pairs = materialize(reduce(DataFrame.union, (met.select("doc", "bug", "floor") for met in candidates)).distinct())
 
     tfs = F.map_from_arrays("entries.term", "entries.tf")

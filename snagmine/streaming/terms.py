@@ -53,12 +53,12 @@ def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share:
 
     def summarize(counters: DataFrame) -> DataFrame:
         merged = materialize(counters.groupBy("term").agg(F.sum("n").alias("n")))
-        leaders = merged.where(F.col("term").isNotNull()).orderBy(F.desc("n")).limit(n_counters + 1)
-        overflow = leaders.select(F.when(F.count("*") > n_counters, F.min("n")).otherwise(0)).first()[0]
-        kept = merged.where(F.col("term").isNotNull() & (F.col("n") > overflow)).withColumn("n", F.col("n") - overflow)
-        n_kept = kept.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-        total = merged.select(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-        return kept.unionByName(total.withColumn("n", F.col("n") - n_kept), allowMissingColumns=True)
+        n, is_counter = F.col("n"), F.col("term").isNotNull()
+        leaders = merged.where(is_counter).orderBy(n.desc()).limit(n_counters + 1)
+        cut = leaders.select(F.when(F.count("*") > n_counters, F.min(n)).otherwise(0)).first()[0]
+        kept = merged.where(is_counter & (n > cut)).withColumn("n", n - cut)
+        uncounted = merged.select(F.sum(F.when(is_counter & (n > cut), cut).otherwise(n)).alias("n"))
+        return kept.unionByName(uncounted, allowMissingColumns=True)
 
     def heavy(counters: DataFrame) -> DataFrame:
         total = counters.select(F.sum("n")).scalar()
