@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from snagmine.operators.bayes import NaiveBayes, fit_classifier
 from snagmine.plans.inputs import Tracker
-from snagmine.scratch import materialize
+from snagmine.scratch import materialize, scratch_scope
 
 
 def labelled_corpus(tracker: Tracker, labels: DataFrame) -> DataFrame:
@@ -14,4 +14,5 @@ def labelled_corpus(tracker: Tracker, labels: DataFrame) -> DataFrame:
 
 def train_classifier(tracker: Tracker, labels: DataFrame, label: str, model_dir: str) -> NaiveBayes:
     """Learn the column `label` from the terms of resolved bugs, and save the model for later jobs."""
-    return fit_classifier(labelled_corpus(tracker, labels), label).save(model_dir)
+    with scratch_scope(tracker.spark):
+        return fit_classifier(labelled_corpus(tracker, labels), label).save(model_dir)

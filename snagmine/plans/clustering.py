@@ -14,7 +14,7 @@ from snagmine.parallel import side_by_side
 from snagmine.plans.inputs import Tracker
 from snagmine.plans.topics import DEFAULT_SEED, TopicRun, learn_topics
 from snagmine.schemas import CATEGORY_ATTRIBUTES, TEXT_ATTRIBUTES, TRIAGE_ATTRIBUTES
-from snagmine.scratch import local_table, materialize
+from snagmine.scratch import local_table, materialize, scratch_scope
 from snagmine.sources.tables import write_output
 from snagmine.sources.word_lists import WordFiles
 
@@ -53,8 +53,8 @@ def place_by_rules(tracker: Tracker) -> DataFrame:
 def place_with_topics(
     tracker: Tracker, output_dir: str, seed: int = DEFAULT_SEED, n_topics: int = N_TOPICS
 ) -> tuple[DataFrame, TopicRun]:
-    """`place_bugs` with newly fitted topics. Writes ``topic_model``, ``topic_terms`` and ``frequent_terms``."""
-    corpus = tracker.stored_corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES)
+    """`place_bugs` with new topics. Writes ``corpus``, ``topic_model``, ``topic_terms`` and ``frequent_terms``."""
+    corpus = write_output(tracker.corpus(*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES), output_dir, "corpus")
     topics, frequent, codes = side_by_side(
         tracker.spark,
         lambda: learn_topics(corpus, output_dir, seed=seed, n_topics=n_topics),
@@ -94,8 +94,8 @@ def cluster_tracker(
 ) -> ClusterRun:
     """Clean the resolved bugs, find their topics and frequent terms, place them on the plane and cluster them.
 
-    Writes ``topic_model``, ``topic_terms``, ``frequent_terms``, ``centres``, ``assignments``, ``report`` and
-    ``summary`` to `output_dir`, each in place of that of the last run.
+    Writes ``corpus``, ``topic_model``, ``topic_terms``, ``frequent_terms``, ``centres``, ``assignments``,
+    ``report`` and ``summary`` to `output_dir`, each in place of that of the last run.
     """
     spark = tracker.spark
     placed, topics = place_with_topics(tracker, output_dir, seed, n_topics)
@@ -125,5 +125,6 @@ def cluster_resolved_bugs(
     k: int = N_CLUSTERS,
 ) -> ClusterRun:
     """Run `cluster_tracker` on a dump of twelve JSON-lines files. An invalid line stops the job."""
-    tracker = Tracker.from_files(spark, input_dir, dictionary_file, (*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES))
-    return cluster_tracker(tracker, output_dir, seed, n_topics=n_topics, k=k)
+    with scratch_scope(spark):
+        tracker = Tracker.from_files(spark, input_dir, dictionary_file, (*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES))
+        return cluster_tracker(tracker, output_dir, seed, n_topics=n_topics, k=k)

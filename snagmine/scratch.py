@@ -55,21 +55,22 @@ def _application_scratch(spark: SparkSession, parent: str) -> OwnFolder:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and return a scan of the result.
-
-    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
-    """
-    spark = frame.sparkSession
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope` ends, or else until the application does."""
     folder = _enclosing_scope.get() or _application_scratch(spark, shared_folder(spark))
-    path = _unused_path(folder.path, "table")
+    return _unused_path(folder.path, "table")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now, write it to a `scratch_path` and return a scan of the result."""
+    path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, as a stream must after each batch."""
+    """Remove the tables materialized inside the block when it ends. For a job or batch that writes its results."""
     folder = OwnFolder(spark, _unused_path(shared_folder(spark), "scratch"))
     token = _enclosing_scope.set(folder)
     try:
