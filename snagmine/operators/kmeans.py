@@ -94,10 +94,11 @@ def _axes(sites: DataFrame) -> tuple[str, ...]:
 
 
 def fit_seeded(sites: DataFrame, *, seed: int, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS) -> Centres:
-    """At most `k` centres from a random k-means|| start."""
+    """At most `k` centres from a random k-means|| start. If there are no more sites than that, each is a centre."""
     axes = _axes(sites)
-    if sites.isEmpty():
-        return Centres(axes, [])
+    first_sites = sites.select(*axes).take(k + 1)
+    if len(first_sites) <= k:
+        return Centres(axes, sorted(map(list, first_sites)))
     features = sites.select(array_to_vector(F.array(*axes)).alias("features"), "n_bugs")
     model = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="n_bugs").fit(features)
     return Centres(axes, [centre.tolist() for centre in model.clusterCenters()])

@@ -69,7 +69,7 @@ def grouped_itemsets(
     are extended. No step needs a whole group in one task.
     """
     bugs = corpus.where(F.col(group).isNotNull())
-    sizes = bugs.groupBy(group).agg(F.count("*").alias("n_bugs"))
+    sizes = materialize(bugs.groupBy(group).agg(F.count("*").alias("n_bugs")))
 
     def frequent_among(candidates: DataFrame) -> DataFrame:
         counts = candidates.groupBy(group, "itemset").agg(F.sum("count").alias("freq"))

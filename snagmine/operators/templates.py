@@ -58,6 +58,19 @@ def best_templates(documents: DataFrame, templates: DataFrame) -> DataFrame:
     return documents.select(*keys).join(best, keys, "left")
 
 
+def template_coverage(corpus: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per template, its terms, the bugs that share any, those that no template fits better, and its best cosine."""
+    best_for_bug = F.max("cosine").over(Window.partitionBy("id"))
+    usage = (
+        template_matches(corpus, templates)
+        .withColumn("is_best", F.col("cosine") >= best_for_bug - TIE_TOLERANCE)
+        .groupBy("template_id")
+        .agg(F.count("*").alias("n_matched"), F.count_if("is_best").alias("n_best"), F.max("cosine").alias("cosine"))
+    )
+    sized = templates.select("template_id", F.size("terms").alias("n_terms"))
+    return sized.join(usage, "template_id", "left").fillna(0, ["n_matched", "n_best"])
+
+
 def _phrases(length: int) -> Column:
     """A generator of the position and text of every `length` consecutive ``terms``."""
     terms = F.col("terms")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snagmine.operators import templates
+from snagmine.operators.history import open_reports
 from snagmine.operators.messages import message_corpus, on_topic
 from snagmine.operators.nearest import MIN_COSINE, nearest_bugs
 from snagmine.plans.inputs import Tracker
 from snagmine.schemas import MESSAGE_KEY
-from snagmine.scratch import materialize
 from snagmine.sources.tables import read_table
 
 
@@ -22,6 +22,12 @@ def template_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return templates.template_matches(corpus, _templates(spark, tables_dir))
 
 
+def template_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many resolved bugs each template matches and wins, to find templates that are dead or too vague."""
+    corpus = Tracker.from_tables(spark, tables_dir).corpus()
+    return templates.template_coverage(corpus, _templates(spark, tables_dir))
+
+
 def template_common_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest stretch of two or more terms that a resolved bug has in common with each template."""
     corpus = Tracker.from_tables(spark, tables_dir).corpus()
@@ -37,6 +43,13 @@ def template_aligned_similarity(spark: SparkSession, tables_dir: str) -> DataFra
 def nearest_resolved_bug(spark: SparkSession, tables_dir: str, min_cosine: float = MIN_COSINE) -> DataFrame:
     """For each new bug in the message log, the resolved bug that describes the same problem, if any does."""
     tracker = Tracker.from_tables(spark, tables_dir)
-    arrivals = materialize(message_corpus(on_topic(read_table(spark, tables_dir, "bug_messages")), tracker.dictionary))
-    nearest = nearest_bugs(arrivals, tracker.stored_corpus(), MESSAGE_KEY, min_cosine=min_cosine)
+    arrivals = message_corpus(on_topic(read_table(spark, tables_dir, "bug_messages")), tracker.dictionary)
+    nearest = nearest_bugs(arrivals, tracker.corpus(), MESSAGE_KEY, min_cosine=min_cosine)
     return nearest.withColumnRenamed("nearest_id", "resolved_id")
+
+
+def open_bug_duplicates(spark: SparkSession, tables_dir: str, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """The open bugs that read like a bug which is already resolved, and so may be closed as its duplicates."""
+    tracker = Tracker.from_tables(spark, tables_dir)
+    backlog = tracker.descriptions(open_reports(tracker.reports))
+    return nearest_bugs(backlog, tracker.corpus(), min_cosine=min_cosine).withColumnRenamed("nearest_id", "resolved_id")

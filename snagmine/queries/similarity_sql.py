@@ -45,6 +45,12 @@ SELECT id, template_id, sum(tf * template_tf)::BIGINT AS dot, sqrt(norm2 + templ
     dot / sqrt(norm2 * template_norm2) AS cosine
 FROM count_vectors JOIN template_vectors USING (term) GROUP BY id, template_id, norm2, template_norm2"""
 
+TEMPLATE_COVERAGE = f"""WITH {TEMPLATE_STEPS},
+pairs AS (SELECT *, cosine >= max(cosine) OVER (PARTITION BY id) - 1e-9 AS is_best FROM ({TEMPLATE_MATCHES}))
+SELECT template_id, len(terms)::INT AS n_terms, count(id) AS n_matched, count(*) FILTER (is_best) AS n_best,
+    max(cosine) AS cosine
+FROM templates LEFT JOIN pairs USING (template_id) GROUP BY template_id, terms"""
+
 TEMPLATE_COMMON_RUNS = f"""WITH RECURSIVE {CORPUS_STEPS}, {TEMPLATE_STEPS},
 matches AS MATERIALIZED (FROM occurrences JOIN template_terms USING (term)),
 runs AS (
@@ -68,3 +74,19 @@ pairs AS (
 )
 SELECT * FROM pairs WHERE cosine >= 0.8 - 1e-9
 QUALIFY cosine >= max(cosine) OVER (PARTITION BY msg_partition, msg_offset) - 1e-9"""
+
+# The same for the open bugs.
+BEST_DUPLICATES = f"""WITH {BUG_VECTOR_STEPS},
+documents AS (
+    SELECT id AS open_id, short_desc AS raw_text FROM reports JOIN wide USING (id)
+    WHERE current_status IN ('UNCONFIRMED', 'NEW', 'ASSIGNED', 'REOPENED')
+),
+open_terms AS (
+    SELECT open_id, term, count(*) AS n, sum(count(*) * count(*)) OVER (PARTITION BY open_id) AS open_norm2
+    FROM (SELECT open_id, unnest(terms) AS term FROM ({CLEANED_DOCUMENTS})) GROUP BY open_id, term
+),
+pairs AS (
+    SELECT open_id, id AS resolved_id, sum(n * tf) / sqrt(any_value(norm2) * any_value(open_norm2)) AS cosine
+    FROM open_terms JOIN count_vectors USING (term) GROUP BY ALL
+)
+SELECT * FROM pairs WHERE cosine >= 0.8 - 1e-9 QUALIFY cosine >= max(cosine) OVER (PARTITION BY open_id) - 1e-9"""

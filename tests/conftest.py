@@ -22,17 +22,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def messy_tables(tmp_path_factory) -> str:
+def messy_tables(spark, tmp_path_factory) -> str:
     """The smallest sample tracker with awkward rows added to every table."""
     return write_tables(tmp_path_factory.mktemp("messy"), **trackers.messy_tracker())
 
 
 @pytest.fixture(scope="session")
-def small_tables(tmp_path_factory) -> str:
+def small_tables(spark, tmp_path_factory) -> str:
     """Seven bugs, few enough to work out every result by hand."""
     return write_tables(tmp_path_factory.mktemp("small"), **trackers.SMALL_TRACKER)
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory) -> str:
+def empty_tables(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -54,10 +54,11 @@ def test_a_centre_without_bugs_stays_and_near_ties_go_to_the_lower_cluster(spark
     assert_rows(centres.costs(sites).select("cluster_id", "n_bugs", "cost"), [(0, 2, 2.0), (1, 0, 0.0)])
 
 
-def test_there_are_no_more_centres_than_distinct_points(spark):
-    sites = sites_of(spark, [[0, 0], [0, 0], [3, 4]])
-    assert kmeans.fit_repeatable(sites).points == [[0, 0], [3, 4]]
-    assert sorted(kmeans.fit_seeded(sites, seed=1).points) == [[0, 0], [3, 4]]
+@pytest.mark.parametrize("distinct", [[], [[7, 7]], [[0, 0], [3, 4]]])
+def test_there_are_no_more_centres_than_distinct_points(spark, distinct):
+    sites = sites_of(spark, distinct * 2)
+    assert kmeans.fit_repeatable(sites).points == distinct
+    assert kmeans.fit_seeded(sites, seed=1).points == distinct
 
 
 def test_the_seeded_fit_is_as_good_as_the_repeatable_one_and_can_be_saved(spark, points, sites, tmp_path):

@@ -44,10 +44,17 @@ def test_quantiles_are_real_values_near_their_rank(spark, messy_tables):
         assert bisect_left(values, estimate) + 1 - slack <= n * percent / 100 <= bisect_right(values, estimate) + slack
 
 
-def test_each_message_gets_one_of_its_best_resolved_bugs(spark, messy_tables):
-    best = {tuple(pair): cosine for *pair, cosine in rows(run_sql(similarity_sql.BEST_RESOLVED_BUGS, messy_tables))}
-    found = rows(similarity.nearest_resolved_bug(spark, messy_tables))
-    assert [row[:2] for row in found] == sorted({pair[:2] for pair in best}) != []
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(similarity.nearest_resolved_bug, similarity_sql.BEST_RESOLVED_BUGS, id="messages"),
+        pytest.param(similarity.open_bug_duplicates, similarity_sql.BEST_DUPLICATES, id="open bugs"),
+    ],
+)
+def test_each_text_gets_one_of_its_best_resolved_bugs(spark, messy_tables, query, statement):
+    best = {tuple(pair): cosine for *pair, cosine in rows(run_sql(statement, messy_tables))}
+    found = rows(query(spark, messy_tables))
+    assert [row[:-2] for row in found] == sorted({pair[:-1] for pair in best}) != []
     assert all(cosine == pytest.approx(best[tuple(pair)]) for *pair, cosine in found)
 
 
