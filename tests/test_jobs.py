@@ -102,3 +102,26 @@ def test_the_command_line_watches_a_topic(spark, tmp_path):
 def test_the_command_line_runs_a_named_query(small_tables, capsys):
     cli.main(["query", "top_technical_terms", "--tables", small_tables])
     assert "|1|npe|5|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_validates_a_dump_and_merges_it_into_a_new_store(tmp_path, capsys):
+    dump, words = write_dump(tmp_path, SMALL_TRACKER)
+    cli.main(["validate", "--input", dump])
+    cli.main(["refresh", "--input", dump, "--dictionary", words, "--output", f"{tmp_path}/store"])
+    printed = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert "|reports.json|valid|7|7|" in printed
+    assert "|7|7|" in printed
+
+
+def test_the_command_line_archives_a_topic(spark, tmp_path):
+    source = send(tmp_path / "log", 4, "npe")
+    cli.main(["archive", "--source", source, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/state"])
+    assert rows(intake.read_archive(spark, f"{tmp_path}/out").select("msg_offset")) == [(4,)]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("command", ["discover", "cluster"])
+def test_the_command_line_names_what_a_dump_lacks(tmp_path, command):
+    with pytest.raises(SystemExit, match="lacks assigned_to.json"):
+        cli.main([command, "--input", str(tmp_path), "--dictionary", "words.txt", "--output", f"{tmp_path}/out"])
