@@ -37,10 +37,14 @@ def lookup(
     return _salted_join(rows, table, keys, how, _hot_keys(frequencies, keys))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """A table's size, as Spark derives it from the files behind it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's size, as Spark derives it from the files behind it, is within the session's limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether a table is within the session's limit for broadcasts."""
+    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:

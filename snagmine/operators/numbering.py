@@ -10,7 +10,13 @@ from snagmine.scratch import materialize
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, *, within: str | None = None, start: int = 0
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    *,
+    within: str | None = None,
+    start: int = 0,
+    data_type: str = "int",
 ) -> DataFrame:
     """Add the column `name`, which counts the rows from `start` in a total `order`.
 
@@ -36,7 +42,7 @@ def number_rows(
 
     overall = F.col("_place") + constant(range_shifts, "array<bigint>")[F.col("_range")]
     number = overall - constant(group_starts, "map<string, bigint>")[group] + start
-    return ranges.select(*frame.columns, number.cast("int").alias(name))
+    return ranges.select(*frame.columns, number.cast(data_type).alias(name))
 
 
 def top_per_group(

@@ -8,7 +8,7 @@ need, and has a known size on which to base a broadcast.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,13 +61,23 @@ def scratch_path(spark: SparkSession) -> str:
     return _unused_path(folder.path, "table")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now, write it to a `scratch_path` and return a scan of the result."""
-    path = scratch_path(frame.sparkSession)
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now, write it to a `scratch_path` and return a scan of the result."""
+    return _written(frame, scratch_path(frame.sparkSession))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(compute(), path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends. For a job or batch that writes its results."""
