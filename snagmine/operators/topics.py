@@ -6,8 +6,8 @@ one machine. Here only the most frequent terms are broadcast. The long tail stay
 joined to the documents; since the frequent terms are not in it, that join has no hot keys.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -22,11 +22,9 @@ from snagmine.functions.arrays import array_sum, ordered_list
 from snagmine.operators import topic_batches
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import number_rows
-from snagmine.scratch import local_table, materialize
+from snagmine.scratch import Relay, local_table, materialize
 from snagmine.sources.tables import read_output, write_output
 
-log = logging.getLogger(__name__)
-
 N_TOPICS = 5
 MAX_PASSES = 30
 # The priors are 1 plus these masses, shared equally among the topics and among the terms.
@@ -67,55 +65,75 @@ def _probabilities(totals: list[float], vocab_size: int, beta: float) -> Column:
     return F.array(*((F.get("counts", topic) + (beta - 1)) / divisor for topic, divisor in enumerate(divisors)))
 
 
+def _head_size(n_topics: int, vocab_size: int, broadcast_values: int) -> int:
+    """How many terms are broadcast. Term ids are ranks by frequency, so these are the ids below that number."""
+    return min(vocab_size, max(1, broadcast_values // n_topics))
+
+
 @dataclass(frozen=True)
 class _SplitTopics:
-    """Topics laid out for a pass over the documents: a broadcast head, and a tail table if terms are left."""
+    """Topics laid out for a pass over the documents: a broadcast head, and a table of the other terms."""
 
-    head_counts: np.ndarray
     head: Broadcast
-    tail: DataFrame | None
+    tail: DataFrame
 
     @classmethod
-    def of(cls, counts: DataFrame, n_topics: int, vocab_size: int, beta: float, broadcast_values: int) -> Self:
-        """Compute ``(term_id, counts)`` once and split it. Term ids are ranks by frequency."""
-        head_size = min(vocab_size, max(1, broadcast_values // n_topics))
-        has_tail = head_size < vocab_size
-        if has_tail:
-            counts = materialize(counts)
-
+    def of(cls, counts: DataFrame, n_topics: int, vocab_size: int, beta: float, head_size: int) -> Self:
+        """Split ``(term_id, counts)``, which is read once if the head is all of it and otherwise should be stored."""
         rows = counts.where(F.col("term_id") < head_size).select("term_id", "counts").toArrow()
         head_counts = np.zeros((n_topics, head_size))
         head_counts[:, rows["term_id"].to_numpy()] = topic_batches.as_matrix(rows["counts"].combine_chunks(), n_topics)
 
-        totals, tail = head_counts.sum(axis=1).tolist(), None
-        if has_tail:
+        totals = head_counts.sum(axis=1).tolist()
+        if head_size < vocab_size:
             totals = counts.select(summed_counts(n_topics)).first()[0]
-            probabilities = _probabilities(totals, vocab_size, beta).alias("probabilities")
-            tail = counts.where(F.col("term_id") >= head_size).select("term_id", probabilities)
         head = (head_counts + (beta - 1)) / (np.array(totals)[:, None] + vocab_size * (beta - 1))
-        return cls(head_counts, counts.sparkSession.sparkContext.broadcast(head), tail)
+        probabilities = _probabilities(totals, vocab_size, beta).alias("probabilities")
+        tail = counts.where(F.col("term_id") >= head_size).select("term_id", probabilities)
+        return cls(counts.sparkSession.sparkContext.broadcast(head), tail)
+
+
+@dataclass(frozen=True)
+class _SplitVectors:
+    """Vectors that lie within the head and, if there is a tail, those that reach it with their entries there."""
+
+    within_head: DataFrame
+    reaching: DataFrame | None = None
+    tail_entries: DataFrame | None = None
+
+    @classmethod
+    def of(cls, vectors: DataFrame, vocab_size: int, head_size: int) -> Self:
+        if head_size == vocab_size:
+            return cls(vectors)
+        reaches_tail = F.element_at("indices", -1) >= head_size
+        entries = vectors.select("id", F.explode("indices").alias("term_id")).where(F.col("term_id") >= head_size)
+        return cls(vectors.where(~reaches_tail), vectors.where(reaches_tail), entries)
+
+    @contextmanager
+    def laid_out(self) -> Iterator[Self]:
+        """Keep both tail tables partitioned and sorted for their joins, so that no pass shuffles them again."""
+        if self.reaching is None:
+            yield self
+            return
+        n_parts = int(self.reaching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = ((self.reaching, "id"), (self.tail_entries, "term_id"))
+        kept = [side.repartition(n_parts, key).sortWithinPartitions(key).persist() for side, key in sides]
+        try:
+            yield type(self)(self.within_head, *kept)
+        finally:
+            for side in kept:
+                side.unpersist()
 
     def apply(
-        self, task: Callable, vectors: DataFrame, alpha: float, steps: int, schema: StructType | str
+        self, task: Callable, topics: _SplitTopics, alpha: float, steps: int, schema: StructType | str
     ) -> DataFrame:
         """Run a function of `topic_batches` over the vectors."""
-        head = self.head
-        return self._with_tail(vectors).mapInArrow(lambda batches: task(batches, head.value, alpha, steps), schema)
-
-    def _with_tail(self, vectors: DataFrame) -> DataFrame:
-        without_tail = vectors.withColumn("tail", F.array().cast("array<double>"))
-        if self.tail is None:
-            return without_tail
-        head_size = self.head_counts.shape[1]
-        reaches_tail = F.element_at("indices", -1) >= head_size
-        tails = (
-            vectors.select("id", F.explode("indices").alias("term_id"))
-            .where(F.col("term_id") >= head_size)
-            .join(self.tail, "term_id")
-            .groupBy("id")
-            .agg(F.flatten(ordered_list(F.col("probabilities"), F.col("term_id"))).alias("tail"))
-        )
-        return without_tail.where(~reaches_tail).unionByName(vectors.where(reaches_tail).join(tails, "id"))
+        head, vectors = topics.head, self.within_head.withColumn("tail", F.array().cast("array<double>"))
+        if self.reaching is not None:
+            listed = F.flatten(ordered_list(F.col("probabilities"), F.col("term_id"))).alias("tail")
+            tails = self.tail_entries.join(topics.tail, "term_id").groupBy("id").agg(listed)
+            vectors = vectors.unionByName(self.reaching.join(tails, "id"))
+        return vectors.mapInArrow(lambda batches: task(batches, head.value, alpha, steps), schema)
 
 
 @dataclass(frozen=True)
@@ -163,22 +181,27 @@ class TopicModel:
         shape = vectors.withColumns({"shares": unknown.cast("array<double>"), "log_likelihood": unknown.cast("double")})
         if not any(self.totals):
             return shape
-        topics = _SplitTopics.of(self.terms, self.n_topics, self.vocab_size, self.beta, broadcast_values)
-        return topics.apply(topic_batches.topic_shares, vectors, self.alpha, INFERENCE_STEPS, shape.schema)
+        head_size = _head_size(self.n_topics, self.vocab_size, broadcast_values)
+        topics = _SplitTopics.of(self.terms, self.n_topics, self.vocab_size, self.beta, head_size)
+        split = _SplitVectors.of(vectors, self.vocab_size, head_size)
+        return split.apply(topic_batches.topic_shares, topics, self.alpha, INFERENCE_STEPS, shape.schema)
 
-    def expected_counts(self, weights: DataFrame) -> DataFrame:
+    def expected_counts(self, weights: DataFrame, seed: int) -> DataFrame:
         """``(term, counts)``: what documents of ``(id, term, weight)`` rows would add to the topics.
 
-        A term that the model lacks says nothing about its document, and follows the document's other terms.
+        A term that the model lacks says nothing about its document, and follows the document's other terms. If
+        all are lacking, they start from the seeded values from which a fit starts, so that a new subject finds a topic.
         """
         n_topics, alpha, steps, task = self.n_topics, self.alpha, INFERENCE_STEPS, topic_batches.counts_by_term
-        known = _probabilities(self.totals, self.vocab_size, self.beta)
-        probabilities = F.when(F.col("counts").isNotNull(), known).otherwise(F.array_repeat(F.lit(1.0), n_topics))
+        known = F.when(F.col("counts").isNotNull(), _probabilities(self.totals, self.vocab_size, self.beta))
+        odds = F.coalesce(known, F.array_repeat(F.lit(1.0), n_topics)).alias("odds")
+        entry = F.struct("term", "weight", odds, _random_counts(n_topics, seed).alias("seeded"))
+        probabilities = F.when(F.col("n_known") > 0, F.col("entries.odds")).otherwise(F.col("entries.seeded"))
         return (
             lookup(weights.where(F.col("weight") > 0), self.terms, "term", "left")
             .groupBy("id")
-            .agg(F.collect_list(F.struct("term", "weight", probabilities.alias("probabilities"))).alias("entries"))
-            .select("entries.term", "entries.weight", F.flatten("entries.probabilities"))
+            .agg(F.collect_list(entry).alias("entries"), F.count("counts").alias("n_known"))
+            .select("entries.term", "entries.weight", F.flatten(probabilities))
             .toDF("terms", "weights", "probabilities")
             .mapInArrow(lambda batches: task(batches, n_topics, alpha, steps), COUNTS_BY_TERM)
             .groupBy("term")
@@ -208,13 +231,12 @@ def fit_topics(
     seed: int,
     n_topics: int = N_TOPICS,
     max_passes: int = MAX_PASSES,
-    tolerance: float = 0.01,
     broadcast_values: int = BROADCAST_VALUES,
 ) -> TopicModel:
     """Fit topics to non-empty ``(id, indices, weights)`` vectors, whose weights act as counts.
 
-    `vectors` is read once per pass. Once a pass moves less than `tolerance` of the frequent terms' weight
-    from one topic to another, the next is the last. The start depends on `seed`, not on the partitioning.
+    All passes are run, and each reads `vectors` once. The model depends on `seed`, but neither on the partitioning
+    nor on `broadcast_values`.
     """
     vocab_size = vocabulary.count()
     alpha = TOPIC_PRIOR_MASS / n_topics + 1
@@ -225,19 +247,17 @@ def fit_topics(
         return TopicModel.of(terms.withColumn("counts", no_counts), n_topics, alpha, beta)
 
     counts = terms.select("term_id", _random_counts(n_topics, seed).alias("counts"))
-    previous = None
-    for n_passes in range(1, max_passes + 1):
-        topics = _SplitTopics.of(counts, n_topics, vocab_size, beta, broadcast_values)
-        partials = topics.apply(topic_batches.counts_by_id, vectors, alpha, FITTING_STEPS, _COUNTS_BY_ID)
-        counts = partials.groupBy("term_id").agg(summed)
-        if previous:
-            previous.head.destroy()
-            if np.abs(topics.head_counts - previous.head_counts).sum() / 2 < tolerance * topics.head_counts.sum():
-                log.info("The topics settle in %d passes", n_passes)
-                break
-        previous = topics
-    fitted = terms.join(counts, "term_id", "left").withColumn("counts", F.coalesce("counts", no_counts))
-    return TopicModel.of(fitted.select("term", "term_id", "counts"), n_topics, alpha, beta)
+    head_size, relay, previous = _head_size(n_topics, vocab_size, broadcast_values), Relay(), None
+    with _SplitVectors.of(vectors, vocab_size, head_size).laid_out() as split:
+        for _ in range(max_passes):
+            counts = relay.store(counts) if head_size < vocab_size else counts
+            topics = _SplitTopics.of(counts, n_topics, vocab_size, beta, head_size)
+            if previous:
+                previous.head.destroy()
+            partials = split.apply(topic_batches.counts_by_id, topics, alpha, FITTING_STEPS, _COUNTS_BY_ID)
+            counts, previous = partials.groupBy("term_id").agg(summed), topics
+        fitted = terms.join(counts, "term_id", "left").withColumn("counts", F.coalesce("counts", no_counts))
+        return TopicModel.of(fitted.select("term", "term_id", "counts"), n_topics, alpha, beta)
 
 
 def _random_counts(n_topics: int, seed: int) -> Column:

@@ -90,6 +90,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+class Relay:
+    """Stores one table after another for an iteration, and removes each as soon as the next is written."""
+
+    def __init__(self):
+        self._held: OwnFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        folder = OwnFolder(frame.sparkSession, scratch_path(frame.sparkSession))
+        written = _written(frame, f"{folder.path}/rows")
+        if self._held:
+            self._held.remove()
+        self._held = folder
+        return written
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of model parameters as a DataFrame whose size Spark knows, with no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -70,8 +71,12 @@ def test_a_pass_equals_plain_expectation_maximisation(run):
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(run):
-    fit = partial(topics.fit_topics, vocabulary=run.model.terms, seed=1, n_topics=3, max_passes=2)
-    whole, split = fit(run.vectors), fit(run.vectors.repartition(3), broadcast_values=60)
+    fit = partial(topics.fit_topics, vocabulary=run.model.terms, seed=1, n_topics=3)
+    with patch.object(topics._SplitTopics, "of", wraps=topics._SplitTopics.of) as start_pass:
+        whole = fit(run.vectors)
+        assert start_pass.call_count == 30
+        split = fit(run.vectors.repartition(3), broadcast_values=6)
+        assert start_pass.call_count == 60
     assert_rows(split.weights(), rows(whole.weights()))
     assert_rows(whole.with_shares(run.vectors, broadcast_values=60), rows(whole.with_shares(run.vectors)))
 
