@@ -30,6 +30,19 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of numbers, from 0. Each pass reaches back twice as far as the last."""
+
+    def widen(partial: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - reach), F.lit(0))))
+
+    def scan(listed: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(listed) + 1).cast("int")), listed, widen)
+
+    return let(values, scan)
+
+
 def ordered_list(value: Column, *order: Column) -> Column:
     """Aggregate a group's non-null values into an array that is sorted by `order`."""
     keys = [key.alias(f"key_{index}") for index, key in enumerate(order)]

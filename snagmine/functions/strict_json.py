@@ -4,17 +4,24 @@ On its own ``from_json`` ignores whatever follows the first value, allows single
 rewrites a bare ``3.10`` as ``3.1``. A loader that must tell good records from bad can afford none of that.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import let
+from snagmine.functions.arrays import let, running
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SEAL = "_seal"
 
-_FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]'
+_SHALLOW = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{_FLAT})*+[\]}}]'
+# A value that is nested two levels deep at most is one piece. Only deeper ones leave brackets to be counted.
+_PIECE = rf'(?:[^\[\]{{}}",:]++|{_STRING}|{_SHALLOW})++|[\[\]{{}},:]'
+# Valid JSON holds no raw control character, so this one can mark where to cut.
+_CUT = "\x01"
+_WHITE_SPACE = " \t\r\n"
+# Where a value may start that Spark would spell in its own way.
+_RESPELLED = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
 
 def _seal(text: Column) -> Column:
@@ -45,19 +52,54 @@ def parse_any_object(text: Column) -> Column:
     return let(parse_sealed(text, "map<string, string>"), lambda parsed: unseal(parsed, text))
 
 
-def quote_fractions(text: Column, fields: Iterable[str]) -> Column:
-    """Put quotes around bare fractions in the given fields, so that version 3.10 keeps its zero."""
-    field = r'("(?:' + "|".join(fields) + r')"\s*:\s*)'
-    quoted = F.regexp_replace(text, rf"{field}({_FRACTION})(?=\s*[,}}])", '$1"$2"')
-    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
+def is_object(text: Column) -> Column:
+    """Whether a text is exactly one object."""
+    return let(parse_sealed(text, f"struct<{SEAL} string>"), lambda parsed: unseal(parsed, text)).isNotNull()
+
+
+def written_parts(container: Column) -> Column:
+    """The elements of a valid list, or the keys and values of a valid object in turn, exactly as they are written."""
+
+    def cut(pieces: Column) -> Column:
+        steps = F.transform(pieces, lambda piece: piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int"))
+        marked = F.zip_with(
+            pieces,
+            running(steps, lambda a, b: a + b),
+            lambda piece, depth: F.when((depth == 0) & piece.isin(",", ":"), _CUT).otherwise(piece),
+        )
+        parts = F.split(F.array_join(marked, ""), _CUT)
+        return F.array_remove(F.transform(parts, lambda part: F.btrim(part, F.lit(_WHITE_SPACE))), "")
+
+    inside = let(F.btrim(container, F.lit(_WHITE_SPACE)), lambda text: F.substring(text, 2, F.length(text) - 2))
+    return let(F.regexp_extract_all(inside, F.lit(_PIECE), 0), cut)
+
 
+def written_value(text: Column, key: Column) -> Column:
+    """The last value under a key of a valid object, exactly as it is written; null if there is none."""
 
-def mark_quoted_objects(text: Column) -> Column:
-    """Escape the opening of list elements that are strings holding JSON.
+    def is_under_key(parts: Column, place: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), F.get(parts, place - 1), F.lit("]")), "array<string>")[0] == key
 
-    When list elements are read as text, such a string would otherwise pass for the object it spells.
+    def last_value(parts: Column) -> Column:
+        return F.try_element_at(F.filter(parts, lambda _, i: (i % 2 == 1) & is_under_key(parts, i)), F.lit(-1))
+
+    return let(written_parts(text), last_value)
+
+
+def quote_values(text: Column) -> Column:
+    """An object with its values, but for null, as strings of how they are written. Any other text is left as it is.
+
+    Parsing that reads version 3.10 with its zero, and a nested value with its own spelling.
     """
-    return F.regexp_replace(text, r'([\[,]\s*")(?=(?: |\\[nrt])*+(?:\{|\\u007[bB]))', r'$1\\"')
+
+    def as_string(part: Column, place: Column) -> Column:
+        listed = F.to_json(F.array(part))
+        is_plain = part.startswith('"') | (part == "null")
+        before = F.when(place % 2 == 1, ":").when(place > 0, ",").otherwise("")
+        return F.concat(before, F.when(is_plain, part).otherwise(F.substring(listed, 2, F.length(listed) - 2)))
+
+    quoted = F.concat(F.lit("{"), F.array_join(F.transform(written_parts(text), as_string), ""), F.lit("}"))
+    return F.when(text.rlike(_RESPELLED) & is_object(text), quoted).otherwise(text)
 
 
 def as_integer(text: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import once
-from snagmine.functions.strict_json import mark_quoted_objects, object_type, parse_sealed, quote_fractions, unseal
-from snagmine.sources.records import TEXT_FIELDS, TRACKER_FILES, check_lines
+from snagmine.functions.strict_json import is_object, written_parts, written_value
+from snagmine.scratch import local_table
+from snagmine.sources.records import TRACKER_FILES, check_lines
 
 UNREADABLE_FILE = "unreadable_file"
 
@@ -18,18 +19,22 @@ def read_export_files(spark: SparkSession, folder: str, files: Sequence[str] = T
     """``(export_id, file_name, file_text)`` for the exports of `files` in a folder and below.
 
     A file is named after its download and its content, like ``17.cc.json``; without the number
-    ``export_id`` is null. Like a blank line in a dump, a file of no bytes is passed over.
+    ``export_id`` is null. A file of no bytes has the empty text.
     """
-    name = F.col("_metadata.file_name")
-    return (
-        spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(files) + "}")
-        .select(
+
+    def named(name: Column) -> list[Column]:
+        return [
             F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint").alias("export_id"),
             F.regexp_extract(name, _NUMBERED_NAME, 2).alias("file_name"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-        .where(F.col("file_name").isin(*files))
-    )
+        ]
+
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(files) + "}")
+    read = scan.select(*named(F.col("_metadata.file_name")), F.col("content").cast("string").alias("file_text"))
+    # A scan passes over empty files, but the listing from which it was planned has them.
+    paths = local_table(spark, zip(scan.inputFiles()), "path string")
+    listed = paths.select(*named(F.substring_index("path", "/", -1)))
+    empty = listed.exceptAll(read.drop("file_text")).withColumn("file_text", F.lit(""))
+    return read.unionByName(empty).where(F.col("file_name").isin(*files))
 
 
 def check_exports(files: DataFrame) -> DataFrame:
@@ -38,27 +43,14 @@ def check_exports(files: DataFrame) -> DataFrame:
     A file is readable only if all of it is one object with a list under its own name. Nothing is salvaged
     from a file that was cut off, whereas an invalid element does not spoil its neighbours.
     """
-    text = F.col("_text")
-
-    def holding(key: str) -> str:
-        return object_type(f"{key} array<string>")
-
-    def parsed_if_named(name: str) -> Column:
-        parsed = parse_sealed(text, holding(name.removesuffix(".json")))
-        return F.when(F.col("file_name") == name, parsed.cast(f"array<{holding('records')}>"))
+    text, listed = F.col("file_text"), F.col("_list")
 
     def entry(raw_line: Column, readable: bool) -> Column:
         return F.struct(raw_line.alias("raw_line"), F.lit(readable).alias("readable"))
 
-    records = unseal(F.col("_parsed"), text)["records"]
-    entries = F.coalesce(
-        F.transform(records, lambda record: entry(F.coalesce(record, F.lit("null")), True)),
-        F.array(entry(F.col("file_text"), False)),
-    )
-    lines = (
-        files.withColumn("_text", once(mark_quoted_objects(quote_fractions(F.col("file_text"), TEXT_FIELDS))))
-        .withColumn("_parsed", once(F.coalesce(*map(parsed_if_named, TRACKER_FILES))))
-        .select("export_id", "file_name", F.inline(entries))
-    )
+    own_value = F.when(is_object(text), written_value(text, F.substring_index("file_name", ".", 1)))
+    records = F.when(listed.startswith("["), written_parts(listed))
+    entries = F.coalesce(F.transform(records, lambda record: entry(record, True)), F.array(entry(text, False)))
+    lines = files.withColumn("_list", once(own_value)).select("export_id", "file_name", F.inline(entries))
     outcome = F.when(F.col("readable"), F.col("outcome")).otherwise(UNREADABLE_FILE)
     return check_lines(lines).withColumn("outcome", outcome).drop("readable")

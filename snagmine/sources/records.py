@@ -1,14 +1,15 @@
 """Check and type the JSON records that dumps, exports and messages are made of.
 
 A record is valid if it is exactly one JSON object, its ``id`` is an integer, and its time is an integer,
-null or missing. Integers may be quoted. Unknown fields are ignored.
+null or missing. Integers may be quoted. Unknown fields are ignored, and a text field that holds something
+other than a string reads exactly as that is written.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import once
-from snagmine.functions.strict_json import as_integer, object_type, parse_sealed, quote_fractions, unseal
+from snagmine.functions.strict_json import as_integer, object_type, parse_sealed, quote_values, unseal
 from snagmine.schemas import ATTRIBUTES
 
 REPORT_FILE = "reports.json"
@@ -52,7 +53,7 @@ def check_records(frame: DataFrame, text: Column, is_report: Column) -> DataFram
     prepared, fields = F.col("_text"), F.col("_fields")
     time = F.when(is_report, fields["opening"]).otherwise(fields["when"])
     return (
-        frame.withColumn("_text", once(quote_fractions(text, TEXT_FIELDS)))
+        frame.withColumn("_text", once(quote_values(text)))
         .withColumn("_parsed", once(parse_sealed(prepared, _DECLARED)))
         .withColumn("_fields", once(unseal(F.col("_parsed"), prepared)))
         .select(*frame.columns, once(typed_record(prepared, fields, time)).alias("_record"))

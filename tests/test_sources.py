@@ -42,6 +42,15 @@ INVALID_LINES = {
     "bad_id": ["{}", '{"ID": 1}', '{"id": 1.0}', '{"id": "+1"}', '{"id": "1\\n"}', '{"id": 9223372036854775808}'],
     "bad_time": ['{"id": 1, "opening": ""}', '{"id": 1, "opening": "１"}', '{"id": 1, "opening": 1e3}'],
 }
+# Values of a text field that are not strings, and so must read just as they are written.
+OTHER_VALUES = [
+    '{"who":3.5}',
+    '["a","{b"]',
+    "[3.10, 1e3]",
+    "-0",
+    "1E+400",
+    '{ "a" : [[[{"b": "\\u00e9\\"],:"}], {}], []],\t"a": null}',
+]
 ALL_LINES = [*VALID_LINES, "", " \t", *(line for lines in INVALID_LINES.values() for line in lines)]
 
 
@@ -104,11 +113,12 @@ def test_strict_reading_names_missing_files(spark, tmp_path):
 
 
 def test_exports_keep_good_elements_and_nothing_of_unreadable_files(spark, tmp_path):
-    unreadable = ['{"cc": [{"id": 9}, {"id"', '{"cc": [{"id": 9}]} x', '{"cc": {"id": 9}}', '{"cc": "[]"}', "{}"]
+    unreadable = ['{"cc": [{"id": 9}, {"id"', '{"cc": [{"id": 9}]} x', '{"cc": {"id": 9}}', '{"cc": "[]"}', "{}", ""]
     files = {
         "1.cc.json": '{\r\n "version": 2,\n "cc": [{"id": 1}, 7, null, "{\\"id\\": 9}", {"id": "x"}, {"id": 2}]}',
         "older/2.version.json": '{"version": [{"id": 3, "what": 6.10}, {"id": 3, "what": 6.10}]}',
         "3.cc.json": '{"cc": []}',
+        "older/3.cc.json": "",
         "reports.json": '{"reports": [{"id": "4", "reporter": "{u1}"}]}',
         "4.keywords.json": '{"keywords": [{"id": 9}]}',
         **{f"{10 + index}.cc.json": content for index, content in enumerate(unreadable)},
@@ -121,7 +131,32 @@ def test_exports_keep_good_elements_and_nothing_of_unreadable_files(spark, tmp_p
         [(1, 1, "cc", None), (1, 2, "cc", None), (2, 3, "version", "6.10"), (2, 3, "version", "6.10")],
     )
     quarantine = read_output(spark, delivery.output_dir, "quarantine")
-    assert_rows(quarantine.groupBy("outcome").count(), [("malformed", 3), ("bad_id", 1), ("unreadable_file", 5)])
+    assert_rows(quarantine.groupBy("outcome").count(), [("malformed", 3), ("bad_id", 1), ("unreadable_file", 7)])
+
+
+def test_other_values_read_as_written_and_alike_in_lines_and_exports(spark, tmp_path):
+    lines = [f'{{"id": {bug}, "rep\\u006frter": {value} }}' for bug, value in enumerate([*OTHER_VALUES, "3.10"])]
+    dump = write_files(tmp_path / "dump", {"reports.json": "\n".join(lines)})
+    export = '{"reports": 1, "rep\\u006frts": [\n' + " ,\n".join(lines) + '], "z": {"reports": []}}'
+    exports = write_files(tmp_path / "exports", {"reports.json": export})
+    for reports in (
+        ingest.receive_dump(spark, dump, f"{tmp_path}/lines").write_reports(),
+        ingest.receive_exports(spark, exports, f"{tmp_path}/lists").write_reports(),
+        ingest.explore_reports(spark, dump)[0],
+    ):
+        assert_rows(reports.select("id", "reporter"), enumerate([*OTHER_VALUES, "3.10"]))
+
+
+def test_exports_become_a_corpus_of_their_resolved_bugs(spark, tmp_path):
+    files = {
+        "1.reports.json": '{"reports": [{"id": 1, "current_status": "RESOLVED"}, {"id": 2, "current_status": "NEW"}]}',
+        "2.reports.json": '{"reports": [{"id": 1, "current_status": "NEW"}, {"id": 3, "current_status": "RESOLVED"}]}',
+        "3.short_desc.json": '{"short_desc": [{"id": 1, "when": 9, "what": "late"}, {"id": 2, "what": "open"}]}',
+        "4.short_desc.json": '{"short_desc": [{"id": 1, "when": 5, "what": "NPE in lsp"}]}',
+        "words": "in\nno\nhistory",
+    }
+    delivery = ingest.receive_exports(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
+    assert_rows(delivery.write_corpus(f"{tmp_path}/in/words"), [(1, ["npe", "lsp"], 2), (3, [], 0)])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
