@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Hadoop's own marker, _SUCCESS, can be switched off, so it is honoured but not relied on.
+COMMIT_MARKER = "_COMMITTED"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,9 +17,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, as opposed to a folder, a pattern or nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system on which Spark would look for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and below."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written."""
+    file_system, location = _resolve(spark, f"{folder}/{COMMIT_MARKER}")
+    file_system.create(location).close()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    """Whether a write to the folder ran to its end."""
+    return exists(spark, f"{folder}/{COMMIT_MARKER}") or exists(spark, f"{folder}/_SUCCESS")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snagmine import schemas
+from snagmine.folders import commit
 
 TABLE_SCHEMAS = {
     "bug_reports": schemas.REPORTS,
@@ -34,6 +35,7 @@ def write_output(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     """
     path = f"{output_dir}/{name}"
     frame.write.parquet(path, mode="overwrite")
+    commit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

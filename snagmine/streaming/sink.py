@@ -19,16 +19,18 @@ class StreamTable:
     """A table that a stream keeps up to date.
 
     `contribute` turns a batch of messages into rows for `stored`. If those are partial aggregates, `combine`
-    merges any set of them: on reading, and into a new snapshot every `compact_every` batches. A batch thus
-    costs what it holds, not what the table holds, and a message counts however late it is without any state
-    on the executors. `present` turns the merged rows into the result.
+    merges any set of them. That happens on reading, and whenever `compact_every` stored batches or merges of like
+    size have gathered. A batch thus costs what it holds, not what the table holds, and a message counts however late
+    it is without any state on the executors. `present` turns the merged rows into the result. A table that
+    `is_summary` has a bounded size once combined, and is combined with every batch.
     """
 
     stored: StoredTable
     contribute: Transform
     combine: Transform | None = None
     present: Transform | None = None
-    compact_every: int = 60
+    compact_every: int = 8
+    is_summary: bool = False
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch as the table's next version, unless it was stored just before a stop."""
@@ -40,15 +42,16 @@ class StreamTable:
                 "they do not belong together"
             )
         rows = self.contribute(batch)
-        if self.combine and self.stored.n_increments + 1 >= self.compact_every:
+        if self.is_summary:
             self.stored.replace(self.combine(rows.unionByName(self.stored.read())))
         else:
             self.stored.append(rows)
+            self.stored.compact(self.compact_every, self.combine)
 
     def result(self) -> DataFrame:
         """What the stream has produced so far."""
         rows = self.stored.read()
-        if self.combine and self.stored.n_increments:
+        if self.combine and self.stored.n_parts > 1:
             rows = self.combine(rows)
         return self.present(rows) if self.present else rows
 

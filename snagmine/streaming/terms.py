@@ -67,4 +67,4 @@ def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share:
         return estimates.where(F.col("term").isNotNull() & could_be_heavy)
 
     table = StoredTable(spark, folder, TERM_COUNTERS)
-    return StreamTable(table, count_terms, combine=summarize, present=heavy, compact_every=1)
+    return StreamTable(table, count_terms, combine=summarize, present=heavy, is_summary=True)
