@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.folders import is_committed
-from snagmine.functions.arrays import term_counts
+from snagmine.functions.arrays import let, term_counts
 from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.lookup import fits_broadcast, lookup
 from snagmine.scratch import materialize
@@ -31,20 +31,23 @@ class NaiveBayes:
 
     `classes` has ``label``, ``n_docs``, ``log_prior`` and ``log_unseen``, the log likelihood of a training
     term that the class lacks. `terms` has ``term`` and ``evidence``, which lists for each class that holds
-    the term its ``label``, the count ``tf`` and ``gain``, the log likelihood above ``log_unseen``.
+    the term its ``label``, the count ``tf`` and ``gain``, the log likelihood above ``log_unseen``. It repeats
+    the class's two figures, so that a document can be scored from the rows of its terms alone.
     """
 
     classes: DataFrame
     terms: DataFrame
     by: tuple[str, ...] = ()
 
+    @property
+    def label_type(self) -> str:
+        return self.classes.schema["label"].dataType.simpleString()
+
     def likelihoods(self) -> DataFrame:
         """``(label, term, tf, log_likelihood, log_prior, log_unseen)`` for the terms of each class."""
         pairs = self.terms.select(*self.by, "term", F.inline("evidence"))
         log_likelihood = (F.col("log_unseen") + F.col("gain")).alias("log_likelihood")
-        return lookup(pairs, self.classes, [*self.by, "label"]).select(
-            *self.by, "label", "term", "tf", log_likelihood, "log_prior", "log_unseen"
-        )
+        return pairs.select(*self.by, "label", "term", "tf", log_likelihood, "log_prior", "log_unseen")
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` with ``n_known``, ``predicted`` and ``score``.
@@ -57,27 +60,18 @@ class NaiveBayes:
             # The join will then depend on the size and the keys of the documents.
             documents = materialize(documents)
         keys = documents.drop("terms").columns
-        document = Window.partitionBy(*keys)
         entry_point = F.struct(F.lit(_ANY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
         counts = F.array_append(term_counts(F.col("terms")), entry_point)
         occurrences = documents.select(*keys, F.inline(counts).alias("term", "n"))
 
         found = lookup(occurrences, evidence, [*self.by, "term"], "left")
         known = found.where(F.col("evidence").isNotNull() | (F.col("term") == _ANY_DOCUMENT))
-        gains = (
-            known.withColumn("n_known", F.sum("n").over(document).cast("int"))
-            .select(*keys, "n_known", "n", F.inline_outer("evidence"))
-            .groupBy(*keys, "n_known", "label")
-            .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
-        )
-        score = F.col("log_prior") + F.col("n_known") * F.col("log_unseen") + F.col("gain")
-        scores = lookup(gains, self.classes, [*self.by, "label"], "left").select(
-            *keys, "n_known", "label", score.alias("score"), F.max(score).over(document).alias("best")
-        )
-        tied = scores.where(F.col("best").isNull() | (F.col("score") >= F.col("best") - TIE_TOLERANCE))
-        return tied.groupBy(*keys, "n_known").agg(
-            F.min("label").alias("predicted"), F.min_by("score", "label").alias("score")
+        sighting = F.when(F.col("evidence").isNotNull(), F.struct("n", "evidence"))
+        gathered = known.groupBy(*keys).agg(
+            F.sum("n").cast("int").alias("n_known"), F.collect_list(sighting).alias("sightings")
         )
+        scores = _class_scores(F.col("sightings"), F.col("n_known"), self.label_type)
+        return gathered.select(*keys, "n_known", F.inline(F.array(let(scores, _winner))).alias("predicted", "score"))
 
     def _contenders(self) -> DataFrame:
         """The row of `terms` for the empty term.
@@ -86,14 +80,14 @@ class NaiveBayes:
         when no term is known, and otherwise the one that is least surprised by a term it lacks. N
         documents make fewer than sqrt(2N) different class sizes, however many classes there are.
         """
+        entry = _evidence(F.lit(0).cast("bigint"), F.lit(0.0))
         per_size = self.classes.groupBy(*self.by, "n_docs").agg(
-            F.array(F.min("label"), F.min_by("label", F.struct(-F.col("log_unseen"), "label"))).alias("labels")
+            F.array(F.min(entry), F.min_by(entry, F.struct(-F.col("log_unseen"), "label"))).alias("entries")
         )
-        entry = F.struct("label", F.lit(0).cast("bigint").alias("tf"), F.lit(0.0).alias("gain"))
         return (
-            per_size.select(*self.by, F.lit(_ANY_DOCUMENT).alias("term"), F.explode("labels").alias("label"))
+            per_size.select(*self.by, F.lit(_ANY_DOCUMENT).alias("term"), F.explode("entries").alias("entry"))
             .groupBy(*self.by, "term")
-            .agg(F.collect_set(entry).alias("evidence"))
+            .agg(F.collect_set("entry").alias("evidence"))
         )
 
     def save(self, folder: str) -> Self:
@@ -111,38 +105,70 @@ class NaiveBayes:
         return is_committed(spark, f"{folder}/classes")
 
 
+def _evidence(tf: Column, gain: Column) -> Column:
+    return F.struct("label", tf.alias("tf"), gain.alias("gain"), "log_prior", "log_unseen")
+
+
+def _class_scores(sightings: Column, n_known: Column, label_type: str) -> Column:
+    """A map from each class that a document's terms point to, to its score. It is built within the document's row."""
+
+    def add(scores: Column, sighting: Column) -> Column:
+        def raised(_, score: Column, entry: Column) -> Column:
+            so_far = F.coalesce(score, entry["log_prior"] + n_known * entry["log_unseen"])
+            return so_far + F.coalesce(sighting["n"] * entry["gain"], F.lit(0.0))
+
+        return F.map_zip_with(scores, F.map_from_arrays(sighting["evidence"]["label"], sighting["evidence"]), raised)
+
+    return F.aggregate(sightings, F.create_map().cast(f"map<{label_type}, double>"), add)
+
+
+def _winner(scores: Column) -> Column:
+    """The least label among those that tie for the best score, with its score; null if there is none."""
+
+    def least_tied(best: Column) -> Column:
+        return F.array_min(F.map_entries(F.map_filter(scores, lambda _, score: score >= best - TIE_TOLERANCE)))
+
+    return let(F.array_max(F.map_values(scores)), least_tied)
+
+
 def _with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         return rows.join(totals, list(by), "left")
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
 
 
-def fit_classifier(
-    training: DataFrame, label: str, *, by: Sequence[str] = (), smoothing: float = SMOOTHING
-) -> NaiveBayes:
-    """Learn from ``terms`` and the non-null column `label`, which may be a number or text.
+def fit_classifier(training: DataFrame, label: str, *, smoothing: float = SMOOTHING) -> NaiveBayes:
+    """Learn from ``terms`` and the non-null column `label`, which may be a number or text. Reads `training` twice."""
+    return fit_to_counts(*count_examples(training, label), smoothing=smoothing)
 
-    `training` is read more than once. With `by`, one model is fitted for each value of those columns.
-    """
+
+def count_examples(training: DataFrame, label: str, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(term, label, tf)`` and ``(label, n_docs, n_terms)`` for each value of the columns in `by`."""
     examples = training.select(*by, F.col(label).alias("label"), "terms")
-    evidence = F.struct("label", "tf", F.log1p(F.col("tf") / smoothing).alias("gain"))
-    terms = materialize(
-        examples.select(*by, "label", F.explode("terms").alias("term"))
-        .groupBy(*by, "term", "label")
-        .agg(F.count("*").alias("tf"))
-        .groupBy(*by, "term")
-        .agg(F.collect_list(evidence).alias("evidence"))
+    occurrences = examples.select(*by, "label", F.explode("terms").alias("term"))
+    return (
+        occurrences.groupBy(*by, "term", "label").agg(F.count("*").alias("tf")),
+        examples.groupBy(*by, "label").agg(F.count("*").alias("n_docs"), F.sum(F.size("terms")).alias("n_terms")),
     )
 
-    sizes = examples.groupBy(*by, "label").agg(F.count("*").alias("n_docs"), F.sum(F.size("terms")).alias("n_terms"))
+
+def fit_to_counts(
+    pairs: DataFrame, sizes: DataFrame, *, by: Sequence[str] = (), smoothing: float = SMOOTHING
+) -> NaiveBayes:
+    """The model for the two tables of `count_examples`; with `by`, one model for each value of those columns."""
+    pairs = materialize(pairs)
     totals = sizes.groupBy(*by).agg(F.sum(F.col("n_docs") + smoothing).alias("smoothed_docs"))
-    vocab_sizes = terms.groupBy(*by).agg(F.count("*").alias("vocab_size"))
+    vocab_sizes = pairs.groupBy(*by).agg(F.count_distinct("term").alias("vocab_size"))
     smoothed_terms = F.col("n_terms") + F.col("vocab_size") * smoothing
-    classes = _with_totals(_with_totals(sizes, totals, by), vocab_sizes, by).select(
-        *by,
-        "label",
-        "n_docs",
-        F.log((F.col("n_docs") + smoothing) / F.col("smoothed_docs")).alias("log_prior"),
-        F.when(smoothed_terms > 0, F.log(smoothing / smoothed_terms)).otherwise(0.0).alias("log_unseen"),
+    classes = materialize(
+        _with_totals(_with_totals(sizes, totals, by), vocab_sizes, by).select(
+            *by,
+            "label",
+            "n_docs",
+            F.log((F.col("n_docs") + smoothing) / F.col("smoothed_docs")).alias("log_prior"),
+            F.when(smoothed_terms > 0, F.log(smoothing / smoothed_terms)).otherwise(0.0).alias("log_unseen"),
+        )
     )
-    return NaiveBayes(materialize(classes), terms, tuple(by))
+    evidence = F.collect_list(_evidence(F.col("tf"), F.log1p(F.col("tf") / smoothing))).alias("evidence")
+    terms = lookup(pairs, classes, [*by, "label"]).groupBy(*by, "term").agg(evidence)
+    return NaiveBayes(classes, materialize(terms), tuple(by))

@@ -3,23 +3,34 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snagmine.operators.bayes import fit_classifier
+from snagmine.operators.bayes import count_examples, fit_to_counts
 from snagmine.scratch import materialize
 
 N_FOLDS = 5
 
 
-def _other_folds(n_folds: int) -> Column:
-    return F.explode(F.array_except(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.array("fold")))
+def _in_other_folds(counts: DataFrame, n_folds: int, *measures: str) -> DataFrame:
+    """For each fold, the total of the `measures` less its own part, wherever some of the first measure is left."""
+
+    def without(fold: int) -> Column:
+        is_own = (F.col("fold") == fold).cast("int")
+        rest = ((F.sum(name) - F.sum(F.col(name) * is_own)).alias(name) for name in measures)
+        return F.struct(F.lit(fold).alias("fold"), *rest)
+
+    keys = counts.drop("fold", *measures).columns
+    per_fold = counts.groupBy(*keys).agg(F.array(*map(without, range(n_folds))).alias("folds"))
+    return per_fold.select(*keys, F.inline("folds")).where(F.col(measures[0]) > 0)
 
 
 def held_out_predictions(labelled: DataFrame, label: str, n_folds: int = N_FOLDS) -> DataFrame:
     """``(id, fold, <label>, predicted)``, each bug predicted by a model of the other folds only.
 
-    The models of all folds are fitted and applied together, in the passes that one model would take.
+    Each fold is counted once, and the models of all folds are applied together in one pass.
     """
     bugs = labelled.select("id", F.pmod("id", F.lit(n_folds)).cast("int").alias("fold"), label, "terms")
-    models = fit_classifier(bugs.withColumn("fold", _other_folds(n_folds)), label, by=["fold"])
+    pairs, sizes = count_examples(bugs, label, ["fold"])
+    pairs, sizes = _in_other_folds(pairs, n_folds, "tf"), _in_other_folds(sizes, n_folds, "n_docs", "n_terms")
+    models = fit_to_counts(pairs, sizes, by=["fold"])
     return models.classify(bugs).select("id", "fold", label, "predicted")
 
 
@@ -30,13 +41,8 @@ def fold_accuracy(predictions: DataFrame, label: str, n_folds: int = N_FOLDS) ->
             F.count("*").alias("n"), F.count_if(F.col("predicted") == F.col(label)).alias("n_correct")
         )
     )
-    guesses = (
-        per_class.withColumn("fold", _other_folds(n_folds))
-        .groupBy("fold", label)
-        .agg(F.sum("n").alias("n"))
-        .groupBy("fold")
-        .agg(F.min_by(label, F.struct(-F.col("n"), label)).alias("guess"))
-    )
+    elsewhere = _in_other_folds(per_class.drop("n_correct"), n_folds, "n")
+    guesses = elsewhere.groupBy("fold").agg(F.min_by(label, F.struct(-F.col("n"), label)).alias("guess"))
     guessed_right = F.when(F.col(label) == F.col("guess"), F.col("n")).otherwise(0)
     return per_class.join(guesses, "fold", "left").groupBy("fold").agg(
         F.sum("n").alias("n"),

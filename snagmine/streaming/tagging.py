@@ -14,8 +14,7 @@ _MESSAGE = "msg_partition int, msg_offset bigint, id bigint"
 
 def predictions(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> StreamTable:
     """The most likely class of each arriving bug, with its score and number of known terms."""
-    label_type = model.classes.schema["label"].dataType.simpleString()
-    table = StoredTable(spark, folder, f"{_MESSAGE}, n_known int, predicted {label_type}, score double")
+    table = StoredTable(spark, folder, f"{_MESSAGE}, n_known int, predicted {model.label_type}, score double")
     return StreamTable(table, lambda batch: model.classify(message_corpus(batch, dictionary).drop("sent_at")))
 
 
