@@ -127,5 +127,5 @@ def stream_topic_update(
     if not TopicModel.is_saved(spark, f"{folder}/topic_model"):
         learn_topics(tracker.stored_corpus(*TEXT_ATTRIBUTES), folder, seed=seed)
     model = TopicModel.load(spark, f"{folder}/topic_model")
-    table = topics.updated_topics(spark, f"{folder}/topic_counts", model, tracker.dictionary)
+    table = topics.updated_topics(spark, f"{folder}/topic_counts", model, tracker.dictionary, seed)
     return _run(spark, tables_dir, folder, table)

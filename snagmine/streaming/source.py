@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snagmine.folders import is_file
 from snagmine.operators.messages import BUG_TOPIC, on_topic
 from snagmine.schemas import MESSAGES
 
@@ -17,15 +18,16 @@ def open_topic(spark: SparkSession, source: str, topic: str = BUG_TOPIC, **optio
     """Stream one topic from its earliest offset, as ``(msg_partition, msg_offset, sent_at, msg_value)``.
 
     `source` is ``kafka://<bootstrap servers>``, which needs Spark's Kafka connector, or the path of a Parquet
-    message log. `options` go to Spark's reader.
+    message log: one file, or a folder that may be partitioned. `options` go to Spark's reader.
     """
     if source.startswith(KAFKA_SCHEME):
         address = {"kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME), "subscribe": topic}
         log = from_kafka(spark.readStream.load(format="kafka", **(KAFKA_OPTIONS | address | options)))
     else:
-        # The file source takes a single file only if it is named by a pattern.
-        parent, slash, name = source.rstrip("/").rpartition("/")
-        log = spark.readStream.load(f"{parent}{slash}{{{name}}}", "parquet", MESSAGES, **(FILE_OPTIONS | options))
+        # The file source takes a single file only if it is named by a pattern, but a pattern hides partition folders.
+        parent, slash, name = source.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}" if is_file(spark, source) else source
+        log = spark.readStream.load(path, "parquet", MESSAGES, **(FILE_OPTIONS | options))
     return on_topic(log, topic)
 
 

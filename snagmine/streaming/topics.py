@@ -6,24 +6,32 @@ from pyspark.sql import functions as F
 from snagmine.operators.corpus import clean_texts
 from snagmine.operators.lookup import lookup
 from snagmine.operators.messages import arriving_bugs
-from snagmine.operators.topics import COUNTS_BY_TERM, TERM_PRIOR_MASS, TopicModel, summed_counts
-from snagmine.operators.weights import term_weights
+from snagmine.operators.topics import COUNTS_BY_TERM, TERM_PRIOR_MASS, TopicModel, fit_topics, summed_counts
+from snagmine.operators.vocabulary import build_vocabulary
+from snagmine.operators.weights import term_weights, weight_vectors
 from snagmine.schemas import MESSAGE_KEY
 from snagmine.scratch import materialize
 from snagmine.sources.stored import StoredTable
 from snagmine.streaming.sink import StreamTable
 
 
-def updated_topics(spark: SparkSession, folder: str, model: TopicModel, dictionary: DataFrame) -> StreamTable:
+def updated_topics(
+    spark: SparkSession, folder: str, model: TopicModel, dictionary: DataFrame, seed: int = 0
+) -> StreamTable:
     """``(topic, term, weight, initial_weight)``: `model` after all bugs that have arrived since it was fitted.
 
     This is incremental expectation-maximisation (Neal and Hinton, 1998). Each bug's term weights are divided
     among the topics as they stand and added to their counts; earlier bugs are never read again. Topics keep
     their numbers. A term that the model lacks joins the topics of the bugs that hold it, and has no
-    initial weight.
+    initial weight. If the model has learned nothing, the first bugs to arrive are fitted in full.
     """
     table = StoredTable(spark, folder, COUNTS_BY_TERM).seed(model.terms)
     beta = model.beta or TERM_PRIOR_MASS + 1
+    # The topics' totals by version of the table. They are only summed from the table itself after a restart.
+    running_totals = {0: model.totals}
+
+    def totals_of(counts: DataFrame) -> list[float]:
+        return counts.select(summed_counts(model.n_topics)).first()[0]
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("term").agg(summed_counts(model.n_topics))
@@ -33,10 +41,17 @@ def updated_topics(spark: SparkSession, folder: str, model: TopicModel, dictiona
             F.struct(*MESSAGE_KEY).alias("id"), F.col("what").alias("short_desc"), F.lit("").alias("resolution")
         )
         weights = materialize(term_weights(clean_texts(bugs, F.col("short_desc"), dictionary)))
-        so_far = table.read()
-        needed = materialize(add_up(lookup(so_far, weights.select("term").distinct(), "term", "left_semi")))
-        totals = so_far.select(summed_counts(model.n_topics)).first()[0]
-        return TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta).expected_counts(weights)
+        totals = running_totals.pop(table.version, None) or totals_of(table.read())
+        if any(totals):
+            needed = materialize(add_up(lookup(table.read(), weights.select("term").distinct(), "term", "left_semi")))
+            current = TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta)
+            counts = materialize(current.expected_counts(weights, seed))
+        else:
+            vocabulary = build_vocabulary(weights)
+            vectors = materialize(weight_vectors(weights, vocabulary))
+            counts = fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms
+        running_totals[table.version + 1] = [old + new for old, new in zip(totals, totals_of(counts))]
+        return counts
 
     def beside_initial(counts: DataFrame) -> DataFrame:
         current = TopicModel.of(counts, model.n_topics, model.alpha, beta).weights()

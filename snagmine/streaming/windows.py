@@ -11,6 +11,8 @@ from snagmine.streaming.sink import StreamTable, Transform
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 10
+# Windows are summed per key and hour, so that a hot key's history is spread over the tasks.
+BLOCK_SECONDS = 3600
 
 
 def _timed(messages: DataFrame) -> DataFrame:
@@ -37,10 +39,14 @@ def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, e
         return panes.groupBy("pane", key).agg(F.sum("n").alias("n"))
 
     def sum_windows(panes: DataFrame) -> DataFrame:
-        starts = F.sequence(F.col("pane") - (WINDOW_SECONDS - SLIDE_SECONDS), F.col("pane"), F.lit(SLIDE_SECONDS))
-        # Shuffling before the thirtyfold expansion is safe: even the hottest key has one row per pane.
-        spread = panes.repartition(key).select(F.explode(starts).alias("start"), key, "n")
-        return spread.groupBy("start", key).agg(F.sum("n").alias("n")).select(
+        first, last = F.col("pane") - (WINDOW_SECONDS - SLIDE_SECONDS), F.col("pane")
+        blocks = F.array_distinct(F.array(*(start - F.pmod(start, BLOCK_SECONDS) for start in (first, last))))
+        last_in_block = F.col("block") + (BLOCK_SECONDS - SLIDE_SECONDS)
+        starts = F.sequence(F.greatest(first, "block"), F.least(last, last_in_block), F.lit(SLIDE_SECONDS))
+        # The shuffle comes before the thirtyfold expansion.
+        spread = panes.withColumn("block", F.explode(blocks)).repartition(key, "block")
+        windows = spread.withColumn("start", F.explode(starts)).groupBy(key, "block", "start")
+        return windows.agg(F.sum("n").alias("n")).select(
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("window_end"),
             key,
@@ -62,8 +68,7 @@ def class_counts(spark: SparkSession, folder: str, model: NaiveBayes, dictionary
     def timed_classes(batch: DataFrame) -> DataFrame:
         return model.classify(message_corpus(_timed(batch), dictionary)).where(F.col("predicted").isNotNull())
 
-    label_type = model.classes.schema["label"].dataType.simpleString()
-    return _sliding_counts(spark, folder, "predicted", label_type, timed_classes)
+    return _sliding_counts(spark, folder, "predicted", model.label_type, timed_classes)
 
 
 def closed_word_counts(messages: DataFrame, max_delay: str = "5 minutes") -> DataFrame:

@@ -174,6 +174,57 @@ def test_arriving_bugs_teach_the_topics_new_terms(spark, log, no_words, tmp_path
     assert_rows(table.stored.read().select(F.explode("counts")).groupBy().sum(), [(18_000.0 + 6000.0,)])
 
 
+def test_topics_that_start_from_nothing_separate_two_vocabularies(spark, log, no_words, tmp_path):
+    rng = random.Random(12)
+    model = TopicModel.of(local_table(spark, [], "term string, term_id int, counts array<double>"), 2, 2.0, None)
+    table = topics.updated_topics(spark, f"{tmp_path}/topics", model, no_words)
+    for _ in range(3):
+        log.send(*(" ".join(f"{theme}{rng.randrange(8)}" for _ in range(6)) for theme in ["net", "gui"] * 20))
+    log.drain(table)
+    leading = rows(table.result().groupBy("term").agg(F.max_by("topic", "weight")))
+    assert {(term[:3], topic) for term, topic in leading} in ({("net", 0), ("gui", 1)}, {("net", 1), ("gui", 0)})
+
+
+def test_hundreds_of_batches_leave_few_folders_and_do_not_rewrite_large_ones(spark, tmp_path):
+    def counted(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def ones(*bounds: int):
+        return spark.range(*bounds, numPartitions=1).withColumn("n", F.lit(1))
+
+    schema = "id bigint, n bigint"
+    table = sink.StreamTable(StoredTable(spark, str(tmp_path), schema).seed(ones(50_000)), lambda batch: batch, counted)
+    table.absorb(ones(200_000), 0)
+    large = set(tmp_path.rglob("*.parquet"))
+    for batch_id in range(1, 201):
+        table.absorb(ones(batch_id % 2, batch_id % 2 + 1), batch_id)
+        assert len(list(tmp_path.iterdir())) <= 2 + 2 * table.compact_every
+
+    reopened = replace(table, stored=StoredTable(spark, str(tmp_path), schema))
+    assert {path.as_uri() for path in large} < set(reopened.stored.read().inputFiles())
+    assert rows(reopened.result().groupBy("n").count()) == [(1, 150_000), (2, 49_998), (102, 2)]
+
+
+def test_a_table_that_only_grows_is_compacted_too(spark, tmp_path):
+    for batch_id in range(40):
+        table = sink.StreamTable(StoredTable(spark, str(tmp_path), "id bigint"), lambda batch: batch)
+        table.absorb(spark.range(1000 * batch_id, 1000 * batch_id + 1000, numPartitions=1), batch_id)
+    assert table.stored.version == 40 and table.stored.n_parts < 10
+    assert rows(table.result()) == list(zip(range(40_000)))
+
+
+@pytest.mark.parametrize("folders", [[], ["topic", "msg_partition"]])
+def test_a_flat_or_partitioned_log_gives_what_its_single_file_does(spark, messy_tables, tmp_path, folders):
+    messages, source = read_table(spark, messy_tables, "bug_messages"), f"{tmp_path}/log"
+    for half in (0, 1):
+        messages.where(F.col("msg_offset") % 2 == half).write.parquet(source, "append", folders)
+        intake.archive_topic(spark, source, "bugs", f"{tmp_path}/out", f"{tmp_path}/archived").awaitTermination()
+        ledger = intake.offset_ledger(spark, f"{tmp_path}/ledger")
+        ranges = sink.catch_up(open_topic(spark, source), ledger, f"{tmp_path}/read")
+    assert_matches_sql(intake.read_archive(spark, f"{tmp_path}/out"), arrivals_sql.STREAM_ARCHIVE, messy_tables)
+    assert_matches_sql(ranges, arrivals_sql.STREAM_OFFSET_RANGES, messy_tables)
+
+
 def test_closed_windows_are_emitted_once_and_miss_what_comes_later(spark, log, tmp_path):
     for description, second in [("word word", 1000), ("word", 1200), ("later", 5000), ("word", 1001), ("later", 5001)]:
         log.send(description, second=second)
