@@ -1,0 +1,49 @@
+"""Candidate pairs of similar term vectors, by banded min-hash signatures.
+
+A draw picks one term of a document, each with a chance in proportion to its squared count and consistently across
+documents (Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard Index of Probability Distributions",
+2018). Two documents are candidates if all draws of some band agree. The bands lengthen as the corpus grows, which
+keeps the number of chance candidates per document nearly level.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The chance to miss a pair whose cosine is just at the threshold. It falls steeply for more similar pairs.
+MISS_CHANCE = 0.01
+# Unrelated documents are taken to agree in a draw about this often.
+CHANCE_AGREEMENT = 0.15
+MIN_DRAWS_PER_BAND = 3
+
+
+@dataclass(frozen=True)
+class Bands:
+    n_bands: int
+    n_draws: int
+
+    @classmethod
+    def for_search(cls, n_documents: int, min_cosine: float) -> Self:
+        """Two sets of terms with a given cosine agree in a draw at least as often as its square says."""
+        n_draws = max(MIN_DRAWS_PER_BAND, math.ceil(math.log(max(n_documents, 1), 1 / CHANCE_AGREEMENT)) + 1)
+        agreement = min(min_cosine ** (2 * n_draws), 0.5)
+        return cls(math.ceil(math.log(MISS_CHANCE) / math.log1p(-agreement)), n_draws)
+
+    def signatures(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``entries``, a list of ``(term, tf)``, with one row per band and its ``bucket``."""
+
+        def draw(number: Column) -> Column:
+            def finish(entry: Column) -> Column:
+                uniform = (F.shiftrightunsigned(F.xxhash64(entry["term"], number), 12) + 0.5) / 2**52
+                return F.struct(-F.log(uniform) / (entry["tf"] * entry["tf"]), entry["term"].alias("term"))
+
+            return F.array_min(F.transform("entries", finish))["term"]
+
+        def bucket(first: Column) -> Column:
+            return F.xxhash64(first, F.transform(F.sequence(first, first + (self.n_draws - 1)), draw))
+
+        firsts = F.sequence(F.lit(0), F.lit(self.n_bands * self.n_draws - 1), F.lit(self.n_draws))
+        return vectors.withColumn("bucket", F.explode(F.transform(firsts, bucket))).drop("entries")

@@ -1,4 +1,4 @@
-"""Exact search for the bug with the greatest cosine of term counts, without comparing all pairs.
+"""Search for the bug with the greatest cosine of term counts, without comparing all pairs.
 
 Joining on shared terms is quadratic when a third of all bugs share some. This search is a branch and bound
 that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007):
@@ -12,8 +12,9 @@ that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity
   all the others. Only if that bound beats the probe's best match is the path split by one more term.
 * Bit signatures rule out most of the bugs that a probe meets before their terms are fetched.
 
-Long documents, such as pasted traces, would split into too many paths. Where the bound does not settle a
-path of one term, they meet the rest of that path instead.
+That is exact. But long documents, such as pasted traces, would split into too many paths. Where the bound does
+not settle their paths of one term, they find their further candidates by banded signatures, which may miss one
+in a hundred of the matches that only just reach the threshold. The cosines returned are always exact.
 """
 
 import logging
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snagmine.functions.geometry import TIE_TOLERANCE
+from snagmine.operators.bands import Bands
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import top_per_group
 from snagmine.scratch import materialize
@@ -56,7 +58,7 @@ def nearest_bugs(
     """`keys`, ``id``, ``nearest_id`` and ``cosine`` for each probe that has a bug of at least `min_cosine`.
 
     Both sides have ``id`` and ``terms``. A probe never matches the bug with its own id, and ties may fall
-    either way. `width` and `split_up_to` change the cost of the search but not the cosines that it finds.
+    either way. `width` only changes the cost. A document is long if it has more than `split_up_to` distinct terms.
     """
     if width < 2:
         raise ValueError("width must be at least 2, since one of the bugs met may be the probe itself")
@@ -80,7 +82,7 @@ def nearest_bugs(
         if unsettled.isEmpty():
             break
         crowded = lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi")
-        long_meetings = _long_meetings(unsettled, crowded) if len(found) == 1 else []
+        long_meetings = _long_meetings(unsettled, crowded, vectors, min_cosine) if len(found) == 1 else []
         to_split = unsettled.unionByName(crowded).where(~F.col("is_long"))
         paths = _branch(to_split.select(*_PATH_STATE).join(vectors, "doc"))
 
@@ -197,12 +199,25 @@ def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame
     )
 
 
-def _long_meetings(probe_paths: DataFrame, bug_paths: DataFrame) -> list[DataFrame]:
-    """Every meeting in which the probe or the bug is long."""
-    is_long = F.col("is_long")
+def _long_meetings(
+    probe_paths: DataFrame, bug_paths: DataFrame, vectors: DataFrame, min_cosine: float
+) -> list[DataFrame]:
+    """Where a probe and a bug on these paths share a band of their signatures, and one of the two is long."""
+    is_bug, is_long = F.col("is_bug"), F.col("is_long")
+    bounds = probe_paths.unionByName(bug_paths).groupBy("doc")
+    bounds = bounds.agg(F.min("floor").alias("floor"), F.max("reach").alias("reach"))
+    involved = materialize(vectors.join(bounds, "doc"))
+    counts = map(F.count_if, (is_bug, is_long & ~is_bug, is_long & is_bug))
+    n_bugs, long_probes, long_bugs = involved.select(*counts).first()
+    if not long_probes and not long_bugs:
+        return []
+    has_long_partner = F.when(is_bug, long_probes > 0).otherwise(long_bugs > 0)
+    signed = Bands.for_search(n_bugs, min_cosine).signatures(involved.where(is_long | has_long_partner))
+    signed = materialize(signed.withColumnRenamed("bucket", "path"))
+    probes, bugs = signed.where(~is_bug), signed.where(is_bug)
     return [
-        lookup(_as_bugs(bug_paths), probe_paths.where(is_long), "path"),
-        lookup(probe_paths.where(~is_long), _as_bugs(bug_paths.where(is_long)), "path"),
+        lookup(_as_bugs(bugs), probes.where(is_long), "path"),
+        lookup(probes.where(~is_long), _as_bugs(bugs.where(is_long)), "path"),
     ]
 
 

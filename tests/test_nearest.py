@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from snagmine.operators import nearest
 from snagmine.operators.nearest import nearest_bugs
 from snagmine.scratch import local_table
 from tests.support import rows
@@ -49,5 +51,23 @@ def test_every_probe_gets_its_best_match(spark, min_cosine, width, split_up_to):
         assert value == pytest.approx(cosines[probe][bug]) == max(cosines[probe].values())
 
 
+def test_long_texts_meet_a_number_of_bugs_that_grows_about_linearly(spark):
+    def search(n: int) -> int:
+        rng = random.Random(n)
+        frames = [f"frame{number}" for number in range(200)]
+        bugs = [(bug, rng.sample(frames, 40)) for bug in range(n)]
+        # Every fourth probe has 32 of a bug's 40 terms and none of the others, which is just the threshold.
+        others = [[frame for frame in frames if frame not in terms] for _, terms in bugs]
+        probes = [(n + bug, terms[: 0 if bug % 4 else 32] + rng.sample(others[bug], 40)) for bug, terms in bugs]
+        sides = ([(key, terms[:40]) for key, terms in side] for side in (probes, bugs))
+        with patch.object(nearest, "_best_matches", wraps=nearest._best_matches) as score:
+            found = rows(nearest_bugs(*(local_table(spark, side, DOCUMENTS) for side in sides), width=2))
+        assert all(probe == n + bug and value == pytest.approx(0.8) for probe, bug, value in found)
+        assert len(found) >= 0.95 * n / 4
+        return sum(meetings.count() for call in score.call_args_list for meetings in call.args[0])
+
+    assert search(1000) < 2.3 * search(500) < 0.1 * 1000**2
+
+
 def test_nothing_is_near_in_an_empty_corpus(spark):
     assert rows(nearest_bugs(local_table(spark, [(1, ["a"])], DOCUMENTS), local_table(spark, [], DOCUMENTS))) == []
