@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let
-from snagmine.operators.lookup import lookup
+from snagmine.operators.corpus import keep_terms
+from snagmine.operators.lookup import fits_broadcast, lookup
 from snagmine.scratch import materialize
 
 MIN_SUPPORT = 0.25
@@ -33,9 +34,12 @@ def frequent_terms(corpus: DataFrame, min_support: float = MIN_SUPPORT) -> DataF
 def keep_frequent_terms(corpus: DataFrame, frequent: DataFrame) -> DataFrame:
     """Add ``kept_terms``, the occurrences of frequent terms, and their number ``n_frequent``.
 
-    At most (mean bug length / minimum support) terms can be frequent, however large the corpus. So
-    they travel to the tasks as one short list and the corpus is not shuffled.
+    At most (mean bug length / minimum support) terms can be frequent, however large the corpus. Unless a tiny
+    support makes them too many to broadcast, they travel to the tasks as one list and the corpus is not shuffled.
     """
+    frequent = frequent if fits_broadcast(frequent) else materialize(frequent.select("term"))
+    if not fits_broadcast(frequent):
+        return keep_terms(corpus, frequent, "kept_terms").withColumn("n_frequent", F.size("kept_terms"))
     listed = corpus.withColumn("_frequent", frequent.select(F.collect_list("term")).scalar())
     kept = let(
         F.array_intersect("terms", "_frequent"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import count_vector, let, sum_of_squares, term_counts
+from snagmine.functions.arrays import count_vector, sum_of_squares, term_counts
 from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.corpus import clean_texts
 from snagmine.operators.lookup import lookup
@@ -112,20 +112,25 @@ def longest_common_runs(corpus: DataFrame, templates: DataFrame, min_length: int
     )
 
 
-def _filled(placeholder: Column, free_text: Column) -> Column:
-    """What a bug has for a placeholder: the attribute that it names, or else `free_text`; null if empty."""
-    value = F.when(placeholder == "", None)
-    for attribute in PLACEHOLDER_ATTRIBUTES:
-        value = value.when(placeholder == attribute, F.col(attribute))
-    return let(value.otherwise(F.array_join(free_text, " ")), lambda text: F.when(text != "", text))
+def _attribute_value(placeholder: Column) -> Column:
+    """The bug's value of the attribute that a placeholder names; null if it names none or the value is empty."""
+    named = (F.when(placeholder == attribute, F.col(attribute)) for attribute in PLACEHOLDER_ATTRIBUTES)
+    return F.nullif(F.coalesce(*named), F.lit(""))
+
+
+def _is_filled(placeholder: Column, has_free_text: Column) -> Column:
+    """1 if the bug has something for a placeholder, and otherwise 0."""
+    has_value = F.when(placeholder.isin(*PLACEHOLDER_ATTRIBUTES), _attribute_value(placeholder).isNotNull())
+    return has_value.otherwise((placeholder != "") & has_free_text).cast("int")
 
 
 def aligned_similarity(corpus: DataFrame, templates: DataFrame) -> DataFrame:
     """Reshape each bug to every template with which it shares a term, and score the fit from 0 to 1.
 
     The template's key words are laid over the bug so that their longest common run lines up. The terms
-    under them are the bug's ``key_terms``. A placeholder that names an attribute is filled with the bug's
-    value, which `corpus` must carry; any other with the terms before or after the key terms.
+    under them are the bug's ``key_terms``, from position ``key_start`` on. A placeholder that names an attribute
+    is filled with the bug's value, which `corpus` must carry. Any other stands for the terms before or after the
+    key terms, which are not copied into each pair.
 
     ``similarity`` is the cosine of term counts in which each placeholder counts as one term. So a long
     report is not punished for its length, a missing required part lowers the score, and a missing optional
@@ -144,9 +149,10 @@ def aligned_similarity(corpus: DataFrame, templates: DataFrame) -> DataFrame:
     start, end = F.greatest(offset, F.lit(0)), offset + F.size("key_words")
     reshaped = pairs.withColumns(
         {
-            "required_part": _filled(F.col("required"), F.slice("terms", 1, start)),
+            "key_start": start,
             "key_terms": F.slice("terms", start + 1, end - start),
-            "optional_part": _filled(F.col("optional"), F.slice("terms", end + 1, F.size("terms"))),
+            "required_value": _attribute_value(F.col("required")),
+            "optional_value": _attribute_value(F.col("optional")),
         }
     )
 
@@ -156,10 +162,9 @@ def aligned_similarity(corpus: DataFrame, templates: DataFrame) -> DataFrame:
     )
     normed = reshaped.withColumns({"bug_norm2": bug, "template_norm2": template, "sum_norm2": together})
     dot = (F.col("sum_norm2") - F.col("bug_norm2") - F.col("template_norm2")) / 2
-    has_optional = F.col("optional_part").isNotNull().cast("int")
-    filled = F.col("required_part").isNotNull().cast("int") + has_optional
+    has_optional = _is_filled(F.col("optional"), end < F.size("terms"))
+    filled = _is_filled(F.col("required"), start > 0) + has_optional
     expected = (F.col("required") != "").cast("int") + has_optional
     similarity = (dot + filled) / F.sqrt((F.col("bug_norm2") + filled) * (F.col("template_norm2") + expected))
-    return normed.select(
-        "id", "template_id", "run_length", "required_part", "key_terms", "optional_part", similarity.alias("similarity")
-    )
+    shape = ("run_length", "key_start", "key_terms", "required_value", "optional_value")
+    return normed.select("id", "template_id", *shape, similarity.alias("similarity"))

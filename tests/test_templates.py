@@ -52,12 +52,12 @@ def test_bugs_are_reshaped_around_the_key_words(spark):
     assert_rows(
         templates.aligned_similarity(corpus, cleaned),
         [
-            (1, 1, 3, "hang now", ["aa", "bb", "cc"], "long tail", 1.0),
-            (2, 1, 3, None, ["aa", "bb", "cc"], None, 3 / math.sqrt(3 * 4)),
-            (3, 1, 2, "hang", ["aa", "bb", "zz"], None, 3 / 4),
-            (4, 1, 1, None, ["cc"], "tail", 2 / math.sqrt(2 * 5)),
-            (5, 2, 2, "Shell", ["xx", "yy"], "3.1", 1.0),
-            (6, 2, 2, None, ["xx", "yy"], None, 2 / math.sqrt(2 * 3)),
-            (7, 3, 2, None, ["pp", "pp"], None, 1.0),
+            (1, 1, 3, 2, ["aa", "bb", "cc"], None, None, 1.0),
+            (2, 1, 3, 0, ["aa", "bb", "cc"], None, None, 3 / math.sqrt(3 * 4)),
+            (3, 1, 2, 1, ["aa", "bb", "zz"], None, None, 3 / 4),
+            (4, 1, 1, 0, ["cc"], None, None, 2 / math.sqrt(2 * 5)),
+            (5, 2, 2, 1, ["xx", "yy"], "Shell", "3.1", 1.0),
+            (6, 2, 2, 0, ["xx", "yy"], None, None, 2 / math.sqrt(2 * 3)),
+            (7, 3, 2, 1, ["pp", "pp"], None, None, 1.0),
         ],
     )
