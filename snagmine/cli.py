@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.operators.bayes import NaiveBayes
-from snagmine.operators.kmeans import N_CLUSTERS
+from snagmine.operators.kmeans import ERROR_THRESHOLD, N_CLUSTERS
 from snagmine.operators.messages import BUG_TOPIC
 from snagmine.operators.topics import N_TOPICS
 from snagmine.plans import clustering, ingest, matching, topics
-from snagmine.plans.refresh import TrackerStore
+from snagmine.plans.refresh import ClusterStore, TrackerStore
 from snagmine.queries.catalog import named_queries
 from snagmine.scratch import materialize
 from snagmine.session import open_session, single_machine_settings
@@ -37,6 +37,9 @@ OPTIONS = {
     "seed": {"type": int, "default": topics.DEFAULT_SEED, "help": "seed of the random starts"},
     "topics": {"type": int, "default": N_TOPICS, "help": "number of topics"},
     "clusters": {"type": int, "default": N_CLUSTERS, "help": "number of clusters"},
+    "max-clusters": {"type": int, "default": 0, "help": "raise the number of clusters in steps of five up to this"},
+    "threshold": {"type": float, "default": ERROR_THRESHOLD, "help": "stop raising it once the error is below this"},
+    "assign": {"action": "store_true", "help": "also keep the bugs assigned to clusters that are fitted only once"},
 }
 
 
@@ -62,7 +65,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a dump into the stored reports and history, and recount the stored vocabulary."""
     store = TrackerStore(spark, args.output)
-    counts = store.apply_dump(read_lines(spark, args.input), read_word_list(spark, args.dictionary))
+    touched, dictionary = store.merge_dump(read_lines(spark, args.input)), read_word_list(spark, args.dictionary)
+    if args.assign:
+        tracker = store.tracker(dictionary)
+        ClusterStore(spark, args.output).seed(tracker).update(tracker, touched)
+    counts = store.recount_vocabulary(dictionary)
     changed = F.count_if(F.col("n_before") != F.col("n_after"))
     _show(counts.select(F.count("*").alias("n_terms"), changed.alias("n_recounted")))
 
@@ -75,9 +82,8 @@ def discover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report of clusters of related resolved bugs."""
-    run = clustering.cluster_resolved_bugs(
-        spark, args.input, args.dictionary, args.output, args.seed, n_topics=args.topics, k=args.clusters
-    )
+    options = {"n_topics": args.topics, "k": args.clusters, "max_k": args.max_clusters, "threshold": args.threshold}
+    run = clustering.cluster_resolved_bugs(spark, args.input, args.dictionary, args.output, args.seed, **options)
     _show(run.summary)
 
 
@@ -94,12 +100,6 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     copying.awaitTermination()
 
 
-def tail(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show arriving messages on the console."""
-    messages = open_topic(spark, args.source, args.topic)
-    intake.print_messages(messages, args.checkpoint, live=args.live).awaitTermination()
-
-
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep offsets, cleaned bugs, sliding word counts and dominant terms of arriving bugs up to date."""
     dictionary = materialize(read_word_list(spark, args.dictionary))
@@ -149,12 +149,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(validate, "input")
     add(load, "input", "dictionary", "output", "exports")
-    add(refresh, "input", "dictionary", "output")
+    add(refresh, "input", "dictionary", "output", "assign")
     add(discover, "input", "dictionary", "output", "seed", "topics")
-    add(cluster, "input", "dictionary", "output", "seed", "topics", "clusters")
+    add(cluster, "input", "dictionary", "output", "seed", "topics", "clusters", "max-clusters", "threshold")
     add(match, "input", "dictionary", "source", "topic", "output", "seed", "live")
     add(archive, "source", "topic", "output", "checkpoint", "live")
-    add(tail, "source", "topic", "checkpoint", "live")
     add(watch, "source", "topic", "dictionary", "output", "classifier", "live")
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")

@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 PLANE = ("x", "y")
 N_CLUSTERS = 25
 MAX_ITERATIONS = 20
+# A sweep raises the number of clusters until the error is below this, or up to this many.
+ERROR_THRESHOLD = 5.0
+MAX_CLUSTERS = 50
 # How many of the farthest sites one pass of the farthest-first start fetches.
 SHORTLIST = 2000
 
@@ -99,6 +102,8 @@ def fit_seeded(sites: DataFrame, *, seed: int, k: int = N_CLUSTERS, max_iteratio
     first_sites = sites.select(*axes).take(k + 1)
     if len(first_sites) <= k:
         return Centres(axes, sorted(map(list, first_sites)))
+    if k == 1:
+        return refine(sites, Centres(axes, [list(first_sites[0])]), 1)
     features = sites.select(array_to_vector(F.array(*axes)).alias("features"), "n_bugs")
     model = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="n_bugs").fit(features)
     return Centres(axes, [centre.tolist() for centre in model.clusterCenters()])
@@ -183,8 +188,8 @@ def sweep_cluster_count(
     seed: int,
     start: int = N_CLUSTERS,
     step: int = 5,
-    max_k: int = 50,
-    threshold: float = 5.0,
+    max_k: int = MAX_CLUSTERS,
+    threshold: float = ERROR_THRESHOLD,
     parallelism: int = 6,
 ) -> list[Trial]:
     """Fit with a growing k until the error is below `threshold` or k is `max_k`. The last fit is the choice.

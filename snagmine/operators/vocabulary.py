@@ -3,7 +3,7 @@
 One-off codes make the vocabulary grow with the tracker, so it is always handled as a distributed table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.operators.corpus import translate_terms
@@ -35,6 +35,17 @@ def decode_terms(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return translate_terms(encoded, "term_ids", vocabulary.select("term_id", "term"), "terms")
 
 
+def decode_vectors(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(id, term_ids, terms, weights)`` for sparse vectors, heaviest first with ties going to the lower index."""
+
+    def entry(index: Column, weight: Column) -> Column:
+        return F.struct((-weight).alias("lightness"), index.alias("term_ids"), weight.alias("weights"))
+
+    ordered = vectors.select("id", F.sort_array(F.zip_with("indices", "weights", entry)).alias("entries"))
+    decoded = decode_terms(ordered.select("id", "entries.term_ids", "entries.weights"), vocabulary)
+    return decoded.select("id", "term_ids", "terms", "weights")
+
+
 def extend_vocabulary(vocabulary: DataFrame, bags: DataFrame) -> DataFrame:
     """Recount a vocabulary on newer bugs without moving any index that a saved model relies on.
 

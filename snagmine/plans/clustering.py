@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snagmine.operators import clusters, kmeans, patterns, scores
 from snagmine.operators.corpus import keep_terms
-from snagmine.operators.kmeans import N_CLUSTERS, Centres
+from snagmine.operators.kmeans import ERROR_THRESHOLD, MAX_CLUSTERS, N_CLUSTERS, Centres, Trial
 from snagmine.operators.topics import N_TOPICS
 from snagmine.parallel import side_by_side
 from snagmine.plans.inputs import Tracker
@@ -74,13 +74,15 @@ def cluster_by_rules(tracker: Tracker, *columns: str) -> DataFrame:
 class ClusterRun:
     """The results of the main job.
 
-    `assignments` is ``(id, x, y, cluster_id, squared_distance)`` and `summary` is one row of figures.
+    `assignments` is ``(id, x, y, cluster_id, squared_distance)`` and `summary` is one row of figures. `trials`
+    has every fit in order; `centres` are those of the last.
     """
 
     corpus: DataFrame
     centres: Centres
     assignments: DataFrame
     summary: DataFrame
+    trials: list[Trial]
 
     def bugs(self) -> DataFrame:
         """Every bug with its point, its cluster's centre and whether the report lists it."""
@@ -88,12 +90,25 @@ class ClusterRun:
         centre = (F.col("centre")[index].alias(f"centre_{axis}") for index, axis in enumerate(self.centres.axes))
         return described.select("id", "x", "y", "cluster_id", *centre, (F.col("n_bugs") > 1).alias("in_report"))
 
+    def bugs_with_errors(self) -> DataFrame:
+        """`bugs` with ``k``, the last number of clusters that was tried, and the ``errors`` of all tries."""
+        errors = F.lit([trial.cost for trial in self.trials]).cast("array<double>")
+        return self.bugs().withColumns({"k": F.lit(self.trials[-1].k if self.trials else 0), "errors": errors})
+
 
 def cluster_tracker(
-    tracker: Tracker, output_dir: str, seed: int = DEFAULT_SEED, *, n_topics: int = N_TOPICS, k: int = N_CLUSTERS
+    tracker: Tracker,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    *,
+    n_topics: int = N_TOPICS,
+    k: int = N_CLUSTERS,
+    max_k: int = 0,
+    threshold: float = ERROR_THRESHOLD,
 ) -> ClusterRun:
     """Clean the resolved bugs, find their topics and frequent terms, place them on the plane and cluster them.
 
+    If `max_k` is above `k`, the number of clusters grows up to that until the error is below `threshold`.
     Writes ``corpus``, ``topic_model``, ``topic_terms``, ``frequent_terms``, ``centres``, ``assignments``,
     ``report`` and ``summary`` to `output_dir`, each in place of that of the last run.
     """
@@ -101,17 +116,17 @@ def cluster_tracker(
     placed, topics = place_with_topics(tracker, output_dir, seed, n_topics)
     points = materialize(placed.select("id", "x", "y"))
     sites = kmeans.weighted_sites(points)
-    centres = kmeans.fit_seeded(sites, seed=seed, k=k)
+    trials = kmeans.sweep_cluster_count(sites, seed=seed, start=k, max_k=max(k, max_k), threshold=threshold)
+    centres, error = (trials[-1].centres, trials[-1].cost) if trials else (Centres(kmeans.PLANE, []), 0.0)
     assignments = write_output(centres.assign(points), output_dir, "assignments")
-    error, _, _ = side_by_side(
+    side_by_side(
         spark,
-        lambda: centres.total_cost(sites),
         lambda: centres.save(spark, output_dir),
         lambda: write_output(clusters.cluster_report(assignments), output_dir, "report"),
     )
     log.info("The clustering error is %s", error)
     summary = local_table(spark, [(topics.n_docs, topics.model.alpha, topics.model.beta, error)], SUMMARY)
-    return ClusterRun(topics.corpus, centres, assignments, write_output(summary, output_dir, "summary"))
+    return ClusterRun(topics.corpus, centres, assignments, write_output(summary, output_dir, "summary"), trials)
 
 
 def cluster_resolved_bugs(
@@ -120,11 +135,22 @@ def cluster_resolved_bugs(
     dictionary_file: WordFiles,
     output_dir: str,
     seed: int = DEFAULT_SEED,
-    *,
-    n_topics: int = N_TOPICS,
-    k: int = N_CLUSTERS,
+    **options,
 ) -> ClusterRun:
-    """Run `cluster_tracker` on a dump of twelve JSON-lines files. An invalid line stops the job."""
+    """Run `cluster_tracker` with its `options` on a dump of twelve JSON-lines files. An invalid line stops the job."""
     with scratch_scope(spark):
         tracker = Tracker.from_files(spark, input_dir, dictionary_file, (*TEXT_ATTRIBUTES, *SCORED_ATTRIBUTES))
-        return cluster_tracker(tracker, output_dir, seed, n_topics=n_topics, k=k)
+        return cluster_tracker(tracker, output_dir, seed, **options)
+
+
+def cluster_with_growing_k(
+    spark: SparkSession,
+    input_dir: str,
+    dictionary_file: WordFiles,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    threshold: float = ERROR_THRESHOLD,
+    max_k: int = MAX_CLUSTERS,
+) -> ClusterRun:
+    """`cluster_resolved_bugs` for when the number of clusters is unknown. One topic fit serves all tries."""
+    return cluster_resolved_bugs(spark, input_dir, dictionary_file, output_dir, seed, threshold=threshold, max_k=max_k)

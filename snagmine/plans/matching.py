@@ -4,12 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snagmine.operators.bayes import NaiveBayes, fit_classifier
-from snagmine.plans.clustering import cluster_resolved_bugs
+from snagmine.operators.evaluation import fold_accuracy, held_out_predictions
+from snagmine.plans.clustering import ClusterRun, cluster_resolved_bugs
 from snagmine.plans.topics import DEFAULT_SEED
 from snagmine.scratch import materialize, scratch_scope
+from snagmine.sources.tables import write_output
 from snagmine.sources.word_lists import WordFiles, read_word_list
 from snagmine.streaming import intake, sink, tagging
 
@@ -29,6 +32,21 @@ class MatchingRun:
         return self.predictions.result().drop("score").withColumnRenamed("predicted", "cluster_id")
 
 
+def measure_matching(run: ClusterRun, output_dir: str) -> DataFrame:
+    """Match each clustered bug by its words alone, with a model of the other folds, to see how far that can be trusted.
+
+    Writes each bug's result to ``held_out`` and to ``accuracy`` the share that is right, beside the share for always
+    naming the largest cluster. Returns the bugs with both figures.
+    """
+    points = run.assignments.select("id", "x", "y", "cluster_id")
+    predictions = held_out_predictions(materialize(run.corpus.select("id", "terms").join(points, "id")), "cluster_id")
+    held_out = write_output(points.join(predictions.drop("cluster_id"), "id"), output_dir, "held_out")
+    shares = ((F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name) for name in ("accuracy", "baseline_accuracy"))
+    figures = write_output(fold_accuracy(held_out, "cluster_id").select(*shares), output_dir, "accuracy").first()
+    log.info("Held-out bugs are matched with an accuracy of %s, against %s for the largest cluster", *figures)
+    return held_out.withColumns({name: F.lit(value).cast("double") for name, value in figures.asDict().items()})
+
+
 def match_new_bugs(
     spark: SparkSession,
     input_dir: str,
@@ -41,9 +59,9 @@ def match_new_bugs(
 ) -> MatchingRun:
     """Learn the clusters of a dump's resolved bugs from their words, and start matching a stream to them.
 
-    Besides the outputs of the clustering job, `output_dir` gets ``classifier``, ``matches``, ``offsets`` and
-    ``checkpoint``. A restart finds the classifier and skips the first stage, so one model serves the
-    whole stream.
+    Besides the outputs of the clustering job and of `measure_matching`, `output_dir` gets ``classifier``,
+    ``matches``, ``offsets`` and ``checkpoint``. A restart finds the classifier and skips the first stage, so one
+    model serves the whole stream.
     """
     model_dir = f"{output_dir}/classifier"
     if NaiveBayes.is_saved(spark, model_dir):
@@ -52,6 +70,7 @@ def match_new_bugs(
     else:
         run = cluster_resolved_bugs(spark, input_dir, dictionary_file, output_dir, seed)
         with scratch_scope(spark):
+            measure_matching(run, output_dir)
             model = fit_classifier(run.corpus.join(run.assignments, "id"), "cluster_id").save(model_dir)
 
     dictionary = materialize(read_word_list(spark, dictionary_file))

@@ -1,4 +1,4 @@
-"""Keep a stored copy of a tracker, and its vocabulary, up to date as newer dumps come in.
+"""Keep a stored copy of a tracker, its vocabulary and its clusters up to date as newer dumps come in.
 
 Every step can be repeated: applying a dump again, or again after a stop, leaves the same tables.
 """
@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine import schemas
-from snagmine.operators.corpus import build_bags
+from snagmine.operators import kmeans, scores
+from snagmine.operators.clusters import cluster_report
+from snagmine.operators.lookup import lookup
 from snagmine.operators.merge import missing_history, upsert_reports
+from snagmine.operators.patterns import frequent_terms
 from snagmine.operators.vocabulary import build_vocabulary, extend_vocabulary
 from snagmine.parallel import side_by_side
+from snagmine.plans.clustering import SCORED_ATTRIBUTES, place_bugs
 from snagmine.plans.ingest import parse_once
 from snagmine.plans.inputs import Tracker
-from snagmine.sources.records import check_lines, valid_history, valid_reports
+from snagmine.scratch import materialize
+from snagmine.sources.records import VALID, check_lines, valid_history, valid_reports
 from snagmine.sources.stored import StoredTable
+from snagmine.sources.tables import read_output, write_output
 
 VOCABULARY = "term string, term_id int, n bigint, n_bugs bigint"
+ASSIGNMENTS = "id bigint, x double, y double, n_uncoded int, cluster_id int"
 
 
 class TrackerStore:
@@ -31,12 +38,23 @@ class TrackerStore:
 
     def seed(self, tracker: Tracker) -> Self:
         """Fill those of the tables that do not exist yet."""
-        steps = [lambda: self.reports.seed(tracker.reports), lambda: self.history.seed(tracker.history)]
+        steps = [lambda: self.seed_tables(tracker)]
         if not self.vocabulary.exists():
             steps.append(lambda: self.vocabulary.seed(build_vocabulary(tracker.bags())))
         side_by_side(tracker.spark, *steps)
         return self
 
+    def seed_tables(self, tracker: Tracker) -> Self:
+        """`seed` without the vocabulary."""
+        side_by_side(
+            tracker.spark, lambda: self.reports.seed(tracker.reports), lambda: self.history.seed(tracker.history)
+        )
+        return self
+
+    def tracker(self, dictionary: DataFrame) -> Tracker:
+        """The stored tracker as it is now."""
+        return Tracker(self.reports.read(), self.history.read(), dictionary)
+
     def merge_reports(self, checked_lines: DataFrame) -> DataFrame:
         """Upsert a dump's valid reports. Returns every report with the ``outcome`` that it had."""
         merged = upsert_reports(self.reports.read(), valid_reports(checked_lines, "line_id"))
@@ -49,13 +67,65 @@ class TrackerStore:
 
     def recount_vocabulary(self, dictionary: DataFrame) -> DataFrame:
         """Bring the vocabulary in line with the stored bugs. Returns ``(term, term_id, n_before, n_after)``."""
-        bags = build_bags(self.reports.read(), self.history.read(), dictionary)
-        extended = extend_vocabulary(self.vocabulary.read(), bags)
+        extended = extend_vocabulary(self.vocabulary.read(), self.tracker(dictionary).bags())
         self.vocabulary.replace(extended)
         return extended.select("term", "term_id", "n_before", F.col("n").alias("n_after"))
 
-    def apply_dump(self, lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-        """Merge a dump's ``(line_id, file_name, raw_line)`` and return the recounted vocabulary."""
+    def merge_dump(self, lines: DataFrame) -> DataFrame:
+        """Merge a dump's ``(line_id, file_name, raw_line)`` and return the ``id`` of each bug that it speaks of."""
         checked = parse_once(check_lines(lines))
         side_by_side(lines.sparkSession, lambda: self.merge_reports(checked), lambda: self.merge_history(checked))
+        return checked.where(F.col("outcome") == VALID).select("id").distinct()
+
+    def apply_dump(self, lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+        """`merge_dump`, and return the recounted vocabulary."""
+        self.merge_dump(lines)
         return self.recount_vocabulary(dictionary)
+
+
+class ClusterStore:
+    """Repeatable clusters that keep their meaning as the tracker changes.
+
+    ``codes``, ``frequent_terms`` and ``centres`` are saved once. ``assignments`` and ``report`` follow the bugs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self.assignments = StoredTable(spark, f"{folder}/assignments", ASSIGNMENTS)
+
+    def seed(self, tracker: Tracker) -> Self:
+        """Cluster the tracker's resolved bugs, unless that has been done. The assignments are written last."""
+        if not self.assignments.exists():
+            corpus, _ = side_by_side(
+                self._spark,
+                lambda: tracker.stored_corpus(*SCORED_ATTRIBUTES),
+                lambda: write_output(scores.category_codes(tracker.history), self._folder, "codes"),
+            )
+            write_output(frequent_terms(corpus), self._folder, "frequent_terms")
+            points = materialize(self._place(corpus))
+            centres = kmeans.fit_repeatable(kmeans.weighted_sites(points))
+            centres.save(self._spark, self._folder)
+            self.assignments.seed(centres.assign(points))
+        return self
+
+    def update(self, tracker: Tracker, touched: DataFrame) -> DataFrame:
+        """Place the bugs whose ``id`` is `touched` anew, and rewrite the report. No other bug is cleaned again.
+
+        Returns `ASSIGNMENTS` and ``cluster_before`` for each bug that is resolved now or was before, with nulls
+        for one that no longer is. ``n_uncoded`` counts categories that are newer than the codes and add nothing to x.
+        """
+        touched = materialize(touched)
+        reports, history = (lookup(table, touched, "id", "left_semi") for table in (tracker.reports, tracker.history))
+        corpus = Tracker(reports, history, tracker.dictionary).stored_corpus(*SCORED_ATTRIBUTES)
+        moved = kmeans.Centres.load(self._spark, self._folder).assign(self._place(corpus))
+
+        before = self.assignments.read()
+        after = self.assignments.replace(before.join(touched, "id", "left_anti").union(moved.select(*before.columns)))
+        write_output(cluster_report(after), self._folder, "report")
+        return after.join(before.select("id", F.col("cluster_id").alias("cluster_before")), "id", "full")
+
+    def _place(self, corpus: DataFrame) -> DataFrame:
+        codes, frequent = (read_output(self._spark, self._folder, name) for name in ("codes", "frequent_terms"))
+        categories = zip(schemas.CATEGORY_ATTRIBUTES, scores.CODE_COLUMNS)
+        n_uncoded = sum((F.isnotnull(value) & F.isnull(code)).cast("int") for value, code in categories)
+        return place_bugs(corpus, codes, frequent).select("id", "x", "y", n_uncoded.alias("n_uncoded"))

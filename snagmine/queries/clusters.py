@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from snagmine.operators import clusters, kmeans, scores
 from snagmine.operators.patterns import frequent_terms
+from snagmine.parallel import side_by_side
 from snagmine.plans.clustering import cluster_by_rules, place_by_rules
 from snagmine.plans.inputs import Tracker
+from snagmine.plans.refresh import ClusterStore, TrackerStore
 from snagmine.plans.topics import DEFAULT_SEED
 from snagmine.queries.points import rule_points
 from snagmine.scratch import local_table, materialize, run_folder
-from snagmine.sources.tables import write_output
+from snagmine.sources.tables import read_table, write_output
 
 SWEEP = "k int, centres array<array<double>>, cost double, chosen boolean"
 
@@ -49,10 +51,27 @@ def cluster_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bug ids of each repeatable cluster as one list."""
+    """The bug ids of each repeatable cluster as one list. For very large clusters use cluster_member_blocks."""
     return clusters.cluster_members(assign_clusters(spark, tables_dir))
 
 
+def cluster_member_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bug ids of each repeatable cluster in rising lists of bounded length, however large the cluster is."""
+    return clusters.member_blocks(assign_clusters(spark, tables_dir))
+
+
+def refresh_clusters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move the stored assignments on to the newer dump without refitting, so that clusters keep their meaning."""
+    folder, tracker = output_dir or run_folder(spark, "clusters"), Tracker.from_tables(spark, tables_dir)
+    stored, clustered = side_by_side(
+        spark,
+        lambda: TrackerStore(spark, folder).seed_tables(tracker),
+        lambda: ClusterStore(spark, folder).seed(tracker),
+    )
+    touched = stored.merge_dump(read_table(spark, tables_dir, "dump_lines"))
+    return clustered.update(stored.tracker(tracker.dictionary), touched)
+
+
 def cluster_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the members and coordinates of the clusters with more than one bug, replacing the last report."""
     report = clusters.cluster_report(assign_clusters(spark, tables_dir))
@@ -70,8 +89,8 @@ def sweep_cluster_count(
     tables_dir: str,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
-    threshold: float = 5.0,
-    max_k: int = 50,
+    threshold: float = kmeans.ERROR_THRESHOLD,
+    max_k: int = kmeans.MAX_CLUSTERS,
 ) -> DataFrame:
     """Raise the number of clusters until the error is below a threshold, and save the last fit."""
     trials = kmeans.sweep_cluster_count(_sites(spark, tables_dir), seed=seed, max_k=max_k, threshold=threshold)

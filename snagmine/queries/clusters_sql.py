@@ -1,7 +1,8 @@
 """DuckDB statements of the queries in `clusters`. Names that end in ``_STEPS`` are shared WITH clauses."""
 
 from snagmine.queries.points_sql import POINT_STEPS
-from snagmine.queries.tracker_sql import BUG_STEPS
+from snagmine.queries.text_sql import CLEANING_STEPS
+from snagmine.queries.tracker_sql import BUG_STEPS, FIRST_VALUE_STEPS, MERGE_STEPS
 
 DISTANCES = "list_transform(centres, lambda c: (x - c[1]) * (x - c[1]) + (y - c[2]) * (y - c[2]))"
 NEAREST = "list_position(list_transform(distances, lambda d: d <= least_distance + 1e-9), true)"
@@ -53,6 +54,35 @@ FROM (
 CLUSTER_MEMBERS = f"""WITH {CLUSTER_STEPS}
 SELECT cluster_id, list(id ORDER BY id) AS ids, count(*) AS n_bugs FROM assigned GROUP BY cluster_id"""
 
+CLUSTER_MEMBER_BLOCKS = f"""WITH {CLUSTER_STEPS}
+SELECT cluster_id, id >> 20 AS block, list(id ORDER BY id) AS ids FROM assigned GROUP BY ALL"""
+
+REFRESH_CLUSTERS = f"""WITH {CLUSTER_STEPS},
+later_points AS (
+    WITH {MERGE_STEPS},
+    reports AS (FROM merged_reports),
+    history AS (FROM bug_history UNION ALL FROM added_history),
+    {FIRST_VALUE_STEPS}, {CLEANING_STEPS},
+    categories AS (
+        SELECT id, sum(code) AS code_sum, count(*) - count(code) AS n_uncoded
+        FROM firsts LEFT JOIN codes USING (attr, what)
+        WHERE attr IN ('product', 'component', 'op_sys', 'version') GROUP BY id
+    ),
+    hits AS (SELECT id, count(*) AS n FROM occurrences SEMI JOIN frequent USING (term) GROUP BY id)
+    SELECT id, coalesce(code_sum, 0)::DOUBLE AS x,
+        (if(priority IN ('P1', 'P2', 'P3'), 100, 0) + if(severity IN ('major', 'critical', 'enhancement'), 100, 0)
+            + 10 * coalesce(n, 0))::DOUBLE AS y,
+        coalesce(n_uncoded, 0)::INT AS n_uncoded
+    FROM bugs LEFT JOIN categories USING (id) LEFT JOIN hits USING (id)
+),
+later AS (
+    SELECT id, x, y, n_uncoded, {NEAREST} - 1 AS cluster_id
+    FROM (SELECT *, {DISTANCES} AS distances, list_min(distances) AS least_distance
+          FROM later_points LEFT JOIN fitted ON true)
+)
+SELECT id, later.x, later.y, n_uncoded, later.cluster_id, assigned.cluster_id AS cluster_before
+FROM later FULL JOIN assigned USING (id)"""
+
 CLUSTER_REPORT = f"""WITH {CLUSTER_STEPS}
 SELECT id, cluster_id, x, y, count(*) OVER (PARTITION BY cluster_id) AS n_bugs
 FROM assigned QUALIFY n_bugs > 1"""

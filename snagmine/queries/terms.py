@@ -12,7 +12,7 @@ from snagmine.plans.refresh import TrackerStore
 from snagmine.schemas import TEXT_ATTRIBUTES
 from snagmine.scratch import materialize, run_folder
 from snagmine.sources.exports import check_exports
-from snagmine.sources.tables import read_table
+from snagmine.sources.tables import read_table, write_output
 
 
 def top_technical_terms(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
@@ -50,6 +50,14 @@ def bug_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights.bug_vectors(corpus, vocabularies.build_vocabulary(bags_of_terms(corpus)))
 
 
+def decode_terms(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the bug vectors and the vocabulary, and read each vector back as words, the heaviest first."""
+    folder = output_dir or run_folder(spark, "vectors")
+    corpus = Tracker.from_tables(spark, tables_dir).stored_corpus(*TEXT_ATTRIBUTES)
+    numbered = write_output(vocabularies.build_vocabulary(bags_of_terms(corpus)), folder, "vocabulary")
+    return vocabularies.decode_vectors(write_output(weights.bug_vectors(corpus, numbered), folder, "vectors"), numbered)
+
+
 def top_terms_by_product(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
     """The heaviest technical terms of each product."""
     corpus = Tracker.from_tables(spark, tables_dir).corpus("product", *TEXT_ATTRIBUTES)

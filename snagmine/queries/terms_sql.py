@@ -56,6 +56,12 @@ SELECT id, (SELECT count(*) FROM vocabulary)::INT AS vector_size,
     coalesce(list(weight ORDER BY term_id) FILTER (weight > 0), []) AS weights
 FROM corpus LEFT JOIN weights USING (id) LEFT JOIN vocabulary USING (term) GROUP BY id"""
 
+DECODE_TERMS = f"""WITH {WEIGHT_STEPS}
+SELECT id, coalesce(list(term_id ORDER BY weight DESC, term_id) FILTER (weight > 0), []) AS term_ids,
+    coalesce(list(term ORDER BY weight DESC, term_id) FILTER (weight > 0), []) AS terms,
+    coalesce(list(weight ORDER BY weight DESC, term_id) FILTER (weight > 0), []) AS weights
+FROM corpus LEFT JOIN weights USING (id) LEFT JOIN vocabulary USING (term) GROUP BY id"""
+
 TOP_TERMS_BY_PRODUCT = f"""WITH {WEIGHT_STEPS}
 SELECT product, (row_number() OVER (PARTITION BY product ORDER BY sum(weight) DESC, term))::INT AS term_rank,
     term, sum(weight) AS total_weight, count(*) AS n_bugs

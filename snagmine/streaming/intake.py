@@ -24,11 +24,6 @@ def archive_topic(
     return launch(writer, checkpoint_dir, live)
 
 
-def print_messages(messages: DataFrame, checkpoint_dir: str, *, live: bool = False) -> StreamingQuery:
-    """Show the first messages of each batch on the console, to see what is arriving."""
-    return launch(messages.writeStream.format("console").option("truncate", False), checkpoint_dir, live)
-
-
 def read_archive(spark: SparkSession, output_dir: str) -> DataFrame:
     """The messages that `archive_topic` has committed."""
     return spark.read.schema(ARCHIVE).parquet(output_dir)

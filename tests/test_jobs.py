@@ -3,15 +3,17 @@
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from snagmine import cli, schemas
-from snagmine.plans import clustering, matching
+from snagmine.plans import clustering, matching, topics
 from snagmine.queries import points_sql, text_sql, topics_sql
 from snagmine.sources.tables import read_output
 from snagmine.streaming import intake
 from snagmine.streaming.source import open_topic
 from tests.support import assert_rows, assert_settled_clusters, rows, run_sql, squared_distances, write_parquet
+from tests.test_bayes import textbook_prediction
 from tests.trackers import SMALL_TRACKER, messy_tracker, write_dump
 
 
@@ -58,6 +60,34 @@ def test_the_summary_agrees_with_the_saved_points_and_centres(spark, run, output
     assert_rows(run.summary, [(n_docs, alpha, beta, squared_distances(points, centres).min(axis=1).sum())])
 
 
+def test_held_out_matches_follow_from_the_clusters_and_the_words(run, tmp_path):
+    terms, bugs = dict(rows(run.corpus.select("id", "terms"))), rows(matching.measure_matching(run, str(tmp_path)))
+    assert [bug[:4] for bug in bugs] == [bug[:4] for bug in rows(run.bugs())]
+    training = {fold: [(bug[0], bug[3], terms[bug[0]]) for bug in bugs if bug[0] % 5 != fold] for fold in range(5)}
+    for bug, *_, fold, predicted, _, _ in bugs[::5]:
+        assert (fold, predicted) == (bug % 5, textbook_prediction(training[bug % 5], terms[bug], 1.0)[1])
+    sizes = {fold: Counter(cluster for _, cluster, _ in known) for fold, known in training.items()}
+    n_guessed = sum(bug[3] == max(sorted(sizes[bug[4]]), key=sizes[bug[4]].get) for bug in bugs)
+    n_right = sum(bug[3] == bug[5] for bug in bugs)
+    assert all(bug[6:] == pytest.approx((n_right / len(bugs), n_guessed / len(bugs))) for bug in bugs)
+
+
+def test_the_number_of_clusters_grows_until_the_error_is_small(spark, tmp_path):
+    dump, words = write_dump(tmp_path, SMALL_TRACKER)
+    grown = clustering.cluster_resolved_bugs(spark, dump, words, f"{tmp_path}/out", k=1, max_k=16)
+    bugs = rows(grown.bugs_with_errors())
+    points = np.array([bug[1:3] for bug in bugs])
+    assert len({bug[3] for bug in bugs}) == 5
+    assert all(bug[7] == 6 and bug[8] == pytest.approx([5 * points.var(axis=0).sum(), 0]) for bug in bugs)
+
+
+def test_a_single_discovered_topic_lists_the_terms_by_their_summed_weights(spark, tmp_path):
+    listed = topics.discover_topics(spark, *write_dump(tmp_path, SMALL_TRACKER), f"{tmp_path}/out", n_topics=1)
+    heaviest = [(0, 1, "wontfix", 10_000), (0, 2, "lsp", 3000), (0, 3, "npe", 2010), (0, 4, "classpath", 1100)]
+    assert listed.count() == 7
+    assert_rows(listed.where("term_rank <= 4"), [(*row, (n + 200 / 7) / (18_110 + 200)) for *row, n in heaviest])
+
+
 def test_matching_restarts_with_its_saved_classifier(spark, tmp_path):
     dump, words = write_dump(tmp_path, SMALL_TRACKER)
 
@@ -108,10 +138,11 @@ def test_the_command_line_runs_a_named_query(small_tables, capsys):
 def test_the_command_line_validates_a_dump_and_merges_it_into_a_new_store(tmp_path, capsys):
     dump, words = write_dump(tmp_path, SMALL_TRACKER)
     cli.main(["validate", "--input", dump])
-    cli.main(["refresh", "--input", dump, "--dictionary", words, "--output", f"{tmp_path}/store"])
+    cli.main(["refresh", "--input", dump, "--dictionary", words, "--output", f"{tmp_path}/store", "--assign"])
     printed = capsys.readouterr().out.replace(" ", "").splitlines()
     assert "|reports.json|valid|7|7|" in printed
     assert "|7|7|" in printed
+    assert (tmp_path / "store" / "report").exists()
 
 
 def test_the_command_line_archives_a_topic(spark, tmp_path):

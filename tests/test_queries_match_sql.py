@@ -28,7 +28,7 @@ NAMES_BY_SETTING = {
         "suggested_cluster_count",
         "top_technical_terms",
     ],
-    "no_broadcast": ["encode_corpus", "metadata_scores", "recommend_assignee", "template_common_runs"],
+    "no_broadcast": list(STATEMENTS),
 }
 CASES = [(setting, name) for setting, names in NAMES_BY_SETTING.items() for name in names]
 

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from snagmine import schemas
+from snagmine.folders import is_committed
 from snagmine.plans.inputs import Tracker
-from snagmine.plans.refresh import TrackerStore
+from snagmine.plans.refresh import ClusterStore, TrackerStore
 from snagmine.scratch import local_table
 from snagmine.sources.stored import StoredTable
-from tests.support import assert_rows, rows
+from snagmine.sources.tables import read_output, write_output
+from tests.support import assert_rows, rows, settings
 
 DUMP = [
     (1, "reports.json", '{"id": 3, "current_status": "NEW"}'),
@@ -68,3 +70,38 @@ def test_a_dump_keeps_old_indices_and_applying_it_again_changes_nothing(spark, s
         ],
     )
     assert apply()[1] == tables
+
+
+def test_tables_count_as_written_without_hadoops_own_marker(spark, tmp_path):
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(marker, "true")
+    with settings(spark, {marker: "false"}):
+        StoredTable(spark, f"{tmp_path}/table", "id bigint").append(spark.range(5))
+        write_output(spark.range(1), str(tmp_path), "model")
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert StoredTable(spark, f"{tmp_path}/table", "id bigint").read().count() == 5
+    assert is_committed(spark, f"{tmp_path}/model")
+
+
+def test_a_dump_moves_bugs_among_clusters_that_stay_and_again_changes_nothing(spark, small_tables, tmp_path):
+    tracker = Tracker.from_tables(spark, small_tables)
+    dump = local_table(spark, [*DUMP, (7, "product.json", '{"id": 8, "what": "newer"}')], schemas.DUMP_LINES)
+
+    def apply() -> list[tuple]:
+        store = TrackerStore(spark, str(tmp_path)).seed_tables(tracker)
+        clusters, touched = ClusterStore(spark, str(tmp_path)).seed(tracker), store.merge_dump(dump)
+        return rows(clusters.update(store.tracker(tracker.dictionary), touched))
+
+    # Each of the five resolved bugs is a centre, numbered farthest first: bugs 6, 1, 2, 7 and 4.
+    expected = [
+        (1, 3, 250, 0, 1, 1),
+        (2, None, None, None, None, 2),
+        (3, 1, 210, 0, 1, None),
+        (4, 4, 110, 0, 4, 4),
+        (6, 0, 0, 0, 0, 0),
+        (7, 2, 30, 0, 3, 3),
+        (8, 0, 0, 1, 0, None),
+    ]
+    assert apply() == expected
+    assert rows(read_output(spark, str(tmp_path), "report").select("id")) == [(1,), (3,), (6,), (8,)]
+    assert apply() == [(*row[:5], row[4]) for row in expected if row[0] != 2]

@@ -1,15 +1,19 @@
 """Results for the small tracker, worked out by hand."""
 
+from math import sqrt
+
 import pytest
 from pyspark.ml.linalg import SparseVector
 
-from snagmine.operators import clusters, kmeans, patterns, scores, vocabulary, weights
+from snagmine.operators import clusters, hashing, history, kmeans, patterns, scores, templates, vocabulary, weights
+from snagmine.operators.corpus import bags_of_terms, cleaning_losses, token_rows, word_list_hits
 from snagmine.operators.topics import corpus_priors
 from snagmine.plans.clustering import SCORED_ATTRIBUTES, place_bugs
 from snagmine.plans.inputs import Tracker
-from snagmine.schemas import TEXT_ATTRIBUTES
+from snagmine.schemas import HISTORY, TEXT_ATTRIBUTES, WORDS
 from snagmine.scratch import local_table, materialize
 from tests.support import assert_rows, physical_plan
+from tests.trackers import COLLIDING_TERMS
 
 TERMS = [
     (1, ["npe", "lsp", "npe", "npe", "npe"]),
@@ -94,6 +98,53 @@ def test_report_leaves_out_the_cluster_of_one_bug(points):
     assert_rows(clusters.cluster_report(assigned).select("id", "cluster_id"), [(6, 0), (7, 0), (2, 1), (4, 1)])
 
 
+def test_member_blocks_hold_every_bug_once(points):
+    assigned = kmeans.Centres(kmeans.PLANE, [[0, 0], [3, 290]]).assign(points)
+    assert_rows(clusters.member_blocks(assigned, block_bits=1), [(0, 1, [2]), (0, 2, [4]), (0, 3, [6, 7]), (1, 0, [1])])
+
+
+def test_decoded_vectors_list_the_heaviest_terms_first(corpus, numbered):
+    expected = [(1, ["npe", "lsp"]), (2, ["wontfix", "classpath", "lsp"]), (4, ["leak"]), (7, ["npe", "lsp", "gfx"])]
+    decoded = vocabulary.decode_vectors(weights.bug_vectors(corpus, numbered), numbered)
+    assert_rows(decoded.select("id", "terms"), [*expected, (6, [])])
+
+
+def test_logs_are_checked_against_the_reports_and_their_own_later_values(spark, tracker):
+    logged = [(1, 1, "P1"), (1, 1, "P1"), (1, 2, "P2"), (1, 3, "P1"), (2, 1, "P3"), (2, 2, "P4"), (4, 1, None)]
+    logged += [(7, 1, "P5"), (3, 1, "P1"), (3, 2, "P2"), (99, 1, "P1")]
+    log = local_table(spark, [(bug, "priority", when, what, None) for bug, when, what in logged], HISTORY)
+    assert_rows(history.first_value_drift(tracker.reports, log), [("priority", 3, 2, 1)])
+    assert_rows(history.history_coverage(tracker.reports, log), [("priority", 11, 1, 1, 1, 4, 2)])
+
+
+def test_losses_and_hits_say_what_each_rule_and_word_removes(spark):
+    texts = [(1, "The npe, the running lsp"), (2, "the npe http://x.example")]
+    tokens = token_rows(local_table(spark, texts, "id bigint, raw_text string"))
+    dictionary, stop_words = local_table(spark, zip(["the", "the", "The"]), WORDS), local_table(spark, [["npe"]], WORDS)
+    losses = [("dictionary", 3, 1, 2), ("kept", 3, 2, 2), ("inflected", 1, 1, 1), ("link", 1, 1, 1)]
+    assert_rows(cleaning_losses(tokens, dictionary), [(*loss, loss[1] / 8) for loss in losses])
+    hits = [("dictionary", "the", 3), ("dictionary", "The", 0), ("stop", "npe", 2)]
+    assert_rows(word_list_hits(tokens, dictionary, stop_words), hits)
+
+
+def test_colliding_terms_share_a_hash_and_are_reported(spark):
+    bugs = [(1, [*COLLIDING_TERMS, "abc"]), (2, [COLLIDING_TERMS[0]] * 3), (3, ["abc"])]
+    corpus = local_table(spark, bugs, "id bigint, terms array<string>")
+    hashed = hashing.hash_terms(bags_of_terms(corpus, "id")).selectExpr("id", f"term_hash = {0x90015098}", "tf")
+    assert_rows(hashed, [(1, False, 2), (1, True, 1), (2, False, 3), (3, True, 1)])
+    assert_rows(hashing.hash_collisions(corpus), [(3, 2, 2, 5, 2)])
+
+
+def test_templates_match_by_cosine_and_are_credited_with_their_wins(spark, corpus):
+    lines = [(1, ["npe", "lsp"]), (2, ["gfx"]), (3, ["unheard"])]
+    known = local_table(spark, lines, "template_id bigint, terms array<string>")
+    matches = [(1, 1, 5, 17, 2), (2, 1, 1, 3, 2), (7, 1, 2, 4, 2), (4, 2, 1, 2, 1), (7, 2, 1, 4, 1)]
+    expected = [(bug, line, dot, sqrt(own + other), dot / sqrt(own * other)) for bug, line, dot, own, other in matches]
+    assert_rows(templates.template_matches(corpus, known), expected)
+    coverage = [(1, 2, 3, 3, 5 / sqrt(34)), (2, 1, 2, 1, 1 / sqrt(2)), (3, 1, 0, 0, None)]
+    assert_rows(templates.template_coverage(corpus, known), coverage)
+
+
 def test_weights_take_one_shuffle_of_each_table_and_push_filters_to_the_scans(tracker):
     plan = physical_plan(weights.term_weights(tracker.corpus(*TEXT_ATTRIBUTES)))
     assert plan.count("Arguments: hashpartitioning") == 2
