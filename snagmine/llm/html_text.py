@@ -7,6 +7,7 @@ is positive, and a tag scores its logarithm, which is negative. One scan then fi
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -110,16 +111,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for source, text in zip(batch["html"], batch["text"]):
             page, wanted = Page(source.as_py()), set(text.as_py().split(BLOCK_SEPARATOR))
-            follows_main = False
-            for block in page.blocks:
+            for previous, block in pairwise([None, *page.blocks]):
                 is_main = block.text in wanted
+                # Of the tags at a border of the region, only those of the block beyond it say anything.
+                is_border = is_main != (previous is not None and previous.text in wanted)
                 for declared in {False, page.declares_article}:
                     before, inside, word = page.features(block, declared=declared)
                     counts[*word, is_main] += block.n_words
                     counts.update((*tag, is_main) for tag in inside)
-                    # The tags at the region's borders are neither within it nor a sign of being beyond it.
-                    counts.update((*tag, is_main) for tag in before if is_main == follows_main)
-                follows_main = is_main
+                    for element, tag in zip(block.tags_before, before):
+                        counts[*tag, is_main] += not is_border or (element is block.element and not is_main)
     if counts:
         columns = zip(*((*key, n) for key, n in counts.items()))
         yield pa.record_batch([*map(pa.array, columns)], names=["kind", "zone", "is_links", "name", "is_main", "n"])
