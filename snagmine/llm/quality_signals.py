@@ -29,8 +29,10 @@ WORD_SIGNALS = (
 )
 N_SIGNALS = len(BYTE_KINDS) + len(WORD_SIGNALS)
 SHORT_WORD_BYTES = 3
+# Repeats are counted within each stretch of this many words, since any long text comes back to its words.
+STRETCH_WORDS = 256
 # The response to each signal may bend at these quantiles.
-KNOT_QUANTILES = (0.03, 0.1, 0.5, 0.9, 0.97)
+KNOT_QUANTILES = (0, 0.03, 0.1, 0.5, 0.9, 0.97, 1)
 RIDGE, NEWTON_STEPS = 1.0, 30
 
 _KIND_OF_BYTE = np.array([[byte in kind for byte in range(256)] for kind in BYTE_KINDS.values()], float)
@@ -44,16 +46,15 @@ def text_signals(text: bytes) -> list[float] | None:
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     pairs = hashes[:-1] << 32 | hashes[1:]
-    word_counts = np.unique(hashes, return_counts=True)[1]
     lines = [line for line in text.split(b"\n") if line.strip()]
     return [
         *(_KIND_OF_BYTE @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)),
         np.log(len(words)),
         np.log(lengths.sum() / len(words)),
         np.count_nonzero(lengths <= SHORT_WORD_BYTES) / len(words),
-        (word_counts.max() - 1) / len(words),
+        (np.unique(hashes, return_counts=True)[1].max() - 1) / len(words),
         np.count_nonzero(hashes[1:] == hashes[:-1]) / len(words),
-        1 - len(word_counts) / len(words),
+        _repeats(hashes) / len(words),
         _repeats(pairs) / len(words),
         _repeats(pairs[:-1] * 31 + pairs[1:]) / len(words),
         1 - len(set(lines)) / len(lines),
@@ -62,13 +63,16 @@ def text_signals(text: bytes) -> list[float] | None:
 
 
 def _repeats(values: np.ndarray) -> int:
-    ordered = np.sort(values)
+    ordered = np.sort(values + np.arange(len(values), dtype=np.uint64) // STRETCH_WORDS)
     return np.count_nonzero(ordered[1:] == ordered[:-1])
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression on a piecewise-linear function of each signal, less the prior of its examples."""
+    """Logistic regression on a piecewise-linear function of each signal, less the prior of its examples.
+
+    The first and last `knots` are the extremes of the examples, beyond which nothing is extrapolated.
+    """
 
     knots: np.ndarray
     weights: np.ndarray
@@ -84,7 +88,7 @@ def fit_text_classifier(signals: np.ndarray, labels: np.ndarray) -> TextClassifi
     """Fit by Newton's method to labels from 0 (bad) to 1. Without examples of both kinds, nothing is evidence."""
     base_rate = (labels.sum() + 1) / (len(labels) + 2)
     if len(np.unique(labels)) < 2:
-        return TextClassifier(np.zeros((0, N_SIGNALS)), np.zeros(N_SIGNALS), 0.0, base_rate)
+        return TextClassifier(np.zeros((2, N_SIGNALS)), np.zeros(N_SIGNALS), 0.0, base_rate)
     knots = np.quantile(signals, KNOT_QUANTILES, axis=0)
     basis = _bends(signals, knots)
     centre, scale = basis.mean(axis=0), np.maximum(basis.std(axis=0), 0.02)
@@ -102,4 +106,4 @@ def fit_text_classifier(signals: np.ndarray, labels: np.ndarray) -> TextClassifi
 
 
 def _bends(signals: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    return np.hstack([signals, *(np.maximum(signals - knot, 0) for knot in knots)])
+    return np.hstack([np.clip(signals, knot, knots[-1]) for knot in knots[:-1]])
