@@ -62,7 +62,7 @@ def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_corpus_table(spark, tables_dir, "documents"))
+    return pack_with_checksums(read_corpus_table(spark, tables_dir, "documents"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +107,11 @@ def quality_by_source(documents: DataFrame, tables_dir: str) -> DataFrame:
     return score_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = packing.pack_documents(documents, bpe.ByteBpe.load(), separator_id=SEPARATOR_ID, payload=[checksum])
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def pack_with_checksums(documents: DataFrame, *payload: str) -> DataFrame:
+    """The packed pieces with a checksum of their ids, and with the ``ids`` themselves if `payload` names them."""
+    stored = [F.crc32("ids").alias("ids_crc32"), *payload]
+    pieces = packing.pack_documents(documents, bpe.ByteBpe.load(), separator_id=SEPARATOR_ID, payload=stored)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *payload)
 
 
 def _probes(vectors: DataFrame) -> DataFrame:
