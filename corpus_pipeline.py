@@ -9,6 +9,7 @@ and repeated rows is stated by the operator that the stage calls; a stage that i
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snagmine.llm import line_templates, pii, quality, queries, simhash
 from snagmine.scratch import run_folder
@@ -22,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut recurring lines from all texts but the first, so that a group of near copies keeps one whole member."""
-    return line_templates.drop_recurring_lines(docs, keep_first=True, count_column=None)
+    return _remeasured(line_templates.drop_recurring_lines(docs, keep_first=True, count_column=None))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +33,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask addresses and numbers, and the words that would give them away. Other texts stay as they are."""
-    return pii.sanitise(docs, spans_column=None)
+    return _remeasured(pii.sanitise(docs, spans_column=None))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Say where each piece of each tokenized document lies in sequences of 2,048 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize and pack: each piece's ids and its place. `packing.assemble_sequences` joins and pads them."""
+    return queries.pack_with_checksums(docs, "ids")
+
+
+def _remeasured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
