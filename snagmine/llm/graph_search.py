@@ -107,7 +107,8 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, width: int | None) -
     (graph,) = as_matrices(nodes["neighbours"], dtype=np.int32)
     points, entries = _within_unit_ball(vectors), np.flatnonzero(nodes["is_entry"])
     copies = nodes["vec_ids"].combine_chunks()
-    ids, first_id, n_ids = copies.values.to_numpy(), copies.offsets.to_numpy(), np.minimum(copies.value_lengths(), k + 1)
+    ids, first_id = copies.values.to_numpy(), copies.offsets.to_numpy()
+    n_ids = np.minimum(np.diff(first_id), k + 1)
 
     finds = []
     for start in range(0, len(queries), MAX_SEARCHES_AT_ONCE):

@@ -46,7 +46,7 @@ class TokenWeights:
 
 
 def best_region(steps: Iterable[tuple[float, float]]) -> slice:
-    """The blocks with the highest total, given each one's score of the tags before it and its own; the first if tied."""
+    """The blocks with the highest total, from each one's score of the tags before it and its own; the first if tied."""
     best, region, total, start = 0.0, slice(0), 0.0, 0
     for i, (gap, own) in enumerate(steps):
         total += gap

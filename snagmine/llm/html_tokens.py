@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
 # Words that make a class describe a layout, as in "has-sidebar", and words by which pages name the article.
 QUALIFIERS = frozenset("has with without no category tag".split())
 ARTICLE_WORDS = frozenset("article post entry story".split())
+# How strongly an element or a role claims to be the article. One of those words in a class or id counts 1.
+CLAIMS = {"article": 3, "main": 2}
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -53,7 +55,6 @@ class Element:
     parent: "Element | None"
     classes: str = ""
     is_furniture: bool = False
-    # 3 for an article element, 2 for the main one, 1 for a class or id that suggests an article.
     claim: int = 0
     is_link: bool = False
     has_title: bool = False
@@ -132,22 +133,28 @@ def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]
 
 
 def _element(name: str, parent: Element, attributes: str) -> Element:
-    claim = 3 if name == "article" else 2 if name == "main" else 0
-    element = Element(name, parent, is_furniture=name in FURNITURE_TAGS, claim=claim, is_link=parent.is_link or name == "a")
+    element = Element(name, parent, is_furniture=name in FURNITURE_TAGS, is_link=parent.is_link or name == "a")
+    element.claim = CLAIMS.get(name, 0)
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-        element.classes = values.get("class", "")
-        words = set()
-        for label in f"{element.classes} {'' if name in TEXT_BLOCKS else values.get('id', '')}".split():
-            parts = {part.lower() for part in NAME_PART.findall(label)}
-            words |= set() if parts & QUALIFIERS else parts
-        is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-        element.is_furniture |= bool(is_hidden or words & FURNITURE_WORDS or values.get("role") in FURNITURE_ROLES)
+        element.classes, role = values.get("class", ""), values.get("role")
+        # The id of a heading or paragraph is an anchor made of its text, and says nothing about its function.
+        words = _naming_words(element.classes if name in TEXT_BLOCKS else f"{element.classes} {values.get('id', '')}")
+        element.is_furniture |= bool(words & FURNITURE_WORDS) or role in FURNITURE_ROLES or _is_hidden(values)
         is_suggested = bool(words & ARTICLE_WORDS) or values.get("itemprop") == "articleBody"
-        element.claim = claim or (2 if values.get("role") == "main" else int(is_suggested))
+        element.claim = max(element.claim, CLAIMS.get(role, 0), is_suggested)
     return element
 
 
+def _naming_words(labels: str) -> set[str]:
+    split = ({part.lower() for part in NAME_PART.findall(label)} for label in labels.split())
+    return {word for words in split if not words & QUALIFIERS for word in words}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(INVISIBLE.search(values.get("style", "")))
+
+
 def _settle_furniture(elements: list[Element]) -> None:
     """Hand the mark down, but lift it from a wrapper of the whole article and from the article's own title block."""
     for element in reversed(elements[1:]):

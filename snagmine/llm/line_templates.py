@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let, ordered_list
@@ -72,10 +72,7 @@ def drop_recurring_lines(
     recurring = run_phase(documents.sparkSession, find_recurring).withColumnRenamed("doc_id", "holder")
     rows = stow(documents)
     is_holder = F.col("row.doc_id").eqNullSafe(F.col("holder")) & (F.xxhash64("row.text") == F.col("text_key"))
-    remaining = let(
-        F.split("row.text", "\n"),
-        lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: lines[i]),
-    )
+    remaining = let(F.split("row.text", "\n"), lambda lines: _without(lines, F.col("dropped")))
     results = {
         "text": F.when(F.isnull("dropped"), F.col("row.text")).otherwise(F.array_join(remaining, "\n")),
         count_column: F.coalesce(F.array_size("dropped"), F.lit(0)),
@@ -119,6 +116,10 @@ def generalise(lines: DataFrame, min_shared: float, group_tokens: int) -> DataFr
     return patterns.select("variant", F.xxhash64("pattern").alias("template"))
 
 
+def _without(lines: Column, numbers: Column) -> Column:
+    return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda number: lines[number])
+
+
 def _fields(line: bytes) -> bytes:
     tokens = line.split()
     if DIGIT.search(line):
@@ -136,7 +137,8 @@ def _with_support(variants: DataFrame) -> DataFrame:
     cells, cell = distinct.select("leaf", "variant", each_field.alias("place", "field")), ["leaf", "place", "field"]
     shared = materialize(cells.groupBy(*cell).count().where(F.col("count") > 1))
     support = ordered_list(F.coalesce("count", F.lit(1)), F.col("place")).alias("support")
-    return lookup(cells, shared, cell, "left", frequencies=shared).groupBy("variant").agg(support).join(distinct, "variant")
+    counted = lookup(cells, shared, cell, "left", frequencies=shared)
+    return counted.groupBy("variant").agg(support).join(distinct, "variant")
 
 
 def _generalise_supported(variants: pa.RecordBatch, min_shared: float) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import let, once
+from snagmine.functions.arrays import let, once, ordered_list
 from snagmine.llm.frames import run_phase, spread, stow, unstow
 from snagmine.llm.pii_patterns import PATTERNS, entity_spans, may_hold_entities
 from snagmine.llm.spans import matches, rewrite
@@ -52,7 +52,8 @@ def sanitise(
 
     def find_spans() -> DataFrame:
         suspects = documents.where(may_hold_entities(F.col("text"))).groupBy(key, "text").agg(F.count("*").alias("n"))
-        exposed = materialize(suspects.withColumn("entities", once(entity_spans(F.col("text")))).where("size(entities) > 0"))
+        searched = suspects.withColumn("entities", once(entity_spans(F.col("text"))))
+        exposed = materialize(searched.where(F.size("entities") > 0))
         risky = materialize(_risky_terms(documents, exposed, generalise_at, min_texts))
         masked = F.transform("entities", lambda span: _span(span, span["kind"], _bracketed(F.upper(span["kind"]))))
         joined = exposed.join(_term_spans(exposed, risky, remove_at), "key", "left")
@@ -126,7 +127,8 @@ def _risky_terms(documents: DataFrame, exposed: DataFrame, threshold: float, min
         _disclosure(F.sum("n"), F.max("n_term"), F.max("n_subject"), n_documents).alias("disclosure"),
     )
     telling = materialize(pairs.where((F.col("n_texts") >= min_texts) & (F.col("disclosure") >= threshold)))
-    return lookup(meetings, telling, ["subject", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    told = lookup(meetings, telling, ["subject", "term"])
+    return told.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _term_spans(exposed: DataFrame, risky: DataFrame, remove_at: float) -> DataFrame:
@@ -145,4 +147,4 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, remove_at: float) -> DataF
     )
     kind = F.when(is_removed, REMOVED).otherwise(GENERALISED)
     span = _span(F.col("word"), kind, F.when(is_removed, "").otherwise(_bracketed(term_class)))
-    return hits.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(kind, span.alias("span"))))["span"].alias("terms"))
+    return hits.groupBy("key").agg(ordered_list(span, kind).alias("terms"))

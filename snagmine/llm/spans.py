@@ -46,7 +46,8 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column],
             width = span["end"] - F.greatest(span["start"], covered)
             return F.when(width > 0, F.concat(between(covered, span["start"]), replacement(span, width)))
 
-        return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), between(F.array_max(reaches), F.length(text)))
+        rest = between(F.array_max(reaches), F.length(text))
+        return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), rest)
 
     def in_order(wide: Column, ordered: Column) -> Column:
         return let(running(ordered["end"], F.greatest), lambda reaches: splice(wide, ordered, reaches))

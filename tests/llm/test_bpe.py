@@ -17,7 +17,7 @@ from snagmine.scratch import local_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
-AWKWARD_PIECES = [*"ab1 '\n\t!é中😀\xa0\x1c\x85 \0", "  ", "'s", "'ll", "'RE", "the", "====", "<|endoftext|>", "<|"]
+AWKWARD_PIECES = [*"ab1 '\n\t!é中😀\xa0\x1c\x85 \0", "  ", *"'s 'll 'RE the ==== <|endoftext|> <|".split()]
 
 
 def merge_plainly(word: bytes, merges: list[tuple[int, int]]) -> list[int]:

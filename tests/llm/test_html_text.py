@@ -14,6 +14,7 @@ from tests.support import assert_rows, rows
 
 PAGES = "page_id bigint, url string, html string"
 UNTRAINED = TokenWeights({})
+SOUP = '<p> </p> <li> <html> </html> <nav> <a> </a> <br/> <h1> <article> < > " = <!-- x'.split()
 MENU = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(6)) + "</ul>"
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{first}"
@@ -75,7 +76,7 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
         ("<p title='a > b' data-x=\"<p>\">quoted</p><!-- <p>gone</p> -->", "quoted"),
         ("<article><p><b>open<p>bold</b> still</p></span></div><ul><li>a<li>b</ul>", "open\n\nbold still\n\na\n\nb"),
         ("<article><p>seen <span hidden>not</span><i style='display: none'>nor</i>here", "seen here"),
-        ("<article><h2 id='related-work'>Related work</h2><p>see <a href=x>this</a> too", "Related work\n\nsee this too"),
+        ("<article><h2 id='related'>Related</h2><p>see <a href=x>this</a> too", "Related\n\nsee this too"),
         ("<p>cut off<script>var a = '<p>", "cut off"),
         ("<p>cut off <a href='x", "cut off"),
         (f"<nav>{MENU}</nav>", ""),
@@ -86,7 +87,7 @@ def test_markup_is_read_as_a_browser_would(source, text):
 
 
 @settings(deadline=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <html> </html> <nav> <a> </a> <br/> <h1> <article> < > \" = <!-- x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_raises(pieces):
     assert isinstance(main_text("".join(pieces), UNTRAINED), str)
 

@@ -60,8 +60,8 @@ def test_every_id_is_in_one_place_of_one_sequence(spark, tokenizer, library_toke
         assert as_ids(sequences[sequence_id][3])[offset : offset + length] == as_ids(ids)
         rebuilt[doc_id] += as_ids(ids)
         filled[sequence_id] += range(offset, offset + length)
-    encode = library_tokenizer.encode
-    assert rebuilt == {i: [*encode(text or "", add_special_tokens=False).ids, SEPARATOR] for i, text in enumerate(texts)}
+    encodings = library_tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert rebuilt == {doc_id: [*encoding.ids, SEPARATOR] for doc_id, encoding in enumerate(encodings)}
     for sequence_id, n_tokens, _, ids in sequences:
         assert sorted(filled[sequence_id]) == list(range(n_tokens))
         assert as_ids(ids)[n_tokens:] == ([] if n_tokens.bit_count() == 1 else [70_000] * (256 - n_tokens))

@@ -41,7 +41,8 @@ def found_spans(sanitised) -> list[list[tuple]]:
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     rng = random.Random(14)
-    pieces = [*"a.@+- ()1🙂é\n﻿", "255", "256", "007", "1.2.3.4", "x@y.example", "4111 1111 1111 1111", "+1 555 0100"]
+    pieces = [*"a.@+- ()1🙂é\n\ufeff", "255", "256", "007", "1.2.3.4", "x@y.example"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)] + ["a@b.c+d@e.f_g@h.i"]
     expected = [plain_entities(text) for text in texts]
     assert {kind for spans in expected for *_, kind in spans} == set(PLAIN_RULES)
@@ -49,8 +50,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 
 
 def test_overlapping_entities_leave_nothing_behind(spark):
-    texts = ["🙂 10.0.0.1@mail.example,﻿é", "a@b.example﻿ +1 20.30.40.50 9 x", "4111-1111-1111-1111"]
-    masked = ["🙂 [IP][EMAIL],﻿é", "[EMAIL]﻿ [PHONE] x", "[CARD]"]
+    texts = ["🙂 10.0.0.1@mail.example,\ufeffé", "a@b.example\ufeff +1 20.30.40.50 9 x", "4111-1111-1111-1111"]
+    masked = ["🙂 [IP][EMAIL],\ufeffé", "[EMAIL]\ufeff [PHONE] x", "[CARD]"]
     assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(masked))
 
 
@@ -70,7 +71,8 @@ def test_terms_that_give_an_entity_away_go_only_where_the_entity_is(spark):
     ]
     sanitised = pii.sanitise(documents(spark, texts))
     assert_rows(sanitised.drop("spans"), enumerate(expected + texts[4:]))
-    assert found_spans(sanitised)[0] == [(15, 35, "email"), (39, 45, "generalised"), (52, 55, "generalised"), (4, 11, "removed")]
+    spans = [(15, 35, "email"), (39, 45, "generalised"), (52, 55, "generalised"), (4, 11, "removed")]
+    assert found_spans(sanitised)[0] == spans
 
 
 def test_disclosure_equals_a_plain_count(spark):
@@ -79,7 +81,8 @@ def test_disclosure_equals_a_plain_count(spark):
 
     def text() -> str:
         mentioned = rng.choices(people, [8] + [1] * 24, k=rng.randrange(3))
-        return " ".join([prose(rng, 5), *(f"{mail} {' '.join(rng.sample(words.split(), 3))}" for mail, words in mentioned)])
+        mentions = (" ".join([mail, *rng.sample(words.split(), 3)]) for mail, words in mentioned)
+        return " ".join([prose(rng, 5), *mentions])
 
     texts = [text() for _ in range(150)]
     texts += texts[:20]
