@@ -19,8 +19,9 @@ from snagmine.scratch import materialize
 
 # Up to this squared length, every inner product fits a 64-bit integer.
 MAX_SQUARED_LENGTH = 9e18
-# Bounds are loosened by far more than the rounding of single-precision distances, so they never cut off an answer.
-ROUNDING = 1e-6
+# Distances are stored, and bounds are ordered, as 16-bit steps. Both round so that no answer is ever cut off.
+N_STEPS = 2**15 - 1
+ROUNDING = 1e-9
 # Candidates are scored in waves; the first holds this many per answer, and each next one this many times more.
 WAVE_GROWTH = 4
 
@@ -36,24 +37,28 @@ class PivotTable:
             pivots.append(real[nearest_pivot.argmax()])
             distances.append(np.linalg.norm(real - pivots[-1], axis=1))
             nearest_pivot = np.minimum(nearest_pivot, distances[-1])
-        self._pivots, self._distances = np.array(pivots), np.array(distances, np.float32)
-        self._reach = float(self._distances.max())
+        self._pivots, self._step = np.array(pivots), (np.max(distances) or 1.0) / N_STEPS
+        self._distances = self._in_steps(np.array(distances))
 
     def ceilings(self, query: np.ndarray) -> np.ndarray:
         """For each vector, a number that its inner product with `query` cannot exceed."""
         query = query.astype(np.float64)
-        to_pivots = np.linalg.norm(self._pivots - query, axis=1)
-        gaps = self._distances - to_pivots.astype(np.float32)[:, None]
-        widest = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
-        least_distance = np.maximum(widest - ROUNDING * (self._reach + to_pivots.max()), 0)
+        gaps = self._distances - self._in_steps(np.linalg.norm(self._pivots - query, axis=1))[:, None]
+        widest = np.maximum(gaps.max(axis=0), -gaps.min(axis=0))
+        least_distance = np.maximum(widest - 2, 0) * self._step
         return ((1 + ROUNDING) * (self._squares + query @ query) - least_distance**2) / 2
 
+    def _in_steps(self, distances: np.ndarray) -> np.ndarray:
+        return np.minimum(distances / self._step, N_STEPS).astype(np.int16)
+
 
 def score_in_bound_order(
     points: np.ndarray, query: np.ndarray, ceilings: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows that had to be scored to be sure of the `k` best, ties included, and their scores."""
-    order = np.argsort(-ceilings)
+    highest, per_score = ceilings.max(), N_STEPS / (np.ptp(ceilings) + 1)
+    steps_down = ((highest - ceilings) * per_score).astype(np.int16)
+    order = np.argsort(steps_down, kind="stable")
     scores = np.empty(len(order), np.int64)
     done, end = 0, WAVE_GROWTH * k
     while done < end:
@@ -61,7 +66,8 @@ def score_in_bound_order(
         done = end
         if done < len(order):
             to_beat = np.partition(scores[:done], -k)[-k]
-            end = min(WAVE_GROWTH * done, np.count_nonzero(ceilings >= to_beat))
+            last_step = int((highest - to_beat) * per_score)
+            end = min(WAVE_GROWTH * done, np.count_nonzero(steps_down <= last_step))
     return order[:done], scores[:done]
 
 
@@ -118,8 +124,10 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int) -> tu
     points, finds = points.astype(exact), []
     for query_id, query in zip(block["query_id"].to_numpy(), queries.astype(exact)):
         rows, scores = score_in_bound_order(points, query, table.ceilings(query), k + 1)
-        contends = (scores >= np.sort(scores)[-(k + 1) :][0]) & (ids[rows] != query_id)
+        n_beaten = max(len(scores) - (k + 1), 0)
+        contends = scores >= np.partition(scores, n_beaten)[n_beaten]
         found, scores = ids[rows[contends]], scores[contends]
-        best = np.lexsort((found, -scores))[:k]
+        best = np.lexsort((found, -scores))
+        best = best[found[best] != query_id][:k]
         finds.append((np.full(len(best), query_id), found[best], scores[best]))
     return tuple(map(np.concatenate, zip(*finds)))
