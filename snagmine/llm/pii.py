@@ -6,8 +6,9 @@ information content:
 
     disclosure(c, t) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-That is 0 for unrelated terms and 1 for a term that occurs only with the entity. A term is sanitised in the documents
-that hold the entity, so a document without personal data is never changed.
+That is 1 for a term that occurs only with the entity. They occur together where they stand within some reach of each
+other, so a directory does not pair all its addresses with all its names. A term is then sanitised throughout every
+document that holds the entity, and a document without personal data is never changed.
 """
 
 import math
@@ -34,29 +35,31 @@ def sanitise(
     generalise_at: float = 0.9,
     remove_at: float = 1.0,
     min_texts: int = 2,
+    reach: int = 500,
     spans_column: str | None = "spans",
 ) -> DataFrame:
     """The documents with ``text`` sanitised, and in `spans_column` each replaced ``(start, end, kind, mask)``.
 
     An entity becomes a mask such as ``[EMAIL]``. A term that discloses at least `generalise_at` of one of the
     document's entities becomes its class (``[NAME]``, ``[WORD]``, ``[NUMBER]`` or ``[CODE]``), and from `remove_at`
-    on it is removed. The two must have met in `min_texts` different texts, because every rare word meets something
-    once. Spans count code points of the original text, and are listed by kind, entities first, and then by start.
+    on it is removed. The two must have met, at most `reach` characters apart, in `min_texts` different texts,
+    because every rare word meets something once. Spans count code points of the original text, and are listed by
+    kind, entities first, and then by start.
 
     Null and empty texts stay as they are, with no spans. Repeated rows count as documents but as one text, and a
     null id is an id like any other. All rows and columns stay, except one that `spans_column` replaces.
     """
-    if not 0 < generalise_at <= remove_at or min_texts < 1:
-        raise ValueError("Needs 0 < generalise_at <= remove_at and min_texts >= 1")
+    if not 0 < generalise_at <= remove_at or min(min_texts, reach) < 1:
+        raise ValueError("Needs 0 < generalise_at <= remove_at, and positive min_texts and reach")
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
 
     def find_spans() -> DataFrame:
         suspects = documents.where(may_hold_entities(F.col("text"))).groupBy(key, "text").agg(F.count("*").alias("n"))
         searched = suspects.withColumn("entities", once(entity_spans(F.col("text"))))
         exposed = materialize(searched.where(F.size("entities") > 0))
-        risky = materialize(_risky_terms(documents, exposed, generalise_at, min_texts))
+        risky = _risky_words(documents, exposed, generalise_at, min_texts, reach)
         masked = F.transform("entities", lambda span: _span(span, span["kind"], _bracketed(F.upper(span["kind"]))))
-        joined = exposed.join(_term_spans(exposed, risky, remove_at), "key", "left")
+        joined = exposed.join(_term_spans(risky, remove_at), "key", "left")
         return joined.select("key", F.concat(masked, F.coalesce("terms", _no_spans())).alias("spans"))
 
     found = run_phase(documents.sparkSession, find_spans)
@@ -82,62 +85,71 @@ def _span(place: Column, kind: Column, mask: Column) -> Column:
     return F.struct(place["start"].alias("start"), place["end"].alias("end"), kind.alias("kind"), mask.alias("mask"))
 
 
-def _each_term() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
-
-
 def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_documents: int) -> Column:
     """The module's formula on document counts. An entity that is in every document has nothing to disclose."""
     return 1 - F.try_divide(F.log(n_term / n_both), F.log(n_documents / n_entity))
 
 
-def _protected(exposed: DataFrame, min_texts: int) -> DataFrame:
-    """``(key, subject, n_subject)``: the documents of each entity that is in enough texts.
+def _recurring_mentions(exposed: DataFrame, min_texts: int) -> DataFrame:
+    """``(key, entity, start, end, n_entity)`` for each mention of an entity that is in enough texts."""
+    holders = exposed.select("key", "n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+    counts = holders.groupBy("entity").agg(F.sum("n").alias("n_entity"), _n_texts())
+    recurring = materialize(counts.where(F.col("n_texts") >= min_texts).drop("n_texts"))
+    return lookup(exposed.select("key", F.inline("entities")).drop("kind"), recurring, "entity")
+
+
+def _n_texts() -> Column:
+    return F.count_distinct("key.text_key").alias("n_texts")
+
+
+def _words(exposed: DataFrame) -> DataFrame:
+    """``(key, n, word, term)`` for each word outside the entities: its span, and its text in lower case."""
+    blanked = rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
+    words = exposed.select("key", "n", F.explode(let(blanked, lambda text: matches(text, TERM))).alias("word"))
+    return words.withColumn("term", F.lower("word.value"))
 
-    Entities that are in exactly the same documents are one subject, so a copied address list costs no more than one
-    address.
-    """
-    mentions = exposed.select("key", "n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    entities = mentions.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("key")).alias("subject"),
-        F.sum("n").alias("n_subject"),
-        F.count_distinct("key.text_key").alias("n_texts"),
-    )
-    recurring = materialize(entities.where(F.col("n_texts") >= min_texts))
-    return lookup(mentions, recurring, "entity").select("key", "subject", "n_subject").distinct()
 
+def _concentrated_terms(documents: DataFrame, words: DataFrame, min_texts: int, slack: float) -> DataFrame:
+    """``(term, n_term)`` for the terms that are in at most `slack` times more documents than those of `words`."""
+    each_term = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
+    everywhere = spread(documents.select("text")).select(each_term).groupBy("term").agg(F.count("*").alias("n_term"))
+    nearby = words.select("key", "n", "term").distinct().groupBy("term").agg(F.sum("n").alias("n_nearby"))
+    counts = everywhere.join(nearby.where(F.col("n_nearby") >= min_texts), "term")
+    return counts.where(F.col("n_term") <= F.col("n_nearby") * slack).drop("n_nearby")
 
-def _risky_terms(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int) -> DataFrame:
-    """``(key, term, disclosure)``: the terms that disclose at least `threshold` of an entity of their document."""
+
+def _meetings(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
+    """One row per document, entity and term that stand within `reach` there. They are joined by stretch of text."""
+
+    def stretch(place: Column) -> Column:
+        return F.floor(place / reach)
+
+    first, last = F.col("start") - reach, F.col("end") + reach
+    around = mentions.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(last))))
+    close = words.withColumn("stretch", stretch(F.col("word.start"))).join(around, ["key", "stretch"])
+    return close.where(F.col("word.start").between(first, last)).drop("word", "stretch", "start", "end").distinct()
+
+
+def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int, reach: int) -> DataFrame:
+    """``(key, word, disclosure)``: the words that disclose at least `threshold` of an entity of their document."""
     n_documents = documents.count()
-    subjects = materialize(_protected(exposed, min_texts))
-    nearby = materialize(exposed.join(subjects, "key", "left_semi").select("key", "n", _each_term()))
+    mentions = materialize(_recurring_mentions(exposed, min_texts))
+    words = materialize(_words(exposed.join(mentions, "key", "left_semi")))
 
     # Not even the rarest entity is disclosed by a term that mostly occurs far from all entities. This exact bound
     # removes the common words before anything is paired.
-    everywhere = spread(documents.select("text")).select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term"))
-    counts = everywhere.join(nearby.groupBy("term").agg(F.sum("n").alias("n_nearby")), "term")
     slack = math.pow(n_documents / min_texts, 1 - min(threshold, 1)) * (1 + 1e-9)
-    plausible = (F.col("n_nearby") >= min_texts) & (F.col("n_term") <= F.col("n_nearby") * slack)
-    terms = materialize(counts.where(plausible).select("term", "n_term"))
+    words = materialize(lookup(words, materialize(_concentrated_terms(documents, words, min_texts, slack)), "term"))
 
-    meetings = materialize(lookup(nearby, terms, "term").join(subjects, "key"))
-    pairs = meetings.groupBy("subject", "term").agg(
-        F.count_distinct("key.text_key").alias("n_texts"),
-        _disclosure(F.sum("n"), F.max("n_term"), F.max("n_subject"), n_documents).alias("disclosure"),
-    )
+    disclosure = _disclosure(F.sum("n"), F.max("n_term"), F.max("n_entity"), n_documents).alias("disclosure")
+    pairs = _meetings(words, mentions, reach).groupBy("entity", "term").agg(_n_texts(), disclosure)
     telling = materialize(pairs.where((F.col("n_texts") >= min_texts) & (F.col("disclosure") >= threshold)))
-    told = lookup(meetings, telling, ["subject", "term"])
-    return told.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    told = lookup(words, telling, "term").join(mentions, ["key", "entity"], "left_semi")
+    return told.groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
 
 
-def _term_spans(exposed: DataFrame, risky: DataFrame, remove_at: float) -> DataFrame:
-    """``(key, terms)``: the spans of the risky terms outside the entities, by kind and then by start."""
-    blanked = rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
-    each_word = F.explode(let(blanked, lambda text: matches(text, TERM))).alias("word")
-    words = exposed.join(risky, "key", "left_semi").select("key", each_word)
-    hits = words.withColumn("term", F.lower("word.value")).join(risky, ["key", "term"])
-
+def _term_spans(risky: DataFrame, remove_at: float) -> DataFrame:
+    """``(key, terms)``: the spans of the risky words, by kind and then by start."""
     value, is_removed = F.col("word.value"), F.col("disclosure") >= remove_at
     term_class = (
         F.when(value.rlike(r"^\p{N}+$"), "NUMBER")
@@ -147,4 +159,4 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, remove_at: float) -> DataF
     )
     kind = F.when(is_removed, REMOVED).otherwise(GENERALISED)
     span = _span(F.col("word"), kind, F.when(is_removed, "").otherwise(_bracketed(term_class)))
-    return hits.groupBy("key").agg(ordered_list(span, kind).alias("terms"))
+    return risky.groupBy("key").agg(ordered_list(span, kind).alias("terms"))

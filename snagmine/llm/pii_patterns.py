@@ -12,14 +12,14 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# What a text must hold for a pattern to match at all, which is far quicker to look for.
-CUES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+# Something that every valid match holds, and that one quick scan finds.
+CUE = r"[0-9@](?:(?<=@)|(?<=\+[0-9])|\.[0-9]++\.[0-9]++\.[0-9]|(?:[ -]?[0-9]){15})"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
 
 def may_hold_entities(text: Column) -> Column:
     """False for a null text and for most others in which `entity_spans` would find nothing."""
-    return F.coalesce(text.rlike("[0-9@]"), F.lit(False))
+    return F.coalesce(text.rlike(CUE), F.lit(False))
 
 
 def entity_spans(text: Column) -> Column:
@@ -30,9 +30,9 @@ def entity_spans(text: Column) -> Column:
 
     def of_kind(kind: str) -> Column:
         valid = F.filter(matches(text, PATTERNS[kind]), lambda match: _is_valid(kind, match["value"]))
-        return F.when(text.rlike(CUES[kind]), F.transform(valid, lambda match: _as_entity(kind, match)))
+        return F.transform(valid, lambda match: _as_entity(kind, match))
 
-    return F.flatten(F.array_compact(F.array(*map(of_kind, PATTERNS))))
+    return F.concat(*map(of_kind, PATTERNS))
 
 
 def _as_entity(kind: str, match: Column) -> Column:

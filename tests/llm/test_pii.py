@@ -75,6 +75,13 @@ def test_terms_that_give_an_entity_away_go_only_where_the_entity_is(spark):
     assert found_spans(sanitised)[0] == spans
 
 
+def test_terms_meet_an_entity_only_within_reach_but_go_wherever_it_is(spark):
+    gap = " the" * 30
+    texts = [f"near a@b.example{gap} far", f"a@b.example near{gap} far", f"near{gap} a@b.example", *["the"] * 500]
+    expected = [f"[WORD] [EMAIL]{gap} far", f"[EMAIL] [WORD]{gap} far", f"[WORD]{gap} [EMAIL]", *texts[3:]]
+    assert_rows(pii.sanitise(documents(spark, texts), reach=50, spans_column=None), enumerate(expected))
+
+
 def test_disclosure_equals_a_plain_count(spark):
     rng = random.Random(15)
     people = [(f"p{i}@mail.example", prose(rng, 6)) for i in range(25)]
