@@ -10,7 +10,7 @@ Tokens are compared by 32-bit hashes within one place of one leaf; lines and tex
 
 import re
 from array import array
-from functools import partial
+from functools import partial, reduce
 from zlib import crc32
 
 import numpy as np
@@ -31,8 +31,9 @@ DIGIT = re.compile(rb"[0-9]")
 MIN_WORDS_BESIDE_NUMBERS = 2
 # Lines that agree in fewer fields than this may well do so by chance.
 MIN_SHARED_FIELDS = 4
-# One task parses about this many tokens at a time. A larger leaf is counted by all tasks together.
-GROUP_TOKENS = 250_000
+# A task parses whole leaves in groups of up to about this many tokens, or less if that would leave tasks idle. A leaf
+# that is larger than a group is counted by all tasks together.
+GROUP_TOKENS, LEAST_GROUP_TOKENS = 250_000, 20_000
 GENERALISED = "variant bigint, pattern binary"
 
 
@@ -58,7 +59,7 @@ def drop_recurring_lines(
 
     def find_recurring() -> DataFrame:
         lines = materialize(parse_lines(documents, leading_tokens))
-        templates = materialize(generalise(lines, min_shared, group_tokens))
+        templates = generalise(lines, min_shared, group_tokens)
         labelled = lookup(lines.drop("fields", "leaf", "n_fields"), templates, "variant", "left")
         labelled = materialize(labelled.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
         holders = labelled.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
@@ -102,18 +103,22 @@ def parse_lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
 
 def generalise(lines: DataFrame, min_shared: float, group_tokens: int) -> DataFrame:
     """``(variant, template)`` for the stored `lines` that have variable fields. Any other is its own template."""
+    n_tokens = lines.agg(F.sum("n_fields")).first()[0] or 0
+    fair_share = n_tokens // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_tokens = min(group_tokens, max(fair_share // 4, LEAST_GROUP_TOKENS))
+    n_groups = 1 + n_tokens // group_tokens
     leaf_sizes = lines.groupBy("leaf").agg(F.sum("n_fields").alias("n_tokens"))
     crowded = materialize(leaf_sizes.where(F.col("n_tokens") > group_tokens).select("leaf"))
-    n_groups = 1 + (lines.agg(F.sum("n_fields")).first()[0] or 0) // group_tokens
     variants = lines.where(F.col("n_fields") > MIN_SHARED_FIELDS).select("leaf", "variant", "fields")
 
     grouped = lookup(variants, crowded, "leaf", "left_anti").groupBy(F.pmod("leaf", F.lit(n_groups)))
-    patterns = grouped.applyInArrow(lambda leaves: _generalise_leaves(leaves, min_shared), GENERALISED)
+    found = [grouped.applyInArrow(lambda leaves: _generalise_leaves(leaves, min_shared), GENERALISED)]
     if not crowded.isEmpty():
         supported = _with_support(lookup(variants, crowded, "leaf", "left_semi"))
         in_batches = partial(map, partial(_generalise_supported, min_shared=min_shared))
-        patterns = patterns.union(supported.mapInArrow(in_batches, GENERALISED))
-    return patterns.select("variant", F.xxhash64("pattern").alias("template"))
+        found.append(supported.mapInArrow(in_batches, GENERALISED))
+    template = F.xxhash64("pattern").alias("template")
+    return reduce(DataFrame.union, (materialize(patterns.select("variant", template)) for patterns in found))
 
 
 def _without(lines: Column, numbers: Column) -> Column:
