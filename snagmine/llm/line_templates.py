@@ -1,8 +1,8 @@
 """Remove boilerplate lines, also those with variable fields, by parsing lines into a tree of templates.
 
 A line descends a tree of fixed depth by its number of tokens and its leading tokens, with tokens that hold a digit
-as wildcards. Within the leaf that it reaches, a field is variable if the line's other fields are far more widely
-shared than that one, and becomes a wildcard too. Lines whose template recurs in enough documents are dropped.
+as wildcards. Within the leaf that it reaches, a field is variable if fewer lines share it than share most
+of the line's other fields, and becomes a wildcard too. Lines whose template recurs in enough texts are dropped.
 
 The templates follow from counts, so they depend neither on the order of the lines nor on their partitioning.
 Tokens are compared by 32-bit hashes within one place of one leaf; lines and texts are compared by 64-bit hashes.
@@ -104,8 +104,8 @@ def parse_lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
 def generalise(lines: DataFrame, min_shared: float, group_tokens: int) -> DataFrame:
     """``(variant, template)`` for the stored `lines` that have variable fields. Any other is its own template."""
     n_tokens = lines.agg(F.sum("n_fields")).first()[0] or 0
-    fair_share = n_tokens // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    group_tokens = min(group_tokens, max(fair_share // 4, LEAST_GROUP_TOKENS))
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_tokens = min(group_tokens, max(n_tokens // (4 * n_tasks), LEAST_GROUP_TOKENS))
     n_groups = 1 + n_tokens // group_tokens
     leaf_sizes = lines.groupBy("leaf").agg(F.sum("n_fields").alias("n_tokens"))
     crowded = materialize(leaf_sizes.where(F.col("n_tokens") > group_tokens).select("leaf"))
@@ -172,13 +172,13 @@ def _generalise_leaves(lines: pa.Table, min_shared: float) -> pa.Table:
 def _patterns(
     variants: np.ndarray, fields: np.ndarray, offsets: np.ndarray, support: np.ndarray, min_shared: float
 ) -> pa.RecordBatch:
-    """Put wildcards where a field has at most half the support that the best `min_shared` of the line's reach."""
+    """Put wildcards where a field has less support than the best `min_shared` of the line's fields have."""
     needed = np.maximum(np.ceil(min_shared * np.diff(offsets) - 1e-9).astype(np.int64), MIN_SHARED_FIELDS)
     n_shared = np.diff(np.append(0, np.cumsum(support > 1))[offsets])
     rows, patterns = [], []
     for row in np.flatnonzero(n_shared >= needed):
         line = slice(offsets[row], offsets[row + 1])
-        is_variable = 2 * support[line] <= np.sort(support[line])[-needed[row]]
+        is_variable = support[line] < np.sort(support[line])[-needed[row]]
         if is_variable.any():
             rows.append(row)
             patterns.append(np.where(is_variable, np.uint32(WILDCARD), fields[line]).tobytes())

@@ -25,7 +25,7 @@ def drop_plainly(texts: list[str]) -> list[str]:
         support = [counts[len(variant), variant[:2], place, token] for place, token in enumerate(variant)]
         needed = max(4, math.ceil(7 * len(variant) / 10))
         level = sorted(support)[-needed] if needed < len(variant) else 0
-        return tuple(token if 2 * shared > level else "<*>" for token, shared in zip(variant, support))
+        return tuple(token if shared >= level else "<*>" for token, shared in zip(variant, support))
 
     holders = defaultdict(set)
     for text in texts:
@@ -43,6 +43,12 @@ def test_lines_go_whatever_their_variable_fields_hold(spark):
     assert_rows(drop_recurring_lines(documents(spark, texts)), expected)
 
 
+def test_lines_that_differ_in_different_fields_share_one_template(spark):
+    words = "do not reply to this message as nobody reads it".split()
+    texts = [" ".join([*words[:place], "edited", *words[place + 1 :]]) for place in (3, 5, 8)]
+    assert_rows(drop_recurring_lines(documents(spark, texts)), [(i, "", 1) for i in range(3)])
+
+
 @pytest.mark.parametrize("group_tokens", [150, 250_000])
 def test_crowded_leaves_give_the_same_result_as_a_plain_count(spark, group_tokens):
     rng = random.Random(11)
