@@ -163,8 +163,10 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.parent.size += element.size
     claimed = set()
     for element in elements[1:]:
-        if element.has_title and (2 * element.size > elements[0].size or element.parent in claimed):
-            element.is_furniture &= element.name == "header" and element.parent not in claimed
+        holds_most = 2 * element.size > elements[0].size and element.name != "header"
+        is_wrapper = holds_most and (element.has_title or element.name == "article")
+        is_title_block = element.has_title and element.parent in claimed
+        element.is_furniture &= not (is_wrapper or is_title_block)
         element.is_furniture |= element.parent.is_furniture
         if element.claim or element.parent in claimed:
             claimed.add(element)
