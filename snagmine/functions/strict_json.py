@@ -33,28 +33,24 @@ def object_type(fields: str) -> str:
     return f"struct<{fields}, {SEAL} string>"
 
 
-def parse_sealed(text: Column, data_type: str) -> Column:
-    """Parse a text as the first of two list elements, for `unseal` to check.
+def parse_object(text: Column, data_type: str = "map<string, string>") -> Column:
+    """A text as a map of its fields or as an `object_type`; null if it is anything but one object.
 
-    The second element holds the text's own hash, so the parser reaches it only if the text is one complete value.
+    It is parsed as the first of two list elements. The second holds the text's own hash, so the parser reaches
+    that only if the text is one complete value.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), _seal(text), F.lit('"}]'))
-    return F.from_json(sealed, f"array<{data_type}>", STANDARD_JSON)
 
+    def parse(whole: Column) -> Column:
+        sealed = F.concat(F.lit("["), whole, F.lit(f',{{"{SEAL}":"'), _seal(whole), F.lit('"}]'))
+        elements = F.from_json(sealed, f"array<{data_type}>", STANDARD_JSON)
+        return let(elements, lambda parsed: F.when(F.get(parsed, 1)[SEAL] == _seal(whole), F.get(parsed, 0)))
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The object that `parse_sealed` found in a text; null if the text is anything but one object."""
-    return F.when(F.get(parsed, 1)[SEAL] == _seal(text), F.get(parsed, 0))
-
-
-def parse_any_object(text: Column) -> Column:
-    """All top-level fields as a map to their text; null if the text is anything but one object."""
-    return let(parse_sealed(text, "map<string, string>"), lambda parsed: unseal(parsed, text))
+    return let(text, parse)
 
 
 def is_object(text: Column) -> Column:
     """Whether a text is exactly one object."""
-    return let(parse_sealed(text, f"struct<{SEAL} string>"), lambda parsed: unseal(parsed, text)).isNotNull()
+    return parse_object(text, f"struct<{SEAL} string>").isNotNull()
 
 
 def written_parts(container: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.folders import child_names, exists
-from snagmine.functions.arrays import let, once
-from snagmine.functions.strict_json import parse_any_object, quote_values
+from snagmine.functions.arrays import let
+from snagmine.functions.strict_json import parse_object, quote_values
 from snagmine.schemas import ATTRIBUTES, REPORT_FIELDS
 from snagmine.scratch import local_table, materialize
 from snagmine.sources import records
@@ -84,7 +84,7 @@ def _report_lines(lines: DataFrame) -> DataFrame:
 
 def infer_report_schema(lines: DataFrame) -> str | None:
     """The fields and types that the report lines have between them. Mixed types show as VARIANT."""
-    objects = _report_lines(lines).where(parse_any_object(F.col("raw_line")).isNotNull())
+    objects = _report_lines(lines).where(parse_object(F.col("raw_line")).isNotNull())
     return objects.select(F.schema_of_variant_agg(F.try_parse_json("raw_line"))).first()[0]
 
 
@@ -105,7 +105,6 @@ def infer_reports(lines: DataFrame) -> DataFrame:
         )
         return F.struct(record.alias("record"), extra.alias("extra_fields"))
 
-    parsed = let(F.map_entries(parse_any_object(F.col("quoted"))), retype)
-    quoted = _report_lines(lines).withColumn("quoted", once(quote_values(text)))
-    checked = quoted.select("file_name", F.inline(F.array(parsed))).select("*", "record.*")
+    parsed = let(F.map_entries(parse_object(quote_values(text))), retype)
+    checked = _report_lines(lines).select("file_name", F.inline(F.array(parsed))).select("*", "record.*")
     return records.valid_reports(checked, "extra_fields").select("id", *REPORT_FIELDS, "extra_fields")

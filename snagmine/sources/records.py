@@ -5,11 +5,13 @@ null or missing. Integers may be quoted. Unknown fields are ignored, and a text
 other than a string reads exactly as that is written.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import once
-from snagmine.functions.strict_json import as_integer, object_type, parse_sealed, quote_values, unseal
+from snagmine.functions.arrays import let, once
+from snagmine.functions.strict_json import as_integer, object_type, parse_object, quote_values
 from snagmine.schemas import ATTRIBUTES
 
 REPORT_FILE = "reports.json"
@@ -27,8 +29,20 @@ REPORT_TEXT_FIELDS = ("reporter", "current_status", "current_resolution")
 LOG_TEXT_FIELDS = ("what", "who")
 TEXT_FIELDS = (*REPORT_TEXT_FIELDS, *LOG_TEXT_FIELDS)
 
+_TIME_FIELDS = ("opening", "when")
+_FIELDS = ("id", *_TIME_FIELDS, *TEXT_FIELDS)
 # Integers are declared as text too, so that quoted ones can be read and bad ones named.
-_DECLARED = object_type(", ".join(f"`{name}` string" for name in ("id", "opening", "when", *TEXT_FIELDS)))
+_DECLARED = object_type(", ".join(f"`{name}` string" for name in _FIELDS))
+
+# Nearly all records are written plainly: known fields in their usual order, bare integers, and strings without
+# escapes. One match proves such a record valid and finds its values. A string is captured with its opening quote.
+_INTEGER, _STRING = r"(0|-?[1-9][0-9]{0,17}+)", r'("[^"\\\x00-\x1f]*+)"'
+_PLAIN_RECORD = (
+    rf'\A\{{"id": ?{_INTEGER}'
+    + "".join(f'(?:, ?"{name}": ?(?:{_STRING if name in TEXT_FIELDS else _INTEGER}|null))?+' for name in _FIELDS[1:])
+    + r"\}\z"
+)
+_BETWEEN_VALUES = "\x01"
 
 
 def typed_record(text: Column, fields: Column, time: Column) -> Column:
@@ -50,15 +64,34 @@ def typed_record(text: Column, fields: Column, time: Column) -> Column:
 
 def check_records(frame: DataFrame, text: Column, is_report: Column) -> DataFrame:
     """Add the columns of `typed_record` for the JSON in `text`."""
-    prepared, fields = F.col("_text"), F.col("_fields")
-    time = F.when(is_report, fields["opening"]).otherwise(fields["when"])
-    return (
-        frame.withColumn("_text", once(quote_values(text)))
-        .withColumn("_parsed", once(parse_sealed(prepared, _DECLARED)))
-        .withColumn("_fields", once(unseal(F.col("_parsed"), prepared)))
-        .select(*frame.columns, once(typed_record(prepared, fields, time)).alias("_record"))
-        .select(*frame.columns, "_record.*")
+    checked = frame.withColumns({"_text": text, "_is_report": is_report})
+    for name, step in _reading_steps().items():
+        checked = checked.withColumn(name, once(step))
+    return checked.select(*frame.columns, "_record.*")
+
+
+@cache
+def _reading_steps() -> dict[str, Column]:
+    """From ``_text`` to ``_record``, by the values of a plain record or else by parsing. Built once for all readers."""
+    text, is_report = F.col("_text"), F.col("_is_report")
+    captures = _BETWEEN_VALUES.join(f"${place + 1}" for place in range(len(_FIELDS)))
+    plain = {name: F.nullif(F.get("_values", place), F.lit("")) for place, name in enumerate(_FIELDS)}
+    from_values = F.struct(
+        F.lit(VALID).alias("outcome"),
+        plain["id"].cast("bigint").alias("id"),
+        F.when(is_report, plain["opening"]).otherwise(plain["when"]).cast("bigint").alias("time"),
+        *(F.substr(plain[name], F.lit(2)).alias(name) for name in TEXT_FIELDS),
+    )
+    by_parsing = let(
+        parse_object(quote_values(text), _DECLARED),
+        lambda fields: typed_record(text, fields, F.when(is_report, fields["opening"]).otherwise(fields["when"])),
     )
+    return {
+        "_captured": F.regexp_replace(text, _PLAIN_RECORD, captures),
+        "_values": F.when(F.col("_captured") != text, F.split("_captured", _BETWEEN_VALUES)),
+        "_plain": F.when(F.isnotnull("_values"), from_values),
+        "_record": F.coalesce("_plain", by_parsing),
+    }
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading dumps, exports and word files. All broken input here is made up for the test."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -86,6 +87,24 @@ def test_reading_without_a_schema_gives_the_same_reports_and_names_the_other_fie
     assert "votes: BIGINT" in schema and "reporter: VARIANT" in schema
 
 
+def test_plainly_written_records_read_as_they_would_by_parsing(spark):
+    rng = random.Random(3)
+    integers = ["0", "-7", "null", "1" * 18, "9" * 19, "01", "-0", '"5"']
+    strings = ['""', '"a, b: {c}"', '"é🐞$1\x7f"', "null", '"\\n"', '"\t"', '"\x01"', "3.10"]
+    lines = []
+    for _ in range(2000):
+        members = [f'"{name}":{rng.choice(integers)}' for name in ("id", "opening", "when") if rng.random() < 0.7]
+        members += [f'"{name}": {rng.choice(strings)}' for name in records.TEXT_FIELDS if rng.random() < 0.3]
+        lines.append((rng.choice(["reports.json", "cc.json"]), "{" + ", ".join(members) + "}"))
+
+    def read(suffix: str) -> list[tuple]:
+        numbered = [(number, name, line + suffix) for number, (name, line) in enumerate(lines)]
+        return rows(records.check_lines(local_table(spark, numbered, schemas.DUMP_LINES)).drop("raw_line"))
+
+    # A trailing space changes no record, but keeps it from counting as plain.
+    assert read("") == read(" ")
+
+
 def test_line_ids_follow_the_order_of_writing_across_splits(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
     files = {"reports.json/part-0": "\n".join(lines[:500]), "reports.json/part-1": "\n".join(lines[500:])}
