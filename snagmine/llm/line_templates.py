@@ -111,7 +111,8 @@ def generalise(lines: DataFrame, min_shared: float, group_tokens: int) -> DataFr
     crowded = materialize(leaf_sizes.where(F.col("n_tokens") > group_tokens).select("leaf"))
     variants = lines.where(F.col("n_fields") > MIN_SHARED_FIELDS).select("leaf", "variant", "fields")
 
-    grouped = lookup(variants, crowded, "leaf", "left_anti").groupBy(F.pmod("leaf", F.lit(n_groups)))
+    small = lookup(variants, crowded, "leaf", "left_anti").withColumn("group", F.pmod("leaf", n_groups).cast("int"))
+    grouped = small.repartitionById(min(n_groups, n_tasks), "group").groupBy("group")
     found = [grouped.applyInArrow(lambda leaves: _generalise_leaves(leaves, min_shared), GENERALISED)]
     if not crowded.isEmpty():
         supported = _with_support(lookup(variants, crowded, "leaf", "left_semi"))
