@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 
 from snagmine.llm.pruned_graph import MAX_SEARCHES_AT_ONCE, beam_search, build_graph, entry_nodes
 from snagmine.llm.tasks import list_array, places_within
-from snagmine.llm.vectors import QUERY_BLOCK, as_matrices, count_parts, deal, is_finite, one_per_id, search_shards
+from snagmine.llm.vectors import (
+    QUERY_BLOCK,
+    as_matrices,
+    count_parts,
+    deal,
+    is_finite,
+    one_per_id,
+    one_per_task,
+    search_shards,
+)
 from snagmine.scratch import materialize
 
+# The larger a shard, the smaller the part of it that a search visits. A table that would not fill this many shards
+# is dealt over them all the same, down to this many rows each, so that no shard has to find all of the answers.
+FEW_SHARDS, LEAST_SHARD_ROWS = 8, 512
 NODES = "shard int, node int, is_entry boolean, neighbours array<int>, vec_ids array<bigint>"
 
 
@@ -26,7 +38,7 @@ def build_graph_index(
     build_width: int = 64,
     alpha: float = 1.2,
     passes: int = 2,
-    shard_rows: int = 4096,
+    shard_rows: int = 32_768,
 ) -> DataFrame:
     """Index every usable row of ``(vec_id, embedding)``, and return the stored nodes of `NODES` with their vectors.
 
@@ -35,13 +47,15 @@ def build_graph_index(
     vectors count as padded with zeros, and other columns are ignored.
     """
     distinct = materialize(_usable(vectors, "vec_id"))
-    shards = distinct.withColumn("shard", deal("vec_id", count_parts(distinct, shard_rows))).groupBy("shard")
+    n_rows = distinct.count()
+    n_shards = max(count_parts(n_rows, shard_rows), min(count_parts(n_rows, LEAST_SHARD_ROWS), FEW_SHARDS))
+    shards = one_per_task(distinct.withColumn("shard", deal("vec_id", n_shards)), "shard", n_shards)
     schema = f"{NODES}, embedding {distinct.schema['embedding'].dataType.simpleString()}"
     return materialize(shards.applyInArrow(lambda rows: _index_shard(rows, degree, build_width, alpha, passes), schema))
 
 
 def search_graph_index(
-    index: DataFrame, queries: DataFrame, k: int, *, beam_width: int = 160, query_block: int = QUERY_BLOCK
+    index: DataFrame, queries: DataFrame, k: int, *, beam_width: int = 192, query_block: int = QUERY_BLOCK
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the `k` best that a beam search of each shard finds for each query.
 

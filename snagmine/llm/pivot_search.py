@@ -99,7 +99,7 @@ def exact_top_k(
     a shorter or empty vector counts as padded with zeros. If either table is empty, so is the result.
     """
     distinct = materialize(one_per_id(vectors, "vec_id"))
-    n_shards = count_parts(distinct, shard_rows)
+    n_shards = count_parts(distinct.count(), shard_rows)
     return search_shards(
         distinct.withColumn("shard", deal("vec_id", n_shards)),
         n_shards,

@@ -5,13 +5,16 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from snagmine.operators.numbering import top_per_group
 
 # One task holds one shard and about this many queries.
 QUERY_BLOCK = 16_384
+MAX_TASKS = 100_000
 
 
 def is_finite(vector: Column) -> Column:
@@ -29,9 +32,14 @@ def deal(key: str, n_parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("int")
 
 
-def count_parts(rows: DataFrame, part_rows: int) -> int:
-    """Into how many parts of about `part_rows` a table must be dealt; at least one."""
-    return max(1, -(-rows.count() // part_rows))
+def count_parts(n_rows: int, part_rows: int) -> int:
+    """Into how many parts of about `part_rows` so many rows must be dealt; at least one."""
+    return max(1, -(-n_rows // part_rows))
+
+
+def one_per_task(rows: DataFrame, part: str, n_parts: int) -> GroupedData:
+    """Group by a part number. Parts are small but costly, so they are neither hashed together nor coalesced."""
+    return rows.repartitionById(min(n_parts, MAX_TASKS), part).groupBy(part)
 
 
 def as_matrices(*columns: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
@@ -58,8 +66,9 @@ def search_shards(
 
     `search` returns query ids, vector ids and scores. Each task's finds are cut to `k` per query before they merge.
     """
-    n_blocks = count_parts(queries, query_block)
-    found = pa.schema({"query_id": "int64", "vec_id": "int64", "score": {"bigint": "int64"}.get(score_type, "double")})
+    n_blocks = count_parts(queries.count(), query_block)
+    schema = StructType.fromDDL(f"query_id bigint, vec_id bigint, score {score_type}")
+    found = to_arrow_schema(schema)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return pa.table(search(shard, block), schema=found) if len(shard) and len(block) else found.empty_table()
@@ -67,9 +76,13 @@ def search_shards(
     def each(n_parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
-    held = shards.withColumn("block", each(n_blocks))
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("tile", F.col("shard") * n_blocks + F.col("block"))
+        return one_per_task(numbered, "tile", n_shards * n_blocks)
+
     asked = queries.select("query_id", F.col("embedding").alias("query"), deal("query_id", n_blocks).alias("block"))
-    tiles = held.groupBy("shard", "block").cogroup(asked.withColumn("shard", each(n_shards)).groupBy("shard", "block"))
-    finds = tiles.applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score_type}")
+    held, asked = shards.withColumn("block", each(n_blocks)), asked.withColumn("shard", each(n_shards))
+    tiles = in_tiles(held).cogroup(in_tiles(asked))
+    finds = tiles.applyInArrow(search_tile, schema)
     best = top_per_group(finds, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
