@@ -26,6 +26,9 @@ from snagmine.scratch import materialize
 ENTITY_KINDS = tuple(PATTERNS)
 GENERALISED, REMOVED = "generalised", "removed"
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# One meeting is evidence enough if the term is within this many characters of the entity, as a name is of its
+# address, and both are so rare that they would share a document by chance less often than this.
+ADJACENT, UNLIKELY = 30, 0.002
 SPANS = "array<struct<start: int, end: int, kind: string, mask: string>>"
 
 
@@ -42,9 +45,9 @@ def sanitise(
 
     An entity becomes a mask such as ``[EMAIL]``. A term that discloses at least `generalise_at` of one of the
     document's entities becomes its class (``[NAME]``, ``[WORD]``, ``[NUMBER]`` or ``[CODE]``), and from `remove_at`
-    on it is removed. The two must have met, at most `reach` characters apart, in `min_texts` different texts,
-    because every rare word meets something once. Spans count code points of the original text, and are listed by
-    kind, entities first, and then by start.
+    on it is removed. Since every rare word meets something once, the two must have met in `min_texts` different
+    texts, at most `reach` characters apart, or else side by side. Spans count code points of the original text, and
+    are listed by kind, entities first, and then by start.
 
     Null and empty texts stay as they are, with no spans. Repeated rows count as documents but as one text, and a
     null id is an id like any other. All rows and columns stay, except one that `spans_column` replaces.
@@ -90,16 +93,11 @@ def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_documents: i
     return 1 - F.try_divide(F.log(n_term / n_both), F.log(n_documents / n_entity))
 
 
-def _recurring_mentions(exposed: DataFrame, min_texts: int) -> DataFrame:
-    """``(key, entity, start, end, n_entity)`` for each mention of an entity that is in enough texts."""
-    holders = exposed.select("key", "n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    counts = holders.groupBy("entity").agg(F.sum("n").alias("n_entity"), _n_texts())
-    recurring = materialize(counts.where(F.col("n_texts") >= min_texts).drop("n_texts"))
-    return lookup(exposed.select("key", F.inline("entities")).drop("kind"), recurring, "entity")
-
-
-def _n_texts() -> Column:
-    return F.count_distinct("key.text_key").alias("n_texts")
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """``(key, entity, start, end, n_entity)`` for each mention, with the number of documents that hold the entity."""
+    holders = exposed.select("n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+    counts = materialize(holders.groupBy("entity").agg(F.sum("n").alias("n_entity")))
+    return lookup(exposed.select("key", F.inline("entities")).drop("kind"), counts, "entity")
 
 
 def _words(exposed: DataFrame) -> DataFrame:
@@ -109,17 +107,16 @@ def _words(exposed: DataFrame) -> DataFrame:
     return words.withColumn("term", F.lower("word.value"))
 
 
-def _concentrated_terms(documents: DataFrame, words: DataFrame, min_texts: int, slack: float) -> DataFrame:
-    """``(term, n_term)`` for the terms that are in at most `slack` times more documents than those of `words`."""
+def _concentrated_terms(documents: DataFrame, exposed: DataFrame, slack: float) -> DataFrame:
+    """``(term, n_term)`` for the terms that are in at most `slack` times more documents than `exposed` ones."""
     each_term = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
     everywhere = spread(documents.select("text")).select(each_term).groupBy("term").agg(F.count("*").alias("n_term"))
-    nearby = words.select("key", "n", "term").distinct().groupBy("term").agg(F.sum("n").alias("n_nearby"))
-    counts = everywhere.join(nearby.where(F.col("n_nearby") >= min_texts), "term")
-    return counts.where(F.col("n_term") <= F.col("n_nearby") * slack).drop("n_nearby")
+    nearby = exposed.select("n", each_term).groupBy("term").agg(F.sum("n").alias("n_nearby"))
+    return everywhere.join(nearby, "term").where(F.col("n_term") <= F.col("n_nearby") * slack).drop("n_nearby")
 
 
 def _meetings(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """One row per document, entity and term that stand within `reach` there. They are joined by stretch of text."""
+    """Per document, the entities and terms within `reach` of each other, and their least ``gap``."""
 
     def stretch(place: Column) -> Column:
         return F.floor(place / reach)
@@ -127,23 +124,29 @@ def _meetings(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
     first, last = F.col("start") - reach, F.col("end") + reach
     around = mentions.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(last))))
     close = words.withColumn("stretch", stretch(F.col("word.start"))).join(around, ["key", "stretch"])
-    return close.where(F.col("word.start").between(first, last)).drop("word", "stretch", "start", "end").distinct()
+    met = close.where(F.col("word.start").between(first, last))
+    gap = F.greatest(F.col("start") - F.col("word.end"), F.col("word.start") - F.col("end"))
+    return met.groupBy("key", "n", "entity", "n_entity", "term", "n_term").agg(F.min(gap).alias("gap"))
 
 
 def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int, reach: int) -> DataFrame:
     """``(key, word, disclosure)``: the words that disclose at least `threshold` of an entity of their document."""
     n_documents = documents.count()
-    mentions = materialize(_recurring_mentions(exposed, min_texts))
-    words = materialize(_words(exposed.join(mentions, "key", "left_semi")))
+    mentions = materialize(_mentions(exposed))
 
     # Not even the rarest entity is disclosed by a term that mostly occurs far from all entities. This exact bound
     # removes the common words before anything is paired.
-    slack = math.pow(n_documents / min_texts, 1 - min(threshold, 1)) * (1 + 1e-9)
-    words = materialize(lookup(words, materialize(_concentrated_terms(documents, words, min_texts, slack)), "term"))
-
-    disclosure = _disclosure(F.sum("n"), F.max("n_term"), F.max("n_entity"), n_documents).alias("disclosure")
-    pairs = _meetings(words, mentions, reach).groupBy("entity", "term").agg(_n_texts(), disclosure)
-    telling = materialize(pairs.where((F.col("n_texts") >= min_texts) & (F.col("disclosure") >= threshold)))
+    slack = math.pow(n_documents, 1 - min(threshold, 1)) * (1 + 1e-9)
+    terms = materialize(_concentrated_terms(documents, exposed, slack))
+    words = materialize(lookup(materialize(_words(exposed)), terms, "term"))
+
+    is_unlikely = F.col("n_term") <= UNLIKELY * n_documents / F.col("n_entity")
+    pairs = _meetings(words, mentions, reach).groupBy("entity", "term").agg(
+        _disclosure(F.sum("n"), F.max("n_term"), F.max("n_entity"), n_documents).alias("disclosure"),
+        (F.count_distinct("key.text_key") >= min_texts).alias("is_repeated"),
+        F.bool_or(is_unlikely & (F.col("gap") <= ADJACENT)).alias("is_close"),
+    )
+    telling = materialize(pairs.where((F.col("is_repeated") | F.col("is_close")) & (F.col("disclosure") >= threshold)))
     told = lookup(words, telling, "term").join(mentions, ["key", "entity"], "left_semi")
     return told.groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
 

@@ -46,7 +46,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)] + ["a@b.c+d@e.f_g@h.i"]
     expected = [plain_entities(text) for text in texts]
     assert {kind for spans in expected for *_, kind in spans} == set(PLAIN_RULES)
-    assert found_spans(pii.sanitise(documents(spark, texts), min_texts=10_000)) == expected
+    found = found_spans(pii.sanitise(documents(spark, texts)))
+    assert [[span for span in spans if span[2] in PLAIN_RULES] for spans in found] == expected
 
 
 def test_overlapping_entities_leave_nothing_behind(spark):
@@ -82,6 +83,13 @@ def test_terms_meet_an_entity_only_within_reach_but_go_wherever_it_is(spark):
     assert_rows(pii.sanitise(documents(spark, texts), reach=50, spans_column=None), enumerate(expected))
 
 
+def test_in_a_large_corpus_a_unique_name_beside_its_address_goes_at_once(spark):
+    rest = " and the tea" * 5 + " hapax"
+    texts = [f"ask Zebulon at z@mail.example{rest}", *["ask at and the tea"] * 600]
+    expected = [f"ask  at [EMAIL]{rest}", *texts[1:]]
+    assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(expected))
+
+
 def test_disclosure_equals_a_plain_count(spark):
     rng = random.Random(15)
     people = [(f"p{i}@mail.example", prose(rng, 6)) for i in range(25)]
