@@ -13,11 +13,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snagmine.functions.arrays import once
+
 # The chance to miss a pair whose cosine is just at the threshold. It falls steeply for more similar pairs.
 MISS_CHANCE = 0.01
 # Unrelated documents are taken to agree in a draw about this often.
 CHANCE_AGREEMENT = 0.15
 MIN_DRAWS_PER_BAND = 3
+# No more draws than this are made of a document. Further bands are random choices among them.
+MAX_DRAWS = 512
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,14 @@ class Bands:
 
             return F.array_min(F.transform("entries", finish))["term"]
 
+        def reused(number: Column) -> Column:
+            return F.col("draws")[F.when(number < MAX_DRAWS, number).otherwise(F.pmod(F.hash(number), MAX_DRAWS))]
+
         def bucket(first: Column) -> Column:
-            return F.xxhash64(first, F.transform(F.sequence(first, first + (self.n_draws - 1)), draw))
+            return F.xxhash64(first, F.transform(F.sequence(first, first + (self.n_draws - 1)), reused))
 
-        firsts = F.sequence(F.lit(0), F.lit(self.n_bands * self.n_draws - 1), F.lit(self.n_draws))
-        return vectors.withColumn("bucket", F.explode(F.transform(firsts, bucket))).drop("entries")
+        n_needed = self.n_bands * self.n_draws
+        draws = F.transform(F.sequence(F.lit(0), F.lit(min(n_needed, MAX_DRAWS) - 1)), draw)
+        buckets = F.transform(F.sequence(F.lit(0), F.lit(n_needed - 1), F.lit(self.n_draws)), bucket)
+        drawn = vectors.withColumn("draws", once(draws)).drop("entries")
+        return drawn.withColumn("bucket", F.explode(buckets)).drop("draws")

@@ -1,4 +1,7 @@
-"""Every query that SQL can state is compared with an independent DuckDB statement."""
+"""Every query that SQL can state is compared with an independent DuckDB statement.
+
+All queries also run with broadcasts off. Those without a statement must then give as many rows as they do otherwise.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -28,7 +31,7 @@ NAMES_BY_SETTING = {
         "suggested_cluster_count",
         "top_technical_terms",
     ],
-    "no_broadcast": list(STATEMENTS),
+    "no_broadcast": list(QUERIES),
 }
 CASES = [(setting, name) for setting, names in NAMES_BY_SETTING.items() for name in names]
 
@@ -44,7 +47,10 @@ def comparisons(request, spark, messy_tables, empty_tables):
         tables = empty_tables if setting == "empty" else messy_tables
         result = QUERIES[name](as_if_large if setting == "no_broadcast" else spark, tables)
         assert_scalable_plan(result)
-        assert_matches_sql(result, STATEMENTS[name], tables)
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], tables)
+        else:
+            assert result.toArrow().num_rows == QUERIES[name](spark, tables).count()
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
