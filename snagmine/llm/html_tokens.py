@@ -45,6 +45,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and eight already lie beyond the last character.
+LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 Feature = tuple[str, str, bool, str]
 
@@ -179,7 +181,7 @@ def _gather_blocks(events: list[tuple[Element, str | None]]) -> list[Block]:
             continue
         if text is not None:
             holder = element.block
-            texts.append(html.unescape(text))
+            texts.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", text)))
             link_size += len(texts[-1].strip()) if element.is_link else 0
         elif element.name not in BLOCKS:
             inside.append(element)

@@ -78,6 +78,7 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
         ("<article><p>seen <span hidden>not</span><i style='display: none'>nor</i>here", "seen here"),
         ("<article><h2 id='related'>Related</h2><p>see <a href=x>this</a> too", "Related\n\nsee this too"),
         ("<article class='comments-open'><h2>Title</h2><p>text</article>", "Title\n\ntext"),
+        pytest.param(f"&#{'1' * 9000};&#{'0' * 9000}65;&#xD800;", "\ufffdA\ufffd", id="impossible references"),
         ("<p>cut off<script>var a = '<p>", "cut off"),
         ("<p>cut off <a href='x", "cut off"),
         (f"<nav>{MENU}</nav>", ""),
