@@ -21,6 +21,7 @@ BLOCKS = TEXT_BLOCKS | frozenset(
     "html body main article section div center header footer nav aside form fieldset dialog menu details figure "
     "hgroup ul ol dl table thead tbody tfoot tr hr".split()
 )
+WHOLE_PAGE = ("html", "body")
 CLOSED_BY_NAMESAKE = frozenset("li dd dt td th tr".split())
 # Elements, roles, and words in classes or ids, by which pages name what is not the article.
 FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu button select label template svg object".split())
@@ -33,8 +34,10 @@ FURNITURE_WORDS = frozenset(
 # Words that make a class describe a layout, as in "has-sidebar", and words by which pages name the article.
 QUALIFIERS = frozenset("has with without no category tag".split())
 ARTICLE_WORDS = frozenset("article post entry story".split())
-# How strongly an element or a role claims to be the article. One of those words in a class or id counts 1.
-CLAIMS = {"article": 3, "main": 2}
+# How strongly an element claims to be the article: as the main one, which may hold more, by such a word, or by name.
+AS_MAIN, BY_WORD, BY_NAME = 1, 2, 3
+# Where no article is declared, prose beside the title counts this many times, so that long comments do not win.
+TITLE_BONUS = 4
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -136,15 +139,15 @@ def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]
 
 def _element(name: str, parent: Element, attributes: str) -> Element:
     element = Element(name, parent, is_furniture=name in FURNITURE_TAGS, is_link=parent.is_link or name == "a")
-    element.claim = CLAIMS.get(name, 0)
-    if attributes and name not in ("html", "body"):
+    element.claim = {"article": BY_NAME, "main": AS_MAIN}.get(name, 0)
+    if attributes and name not in WHOLE_PAGE:
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
         element.classes, role = values.get("class", ""), values.get("role")
         # The id of a heading or paragraph is an anchor made of its text, and says nothing about its function.
         words = _naming_words(element.classes if name in TEXT_BLOCKS else f"{element.classes} {values.get('id', '')}")
         element.is_furniture |= bool(words & FURNITURE_WORDS) or role in FURNITURE_ROLES or _is_hidden(values)
         is_suggested = bool(words & ARTICLE_WORDS) or values.get("itemprop") == "articleBody"
-        element.claim = max(element.claim, CLAIMS.get(role, 0), is_suggested)
+        element.claim = max(element.claim, BY_WORD * is_suggested, AS_MAIN * (role == "main"))
     return element
 
 
@@ -195,18 +198,36 @@ def _gather_blocks(events: list[tuple[Element, str | None]]) -> list[Block]:
     return blocks
 
 
+def _core(prose: list[Block]) -> Element:
+    """The element whose paragraphs hold the most words."""
+    held = Counter()
+    for block in prose:
+        holder = _holder(block)
+        held[holder] += block.n_words * (TITLE_BONUS if (holder.parent or holder).has_title else 1)
+    return max(held, key=held.get)
+
+
+def _holder(block: Block) -> Element:
+    """What a block is a paragraph of. Below the body, that is never a mere wrapper of it or a titled text's section."""
+    holder = block.element.parent if block.element.name in TEXT_BLOCKS else block.element
+    while holder.parent and holder.parent.name not in WHOLE_PAGE:
+        is_wrapper = holder is block.element and holder.prose == block.n_words
+        if not is_wrapper and (holder.name != "section" or holder.has_title or not holder.parent.has_title):
+            break
+        holder = holder.parent
+    return holder
+
+
 def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
     """Mark the core, and the declared article if there is one that holds a fair share of the prose."""
-    held = Counter()
-    for block in blocks:
-        if not block.is_links:
-            block.element.prose += block.n_words
-            held[block.element.parent if block.element.name in TEXT_BLOCKS else block.element] += block.n_words
+    prose = [block for block in blocks if not block.is_links]
+    for block in prose:
+        block.element.prose += block.n_words
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
 
-    core = max(held, key=held.get, default=elements[0])
-    claimants = [e for e in elements if e.claim and not e.is_furniture and 10 * e.prose >= elements[0].prose]
+    core = _core(prose) if prose else elements[0]
+    claimants = [e for e in elements if e.claim > AS_MAIN and not e.is_furniture and 10 * e.prose >= elements[0].prose]
     article = max(claimants, key=lambda element: (element.claim, element.has_title, element.prose), default=None)
     elements[0].in_core = core is elements[0]
     for element in elements[1:]:

@@ -25,6 +25,8 @@ LAYOUTS = {
     '</div><div class="comment-list"><p>{noise}<p>{noise}</div></div>',
     "bare": "<div>{menu}</div><div><h1>{title}</h1><div>{first}{rest}</div></div><div>{menu}</div><div><div><b>ann</b>"
     "<p>{noise}</p></div></div><div>All rights reserved</div>",
+    "main": "<main><div><h1>{title}</h1>{first}{rest}</div><div><h3>More</h3>{menu}</div><div><div><p>{noise} {noise} "
+    "{noise} {noise} {noise}</p></div></div></main>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table></form><p>Imprint",
 }
 
@@ -79,6 +81,9 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
         ("<article><h2 id='related'>Related</h2><p>see <a href=x>this</a> too", "Related\n\nsee this too"),
         ("<article class='comments-open'><h2>Title</h2><p>text</article>", "Title\n\ntext"),
         pytest.param(f"&#{'1' * 9000};&#{'0' * 9000}65;&#xD800;", "\ufffdA\ufffd", id="impossible references"),
+        ("<div><h1>Title</h1><div>a b c</div><div>d</div></div><div><div>e</div></div>", "Title\n\na b c\n\nd"),
+        ("<main><h1>T</h1><p>intro<section><p>a b c d</section></main><p>e", "T\n\nintro\n\na b c d"),
+        ("<body><div>notice</div><div>a b c d</div><div>imprint</div>", "a b c d"),
         ("<p>cut off<script>var a = '<p>", "cut off"),
         ("<p>cut off <a href='x", "cut off"),
         (f"<nav>{MENU}</nav>", ""),
