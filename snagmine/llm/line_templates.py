@@ -1,8 +1,8 @@
 """Remove boilerplate lines, also those with variable fields, by parsing lines into a tree of templates.
 
 A line descends a tree of fixed depth by its number of tokens and its leading tokens, with tokens that hold a digit
-as wildcards. Within the leaf that it reaches, a field is variable if fewer lines share it than share most
-of the line's other fields, and becomes a wildcard too. Lines whose template recurs in enough texts are dropped.
+as wildcards. Within the leaf that it reaches, a field is variable if fewer lines share it than share most of the
+line's other fields, and becomes a wildcard too. Lines whose template recurs in enough texts are dropped.
 
 The templates follow from counts, so they depend neither on the order of the lines nor on their partitioning.
 Tokens are compared by 32-bit hashes within one place of one leaf; lines and texts are compared by 64-bit hashes.
@@ -137,8 +137,12 @@ def _fields(line: bytes) -> bytes:
 
 def _with_support(variants: DataFrame) -> DataFrame:
     """Each variant with ``support``: for every field, how many variants of the leaf share it. No leaf is gathered."""
-    starts = F.sequence(F.lit(1), F.length("fields"), F.lit(FIELD_BYTES))
-    each_field = F.posexplode(F.transform(starts, lambda start: F.substring("fields", start, FIELD_BYTES)))
+
+    def split(fields: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(fields), F.lit(FIELD_BYTES))
+        return F.transform(starts, lambda start: F.substring(fields, start, FIELD_BYTES))
+
+    each_field = F.posexplode(let(F.col("fields"), split))
     distinct = materialize(variants.distinct())
     cells, cell = distinct.select("leaf", "variant", each_field.alias("place", "field")), ["leaf", "place", "field"]
     shared = materialize(cells.groupBy(*cell).count().where(F.col("count") > 1))

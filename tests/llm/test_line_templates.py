@@ -81,5 +81,11 @@ def test_the_first_text_may_keep_a_template_and_other_columns_stay(spark):
     assert_rows(cleaned.select("doc_id", "text", "count", "dropped"), [(*row, "mine") for row in expected])
 
 
+def test_lines_of_very_many_tokens_are_generalised_too(spark):
+    shared = prose(random.Random(16), 60_000)
+    texts = [f"{shared} {name}\n{name}" for name in ("ann", "bob", "cy")]
+    assert rows(drop_recurring_lines(documents(spark, texts))) == [(0, "ann", 1), (1, "bob", 1), (2, "cy", 1)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(drop_recurring_lines(documents(spark, []))) == []
