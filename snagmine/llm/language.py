@@ -76,7 +76,7 @@ def fit_language_model(labelled: DataFrame, *, n_centroids: int = 4, max_example
     Document frequencies are counted over all of them. Each language's centroids are fitted to at most
     `max_examples` of its texts, which the id only serves to draw.
     """
-    labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang", whole_text())
+    labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), whole_text())
     sizes = labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect()
     if len(sizes) * n_centroids > MAX_CENTROIDS:
         raise ValueError(f"Too many languages for {n_centroids} centroids each")

@@ -17,7 +17,7 @@ from snagmine.llm.cutting_stock import Plan, plan_sequences
 from snagmine.llm.frames import spread, whole_text
 from snagmine.llm.tasks import binary_array, derive, list_array, places_within, share
 from snagmine.operators.numbering import number_rows
-from snagmine.scratch import local_table, materialize
+from snagmine.scratch import Relay, local_table
 
 ID_TYPE = np.dtype("<u4")
 # The plan rounds lengths up to this many binary digits: 384 sizes for 2,048 tokens, at about 0.4% of padding.
@@ -72,11 +72,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     size = constant([_planned_size(length, capacity) for length in range(capacity + 1)], "array<int>")[F.col("length")]
-    longest = capacity
+    longest, attempts = capacity, Relay()
     while True:
         cut = cut_documents(documents, tokenizer, separator_id, longest)
         piece_id = F.monotonically_increasing_id().alias("piece_id")
-        pieces = materialize(cut.select(piece_id, "doc_id", "start", "length", "doc_tokens", *payload))
+        pieces = attempts.store(cut.select(piece_id, "doc_id", "start", "length", "doc_tokens", *payload))
         sized = pieces.select("piece_id", "doc_id", "start", "length", size.alias("size"))
         sizes, demand = np.array(sorted(sized.groupBy("size").count().collect()), np.int64).reshape(-1, 2).T
         plan = plan_sequences(sizes, demand, capacity)
