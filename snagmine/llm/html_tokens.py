@@ -8,6 +8,7 @@ that holds the most prose. Furniture such as menus, adverts and comments shrinks
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 ARTICLE, OUTSIDE, CORE, MARGIN = "article", "outside", "core", "margin"
@@ -105,6 +106,16 @@ class Page:
         return before, inside, of(WORD, block.element)
 
 
+def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
+    """Each tag's closing slash, name and attributes, and the text after it. Comments and scripts have no name."""
+    tag, end = ("", "", ""), 0
+    for match in MARKUP.finditer(source):
+        yield *tag, source[end : match.start()]
+        _, slash, name, attributes = match.groups("")
+        tag, end = (slash, name.lower(), attributes), match.end()
+    yield *tag, source[end:]
+
+
 def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
     """All elements, parents first, and the page as pairs of an element and its text, or None for one of its tags."""
     current = Element("html", None)
@@ -117,9 +128,7 @@ def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]
             current = current.parent
         events.append((element, None))
 
-    pieces = iter([None, None, None, None, *MARKUP.split(source)])
-    for _, slash, name, attributes, text in zip(*[pieces] * 5):
-        name = (name or "").lower()
+    for slash, name, attributes, text in _tags_and_texts(source):
         namesakes = open_by_name.setdefault(name, [])
         if slash and namesakes and (name in BLOCKS or namesakes[-1].block is current.block):
             close(namesakes[-1])
@@ -219,7 +228,7 @@ def _holder(block: Block) -> Element:
 
 
 def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
-    """Mark the core, and the declared article if there is one that holds a fair share of the prose."""
+    """Mark the core, and the declared article if there is one that holds the title or a fair share of the prose."""
     prose = [block for block in blocks if not block.is_links]
     for block in prose:
         block.element.prose += block.n_words
@@ -227,8 +236,9 @@ def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
         element.parent.prose += element.prose
 
     core = _core(prose) if prose else elements[0]
-    claimants = [e for e in elements if e.claim > AS_MAIN and not e.is_furniture and 10 * e.prose >= elements[0].prose]
-    article = max(claimants, key=lambda element: (element.claim, element.has_title, element.prose), default=None)
+    claimants = (element for element in elements if element.claim > AS_MAIN and not element.is_furniture)
+    credible = (e for e in claimants if 10 * e.prose >= elements[0].prose or (e.claim == BY_NAME and e.has_title))
+    article = max(credible, key=lambda element: (element.claim, element.has_title, element.prose), default=None)
     elements[0].in_core = core is elements[0]
     for element in elements[1:]:
         is_like_core = element.parent is core.parent and (element.name, element.classes) == (core.name, core.classes)

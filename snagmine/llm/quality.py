@@ -1,6 +1,6 @@
 """Document quality by hierarchical empirical Bayes over corpus, host, path and document.
 
-A classifier weighs the text of each document. Its verdicts, and the labels where there are some, add up to a rate
+A classifier weighs the text of each document. Its scores, and the labels where there are some, add up to a rate
 of good documents for each host and for each path within a host. A host's rate is shrunk toward the corpus's and a
 path's toward its host's, the more so the fewer documents it has and the less such rates differ across the corpus.
 The shrunk rate, without the document's own vote, is the prior that the document's text then updates.
@@ -54,8 +54,8 @@ def score_quality(
     site = [F.xxhash64(host).alias("host"), F.xxhash64(F.xxhash64(host), path).alias("path")]
     texts = spread(documents.select("doc_id", *site, whole_text().cast("binary").alias("text")))
     described = derive(texts, "text", lambda batch: [[*map(text_signals, batch.to_pylist())]], "signals array<float>")
-    verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    described = materialize(described.join(verdicts, "doc_id", "left"))
+    known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
+    described = materialize(described.join(known, "doc_id", "left"))
 
     classifier = _fit_classifier(described, max_examples)
     weighed = derive(described, "signals", lambda signals: [_evidence(classifier, signals)], "evidence double")
