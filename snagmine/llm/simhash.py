@@ -74,9 +74,11 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     stays if it is in a group of its own.
     """
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id")
-    kept = stow(documents, "doc_id").join(firsts, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
-    return unstow(kept.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row")), {})
+    # As a struct, the id equals itself even if null, so the join and the grouping share one shuffle.
+    key = F.struct("doc_id").alias("key")
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    kept = stow(documents, key).join(firsts, "key", "left_semi")
+    return unstow(kept.groupBy("key").agg(F.min_by("row", F.struct("row.text")).alias("row")), {})
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
