@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import once
+from snagmine.functions.arrays import let, once
 
 # The chance to miss a pair whose cosine is just at the threshold. It falls steeply for more similar pairs.
 MISS_CHANCE = 0.01
@@ -39,12 +39,16 @@ class Bands:
     def signatures(self, vectors: DataFrame) -> DataFrame:
         """Replace ``entries``, a list of ``(term, tf)``, with one row per band and its ``bucket``."""
 
-        def draw(number: Column) -> Column:
-            def finish(entry: Column) -> Column:
-                uniform = (F.shiftrightunsigned(F.xxhash64(entry["term"], number), 12) + 0.5) / 2**52
-                return F.struct(-F.log(uniform) / (entry["tf"] * entry["tf"]), entry["term"].alias("term"))
+        def draw(number: Column, terms: Column, rates: Column) -> Column:
+            """The winner of a race in which each term's time is exponential at its rate, here negated."""
 
-            return F.array_min(F.transform("entries", finish))["term"]
+            def finish(term: Column, rate: Column) -> Column:
+                return F.log((F.shiftrightunsigned(F.xxhash64(term, number), 12) + 0.5) / 2.0**52) / rate
+
+            return let(
+                F.zip_with(terms, rates, finish),
+                lambda times: F.element_at(terms, F.array_position(times, F.array_max(times)).cast("int")),
+            )
 
         def reused(number: Column) -> Column:
             return F.col("draws")[F.when(number < MAX_DRAWS, number).otherwise(F.pmod(F.hash(number), MAX_DRAWS))]
@@ -53,7 +57,12 @@ class Bands:
             return F.xxhash64(first, F.transform(F.sequence(first, first + (self.n_draws - 1)), reused))
 
         n_needed = self.n_bands * self.n_draws
-        draws = F.transform(F.sequence(F.lit(0), F.lit(min(n_needed, MAX_DRAWS) - 1)), draw)
+        numbers = F.sequence(F.lit(0), F.lit(min(n_needed, MAX_DRAWS) - 1))
+        rates = F.transform("entries.tf", lambda tf: (tf * tf).cast("double"))
+        draws = let(
+            F.struct(F.col("entries.term").alias("terms"), rates.alias("rates")),
+            lambda race: F.transform(numbers, lambda number: draw(number, race["terms"], race["rates"])),
+        )
         buckets = F.transform(F.sequence(F.lit(0), F.lit(n_needed - 1), F.lit(self.n_draws)), bucket)
         drawn = vectors.withColumn("draws", once(draws)).drop("entries")
         return drawn.withColumn("bucket", F.explode(buckets)).drop("draws")
