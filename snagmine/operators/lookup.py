@@ -54,7 +54,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
         same_key = F.struct(*keys) == F.col("_key")
         return side.join(F.broadcast(hot), same_key, "left").drop("_key").fillna({"_salts": 1})
 
-    dealt = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    # The partition number splits rows that are alike in every column. Unlike a random number, it survives a retry.
+    draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+    dealt = with_salt_count(rows).withColumn("_salt", F.pmod(draw, F.col("_salts")))
     copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

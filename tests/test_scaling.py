@@ -20,7 +20,8 @@ from tests.support import AS_IF_LARGE, assert_rows, physical_plan, rows, setting
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have one key and another third have none."""
-    return spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
+    return spark.range(60_000, numPartitions=100).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -35,9 +36,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, table, how):
         assert rows(lookup(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, table):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "identical rows"])
+def test_a_salted_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, table, columns):
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
-        joined = lookup(skewed, table.where("value <> -2"), "key", "left")
+        joined = lookup(skewed.select(*columns), table.where("value <> -2"), "key", "left")
         loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(loads) < sum(loads) / 10
 
