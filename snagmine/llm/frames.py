@@ -18,15 +18,25 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def text_key() -> Column:
+    """A 64-bit hash of ``text``."""
+    return F.xxhash64("text").alias("text_key")
+
+
+def document_key() -> Column:
+    """``doc_id`` and `text_key`, which tell documents apart also if ids are missing or shared. It is never null."""
+    return F.struct("doc_id", text_key()).alias("key")
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small table over all cores before costly work on its rows. A large one is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if stored_bytes(frame) < cores * SMALL_BYTES_PER_CORE else frame
 
 
-def lottery(key: str) -> Column:
-    """A number from 0 to 1 that depends on `key` alone, for samples that come out the same in every attempt."""
-    return F.pmod(F.xxhash64(key, F.lit("lottery")), F.lit(1 << 52)) / (1 << 52)
+def lottery(*keys: str) -> Column:
+    """A number from 0 to 1 that depends on `keys` alone, for samples that come out the same in every attempt."""
+    return F.pmod(F.xxhash64(*keys, F.lit("lottery")), F.lit(1 << 52)) / (1 << 52)
 
 
 def bounded_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:

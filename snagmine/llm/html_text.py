@@ -82,13 +82,18 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
-    """``(html, text)`` for those among at most `max_pages` pages that declare their article, where no one labels."""
+    """``(html, text)`` for those among at most `max_pages` pages that declare their article, where no one labels.
+
+    Rows with the same ``page_id`` and ``url``, null or not, count as one page.
+    """
 
     def label(sources: pa.Array) -> list:
         return [sources, [_declared_text(Page(source)) for source in sources.to_pylist()]]
 
-    chosen = F.broadcast(bounded_sample(pages.select("page_id"), "page_id", max_pages))
-    examples = pages.join(chosen, "page_id", "left_semi").select(whole_text("html"))
+    keyed = pages.select(F.xxhash64("page_id", "url").alias("key"), "html")
+    chosen = F.broadcast(bounded_sample(keyed.select("key").distinct(), "key", max_pages))
+    drawn = keyed.join(chosen, "key", "left_semi").groupBy("key").agg(F.min("html").alias("html"))
+    examples = drawn.select(whole_text("html"))
     return derive(spread(examples), "html", label, "html string, text string").where(F.col("text") != "")
 
 

@@ -74,7 +74,7 @@ def fit_language_model(labelled: DataFrame, *, n_centroids: int = 4, max_example
     """Learn from the rows of ``(doc_id, text, lang)`` that have a language and a letter.
 
     Document frequencies are counted over all of them. Each language's centroids are fitted to at most
-    `max_examples` of its texts, which the id only serves to draw.
+    `max_examples` of its texts. The id only helps to draw them, and may be missing or shared.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), whole_text())
     sizes = labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect()
@@ -88,8 +88,9 @@ def fit_language_model(labelled: DataFrame, *, n_centroids: int = 4, max_example
     idf = (1 + np.log((1 + sum(n for _, n in sizes)) / (1 + frequencies))).astype(np.float32)
 
     chances = constant({lang: max_examples / n for lang, n in sizes}, "map<string, double>")
-    drawn = labelled.where(lottery("doc_id") < chances[F.col("lang")])
-    examples = top_per_group(drawn, ["lang"], [lottery("doc_id"), "text"], max_examples, "turn")
+    ticket = lottery("doc_id", "text")
+    drawn = labelled.where(ticket < chances[F.col("lang")])
+    examples = top_per_group(drawn, ["lang"], [ticket, "text"], max_examples, "turn")
     fitted = examples.groupBy("lang").applyInArrow(
         lambda group: _fit_centroids(group, idf, n_centroids), "lang string, centroid array<float>, least double"
     )

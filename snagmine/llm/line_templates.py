@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let, ordered_list
-from snagmine.llm.frames import run_phase, spread, stow, unstow
+from snagmine.llm.frames import run_phase, spread, stow, text_key, unstow
 from snagmine.llm.tasks import derive, joined_bytes, places_within
 from snagmine.operators.lookup import lookup
 from snagmine.scratch import materialize
@@ -87,9 +87,7 @@ def parse_lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
     def parse(texts: pa.Array) -> list:
         return [[[_fields(line) for line in text.split(b"\n")] for text in texts.to_pylist()]]
 
-    texts = documents.where(F.col("text").isNotNull()).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")
-    )
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", text_key(), F.col("text").cast("binary"))
     parsed = derive(spread(texts), "text", parse, "lines array<binary>")
     lines = parsed.select("doc_id", "text_key", F.posexplode("lines").alias("line", "fields"))
     return lines.where(F.length("fields") > 0).withColumns(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let, once, ordered_list
-from snagmine.llm.frames import run_phase, spread, stow, unstow
+from snagmine.llm.frames import document_key, run_phase, spread, stow, unstow
 from snagmine.llm.pii_patterns import PATTERNS, entity_spans, may_hold_entities
 from snagmine.llm.spans import matches, rewrite
 from snagmine.operators.lookup import lookup
@@ -54,7 +54,7 @@ def sanitise(
     """
     if not 0 < generalise_at <= remove_at or min(min_texts, reach) < 1:
         raise ValueError("Needs 0 < generalise_at <= remove_at, and positive min_texts and reach")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
+    key = document_key()
 
     def find_spans() -> DataFrame:
         suspects = documents.where(may_hold_entities(F.col("text"))).groupBy(key, "text").agg(F.count("*").alias("n"))

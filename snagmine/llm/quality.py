@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.llm.frames import bounded_sample, spread, stow, unstow, whole_text
+from snagmine.llm.frames import bounded_sample, document_key, spread, stow, text_key, unstow, whole_text
 from snagmine.llm.quality_signals import N_SIGNALS, TextClassifier, fit_text_classifier, text_signals
 from snagmine.llm.tasks import derive
 from snagmine.operators.lookup import lookup
@@ -42,17 +42,18 @@ def score_quality(
     threshold: float = 0.5,
     max_examples: int = 20_000,
 ) -> DataFrame:
-    """``(doc_id, text_score, host_rate, path_rate, score, keep)`` for each row of ``(doc_id, text)``.
+    """``(doc_id, text_key, text_score, host_rate, path_rate, score, keep)`` for each row of ``(doc_id, text)``.
 
     `labels` is ``(doc_id, quality)`` with 1 for good and 0 for bad. Null labels are ignored and repeated ones are
     averaged. The classifier is fitted to at most `max_examples` labelled texts; all rates cover every document.
-    ``score`` is the posterior chance of being good, and ``keep`` says that it is at least `threshold`.
+    ``score`` is the posterior chance of being good, and ``keep`` says that it is at least `threshold`. ``text_key``,
+    a hash of the text, tells apart the rows that share an id or have none.
 
     A null or blank text scores 0 and does not vote. A null `host` or `path` is a group like any other, and repeated
     rows vote each time. With no labels, every other text scores one half. Other columns are ignored.
     """
     site = [F.xxhash64(host).alias("host"), F.xxhash64(F.xxhash64(host), path).alias("path")]
-    texts = spread(documents.select("doc_id", *site, whole_text().cast("binary").alias("text")))
+    texts = spread(documents.select("doc_id", text_key(), *site, whole_text().cast("binary").alias("text")))
     described = derive(texts, "text", lambda batch: [[*map(text_signals, batch.to_pylist())]], "signals array<float>")
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     described = materialize(described.join(known, "doc_id", "left"))
@@ -66,13 +67,16 @@ def score_quality(
     )
     scored = _with_site_rates(weighed).withColumn("score", _updated(F.col("path_rate")))
     keep = (F.col("score") >= threshold).alias("keep")
-    return scored.select("doc_id", "text_score", "host_rate", "path_rate", "score", keep)
+    return scored.select("doc_id", "text_key", "text_score", "host_rate", "path_rate", "score", keep)
 
 
 def drop_low_quality(documents: DataFrame, scores: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that `scores` keeps. Rows with the same or no id stay if one is kept."""
-    kept = scores.where("keep").select("doc_id")
-    return unstow(stow(documents).join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi"), {})
+    """The documents, with all their columns, that their `scores` keep.
+
+    Different texts under the same or no id are judged each on its own. Rows equal in both stay if one is kept.
+    """
+    kept = scores.where("keep").select(F.struct("doc_id", "text_key").alias("key"))
+    return unstow(stow(documents, document_key()).join(kept, "key", "left_semi"), {})
 
 
 def prior_strength(groups: DataFrame, n_parents: int, rate: float) -> float:

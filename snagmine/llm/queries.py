@@ -91,7 +91,7 @@ def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance of being good, what its text and its site contribute, and whether to keep it."""
-    return quality_by_source(read_corpus_table(spark, tables_dir, "documents"), tables_dir)
+    return quality_by_source(read_corpus_table(spark, tables_dir, "documents"), tables_dir).drop("text_key")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import constant
 from snagmine.llm.components import connected_components, local_roots
-from snagmine.llm.frames import run_phase, spread, stow, unstow, whole_text
+from snagmine.llm.frames import document_key, run_phase, spread, stow, unstow, whole_text
 from snagmine.llm.tasks import derive, places_within, runs
 from snagmine.operators.lookup import lookup
 from snagmine.scratch import materialize
@@ -70,15 +70,16 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Of each group of `near_duplicate_groups`, the document with the smallest id, with all its columns.
 
-    Of rows that share that id, the one with the first text stays. Rows without an id count as one document, which
-    stays if it is in a group of its own.
+    Exactly one row of each group stays, also where ids are missing or shared. A missing id counts as the largest.
+    Ties go to the smaller hash of the text, and then to the row whose other columns come first as a string.
     """
-    groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
-    # As a struct, the id equals itself even if null, so the join and the grouping share one shuffle.
-    key = F.struct("doc_id").alias("key")
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    kept = stow(documents, key).join(firsts, "key", "left_semi")
-    return unstow(kept.groupBy("key").agg(F.min_by("row", F.struct("row.text")).alias("row")), {})
+    key = F.struct(F.isnull("doc_id").alias("lacks_id"), document_key()).alias("key")
+    keyed = documents.select(key.alias("doc_id"), "text")
+    groups = near_duplicate_groups(keyed, shingle_words=shingle_words, max_distance=max_distance)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    # Repeated rows collapse before the shuffle, which the grouping and the join then share.
+    first_row = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return unstow(stow(documents, key).groupBy("key").agg(first_row).join(firsts, "key", "left_semi"), {})
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:

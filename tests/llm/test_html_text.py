@@ -107,6 +107,13 @@ def test_a_table_with_odd_pages(spark, trained):
     assert_rows(html_text.extract_main_text(pages, trained), [(*row[:2], text) for row, text in zip(given_rows, texts)])
 
 
+@pytest.mark.parametrize("page_id", [None, 1])
+def test_the_number_of_labelled_pages_holds_under_one_id_or_none(spark, page_id):
+    given_rows = [(page_id, f"u{i}", f"<article><p>text {i}") for i in range(60)] * 3
+    labelled = rows(html_text.label_by_markup(local_table(spark, given_rows, PAGES), max_pages=12))
+    assert len(labelled) == len(set(labelled)) == 12
+
+
 def test_no_pages_teach_nothing_and_give_nothing(spark):
     pages = local_table(spark, [], PAGES)
     assert rows(html_text.extract_main_text(pages, html_text.fit_token_weights(html_text.label_by_markup(pages)))) == []

@@ -71,6 +71,12 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert rows(language.identify_languages(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize("doc_id", [None, 1])
+def test_all_languages_are_learned_under_one_id_or_none(spark, doc_id):
+    labelled = local_table(spark, [(doc_id, text, lang) for _, text, lang in draw(8, 800)], LABELLED)
+    assert set(language.fit_language_model(labelled, max_examples=10).languages) == {"aa", "bb", "cc"}
+
+
 def test_a_model_of_nothing_determines_nothing(spark):
     empty = language.fit_language_model(local_table(spark, [], LABELLED))
     assert rows(language.identify_languages(documents(spark, ["ta ko"]), empty)) == [(0, "und", 0.0, True)]

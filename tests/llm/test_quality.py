@@ -72,6 +72,18 @@ def test_odd_rows_without_usable_labels(spark):
     assert_rows(kept.select("doc_id", "keep"), [(3, "mine"), (3, "mine"), (None, "mine")])
 
 
+def test_a_rejected_text_goes_even_if_a_good_one_shares_its_id_or_lacks_one_too(spark):
+    rng = random.Random(14)
+    labelled = [(i, prose(rng, rng.randrange(30, 200)) if i % 3 else junk(rng), None) for i in range(150)]
+    good = [(doc_id, prose(rng, 100), None) for doc_id in (None, -1)]
+    bad = [(doc_id, text, None) for doc_id in (None, -1) for text in (junk(rng), None)]
+    pages = labelled + good + bad
+    scores = score(spark, pages, [(i, int(i % 3 > 0)) for i in range(150)])
+    with settings(spark, AS_IF_LARGE):
+        kept = quality.drop_low_quality(local_table(spark, pages, PAGES), scores)
+        assert_rows(kept, [page for page in labelled if page[0] % 3] + good)
+
+
 def test_repeated_labels_do_not_repeat_documents(spark):
     assert rows(score(spark, [(1, "word", None)], [(1, 1), (1, 1), (1, 0)]).select("doc_id", "keep")) == [(1, True)]
 

@@ -84,5 +84,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text", "row"), [(*given[row], "mine") for row in (1, 4, 6)])
 
 
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
+def test_unrelated_texts_all_stay_even_under_one_id_or_none(spark, session_settings):
+    rng = random.Random(2)
+    unrelated = [(doc_id, prose(rng, 40)) for doc_id in (None, None, None, 1, 1, 1)]
+    copies = [(None, unrelated[0][1]), (None, unrelated[3][1]), (4, unrelated[4][1]), *[unrelated[5]] * 30]
+    with settings(spark, session_settings):
+        frame = with_clashing_columns(documents(spark, unrelated + copies))
+        assert_rows(simhash.drop_near_duplicates(frame).select("doc_id", "text"), unrelated)
+
+
+def test_the_other_columns_decide_between_rows_of_the_same_id_and_text(spark):
+    given = [(1, "a b c", source) for source in "zxy"]
+    frame = local_table(spark, given, "doc_id bigint, text string, source string").repartition(3)
+    assert rows(simhash.drop_near_duplicates(frame)) == [(1, "a b c", "x")]
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows(simhash.drop_near_duplicates(documents(spark, []))) == []
