@@ -147,8 +147,14 @@ def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min
         F.bool_or(is_unlikely & (F.col("gap") <= ADJACENT)).alias("is_close"),
     )
     telling = materialize(pairs.where((F.col("is_repeated") | F.col("is_close")) & (F.col("disclosure") >= threshold)))
-    told = lookup(words, telling, "term").join(mentions, ["key", "entity"], "left_semi")
-    return told.groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
+
+    # A term is judged once per document. In a list that repeats it beside each address, every occurrence would
+    # otherwise be paired with every address.
+    held = words.select("key", "term").distinct()
+    told = lookup(held, telling, "term", frequencies=terms.withColumnRenamed("n_term", "count"))
+    present = told.join(mentions, ["key", "entity"], "left_semi")
+    highest = present.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    return words.join(highest, ["key", "term"]).select("key", "word", "disclosure")
 
 
 def _term_spans(risky: DataFrame, remove_at: float) -> DataFrame:

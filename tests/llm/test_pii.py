@@ -135,6 +135,13 @@ def test_very_long_runs_and_lists_take_no_quadratic_time(spark):
     assert rows(pii.sanitise(documents(spark, texts), spans_column=None)) == list(enumerate(masked))
 
 
+def test_a_term_repeated_beside_many_addresses_is_not_paired_with_each_every_time(spark):
+    others = ["plain words"] * 600
+    texts = ["\n".join(f"Subscriber u{i}@mail.example" for i in range(20_000)), *others]
+    masked = ["\n".join([" [EMAIL]"] * 20_000), *others]
+    assert rows(pii.sanitise(documents(spark, texts), spans_column=None)) == list(enumerate(masked))
+
+
 def test_odd_rows_and_other_columns_stay(spark):
     given = [(1, None), (2, ""), (3, "me a@b.example"), (3, "me a@b.example"), (None, "1.2.3.4"), (3, "just 3")]
     frame = with_clashing_columns(documents(spark, given))
