@@ -6,9 +6,12 @@ information content:
 
     disclosure(c, t) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-That is 1 for a term that occurs only with the entity. They occur together where they stand within some reach of each
-other, so a directory does not pair all its addresses with all its names. A term is then sanitised throughout every
-document that holds the entity, and a document without personal data is never changed.
+That is 1 for a term that occurs only with the entity. They occur together in every document that holds both, however
+far apart. A term is then sanitised throughout every document that holds the entity, and a document without personal
+data is never changed.
+
+Entities that are in the same documents have the same counts, and so do such terms. They are paired as groups, known by
+a 64-bit hash of their documents, so a directory does not pair all its addresses with all its names.
 """
 
 import math
@@ -29,6 +32,9 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # One meeting is evidence enough if the term is within this many characters of the entity, as a name is of its
 # address, and both are so rare that they would share a document by chance less often than this.
 ADJACENT, UNLIKELY = 30, 0.002
+# A document's groups are paired in blocks of this many by this many. It affects only how work is spread.
+BLOCK = 256
+GROUPS = ["entity_group", "term_group"]
 SPANS = "array<struct<start: int, end: int, kind: string, mask: string>>"
 
 
@@ -38,7 +44,6 @@ def sanitise(
     generalise_at: float = 0.9,
     remove_at: float = 1.0,
     min_texts: int = 2,
-    reach: int = 500,
     spans_column: str | None = "spans",
 ) -> DataFrame:
     """The documents with ``text`` sanitised, and in `spans_column` each replaced ``(start, end, kind, mask)``.
@@ -46,21 +51,21 @@ def sanitise(
     An entity becomes a mask such as ``[EMAIL]``. A term that discloses at least `generalise_at` of one of the
     document's entities becomes its class (``[NAME]``, ``[WORD]``, ``[NUMBER]`` or ``[CODE]``), and from `remove_at`
     on it is removed. Since every rare word meets something once, the two must have met in `min_texts` different
-    texts, at most `reach` characters apart, or else side by side. Spans count code points of the original text, and
-    are listed by kind, entities first, and then by start.
+    texts, at any distance, or else side by side. Spans count code points of the original text, and are listed by
+    kind, entities first, and then by start.
 
     Null and empty texts stay as they are, with no spans. Repeated rows count as documents but as one text, and a
     null id is an id like any other. All rows and columns stay, except one that `spans_column` replaces.
     """
-    if not 0 < generalise_at <= remove_at or min(min_texts, reach) < 1:
-        raise ValueError("Needs 0 < generalise_at <= remove_at, and positive min_texts and reach")
+    if not 0 < generalise_at <= remove_at or min_texts < 1:
+        raise ValueError("Needs 0 < generalise_at <= remove_at, and a positive min_texts")
     key = document_key()
 
     def find_spans() -> DataFrame:
         suspects = documents.where(may_hold_entities(F.col("text"))).groupBy(key, "text").agg(F.count("*").alias("n"))
         searched = suspects.withColumn("entities", once(entity_spans(F.col("text"))))
         exposed = materialize(searched.where(F.size("entities") > 0))
-        risky = _risky_words(documents, exposed, generalise_at, min_texts, reach)
+        risky = _risky_words(documents, exposed, generalise_at, min_texts)
         masked = F.transform("entities", lambda span: _span(span, span["kind"], _bracketed(F.upper(span["kind"]))))
         joined = exposed.join(_term_spans(risky, remove_at), "key", "left")
         return joined.select("key", F.concat(masked, F.coalesce("terms", _no_spans())).alias("spans"))
@@ -93,43 +98,82 @@ def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_documents: i
     return 1 - F.try_divide(F.log(n_term / n_both), F.log(n_documents / n_entity))
 
 
+def _holders_hash() -> Column:
+    """Aggregate rows that each have another ``key`` into a hash of the set of those keys."""
+    return F.bit_xor(F.xxhash64("key"))
+
+
 def _mentions(exposed: DataFrame) -> DataFrame:
-    """``(key, entity, start, end, n_entity)`` for each mention, with the number of documents that hold the entity."""
-    holders = exposed.select("n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    counts = materialize(holders.groupBy("entity").agg(F.sum("n").alias("n_entity")))
-    return lookup(exposed.select("key", F.inline("entities")).drop("kind"), counts, "entity")
+    """``(key, entity, start, end, n_entity, entity_group)`` for each mention. ``n_entity`` counts documents."""
+    holders = exposed.select("key", "n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+    counts = holders.groupBy("entity").agg(F.sum("n").alias("n_entity"), _holders_hash().alias("entity_group"))
+    return lookup(exposed.select("key", F.inline("entities")).drop("kind"), materialize(counts), "entity")
+
+
+def _blanked() -> Column:
+    return rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
 
 
 def _words(exposed: DataFrame) -> DataFrame:
     """``(key, n, word, term)`` for each word outside the entities: its span, and its text in lower case."""
-    blanked = rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
-    words = exposed.select("key", "n", F.explode(let(blanked, lambda text: matches(text, TERM))).alias("word"))
+    words = exposed.select("key", "n", F.explode(let(_blanked(), lambda text: matches(text, TERM))).alias("word"))
     return words.withColumn("term", F.lower("word.value"))
 
 
 def _concentrated_terms(documents: DataFrame, exposed: DataFrame, slack: float) -> DataFrame:
-    """``(term, n_term)`` for the terms that are in at most `slack` times more documents than `exposed` ones."""
+    """``(term, n_term, term_group)`` for the terms in at most `slack` times more documents than `exposed` ones."""
     each_term = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
     everywhere = spread(documents.select("text")).select(each_term).groupBy("term").agg(F.count("*").alias("n_term"))
-    nearby = exposed.select("n", each_term).groupBy("term").agg(F.sum("n").alias("n_nearby"))
-    return everywhere.join(nearby, "term").where(F.col("n_term") <= F.col("n_nearby") * slack).drop("n_nearby")
+    outside = F.transform(F.regexp_extract_all(_blanked(), F.lit(TERM), 0), lambda word: F.lower(word))
+    held = exposed.select("key", "n", F.explode(F.array_distinct(outside)).alias("term"))
+    nearby = held.groupBy("term").agg(F.sum("n").alias("n_nearby"), _holders_hash().alias("holders"))
+    concentrated = everywhere.join(nearby, "term").where(F.col("n_term") <= F.col("n_nearby") * slack)
+    return concentrated.select("term", "n_term", F.xxhash64("holders", "n_term").alias("term_group"))
+
+
+def _meetings(words: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per document, each group of entities with each group of terms. All tasks share the pairs of a long list."""
+
+    def in_blocks(frame: DataFrame, name: str, *fields: str) -> DataFrame:
+        gathered = frame.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("all"))
+        starts = F.sequence(F.lit(1), F.size("all"), F.lit(BLOCK))
+        return gathered.select("key", F.explode(F.transform(starts, lambda i: F.slice("all", i, BLOCK))).alias(name))
 
+    entities = in_blocks(mentions, "entities", "entity_group", "n_entity")
+    tiles = in_blocks(words, "terms", "term_group", "n_term", "n").join(entities, "key")
+    dealt = tiles.repartition(words.sparkSession.sparkContext.defaultParallelism)
+    return dealt.select("key", "terms", F.inline("entities")).select("*", F.inline("terms")).drop("terms")
 
-def _meetings(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Per document, the entities and terms within `reach` of each other, and their least ``gap``."""
 
-    def stretch(place: Column) -> Column:
-        return F.floor(place / reach)
+def _neighbours(words: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The words and mentions that are at most `ADJACENT` characters apart."""
 
-    first, last = F.col("start") - reach, F.col("end") + reach
-    around = mentions.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(last))))
-    close = words.withColumn("stretch", stretch(F.col("word.start"))).join(around, ["key", "stretch"])
-    met = close.where(F.col("word.start").between(first, last))
-    gap = F.greatest(F.col("start") - F.col("word.end"), F.col("word.start") - F.col("end"))
-    return met.groupBy("key", "n", "entity", "n_entity", "term", "n_term").agg(F.min(gap).alias("gap"))
+    def stretches(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / ADJACENT), F.floor(last / ADJACENT)))
 
+    first, last = F.col("start") - ADJACENT, F.col("end") + ADJACENT
+    around = mentions.withColumn("stretch", stretches(first, last))
+    placed = words.withColumn("stretch", stretches(F.col("word.start"), F.col("word.end")))
+    return placed.join(around, ["key", "stretch"]).where((F.col("word.end") >= first) & (F.col("word.start") <= last))
 
-def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int, reach: int) -> DataFrame:
+
+def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, threshold: float, min_texts: int) -> DataFrame:
+    """``(entity_group, term_group, term, disclosure)`` from `threshold` on. A null term stands for its whole group."""
+    n_term, n_entity = F.col("n_term"), F.col("n_entity")
+    # A term cannot meet an entity in more documents than hold the entity, which is a second exact bound.
+    possible = _meetings(words, mentions).where(_disclosure(n_entity, n_term, n_entity, n_documents) >= threshold)
+    pairs = possible.groupBy(*GROUPS).agg(
+        _disclosure(F.sum("n"), F.max(n_term), F.max(n_entity), n_documents).alias("disclosure"),
+        (F.count_distinct("key.text_key") >= min_texts).alias("is_repeated"),
+    )
+    is_unlikely = n_term <= UNLIKELY * n_documents / n_entity
+    close = _neighbours(words, mentions).where(is_unlikely).select(*GROUPS, "term").distinct()
+    judged = pairs.join(close.withColumn("is_repeated", F.lit(False)), [*GROUPS, "is_repeated"], "left")
+    has_evidence = F.col("is_repeated") | F.col("term").isNotNull()
+    return judged.where(has_evidence & (F.col("disclosure") >= threshold)).drop("is_repeated")
+
+
+def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int) -> DataFrame:
     """``(key, word, disclosure)``: the words that disclose at least `threshold` of an entity of their document."""
     n_documents = documents.count()
     mentions = materialize(_mentions(exposed))
@@ -139,22 +183,19 @@ def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min
     slack = math.pow(n_documents, 1 - min(threshold, 1)) * (1 + 1e-9)
     terms = materialize(_concentrated_terms(documents, exposed, slack))
     words = materialize(lookup(materialize(_words(exposed)), terms, "term"))
-
-    is_unlikely = F.col("n_term") <= UNLIKELY * n_documents / F.col("n_entity")
-    pairs = _meetings(words, mentions, reach).groupBy("entity", "term").agg(
-        _disclosure(F.sum("n"), F.max("n_term"), F.max("n_entity"), n_documents).alias("disclosure"),
-        (F.count_distinct("key.text_key") >= min_texts).alias("is_repeated"),
-        F.bool_or(is_unlikely & (F.col("gap") <= ADJACENT)).alias("is_close"),
-    )
-    telling = materialize(pairs.where((F.col("is_repeated") | F.col("is_close")) & (F.col("disclosure") >= threshold)))
+    telling = materialize(_telling(words, mentions, n_documents, threshold, min_texts))
 
     # A term is judged once per document. In a list that repeats it beside each address, every occurrence would
     # otherwise be paired with every address.
-    held = words.select("key", "term").distinct()
-    told = lookup(held, telling, "term", frequencies=terms.withColumnRenamed("n_term", "count"))
-    present = told.join(mentions, ["key", "entity"], "left_semi")
-    highest = present.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
-    return words.join(highest, ["key", "term"]).select("key", "word", "disclosure")
+    held = words.select("key", "term_group").distinct()
+    told = lookup(held, telling, "term_group", frequencies=held.groupBy("term_group").count())
+    present = told.join(mentions, ["key", "entity_group"], "left_semi")
+    highest = materialize(present.groupBy("key", "term_group", "term").agg(F.max("disclosure").alias("disclosure")))
+    by_group = highest.where(F.isnull("term")).select("key", "term_group", F.col("disclosure").alias("of_group"))
+    by_term = highest.where(F.isnotnull("term")).select("key", "term", F.col("disclosure").alias("of_term"))
+    judged = words.join(by_group, ["key", "term_group"], "left").join(by_term, ["key", "term"], "left")
+    disclosure = F.greatest("of_group", "of_term")
+    return judged.where(disclosure.isNotNull()).select("key", "word", disclosure.alias("disclosure"))
 
 
 def _term_spans(risky: DataFrame, remove_at: float) -> DataFrame:

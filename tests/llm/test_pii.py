@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from snagmine.llm import pii
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -76,11 +76,22 @@ def test_terms_that_give_an_entity_away_go_only_where_the_entity_is(spark):
     assert found_spans(sanitised)[0] == spans
 
 
-def test_terms_meet_an_entity_only_within_reach_but_go_wherever_it_is(spark):
-    gap = " the" * 30
+def test_terms_meet_an_entity_at_any_distance(spark):
+    gap = " the" * 3000
     texts = [f"near a@b.example{gap} far", f"a@b.example near{gap} far", f"near{gap} a@b.example", *["the"] * 500]
-    expected = [f"[WORD] [EMAIL]{gap} far", f"[EMAIL] [WORD]{gap} far", f"[WORD]{gap} [EMAIL]", *texts[3:]]
-    assert_rows(pii.sanitise(documents(spark, texts), reach=50, spans_column=None), enumerate(expected))
+    expected = [f" [EMAIL]{gap} ", f"[EMAIL] {gap} ", f"{gap} [EMAIL]", *texts[3:]]
+    assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(expected))
+
+
+def test_overlapping_lists_of_several_blocks_lose_the_names_that_recur(spark):
+    rng = random.Random(17)
+    lists = [rng.sample(range(700), 350) for _ in range(11)]
+    lists[0].append(700)
+    gap = " the" * 200
+    texts = [" ".join([*(f"n{i}x" for i in own), gap, *(f"u{i}@mail.example" for i in own)]) for own in lists]
+    n_lists = Counter(i for own in lists for i in own)
+    masked = [" ".join([*(f"n{i}x" * (n_lists[i] < 2) for i in own), gap, *["[EMAIL]"] * len(own)]) for own in lists]
+    assert_rows(pii.sanitise(documents(spark, [*texts, "the"]), spans_column=None), enumerate([*masked, "the"]))
 
 
 def test_in_a_large_corpus_a_unique_name_beside_its_address_goes_at_once(spark):
