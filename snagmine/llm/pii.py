@@ -30,8 +30,8 @@ ENTITY_KINDS = tuple(PATTERNS)
 GENERALISED, REMOVED = "generalised", "removed"
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # One meeting is evidence enough if the term is within this many characters of the entity, as a name is of its
-# address, and both are so rare that they would share a document by chance less often than this.
-ADJACENT, UNLIKELY = 30, 0.002
+# address. That holds in a corpus of any size and with any number of copies; the disclosure rules out common words.
+ADJACENT = 30
 # A document's groups are paired in blocks of this many by this many. It affects only how work is spread.
 BLOCK = 256
 GROUPS = ["entity_group", "term_group"]
@@ -166,8 +166,7 @@ def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, threshold:
         _disclosure(F.sum("n"), F.max(n_term), F.max(n_entity), n_documents).alias("disclosure"),
         (F.count_distinct("key.text_key") >= min_texts).alias("is_repeated"),
     )
-    is_unlikely = n_term <= UNLIKELY * n_documents / n_entity
-    close = _neighbours(words, mentions).where(is_unlikely).select(*GROUPS, "term").distinct()
+    close = _neighbours(words, mentions).select(*GROUPS, "term").distinct()
     judged = pairs.join(close.withColumn("is_repeated", F.lit(False)), [*GROUPS, "is_repeated"], "left")
     has_evidence = F.col("is_repeated") | F.col("term").isNotNull()
     return judged.where(has_evidence & (F.col("disclosure") >= threshold)).drop("is_repeated")

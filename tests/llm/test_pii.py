@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from snagmine.llm import pii
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows, assert_scalable_plan, physical_plan, rows, settings
@@ -53,7 +55,9 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 def test_overlapping_entities_leave_nothing_behind(spark):
     texts = ["🙂 10.0.0.1@mail.example,\ufeffé", "a@b.example\ufeff +1 20.30.40.50 9 x", "4111-1111-1111-1111"]
     masked = ["🙂 [IP][EMAIL],\ufeffé", "[EMAIL]\ufeff [PHONE] x", "[CARD]"]
-    assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(masked))
+    assert_rows(pii.sanitise(documents(spark, [*texts, "é x"]), spans_column=None), enumerate([*masked, "é x"]))
+    without_unique_words = [text.rstrip("éx") for text in masked]
+    assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(without_unique_words))
 
 
 def test_terms_that_give_an_entity_away_go_only_where_the_entity_is(spark):
@@ -65,14 +69,15 @@ def test_terms_that_give_an_entity_away_go_only_where_the_entity_is(spark):
         *(f"the flat in town {'x' * n}" for n in range(300)),
     ]
     expected = [
-        "Ask  at [EMAIL] in [NAME], flat [CODE], about the tea",
-        "the flat [CODE] of  is in [NAME]: [EMAIL]",
+        "   [EMAIL] in [NAME], flat [CODE],  the tea",
+        "the flat [CODE] of   in [NAME]: [EMAIL]",
         texts[2],
-        "the hapax of [EMAIL]",
+        "the  of [EMAIL]",
     ]
     sanitised = pii.sanitise(documents(spark, texts))
     assert_rows(sanitised.drop("spans"), enumerate(expected + texts[4:]))
-    spans = [(15, 35, "email"), (39, 45, "generalised"), (52, 55, "generalised"), (4, 11, "removed")]
+    spans = [(15, 35, "email"), (39, 45, "generalised"), (52, 55, "generalised")]
+    spans += [(0, 3, "removed"), (4, 11, "removed"), (12, 14, "removed"), (57, 62, "removed")]
     assert found_spans(sanitised)[0] == spans
 
 
@@ -94,10 +99,12 @@ def test_overlapping_lists_of_several_blocks_lose_the_names_that_recur(spark):
     assert_rows(pii.sanitise(documents(spark, [*texts, "the"]), spans_column=None), enumerate([*masked, "the"]))
 
 
-def test_in_a_large_corpus_a_unique_name_beside_its_address_goes_at_once(spark):
+@pytest.mark.parametrize("n_copies, n_others", [(1, 600), (2, 600), (1000, 600), (1, 3)])
+def test_a_unique_name_beside_its_address_goes_at_once_whatever_the_size_and_copies(spark, n_copies, n_others):
     rest = " and the tea" * 5 + " hapax"
-    texts = [f"ask Zebulon at z@mail.example{rest}", *["ask at and the tea"] * 600]
-    expected = [f"ask  at [EMAIL]{rest}", *texts[1:]]
+    others = ["ask at and the tea"] * n_others
+    texts = [f"ask Zebulon at z@mail.example{rest}"] * n_copies + others
+    expected = [f"ask  at [EMAIL]{rest}"] * n_copies + others
     assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(expected))
 
 
@@ -117,11 +124,20 @@ def test_disclosure_equals_a_plain_count(spark):
         for item in [*re.findall(r"\w+", own), *re.findall(r"\S+@\S+", own)]:
             holders[item].add(i)
 
+    side_by_side = {
+        (mail[0], word[0])
+        for own in texts
+        for mail in re.finditer(r"\S+@\S+", own)
+        for word in re.finditer(r"\S+", own)
+        if max(mail.start() - word.end(), word.start() - mail.end()) <= 30
+    }
+
     def kind_of(term: str, own: str) -> str | None:
         shares = [
             1 - math.log(len(holders[term]) / len(both)) / math.log(len(texts) / len(holders[mail]))
             for mail in re.findall(r"\S+@\S+", own)
-            if len({texts[i] for i in holders[mail] & holders[term]}) >= 2 and (both := holders[mail] & holders[term])
+            if (both := holders[mail] & holders[term])
+            if len({texts[i] for i in both}) >= 2 or (mail, term) in side_by_side
         ]
         return "removed" if max(shares, default=0) >= 0.95 else "generalised" if max(shares, default=0) >= 0.6 else None
 
@@ -158,7 +174,7 @@ def test_odd_rows_and_other_columns_stay(spark):
     frame = with_clashing_columns(documents(spark, given))
     sanitised = pii.sanitise(frame)
     assert sanitised.columns == [*frame.columns, "spans"]
-    masked = [None, "", "me [EMAIL]", "me [EMAIL]", "[IP]", "just 3"]
+    masked = [None, "", " [EMAIL]", " [EMAIL]", "[IP]", "just 3"]
     assert_rows(sanitised.select("doc_id", "text", "key"), [(row[0], text, "mine") for row, text in zip(given, masked)])
 
 
