@@ -1,13 +1,13 @@
 """Turn a web page into the sequence of tags and text blocks that the extractor scores.
 
 Each token carries a feature: its kind, its zone, whether it belongs to a list of links, and its element's name. The
-zone says where it lies relative to the element that the page declares as its article or, failing that, to the one
+zone says where it lies relative to the elements that the page declares as its article or, failing that, to the one
 that holds the most prose. Furniture such as menus, adverts and comments shrinks to a single tag.
 """
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -62,6 +62,7 @@ class Element:
     classes: str = ""
     is_furniture: bool = False
     claim: int = 0
+    article_names: tuple[frozenset[str], ...] = ()
     is_link: bool = False
     has_title: bool = False
     size: int = 0
@@ -153,10 +154,14 @@ def _element(name: str, parent: Element, attributes: str) -> Element:
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
         element.classes, role = values.get("class", ""), values.get("role")
         # The id of a heading or paragraph is an anchor made of its text, and says nothing about its function.
-        words = _naming_words(element.classes if name in TEXT_BLOCKS else f"{element.classes} {values.get('id', '')}")
+        labels = element.classes if name in TEXT_BLOCKS else f"{element.classes} {values.get('id', '')}"
+        labels += " articleBody" if values.get("itemprop") == "articleBody" else ""
+        words = _naming_words(labels)
         element.is_furniture |= bool(words & FURNITURE_WORDS) or role in FURNITURE_ROLES or _is_hidden(values)
-        is_suggested = bool(words & ARTICLE_WORDS) or values.get("itemprop") == "articleBody"
-        element.claim = max(element.claim, BY_WORD * is_suggested, AS_MAIN * (role == "main"))
+        if words & ARTICLE_WORDS:
+            named = map(_naming_words, labels.split())
+            element.article_names = tuple(dict.fromkeys(frozenset(own) for own in named if own & ARTICLE_WORDS))
+        element.claim = max(element.claim, BY_WORD * bool(element.article_names), AS_MAIN * (role == "main"))
     return element
 
 
@@ -227,6 +232,30 @@ def _holder(block: Block) -> Element:
     return holder
 
 
+def _article_parts(elements: list[Element]) -> set[Element]:
+    """The like siblings with the best claim to be the article, and those between them, such as headings."""
+    alike = defaultdict(list)
+    for element in elements:
+        if element.claim > AS_MAIN and not element.is_furniture:
+            # An article element with a title, or with no name to share, is a text of its own beside any teasers.
+            is_whole = element.claim == BY_NAME and (element.has_title or not element.article_names)
+            for likeness in [element] if is_whole else element.article_names:
+                alike[element.parent, element.claim, likeness].append(element)
+
+    def strength(parts: list[Element]) -> tuple[int, bool, int]:
+        return parts[0].claim, any(part.has_title for part in parts), sum(part.prose for part in parts)
+
+    def is_credible(parts: list[Element]) -> bool:
+        claim, has_title, prose = strength(parts)
+        return 10 * prose >= elements[0].prose or (claim == BY_NAME and has_title)
+
+    parts = max(filter(is_credible, alike.values()), key=strength, default=None)
+    if parts is None:
+        return set()
+    run = elements[elements.index(parts[0]) : elements.index(parts[-1]) + 1]
+    return {element for element in run if element.parent is parts[0].parent}
+
+
 def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
     """Mark the core, and the declared article if there is one that holds the title or a fair share of the prose."""
     prose = [block for block in blocks if not block.is_links]
@@ -236,13 +265,11 @@ def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
         element.parent.prose += element.prose
 
     core = _core(prose) if prose else elements[0]
-    claimants = (element for element in elements if element.claim > AS_MAIN and not element.is_furniture)
-    credible = (e for e in claimants if 10 * e.prose >= elements[0].prose or (e.claim == BY_NAME and e.has_title))
-    article = max(credible, key=lambda element: (element.claim, element.has_title, element.prose), default=None)
+    article = _article_parts(elements)
     elements[0].in_core = core is elements[0]
     for element in elements[1:]:
         is_like_core = element.parent is core.parent and (element.name, element.classes) == (core.name, core.classes)
         is_part = element is core or (is_like_core and bool(core.classes or core.name == "section"))
         element.in_core = element.parent.in_core or is_part or element.name == "h1"
-        element.in_article = element.parent.in_article or element is article
-    return article is not None
+        element.in_article = element.parent.in_article or element in article
+    return bool(article)

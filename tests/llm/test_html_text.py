@@ -62,6 +62,23 @@ def test_held_out_pages_give_exactly_their_article(trained, layout):
         assert main_text(source, trained) == main_text(source, UNTRAINED) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<p class='story-text lead'>{}<p class=story-text>{}<p class=story-text>{}</p>",
+        "<p class=story-text>{}<h2>{}</h2><p class=story-text>{}</p>",
+        "<div class=article-body><p>{}<p>{}</div><div class=ad>Buy now</div><div class=article-body><p>{}</div>",
+        "<div itemprop=articleBody>{}</div><div itemprop=articleBody><p>{}<p>{}</div><div id=post-date>Today</div>",
+        "<article class=post><h1>{}</h1><p>{}<p>{}</article><article class=post><p>A teaser</article>",
+    ],
+)
+def test_an_article_in_like_siblings_comes_out_whole_and_alone(trained, layout):
+    rng = random.Random(18)
+    blocks = [prose(rng, n_words) for n_words in (40, 5, 25)]
+    source = f"<body><div>{MENU}</div><div>{layout.format(*blocks)}<p>All rights reserved</div></body>"
+    assert main_text(source, trained) == main_text(source, UNTRAINED) == "\n\n".join(blocks)
+
+
 def test_labels_teach_what_the_markup_does_not_say(spark):
     source = "<article><p>First part.</p><p>Second part.</p><address>Written by the desk</address></article>"
     labelled = local_table(spark, [(source, "First part.\n\nSecond part.")] * 200, "html string, text string")
