@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def ascii_lower(word: Column) -> Column:
+    """A word with A to Z in lower case, and every other letter as it is."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+
+
 def text_key() -> Column:
     """A 64-bit hash of ``text``."""
     return F.xxhash64("text").alias("text_key")

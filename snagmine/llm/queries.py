@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.llm import bpe, graph_search, html_text, language, line_templates, packing, pii, pivot_search, simhash
+from snagmine.llm.decontamination import measure_contamination
+from snagmine.llm.phrase_index import build_phrase_index
 from snagmine.llm.quality import score_quality
 from snagmine.sources.tables import table_path
 
@@ -18,7 +20,7 @@ N_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``embeddings`` or ``pages``."""
+    """Scan ``documents``, ``labels``, ``embeddings``, ``pages``, ``benchmark`` or ``conversations``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -101,6 +103,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in a ten-word passage of the benchmark, with a digest of those items."""
+    index = build_phrase_index(read_corpus_table(spark, tables_dir, "documents"))
+    return measure_contamination(index, read_corpus_table(spark, tables_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+    )
+
+
 def quality_by_source(documents: DataFrame, tables_dir: str) -> DataFrame:
     """Score documents that have no URL: the source stands for the host, and its language editions for the paths."""
     labels = read_corpus_table(documents.sparkSession, tables_dir, "labels")
