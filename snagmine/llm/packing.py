@@ -1,10 +1,12 @@
 """Pack tokenized documents into training sequences with little padding.
 
-Only a histogram of piece lengths leaves the executors. A cutting-stock plan for it says which lengths share a
-sequence, and each piece then finds its sequence from its rank among the pieces of its length.
+Each text is tokenized once and its ids are stored. Only a histogram of lengths leaves the executors. It decides how
+short the pieces must be cut, and a cutting-stock plan for it says which lengths share a sequence. Each piece then finds
+its sequence from its rank among the pieces of its length.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,12 @@ from snagmine.llm.cutting_stock import Plan, plan_sequences
 from snagmine.llm.frames import spread, whole_text
 from snagmine.llm.tasks import binary_array, derive, list_array, places_within, share
 from snagmine.operators.numbering import number_rows
-from snagmine.scratch import Relay, local_table
+from snagmine.scratch import local_table, materialize
 
 ID_TYPE = np.dtype("<u4")
 # The plan rounds lengths up to this many binary digits: 384 sizes for 2,048 tokens, at about 0.4% of padding.
 SIZE_DIGITS = 7
+PIECE_KEY = ["stored_id", "start"]
 SLOTS = "size int, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint"
 
 
@@ -71,18 +74,31 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    cut = cut_documents(documents, tokenizer, separator_id, capacity)
+    stored = materialize(cut.withColumn("stored_id", F.monotonically_increasing_id()))
+    longest, sizes, plan = choose_cut(dict(stored.groupBy("length").count().collect()), capacity, max_gaps)
+
+    pieces = _cut_again(stored, longest)
     size = constant([_planned_size(length, capacity) for length in range(capacity + 1)], "array<int>")[F.col("length")]
-    longest, attempts = capacity, Relay()
+    placed = _place(pieces.select(*PIECE_KEY, "doc_id", "length", size.alias("size")), _slots(sizes, plan))
+    loaded = pieces.select("stored_id", "doc_id", "start", "length", "doc_tokens", *payload)
+    return loaded.join(placed, PIECE_KEY).select(*loaded.columns[1:], "sequence_id", "offset")
+
+
+def choose_cut(histogram: Mapping[int, int], capacity: int, max_gaps: float) -> tuple[int, np.ndarray, Plan]:
+    """The longest piece, halved from `capacity` until the lengths fit together, with the sizes and plan that it gives."""
+    longest = capacity
     while True:
-        cut = cut_documents(documents, tokenizer, separator_id, longest)
-        piece_id = F.monotonically_increasing_id().alias("piece_id")
-        pieces = attempts.store(cut.select(piece_id, "doc_id", "start", "length", "doc_tokens", *payload))
-        sized = pieces.select("piece_id", "doc_id", "start", "length", size.alias("size"))
-        sizes, demand = np.array(sorted(sized.groupBy("size").count().collect()), np.int64).reshape(-1, 2).T
+        counts = Counter()
+        for length, n in histogram.items():
+            n_whole, rest = divmod(length, longest)
+            counts[_planned_size(longest, capacity)] += n * n_whole
+            counts[_planned_size(rest, capacity)] += n * (rest > 0)
+        sizes, demand = np.array(sorted((+counts).items()), np.int64).reshape(-1, 2).T
         plan = plan_sequences(sizes, demand, capacity)
         all_but_last = sum(count for _, count in plan) - 1
         if longest == 1 or sizes @ demand >= (1 - max_gaps) * all_but_last * capacity:
-            return pieces.join(_place(sized, _slots(sizes, plan)), "piece_id").drop("piece_id")
+            return longest, sizes, plan
         longest //= 2
 
 
@@ -90,7 +106,7 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
     """``(sequence_id, n_tokens, offsets, ids)`` from the pieces of `pack_documents`.
 
     ``offsets`` marks where the pieces start, for attention masks. ``ids`` is padded to `capacity`, unless the
-    number of tokens is a power of two.
+    number of tokens is a power of two. No pieces give no sequences.
     """
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -101,6 +117,18 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def _cut_again(pieces: DataFrame, longest: int) -> DataFrame:
+    skipped, width = F.col("skipped"), ID_TYPE.itemsize
+    parts = pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(longest))))
+    return parts.withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": F.least(F.col("length") - skipped, F.lit(longest)),
+            "ids": F.substring("ids", skipped * width + 1, longest * width),
+        }
+    )
+
+
 def _planned_size(length: int, capacity: int) -> int:
     step = 1 << max(0, length.bit_length() - SIZE_DIGITS)
     return min(capacity, -(-length // step) * step)
@@ -119,11 +147,11 @@ def _slots(sizes: np.ndarray, plan: Plan) -> list[tuple]:
 
 
 def _place(sized: DataFrame, slots: list[tuple]) -> DataFrame:
-    ranked = number_rows(sized, ["doc_id", "start", "piece_id"], "rank", within="size", data_type="bigint")
+    ranked = number_rows(sized, ["doc_id", "start", "stored_id"], "rank", within="size", data_type="bigint")
     placed = (
         ranked.join(F.broadcast(local_table(sized.sparkSession, slots, SLOTS)), "size")
         .where(F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    return placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
+    return placed.select(*PIECE_KEY, "sequence_id", (filled - F.col("length")).alias("offset"))

@@ -2,7 +2,9 @@
 
 import random
 from collections import defaultdict
+from functools import cache
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -47,6 +49,23 @@ def test_a_plan_holds_exactly_the_histogram(seed):
     assert (sum(pattern * count for pattern, count in plan) == demand).all()
 
 
+def test_plans_are_within_one_sequence_of_the_exhaustive_optimum_and_mostly_reach_it():
+    def excess(seed: int) -> int:
+        rng = np.random.default_rng(seed)
+        sizes = np.unique(rng.integers(3, 24, 4))
+        demand = rng.integers(1, 6, len(sizes))
+        patterns = np.array([counts for counts in product(*map(range, demand + 1)) if 0 < sizes @ counts <= 32])
+
+        @cache
+        def fewest(left: tuple) -> int:
+            return 1 + min(fewest(tuple(rest)) for rest in left - patterns if rest.min() >= 0) if any(left) else 0
+
+        return sum(count for _, count in cutting_stock.plan_sequences(sizes, demand, 32)) - fewest(tuple(demand))
+
+    excesses = [*map(excess, range(60))]
+    assert set(excesses) <= {0, 1} and sum(excesses) <= 3
+
+
 def test_every_id_is_in_one_place_of_one_sequence(spark, tokenizer, library_tokenizer):
     rng = random.Random(4)
     texts = [None, "", " a" * 255, " a" * 256, prose(rng, 20_000), *(prose(rng, rng.randrange(90)) for _ in range(400))]
@@ -73,6 +92,22 @@ def test_lengths_that_do_not_fit_together_are_cut_smaller(spark, tokenizer):
     assert rows(pieces.groupBy("sequence_id").sum("length")) == [(sequence, 64) for sequence in range(33)]
 
 
+def test_texts_of_one_awkward_length_are_tokenized_once_and_cut_from_the_stored_ids(spark, tokenizer, library_tokenizer):
+    rng = random.Random(28)
+    texts = ["".join(rng.choices([" a", " the", " of"], k=229)) for _ in range(300)]
+    with patch.object(packing, "cut_documents", wraps=packing.cut_documents) as tokenize:
+        pieces = materialize(packing.pack_documents(documents(spark, texts), tokenizer, separator_id=SEPARATOR))
+    assert tokenize.call_count == 1
+
+    rebuilt = defaultdict(list)
+    for doc_id, start, length, _, ids, *_ in rows(pieces):
+        assert (start, length) == (len(rebuilt[doc_id]), len(as_ids(ids)))
+        rebuilt[doc_id] += as_ids(ids)
+    encodings = library_tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert rebuilt == {doc_id: [*encoding.ids, SEPARATOR] for doc_id, encoding in enumerate(encodings)}
+    assert 300 * 230 >= 0.98 * 2048 * (pieces.select("sequence_id").distinct().count() - 1)
+
+
 def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark, tokenizer):
     frame = documents(spark, [(1, " a b"), (1, " a b"), (None, " a b")])
     pieces = packing.pack_documents(frame, tokenizer, separator_id=SEPARATOR)
@@ -80,4 +115,5 @@ def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark, tokenizer):
 
 
 def test_no_documents_give_no_pieces(spark, tokenizer):
-    assert rows(packing.pack_documents(documents(spark, []), tokenizer, separator_id=SEPARATOR)) == []
+    pieces = packing.pack_documents(documents(spark, []), tokenizer, separator_id=SEPARATOR)
+    assert rows(pieces) == rows(packing.assemble_sequences(pieces, pad_id=0)) == []
