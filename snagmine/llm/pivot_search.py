@@ -5,13 +5,16 @@ difference between those and a query's own is a lower bound on their distance, a
 product. Candidates are scored in the order of that bound until none of the rest can reach the k-th best score.
 
 How much this saves depends on the data: nearly all scoring on clustered vectors, none on isotropic noise.
+Vectors so long that their products could overflow stay out of the table, and are scored in unbounded integers.
 """
 
+import sys
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.llm.vectors import QUERY_BLOCK, as_matrices, count_parts, deal, is_finite, one_per_id, search_shards
@@ -19,6 +22,8 @@ from snagmine.scratch import materialize
 
 # Up to this squared length, every inner product fits a 64-bit integer.
 MAX_SQUARED_LENGTH = 9e18
+# From here on, every double is a whole number.
+WHOLE_FROM = 2.0**52
 # Distances are stored, and bounds are ordered, as 16-bit steps. Both round so that no answer is ever cut off.
 N_STEPS = 2**15 - 1
 ROUNDING = 1e-9
@@ -72,15 +77,19 @@ def score_in_bound_order(
 
 
 def quantize(vectors: DataFrame, scale: float) -> DataFrame:
-    """``(vec_id, embedding)`` with each component as ``floor(scale * x)``; other columns are ignored.
+    """``(vec_id, embedding)`` with each component as ``floor(scale * x)``, a whole number held in a double.
 
-    A vector is left out if it is null, holds a null or non-finite component, or is so long that its scores could
-    overflow 64 bits.
+    A vector is left out only if it is null or holds a null or non-finite component. A component that the scale takes
+    beyond the largest double becomes that. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = vectors.where(is_finite(F.col("embedding")) & (squared_length <= MAX_SQUARED_LENGTH))
-    return usable.select("vec_id", F.transform(scaled, lambda component: F.floor(component)).alias("embedding"))
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        bounded = F.signum(scaled) * F.least(F.abs(scaled), F.lit(sys.float_info.max))
+        return F.when(F.abs(scaled) < WHOLE_FROM, F.floor(scaled).cast("double")).otherwise(bounded)
+
+    usable = vectors.where(is_finite(F.col("embedding")))
+    return usable.select("vec_id", F.transform("embedding", lambda component: whole(component)).alias("embedding"))
 
 
 def exact_top_k(
@@ -96,7 +105,8 @@ def exact_top_k(
 
     Both ``(vec_id, embedding)`` and ``(query_id, embedding)`` are as `quantize` returns them. Ties go to the smaller
     id, and no query matches the row of its own id. Rows without an id take no part, a repeated id counts once, and
-    a shorter or empty vector counts as padded with zeros. If either table is empty, so is the result.
+    a shorter or empty vector counts as padded with zeros. If either table is empty, so is the result. Scores are exact
+    however large the components; one that itself exceeds 64 bits counts as the nearest that does not.
     """
     distinct = materialize(one_per_id(vectors, "vec_id"))
     n_shards = count_parts(distinct.count(), shard_rows)
@@ -113,17 +123,44 @@ def exact_top_k(
 
 def _fastest_exact_type(*matrices: np.ndarray) -> type:
     """No partial sum exceeds the largest squared length, so floats that hold that many digits do not round."""
-    largest = max((matrix.astype(np.float64) ** 2).sum(axis=1).max() for matrix in matrices)
+    largest = max((matrix.astype(np.float64) ** 2).sum(axis=1).max(initial=0) for matrix in matrices)
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
 
 
+def _is_oversized(vectors: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return (vectors**2).sum(axis=1) > MAX_SQUARED_LENGTH
+
+
+def _unbounded(numbers: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(numbers)
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(np.iinfo(np.int64).min, np.iinfo(np.int64).max).astype(np.int64)
+
+
+def _contenders(points: np.ndarray, queries: np.ndarray, k: int, n_pivots: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each query, rows that include its `k` best, and their scores."""
+    oversized, ordinary = np.flatnonzero(_is_oversized(points)), np.flatnonzero(~_is_oversized(points))
+    needs_all = _is_oversized(queries) | (len(ordinary) == 0)
+    exact = _fastest_exact_type(points[ordinary], queries[~needs_all])
+    table = PivotTable(points[ordinary], n_pivots) if len(ordinary) else None
+    tabled, untabled = points[ordinary].astype(exact), _unbounded(points[oversized])
+    everything = _unbounded(points) if needs_all.any() else None
+    for query, is_unbounded in zip(queries, needs_all):
+        if is_unbounded:
+            yield np.arange(len(points)), _saturated(everything @ _unbounded(query))
+        else:
+            rows, scores = score_in_bound_order(tabled, query.astype(exact), table.ceilings(query), k)
+            further = _saturated(untabled @ _unbounded(query)) if len(oversized) else scores[:0]
+            yield np.append(ordinary[rows], oversized), np.append(scores, further)
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int) -> tuple[np.ndarray, ...]:
-    points, queries = as_matrices(shard["embedding"], block["query"], dtype=np.int64)
-    table, ids = PivotTable(points, n_pivots), shard["vec_id"].to_numpy()
-    exact = _fastest_exact_type(points, queries)
-    points, finds = points.astype(exact), []
-    for query_id, query in zip(block["query_id"].to_numpy(), queries.astype(exact)):
-        rows, scores = score_in_bound_order(points, query, table.ceilings(query), k + 1)
+    points, queries = as_matrices(shard["embedding"], block["query"], dtype=np.float64)
+    ids, finds = shard["vec_id"].to_numpy(), []
+    for query_id, (rows, scores) in zip(block["query_id"].to_numpy(), _contenders(points, queries, k + 1, n_pivots)):
         n_beaten = max(len(scores) - (k + 1), 0)
         contends = scores >= np.partition(scores, n_beaten)[n_beaten]
         found, scores = ids[rows[contends]], scores[contends]

@@ -1,6 +1,7 @@
 """Both vector searches against brute force."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ def test_the_pivot_search_is_exact_with_ties_and_odd_vectors(spark, magnitude):
     rng = np.random.default_rng(8)
     usable = dict(enumerate((rng.normal(size=(300, 6)) * magnitude).tolist()))
     usable |= {key: usable[0] for key in range(300, 450)} | {450: [0.0] * 6, 455: [], 460: [magnitude]}
-    given = [*usable.items(), (7, usable[7]), *UNUSABLE, (-5, [1e30])]
+    given = [*usable.items(), (7, usable[7]), *UNUSABLE]
     vectors = pivot_search.quantize(with_clashing_columns(local_table(spark, given, VECTORS)), 64)
 
     found = pivot_search.exact_top_k(vectors, as_queries(vectors, 5), 7, shard_rows=160, query_block=40)
@@ -41,6 +42,21 @@ def test_the_pivot_search_is_exact_with_ties_and_odd_vectors(spark, magnitude):
     assert rows(found) == brute_force(quantized, 5, 7)
 
 
+@pytest.mark.parametrize("shard_rows", [1, 100])
+def test_no_finite_vector_is_too_long_and_only_scores_beyond_64_bits_saturate(spark, shard_rows):
+    given = [[1.0, 0.0], [5e7, 0.0], [0.5, 0.5], [1e30, -1e30, 3.0], [2.0, 2.0, 1.0], [-1e308, 0.0], [2e15, 0.015625]]
+    vectors = pivot_search.quantize(local_table(spark, enumerate(given), VECTORS), 64)
+    found = rows(pivot_search.exact_top_k(vectors, as_queries(vectors), 10, shard_rows=shard_rows))
+
+    def score(query: int, key: int) -> int:
+        product = sum(int(Fraction(a) * 64) * int(Fraction(b) * 64) for a, b in zip(given[query], given[key]))
+        return max(-(2**63), min(product, 2**63 - 1))
+
+    ranked = {query: sorted((-score(query, key), key) for key in range(7) if key != query) for query in range(7)}
+    assert found == [(q, rank, key, -value) for q in ranked for rank, (value, key) in enumerate(ranked[q], 1)]
+    assert (score(0, 1), score(3, 4), score(0, 3)) == (204_800_000_000, 3 * 64**2, 2**63 - 1)
+
+
 def test_pivots_spare_most_candidates_of_clustered_vectors():
     rng = np.random.default_rng(9)
     points = (rng.normal(0, 100, (20, 32))[rng.integers(0, 20, 4000)] + rng.normal(0, 3, (4000, 32))).astype(np.int64)
@@ -68,6 +84,19 @@ def test_the_graph_finds_nine_in_ten_and_scores_them_exactly(spark):
     assert all(score == pytest.approx(points[query] @ points[key], rel=1e-12) for query, _, key, score in rows(found))
 
 
+def test_default_settings_find_nine_in_ten_in_a_shard_that_the_beam_does_not_exhaust(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "FEW_SHARDS", 1)
+    points = np.random.default_rng(29).normal(size=(12_000, 64))
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    index = graph_search.build_graph_index(vectors)
+    found = rows(graph_search.search_graph_index(index, as_queries(vectors, 100), 20).select("query_id", "vec_id"))
+
+    assert rows(index.groupBy("shard").count()) == [(0, len(points))]
+    nearest = {query: np.argsort(-points @ points[query]) for query in range(0, len(points), 100)}
+    truth = {(query, key) for query, keys in nearest.items() for key in keys[keys != query][:20]}
+    assert 0.9 <= len(truth & set(found)) / len(truth) < 1
+
+
 def test_a_small_graph_returns_all_usable_candidates_in_order(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [2.0, 0.0], 4: [-1e30, 1e-30], 5: [0.5], 6: [0.0, 1.0, 1.0]}
     given = [*usable.items(), (3, usable[3]), *UNUSABLE, (7, [0.0, -0.0]), (8, [])]
