@@ -2,21 +2,25 @@
 
 Each language has several centroids, found by spherical k-means, so that one written in two scripts or registers is
 not averaged into neither. A text that is far even from its nearest centroid is marked as rejected.
+
+The centroids are a stored, sparse table. Texts are compared with one bounded block of them at a time, so any number of
+languages can be learned. By default a block holds 64 of them, and each further one costs another pass over the texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import constant
 from snagmine.llm.frames import lottery, spread, whole_text
 from snagmine.llm.tasks import derive, share
-from snagmine.operators.numbering import top_per_group
+from snagmine.operators.lookup import lookup
+from snagmine.operators.numbering import number_rows, top_per_group
+from snagmine.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -24,21 +28,36 @@ BUCKET_BITS = 16
 N_BUCKETS = 1 << BUCKET_BITS
 # 2^32 divided by the golden ratio, the usual multiplier for hashing by multiplication.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-# Bounds the model, at a quarter of a megabyte per centroid.
-MAX_CENTROIDS = 1024
+# Bounds what a task holds of the model, at a quarter of a megabyte per centroid.
+BLOCK_CENTROIDS = 256
 KMEANS_PASSES = 6
 # A centroid accepts texts down to this share of the cosine that all but its furthest members reach.
 ACCEPTED_SHARE, FURTHEST_MEMBERS = 0.6, 0.02
+CENTROIDS = "lang string, buckets array<int>, weights array<float>, least_cosine double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """`centroids` has one unit column per entry of `languages`; `least_cosines` is what each of them accepts."""
+class CentroidBlock:
+    """Some rows of `CENTROIDS`, in the order of their languages, ready to classify texts."""
 
     idf: np.ndarray
-    languages: list[str]
-    centroids: np.ndarray
-    least_cosines: np.ndarray
+    rows: pa.Table
+
+    @cached_property
+    def languages(self) -> list[str]:
+        return self.rows["lang"].to_pylist()
+
+    @cached_property
+    def least_cosines(self) -> np.ndarray:
+        return self.rows["least_cosine"].to_numpy()
+
+    @cached_property
+    def centroids(self) -> np.ndarray:
+        """One dense unit column per row. It is built where it is first used, so only the sparse rows travel."""
+        dense = np.zeros((N_BUCKETS, len(self.rows)), np.float32)
+        for column, (buckets, weights) in enumerate(zip(self.rows["buckets"], self.rows["weights"])):
+            dense[buckets.values.to_numpy(), column] = weights.values.to_numpy()
+        return dense
 
     def classify(self, text: str) -> tuple[str, float, bool]:
         """The language of the nearest centroid, the cosine to it, and whether that is too far."""
@@ -50,6 +69,19 @@ class LanguageModel:
         return self.languages[best], min(float(cosines[best]), 1.0), bool(cosines[best] < self.least_cosines[best])
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The weights of the n-grams, and a stored table of `CENTROIDS` with a ``number`` from 0."""
+
+    idf: np.ndarray
+    centroids: DataFrame
+
+    def block(self, first: int = 0, size: int = BLOCK_CENTROIDS) -> CentroidBlock:
+        """Fetch up to `size` centroids from the number `first` on."""
+        chosen = self.centroids.where(F.col("number").between(first, first + size - 1))
+        return CentroidBlock(self.idf, chosen.toArrow().sort_by("number"))
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets of the 2- to 4-grams of a text's lower-case words, and how often each occurs."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
@@ -74,44 +106,49 @@ def fit_language_model(labelled: DataFrame, *, n_centroids: int = 4, max_example
     """Learn from the rows of ``(doc_id, text, lang)`` that have a language and a letter.
 
     Document frequencies are counted over all of them. Each language's centroids are fitted to at most
-    `max_examples` of its texts. The id only helps to draw them, and may be missing or shared.
+    `max_examples` of its texts. The id only helps to draw them, and may be missing or shared. Long texts are used
+    whole, and no rows give a model that determines nothing.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), whole_text())
-    sizes = labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect()
-    if len(sizes) * n_centroids > MAX_CENTROIDS:
-        raise ValueError(f"Too many languages for {n_centroids} centroids each")
+    sizes = materialize(labelled.groupBy("lang").count())
 
     partial_counts = spread(labelled.select("text")).mapInArrow(_document_frequencies, "bucket int, n bigint")
     counted = partial_counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(N_BUCKETS)
     frequencies[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    idf = (1 + np.log((1 + sum(n for _, n in sizes)) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + (sizes.agg(F.sum("count")).first()[0] or 0)) / (1 + frequencies))).astype(np.float32)
 
-    chances = constant({lang: max_examples / n for lang, n in sizes}, "map<string, double>")
     ticket = lottery("doc_id", "text")
-    drawn = labelled.where(ticket < chances[F.col("lang")])
+    drawn = lookup(labelled, sizes, "lang", frequencies=sizes).where(ticket * F.col("count") < max_examples)
     examples = top_per_group(drawn, ["lang"], [ticket, "text"], max_examples, "turn")
-    fitted = examples.groupBy("lang").applyInArrow(
-        lambda group: _fit_centroids(group, idf, n_centroids), "lang string, centroid array<float>, least double"
-    )
-    table = fitted.toArrow().sort_by("lang")
-    centroids = table["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, N_BUCKETS).T.copy()
-    return LanguageModel(idf, table["lang"].to_pylist(), centroids, table["least"].to_numpy())
+    fitted = examples.groupBy("lang").applyInArrow(lambda group: _fit_centroids(group, idf, n_centroids), CENTROIDS)
+    return LanguageModel(idf, number_rows(materialize(fitted), ["lang", "least_cosine"], "number", data_type="bigint"))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, *, block_size: int = BLOCK_CENTROIDS) -> DataFrame:
     """``(doc_id, lang_pred, score, rejected)`` for each row of ``(doc_id, text)``; other columns are ignored.
 
-    ``score`` is the cosine to the nearest centroid, with ties going to the first language in the alphabet. A
-    ``rejected`` text is probably in none of the languages, but still names the nearest. A null text, one without a
-    letter, and any text under a model that learned nothing is ``und`` with score 0. Repeated rows stay repeated.
+    ``score`` is the cosine of the whole text to the nearest centroid, with ties going to the first language in the
+    alphabet. A ``rejected`` text is probably in none of the languages, but still names the nearest. A null text, one
+    without a letter, and any text under a model that learned nothing is ``und`` with score 0. Repeated rows stay
+    repeated, and no rows give none. `block_size` only changes the cost.
     """
-    shared = share(documents.sparkSession, model)
+    texts, n_centroids = spread(documents.select("doc_id", whole_text())), model.centroids.count()
+    if n_centroids <= block_size:
+        return _nearest_in_block(texts, model.block(0, block_size))
+    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    blocks = (model.block(first, block_size) for first in range(0, n_centroids, block_size))
+    nearest = reduce(DataFrame.union, (materialize(_nearest_in_block(numbered, block)) for block in blocks))
+    best = F.min(F.struct(-F.col("score"), "lang_pred", "rejected", "score")).alias("best")
+    return nearest.groupBy("row", "doc_id").agg(best).select("doc_id", "best.lang_pred", "best.score", "best.rejected")
+
+
+def _nearest_in_block(texts: DataFrame, block: CentroidBlock) -> DataFrame:
+    shared = share(texts.sparkSession, block)
 
-    def classify(texts: pa.Array) -> list:
-        return list(zip(*map(shared.value.classify, texts.to_pylist())))
+    def classify(batch: pa.Array) -> list:
+        return list(zip(*map(shared.value.classify, batch.to_pylist())))
 
-    texts = spread(documents.select("doc_id", whole_text()))
     return derive(texts, "text", classify, "lang_pred string, score double, rejected boolean")
 
 
@@ -144,7 +181,8 @@ def _fit_centroids(examples: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.
     return pa.table(
         {
             "lang": pa.repeat(examples["lang"][0], len(least)),
-            "centroid": pa.array(list(centroids), pa.list_(pa.float32())),
-            "least": np.array(least, np.float64),
+            "buckets": pa.array([np.flatnonzero(row).astype(np.int32) for row in centroids], pa.list_(pa.int32())),
+            "weights": pa.array([row[row != 0] for row in centroids], pa.list_(pa.float32())),
+            "least_cosine": np.array(least, np.float64),
         }
     )

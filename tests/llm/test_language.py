@@ -1,6 +1,9 @@
 """Language identification on made-up languages."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,27 +44,69 @@ def test_held_out_texts_get_their_language(spark, model):
     assert sum(rejected for *_, rejected in found) <= 2
 
 
+def plain_ngrams(text: str) -> Counter:
+    """Counts by bucket, from slices of the text and Python's own integers."""
+    padded = " " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    grams = (padded[start : start + n] for n in (2, 3, 4) for start in range(len(padded) - n + 1))
+    hashes = (sum(ord(c) * 0x9E3779B1**power for power, c in enumerate(reversed(gram), 1)) for gram in grams)
+    return Counter(value % 2**32 >> 16 for value in hashes)
+
+
+@pytest.mark.parametrize("block_size", [2, 256])
+def test_scores_are_plain_cosines_of_tf_idf_vectors(spark, block_size):
+    training, held_out = draw(31, 40), draw(32, 30)
+    frequencies = Counter(bucket for _, text, _ in training for bucket in plain_ngrams(text))
+
+    def unit(vector: dict) -> Counter:
+        return Counter({bucket: weight / math.hypot(*vector.values()) for bucket, weight in vector.items()})
+
+    def tf_idf(text: str) -> Counter:
+        counts = plain_ngrams(text).items()
+        return unit({b: (1 + math.log(n)) * (1 + math.log((1 + 40) / (1 + frequencies[b]))) for b, n in counts})
+
+    def centroid(lang: str) -> Counter:
+        return unit(sum((tf_idf(text) for _, text, own in training if own == lang), Counter()))
+
+    centroids = {lang: centroid(lang) for lang, _ in VARIETIES}
+    fitted = language.fit_language_model(local_table(spark, training, LABELLED), n_centroids=1)
+    found = rows(language.identify_languages(local_table(spark, held_out, LABELLED), fitted, block_size=block_size))
+    for (_, text, _), (_, lang, score, _) in zip(held_out, found, strict=True):
+        cosines = {name: sum(w * own[b] for b, w in tf_idf(text).items()) for name, own in centroids.items()}
+        assert (lang, score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), rel=1e-4))
+
+
+def test_a_thousand_languages_are_told_apart(spark):
+    rng = random.Random(33)
+    syllables = [" ".join("".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(4)) for _ in range(1000)]
+    training, held_out = ([(i, prose(rng, 30, own), f"l{i}") for i, own in enumerate(syllables)] for _ in range(2))
+    fitted = language.fit_language_model(local_table(spark, training, LABELLED))
+    asked = [*held_out, held_out[0], (None, None, "und")]
+    found = language.identify_languages(local_table(spark, asked, LABELLED), fitted)
+    assert_rows(found.select("doc_id", "lang_pred"), [(doc_id, lang) for doc_id, _, lang in asked])
+
+
 def test_document_frequencies_cover_all_labelled_texts_not_just_the_examples(model):
     frequencies = np.zeros(language.N_BUCKETS)
     for _, text, lang in TRAINING:
-        frequencies[language.ngram_counts(text or "")[0]] += lang is not None
+        frequencies[list(plain_ngrams(text or ""))] += lang is not None
     assert model.idf == pytest.approx(1 + np.log(len(TRAINING) / (1 + frequencies)))
 
 
 def test_a_language_in_two_scripts_has_a_centroid_for_each(model):
-    own = model.centroids[:, [lang == "bb" for lang in model.languages]]
+    block = model.block()
+    own = block.centroids[:, [lang == "bb" for lang in block.languages]]
     assert (own.T @ own).min() < 0.05
-    assert set(model.languages) == {"aa", "bb", "cc"}
+    assert set(block.languages) == {"aa", "bb", "cc"}
 
 
 def test_a_text_in_no_learned_language_is_rejected_but_names_the_nearest(model):
-    lang, score, rejected = model.classify("ψυχή θάλασσα ουρανός ta")
+    lang, score, rejected = model.block().classify("ψυχή θάλασσα ουρανός ta")
     assert (lang, rejected) == ("aa", True) and score < 0.1
 
 
 def test_the_end_of_a_long_text_counts(model):
     rng = random.Random(7)
-    assert model.classify(prose(rng, 300, VARIETIES[0][1]) + prose(rng, 200_000, VARIETIES[3][1]))[0] == "cc"
+    assert model.block().classify(prose(rng, 300, VARIETIES[0][1]) + prose(rng, 200_000, VARIETIES[3][1]))[0] == "cc"
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
@@ -74,7 +119,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 @pytest.mark.parametrize("doc_id", [None, 1])
 def test_all_languages_are_learned_under_one_id_or_none(spark, doc_id):
     labelled = local_table(spark, [(doc_id, text, lang) for _, text, lang in draw(8, 800)], LABELLED)
-    assert set(language.fit_language_model(labelled, max_examples=10).languages) == {"aa", "bb", "cc"}
+    assert set(language.fit_language_model(labelled, max_examples=10).block().languages) == {"aa", "bb", "cc"}
 
 
 def test_a_model_of_nothing_determines_nothing(spark):
@@ -84,4 +129,4 @@ def test_a_model_of_nothing_determines_nothing(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language.fit_language_model(local_table(spark, [(1, "same", "zz"), (2, "same", "yy")], LABELLED))
-    assert twins.classify("Same!") == ("yy", pytest.approx(1), False)
+    assert twins.block().classify("Same!") == ("yy", pytest.approx(1), False)
