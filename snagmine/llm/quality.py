@@ -50,13 +50,14 @@ def score_quality(
     a hash of the text, tells apart the rows that share an id or have none.
 
     A null or blank text scores 0 and does not vote. A null `host` or `path` is a group like any other, and repeated
-    rows vote each time. With no labels, every other text scores one half. Other columns are ignored.
+    rows vote each time. With no labels, every other text scores one half. Long texts are weighed whole, other columns
+    are ignored, and no documents give no rows.
     """
     site = [F.xxhash64(host).alias("host"), F.xxhash64(F.xxhash64(host), path).alias("path")]
     texts = spread(documents.select("doc_id", text_key(), *site, whole_text().cast("binary").alias("text")))
     described = derive(texts, "text", lambda batch: [[*map(text_signals, batch.to_pylist())]], "signals array<float>")
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    described = materialize(described.join(known, "doc_id", "left"))
+    described = materialize(lookup(materialize(described), materialize(known), "doc_id", "left"))
 
     classifier = _fit_classifier(described, max_examples)
     weighed = derive(described, "signals", lambda signals: [_evidence(classifier, signals)], "evidence double")

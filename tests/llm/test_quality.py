@@ -1,6 +1,7 @@
 """Quality scores on made-up sites. The junk is deliberately corrupted prose."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -51,6 +52,48 @@ def test_where_texts_say_nothing_the_site_decides_and_sparse_sites_are_shrunk(sp
     assert ranked[4] < 0.05 and spam < 0.1
 
 
+def plain_posteriors(sites: list[tuple], votes: list[float], odds_ratios: list[float]) -> list[tuple]:
+    """``(host_rate, path_rate, score)`` of each document, by going over all the others."""
+    rate = (sum(votes) + 1) / (len(votes) + 2)
+
+    def within(group: tuple, but: int | None = None) -> list[float]:
+        return [vote for i, (site, vote) in enumerate(zip(sites, votes)) if site[: len(group)] == group and i != but]
+
+    def strength(level: int) -> float:
+        groups = {site[:level]: (within(site[:level]), within(site[: level - 1])) for site in set(sites)}
+        scatter = sum(len(own) * (np.mean(own) - (np.mean(up) if level > 1 else rate)) ** 2 for own, up in groups.values())
+        excess = scatter / (rate * (1 - rate)) - len(groups) + len({group[:-1] for group in groups})
+        return max(sum(len(own) * (1 - len(own) / len(up)) for own, up in groups.values()) / excess - 1, 1)
+
+    strengths, found = {level: strength(level) for level in (1, 2)}, []
+    for i, (site, odds_ratio) in enumerate(zip(sites, odds_ratios)):
+        rates = [rate]
+        for level, weight in strengths.items():
+            others = within(site[:level], but=i)
+            rates.append((sum(others) + weight * rates[-1]) / (len(others) + weight))
+        odds = odds_ratio * rates[-1] / (1 - rates[-1])
+        found.append((*rates[1:], odds / (1 + odds)))
+    return found
+
+
+def test_posteriors_equal_a_plain_hierarchy_also_with_a_third_of_the_ids_missing(spark):
+    rng = random.Random(30)
+    chances = {(host, path): min(host / 8 + path / 6, 1) for host in range(7) for path in range(3)}
+    sites = rng.choices(list(chances), range(1, 22), k=450)
+    labels = {i: int(rng.random() < chances[sites[i]]) for i in range(270)}
+    pages = [(i if i < 300 else None, prose(rng, 40), "http://h{}.example/p{}/".format(*sites[i])) for i in range(450)]
+    with settings(spark, AS_IF_LARGE), patch.object(quality, "_updated", wraps=quality._updated) as updated:
+        scores = score(spark, pages, labels.items())
+        by_key = {row.text_key: row for row in scores.collect()}
+    base_rate = spark.range(1).select(updated.call_args_list[0].args[0]).first()[0]
+    found = [by_key[key] for (key,) in local_table(spark, pages, PAGES).select(F.xxhash64("text")).collect()]
+
+    votes = [labels.get(i, row.text_score) for i, row in enumerate(found)]
+    odds_ratios = [row.text_score / (1 - row.text_score) * (1 - base_rate) / base_rate for row in found]
+    expected = plain_posteriors(sites, votes, odds_ratios)
+    assert np.array([(row.host_rate, row.path_rate, row.score) for row in found]) == pytest.approx(np.array(expected))
+
+
 def test_the_strength_of_a_prior_is_recovered_from_the_groups(spark):
     rng = np.random.default_rng(13)
     sizes = rng.integers(1, 80, 4000)
