@@ -101,7 +101,7 @@ def encode_documents(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``(doc_id, text)``, with no shuffle of a large table.
 
     Texts are encoded whole, with no ids put around them. Null and empty texts give an empty list. Null ids and
-    repeated rows pass through, and other columns are ignored.
+    repeated rows pass through, other columns are ignored, and no rows give none.
     """
     shared = share(documents.sparkSession, tokenizer)
     texts = spread(documents.select("doc_id", whole_text()))
@@ -112,7 +112,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``(doc_id, ids, text)`` for each row of ``(doc_id, ids)``; special tokens are written out.
 
     A null or empty list gives the empty text, and null or unknown ids in a list are skipped. Null document ids and
-    repeated rows pass through, and other columns are ignored.
+    repeated rows pass through, other columns are ignored, and no rows give none.
     """
     shared = share(encoded.sparkSession, tokenizer)
     lists = encoded.select("doc_id", "ids")

@@ -48,7 +48,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and ``component_id`` is the smallest
     id that links lead to. Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows stay
-    repeated. A row without an id links too, but names no group; a group of only such rows has a null id.
+    repeated. A row without an id links too, but names no group; a group of only such rows has a null id. Long texts
+    are fingerprinted whole, and no rows give none.
     """
     marked = materialize(fingerprints(documents, shingle_words))
 
@@ -71,7 +72,8 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     """Of each group of `near_duplicate_groups`, the document with the smallest id, with all its columns.
 
     Exactly one row of each group stays, also where ids are missing or shared. A missing id counts as the largest.
-    Ties go to the smaller hash of the text, and then to the row whose other columns come first as a string.
+    Ties go to the smaller hash of the text, and then to the row whose other columns come first as a string. An empty
+    table stays empty.
     """
     key = F.struct(F.isnull("doc_id").alias("lacks_id"), document_key()).alias("key")
     keyed = documents.select(key.alias("doc_id"), "text")
