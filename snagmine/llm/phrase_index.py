@@ -4,8 +4,8 @@ The index is sharded by document, as those of search engines are: each task sort
 and stores them, so building it takes no shuffle. Terms are compared by their 64-bit hashes.
 
 A phrase occurs where the postings of all its terms meet once each is moved back by its offset in the phrase. The search
-intersects the lists of each phrase's two rarest terms first. The lists of its commoner terms are then read only for the
-documents that are left, so that the postings of a word like "the" are never paired with every phrase that holds it.
+intersects the lists of each phrase's two rarest terms first. The lists of its commoner terms are then cut down to the
+regions that are left, so that the postings of a word like "the" are never paired with every phrase that holds it.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snagmine.functions.arrays import once
 from snagmine.llm.frames import ascii_lower, spread, whole_text
-from snagmine.operators.lookup import lookup
+from snagmine.operators.lookup import fits_broadcast, lookup
 from snagmine.operators.numbering import top_per_group
 from snagmine.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Candidates that start within the same 2^5 words share the postings around them. It affects only the cost.
+REGION_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -79,12 +82,12 @@ def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataF
     """
     if slop < 0:
         raise ValueError("slop must not be negative")
-    each_term = F.posexplode("terms").alias("offset", "term")
-    slots = materialize(phrases.select("phrase", F.size("terms").alias("n_terms"), each_term))
+    phrases = materialize(phrases.select("phrase", "terms", F.size("terms").alias("n_terms")))
+    slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
     sought = materialize(slots.select("term").distinct())
     counts = materialize(lookup(index.postings.groupBy("term").count(), sought, "term", "left_semi"))
     candidates = materialize(_meet_rarest(index, _rarest_pairs(slots, counts), counts, slop))
-    return _in_order(_meet_all(index, candidates, slots, counts, slop), slop)
+    return _in_order(_meet_all(index, candidates, phrases, counts, slop), slop)
 
 
 def _rarest_pairs(slots: DataFrame, counts: DataFrame) -> DataFrame:
@@ -117,18 +120,26 @@ def _meet_rarest(index: PhraseIndex, pairs: DataFrame, counts: DataFrame, slop:
     return named.select("phrase", "doc", (F.col("pos") - F.col("offset")).alias("origin")).distinct()
 
 
-def _meet_all(index: PhraseIndex, candidates: DataFrame, slots: DataFrame, counts: DataFrame, slop: int) -> DataFrame:
-    """The candidates for which every term is within `slop` of its place, with those ``hits`` as ``(offset, pos)``."""
-    suspects = materialize(candidates.select("doc").distinct())
+def _meet_all(index: PhraseIndex, candidates: DataFrame, phrases: DataFrame, counts: DataFrame, slop: int) -> DataFrame:
+    """The candidates with ``hits``: the ``(offset, pos)`` of each posting of their terms within `slop` of its place."""
+    longest = phrases.agg(F.max("n_terms")).first()[0] or 1
+    placed = candidates.withColumn("region", F.shiftright("origin", REGION_BITS))
+    origins = (F.shiftright(F.col("pos") + shift, REGION_BITS) for shift in (1 - longest - slop, slop))
     sought = lookup(index.postings, counts.select("term"), "term", "left_semi", frequencies=counts)
-    lengths = index.documents.select("doc", F.col("n_words").alias("count"))
-    nearby = lookup(sought, suspects, "doc", "left_semi", frequencies=lengths)
-
-    place = F.col("origin") + F.col("offset")
-    expected = lookup(candidates, slots, "phrase").withColumn("pos", F.explode(F.sequence(place - slop, place + slop)))
-    met = expected.join(nearby, ["doc", "pos", "term"], "left_semi").groupBy("phrase", "doc", "origin", "n_terms")
-    gathered = met.agg(F.sort_array(F.collect_list(F.struct("offset", "pos"))).alias("hits"))
-    return gathered.where(F.size(F.array_distinct("hits.offset")) == F.col("n_terms"))
+    # The documents are few enough for a broadcast long after their regions have ceased to be.
+    suspects = materialize(placed.select("doc").distinct())
+    if fits_broadcast(suspects):
+        sought = sought.join(F.broadcast(suspects), "doc", "left_semi")
+    around = sought.withColumn("region", F.explode(F.sequence(*origins))).join(placed, ["doc", "region"], "left_semi")
+    regions = around.groupBy("doc", "region").agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("at"))
+
+    def hits_of(term: Column, offset: Column) -> Column:
+        places = F.sequence(F.col("origin") + offset - slop, F.col("origin") + offset + slop)
+        found = F.filter(places, lambda pos: F.col("at")[pos] == term)
+        return F.transform(found, lambda pos: F.struct(offset.alias("offset"), pos.alias("pos")))
+
+    met = lookup(placed, phrases, "phrase").join(regions, ["doc", "region"])
+    return met.select("phrase", "doc", "n_terms", once(F.flatten(F.transform("terms", hits_of))).alias("hits"))
 
 
 def _in_order(gathered: DataFrame, slop: int) -> DataFrame:
