@@ -1,48 +1,60 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
-Labelled pages tell how often a token with some feature lies within the main text. A word scores that share, which
-is positive, and a tag scores its logarithm, which is negative. One scan then finds the best contiguous region.
+The words of a block score above zero and the tags around and before it below zero, each by the weights of its features
+(`html_features`). One scan finds the contiguous region with the highest total. Within it, a block may be skipped at a
+price, so an advert between two paragraphs neither ends the article nor gets into it.
+
+All weights, that price included, are learned from labelled pages. Each possible region is taken to be as likely as the
+exponential of its score, and the weights move so as to make the labelled regions likely.
 """
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.llm.frames import bounded_sample, spread, whole_text
-from snagmine.llm.html_tokens import ARTICLE, CORE, MARGIN, OUTSIDE, WORD, Feature, Page
-from snagmine.llm.tasks import derive
+from snagmine.llm.frames import lottery, spread, whole_text
+from snagmine.llm.html_features import LENGTH_STEPS, TAG, WORD, Features, PageDescriber, feature
+from snagmine.llm.html_labels import BLOCK_SEPARATOR, label_by_markup, practice_pages
+from snagmine.llm.html_tokens import Page
+from snagmine.llm.tasks import derive, share
+
+SKIP = feature(TAG, "skip")
+# Before any page is seen, all words are alike and so are all tags.
+UNIFORM_WEIGHTS = {
+    **{feature(WORD, "length", step): 0.5 for step in range(len(LENGTH_STEPS))},
+    feature(TAG, "tag"): -0.4,
+    feature(TAG, "crossed"): -0.4,
+    SKIP: -0.4,
+}
+EPOCHS = 6
+# For words and for tags. A single name may have to outweigh all that a long paragraph has in its favour.
+LEARNING_RATES = (0.5, 1.0)
+# Rarer features, such as generated class names, could only learn single pages by heart.
+MIN_PAGES = 4
+EXAMPLES = "keys array<int>, first array<int>, end array<int>, is_main array<boolean>"
+
 
-BLOCK_SEPARATOR = "\n\n"
-# What each zone's tokens are believed to be main text at, in prose and in lists of links, before any page is seen.
-PRIOR_SHARES = {ARTICLE: (0.99, 0.95), CORE: (0.97, 0.5), MARGIN: (0.1, 0.01), OUTSIDE: (0.001, 0.001)}
-# How many tokens that belief, and a broader feature's share, count for.
-PRIOR_TOKENS = 20
-COUNTS = "kind string, zone string, is_links boolean, name string, is_main boolean, n bigint"
+class Example(NamedTuple):
+    """A described page, and which of its blocks are main text."""
+
+    features: Features
+    is_main: np.ndarray
 
 
 class TokenWeights:
-    """Scores from `counts` of features outside and within the main text. A rare feature leans on a broader one."""
+    """The weight of each known feature. Any other weighs nothing."""
 
-    def __init__(self, counts: Mapping[tuple[Feature, bool], int]):
-        self._main, self._all, self._scores = Counter(), Counter(), {}
-        for (feature, is_main), n in counts.items():
-            for level in (feature, feature[:-1]):
-                self._all[level] += n
-                self._main[level] += n * is_main
+    def __init__(self, weights: Mapping[int, float] = UNIFORM_WEIGHTS):
+        self._keys, self._values = map(np.array, zip(*sorted(weights.items())))
+        self.skip = weights.get(SKIP, 0.0)
 
-    def score(self, feature: Feature) -> float:
-        if feature not in self._scores:
-            kind, zone, is_links, _ = feature
-            share = PRIOR_SHARES[zone][is_links]
-            for level in (feature[:-1], feature):
-                share = (self._main[level] + PRIOR_TOKENS * share) / (self._all[level] + PRIOR_TOKENS)
-            self._scores[feature] = share if kind == WORD else math.log(share)
-        return self._scores[feature]
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(self._keys, keys) % len(self._keys)
+        return np.where(self._keys[rows] == keys, self._values[rows], 0)
 
 
 def best_region(steps: Iterable[tuple[float, float]]) -> slice:
@@ -58,74 +70,114 @@ def best_region(steps: Iterable[tuple[float, float]]) -> slice:
     return region
 
 
-def main_text(source: str, weights: TokenWeights) -> str:
-    """The blocks of the best region of one page."""
+def main_text(source: str, weights: TokenWeights, describer: PageDescriber | None = None) -> str:
+    """The blocks of the best region of one page, but for those that it skips."""
     page = Page(source)
-
-    def steps() -> Iterator[tuple[float, float]]:
-        for block in page.blocks:
-            before, inside, word = page.features(block, declared=page.declares_article)
-            own = block.n_words * weights.score(word) + sum(map(weights.score, inside))
-            yield sum(map(weights.score, before)), own
-
-    return BLOCK_SEPARATOR.join(block.text for block in page.blocks[best_region(steps())])
+    if not page.blocks:
+        return ""
+    features = (describer or PageDescriber()).describe(page)
+    chosen = _choose(*_scores(features, weights.of(features.keys), len(page.blocks)), weights.skip)
+    return BLOCK_SEPARATOR.join(page.blocks[place].text for place in np.flatnonzero(chosen))
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """``(page_id, url, text)`` for each row of ``(page_id, url, html)``; other columns are ignored.
 
     Character references are decoded, white space within a block becomes one space, and an empty line parts the
-    blocks. A null page, or one without main text, gives the empty text. Null ids and repeated rows pass through.
+    blocks. A null page, or one without main text, gives the empty text, and a long one is read whole. Null ids and
+    repeated rows pass through, and no rows give none.
     """
-    sources = spread(pages.select("page_id", "url", whole_text("html")))
-    return derive(sources, "html", lambda batch: [[main_text(s, weights) for s in batch.to_pylist()]], "text string")
+    shared = share(pages.sparkSession, weights)
 
+    def extract(sources: pa.Array) -> list:
+        describer = PageDescriber()
+        return [[main_text(source, shared.value, describer) for source in sources.to_pylist()]]
 
-def label_by_markup(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
-    """``(html, text)`` for those among at most `max_pages` pages that declare their article, where no one labels.
+    return derive(spread(pages.select("page_id", "url", whole_text("html"))), "html", extract, "text string")
 
-    Rows with the same ``page_id`` and ``url``, null or not, count as one page.
-    """
-
-    def label(sources: pa.Array) -> list:
-        return [sources, [_declared_text(Page(source)) for source in sources.to_pylist()]]
-
-    keyed = pages.select(F.xxhash64("page_id", "url").alias("key"), "html")
-    chosen = F.broadcast(bounded_sample(keyed.select("key").distinct(), "key", max_pages))
-    drawn = keyed.join(chosen, "key", "left_semi").groupBy("key").agg(F.min("html").alias("html"))
-    examples = drawn.select(whole_text("html"))
-    return derive(spread(examples), "html", label, "html string, text string").where(F.col("text") != "")
 
+def fit_token_weights(labelled: DataFrame, *, max_pages: int = 2500, max_chars: int = 300_000) -> TokenWeights:
+    """Learn from rows of ``(html, text)``, where ``text`` is what the page should give. No rows teach nothing.
 
-def fit_token_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from all rows of ``(html, text)``, where ``text`` is what the page should give.
-
-    A page that declares its article also teaches how to read pages that do not. Only a few thousand features exist.
+    The sample is at most `max_pages` of the pages that have at most `max_chars` characters.
     """
-    counted = labelled.select(whole_text("html"), whole_text()).mapInArrow(_count_features, COUNTS)
-    totals = counted.groupBy(*counted.columns[:-1]).sum("n").collect()
-    return TokenWeights({(tuple(feature), is_main): n for *feature, is_main, n in totals})
-
-
-def _declared_text(page: Page) -> str:
-    return BLOCK_SEPARATOR.join(block.text for block in page.blocks if block.element.in_article)
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
-    for batch in batches:
-        for source, text in zip(batch["html"], batch["text"]):
-            page, wanted = Page(source.as_py()), set(text.as_py().split(BLOCK_SEPARATOR))
-            for previous, block in pairwise([None, *page.blocks]):
-                is_main = block.text in wanted
-                # Of the tags at a border of the region, only those of the block beyond it say anything.
-                is_border = is_main != (previous is not None and previous.text in wanted)
-                for declared in {False, page.declares_article}:
-                    before, inside, word = page.features(block, declared=declared)
-                    counts[*word, is_main] += block.n_words
-                    counts.update((*tag, is_main) for tag in inside)
-                    for element, tag in zip(block.tags_before, before):
-                        counts[*tag, is_main] += not is_border or (element is block.element and not is_main)
-    if counts:
-        columns = zip(*((*key, n) for key, n in counts.items()))
-        yield pa.record_batch([*map(pa.array, columns)], names=["kind", "zone", "is_links", "name", "is_main", "n"])
+
+    def describe(pairs: pa.Array) -> list:
+        describer = PageDescriber()
+        examples = (labelled_example(source, text, describer) for source, text in pairs.to_pylist())
+        return list(zip(*((*example.features, example.is_main) if example else (None,) * 4 for example in examples)))
+
+    usable = labelled.select(whole_text("html"), whole_text()).where(F.length("html") <= max_chars)
+    drawn = usable.withColumn("ticket", lottery("html", "text")).orderBy("ticket").limit(max_pages)
+    dealt = drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    table = derive(dealt.select("ticket", F.array("html", "text").alias("pair")), "pair", describe, EXAMPLES).dropna()
+    columns = table.toArrow().sort_by("ticket").drop_columns("ticket").columns
+    arrays = ([cell.values.to_numpy(zero_copy_only=False) for cell in row] for row in zip(*columns))
+    return learn([Example(Features(*features), is_main) for *features, is_main in arrays])
+
+
+def weights_for_crawl(pages: DataFrame) -> TokenWeights:
+    """Weights for pages that nobody has labelled, from a sample of their own markup and from practice pages."""
+    return fit_token_weights(label_by_markup(pages).union(practice_pages(pages.sparkSession)))
+
+
+def labelled_example(source: str, text: str, describer: PageDescriber) -> Example | None:
+    """What a labelled page teaches; nothing if it shows no text."""
+    page, wanted = Page(source), set(text.split(BLOCK_SEPARATOR))
+    is_main = np.array([block.text in wanted for block in page.blocks])
+    return Example(describer.describe(page), is_main) if page.blocks else None
+
+
+def learn(examples: Sequence[Example]) -> TokenWeights:
+    """Gradient ascent page by page, with steps that shrink per feature. Words never fall below zero, nor tags above."""
+    distinct = [np.unique(np.append(features.keys, SKIP), return_inverse=True) for features, _ in examples]
+    sightings = np.concatenate([list(UNIFORM_WEIGHTS), *(keys for keys, _ in distinct)])
+    known, n_pages = np.unique(sightings, return_counts=True)
+    indexed = [(np.searchsorted(known, keys), row_of) for keys, row_of in distinct]
+    signs, rates = np.where(known & 1 == WORD, 1, -1), np.take(LEARNING_RATES, known & 1) * (n_pages >= MIN_PAGES)
+    weights, squares, rng = TokenWeights().of(known), np.ones(len(known)), np.random.default_rng(0)
+    for epoch in range(EPOCHS):
+        for number in rng.permutation(len(examples)):
+            (features, is_main), (rows, row_of) = examples[number], indexed[number]
+            own = weights[rows][row_of]
+            expected = _expected_uses(*_scores(features, own[:-1], len(is_main)), own[-1])
+            lacking = np.append(0, np.cumsum(_uses(is_main) - expected))
+            by_entry = np.append(lacking[features.end] - lacking[features.first], lacking[-1] - lacking[-2])
+            gradient = np.bincount(row_of, by_entry)
+            squares[rows] += gradient**2
+            stepped = weights[rows] + rates[rows] * (1 - epoch / EPOCHS) * gradient / np.sqrt(squares[rows])
+            weights[rows] = np.where(stepped * signs[rows] > 0, stepped, 0)
+    return TokenWeights(dict(zip(known.tolist(), weights.tolist())))
+
+
+def _scores(features: Features, weights: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The score of the gap before each block, and of each block."""
+    starting, ending = (np.bincount(places, weights, 2 * n_blocks + 1) for places in (features.first, features.end))
+    totals = np.cumsum(starting - ending)
+    return totals[:n_blocks], totals[n_blocks:-1]
+
+
+def _choose(gaps: np.ndarray, blocks: np.ndarray, skip: float) -> np.ndarray:
+    chosen = np.zeros(len(blocks), bool)
+    region = best_region(zip(gaps.tolist(), np.maximum(blocks, skip).tolist()))
+    chosen[region] = blocks[region] > skip
+    return chosen
+
+
+def _uses(chosen: np.ndarray) -> np.ndarray:
+    """How often each gap, then each block, and last the price of skipping count in the score of the chosen blocks."""
+    in_region = np.maximum.accumulate(chosen) & np.maximum.accumulate(chosen[::-1])[::-1]
+    return np.concatenate([[0], in_region[1:] & in_region[:-1], chosen, [(in_region & ~chosen).sum()]])
+
+
+def _expected_uses(gaps: np.ndarray, blocks: np.ndarray, skip: float) -> np.ndarray:
+    """The mean of `_uses` over all choices, by one scan from each end. All sums are in logarithms."""
+    either = np.logaddexp(blocks, skip)
+    totals = np.cumsum(gaps + either)
+    arriving = np.append(-np.inf, np.logaddexp.accumulate(blocks - totals)[:-1]) + totals - either
+    leaving = np.append(np.logaddexp.accumulate((totals - either + blocks)[::-1])[-2::-1], -np.inf) - totals
+    ending = np.logaddexp(0, arriving) + blocks
+    everything = np.logaddexp.reduce(ending, initial=0)
+    crossed = np.exp(arriving + np.logaddexp(blocks, either + leaving) - everything)
+    kept = np.exp(ending + np.logaddexp(0, leaving) - everything)
+    return np.concatenate([crossed, kept, [np.exp(arriving + skip + leaving - everything).sum()]])

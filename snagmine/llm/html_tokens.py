@@ -1,44 +1,26 @@
-"""Turn a web page into the sequence of tags and text blocks that the extractor scores.
+"""Turn a web page into the sequence of tags and text blocks that a browser would show.
 
-Each token carries a feature: its kind, its zone, whether it belongs to a list of links, and its element's name. The
-zone says where it lies relative to the elements that the page declares as its article or, failing that, to the one
-that holds the most prose. Furniture such as menus, adverts and comments shrinks to a single tag.
+Nothing is judged here. All text is kept but what is never displayed as text: scripts, styles and hidden elements.
 """
 
 import html
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-ARTICLE, OUTSIDE, CORE, MARGIN = "article", "outside", "core", "margin"
-WORD, TAG = "word", "tag"
-
 # Classes of elements in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt td th pre blockquote caption figcaption address summary".split())
+NOT_DISPLAYED = frozenset("template svg object canvas audio video datalist".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+TEXT_BLOCKS = frozenset([*HEADINGS, *"p li dd dt td th pre blockquote caption figcaption address summary".split()])
 BLOCKS = TEXT_BLOCKS | frozenset(
-    "html body main article section div center header footer nav aside form fieldset dialog menu details figure "
-    "hgroup ul ol dl table thead tbody tfoot tr hr".split()
+    "html body main article section div center header footer nav aside dialog menu details figure hgroup ul ol dl "
+    "table thead tbody tfoot tr hr form fieldset legend label button select".split()
 )
+SECTIONS = ("article", "section", "main")
 WHOLE_PAGE = ("html", "body")
 CLOSED_BY_NAMESAKE = frozenset("li dd dt td th tr".split())
-# Elements, roles, and words in classes or ids, by which pages name what is not the article.
-FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu button select label template svg object".split())
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
-)
-# Words that make a class describe a layout, as in "has-sidebar", and words by which pages name the article.
-QUALIFIERS = frozenset("has with without no category tag".split())
-ARTICLE_WORDS = frozenset("article post entry story".split())
-# How strongly an element claims to be the article: as the main one, which may hold more, by such a word, or by name.
-AS_MAIN, BY_WORD, BY_NAME = 1, 2, 3
-# Where no article is declared, prose beside the title counts this many times, so that long comments do not win.
-TITLE_BONUS = 4
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -47,64 +29,56 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight already lie beyond the last character.
 LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-Feature = tuple[str, str, bool, str]
+OPENING, CLOSING = "opening", "closing"
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
+    """An element with the blocks that lie wholly within it, from `first` to before `end`."""
+
     name: str
     parent: "Element | None"
-    classes: str = ""
-    is_furniture: bool = False
-    claim: int = 0
-    article_names: tuple[frozenset[str], ...] = ()
+    attributes: dict[str, str] = field(default_factory=dict)
+    is_hidden: bool = False
     is_link: bool = False
-    has_title: bool = False
-    size: int = 0
-    prose: int = 0
-    in_article: bool = False
-    in_core: bool = False
+    first: int = 0
+    end: int = 0
+    block: "Element" = field(init=False)
 
     def __post_init__(self):
-        self.block: Element = self if self.name in BLOCKS else self.parent.block
+        self.block = self if self.name in BLOCKS else self.parent.block
 
+    def extend(self, first: int, end: int) -> None:
+        self.first, self.end = min(self.first, first) if self.end else first, max(self.end, end)
 
-@dataclass
+
+@dataclass(slots=True)
 class Block:
-    """A run of text between block-level tags, with the tags that lead up to it and those inside it."""
+    """A run of text between block-level tags. `holder` is the element that has all of it."""
 
-    element: Element
-    tags_before: list[Element] = field(default_factory=list)
-    tags_inside: list[Element] = field(default_factory=list)
-    text: str = ""
-    n_words: int = 0
-    is_links: bool = False
+    text: str
+    holder: Element
+    n_words: int
+    link_share: float
+    tags_before: list[tuple[Element, str]]
 
 
 class Page:
-    """The text blocks of a page in order. Markup may be as broken as browsers allow."""
+    """The text blocks of a page in order, and the elements that hold any. Markup may be as broken as browsers allow."""
 
     def __init__(self, source: str):
         elements, events = _parse(source)
-        _settle_furniture(elements)
         self.blocks = _gather_blocks(events)
-        self.declares_article = _mark_zones(elements, self.blocks)
-
-    def features(self, block: Block, *, declared: bool) -> tuple[list[Feature], list[Feature], Feature]:
-        """Those of the tags before a block, of the tags inside it and of its words, by declared or guessed zones."""
-
-        def of(kind: str, element: Element) -> Feature:
-            zone = (ARTICLE if element.in_article else OUTSIDE) if declared else (CORE if element.in_core else MARGIN)
-            name = "furniture" if element.is_furniture else element.name if element.name in BLOCKS else "inline"
-            return kind, zone, block.is_links, name
-
-        before, inside = ([of(TAG, tag) for tag in tags] for tags in (block.tags_before, block.tags_inside))
-        return before, inside, of(WORD, block.element)
+        for place, block in enumerate(self.blocks):
+            block.holder.extend(place, place + 1)
+        for element in reversed(elements[1:]):
+            if element.end:
+                element.parent.extend(element.first, element.end)
+        self.elements = [element for element in elements if element.end]
 
 
 def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
@@ -117,159 +91,64 @@ def _tags_and_texts(source: str) -> Iterator[tuple[str, str, str, str]]:
     yield *tag, source[end:]
 
 
-def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
-    """All elements, parents first, and the page as pairs of an element and its text, or None for one of its tags."""
+def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None, str]]]:
+    """All elements, parents first, and the page as a list of an element with one of its tags or else with its text."""
     current = Element("html", None)
     elements, events, open_by_name = [current], [], {}
 
     def close(element: Element) -> None:
         nonlocal current
         while current is not element.parent:
-            open_by_name[current.name].pop()
+            events.append((open_by_name[current.name].pop(), CLOSING, ""))
             current = current.parent
-        events.append((element, None))
 
     for slash, name, attributes, text in _tags_and_texts(source):
         namesakes = open_by_name.setdefault(name, [])
         if slash and namesakes and (name in BLOCKS or namesakes[-1].block is current.block):
             close(namesakes[-1])
+        elif name == "br":
+            text = f" {text}"
         elif name and not slash:
             if name in BLOCKS and (current.block.name == "p" or current.block.name == name in CLOSED_BY_NAMESAKE):
                 close(current.block)
             elements.append(_element(name, current, attributes))
-            events.append((elements[-1], " " if name == "br" else None))
+            events.append((elements[-1], OPENING, ""))
             if name not in VOID and not (attributes.endswith("/") and name != "a"):
                 current = elements[-1]
                 namesakes.append(current)
         if text:
-            events.append((current, text))
-            current.size += len(text.strip())
-    return elements, [*events, (elements[0], None)]
+            events.append((current, None, text))
+    return elements, [*events, (elements[0], CLOSING, "")]
 
 
 def _element(name: str, parent: Element, attributes: str) -> Element:
-    element = Element(name, parent, is_furniture=name in FURNITURE_TAGS, is_link=parent.is_link or name == "a")
-    element.claim = {"article": BY_NAME, "main": AS_MAIN}.get(name, 0)
+    is_hidden = parent.is_hidden or name in NOT_DISPLAYED
+    element = Element(name, parent, is_hidden=is_hidden, is_link=parent.is_link or name == "a")
     if attributes and name not in WHOLE_PAGE:
-        values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-        element.classes, role = values.get("class", ""), values.get("role")
-        # The id of a heading or paragraph is an anchor made of its text, and says nothing about its function.
-        labels = element.classes if name in TEXT_BLOCKS else f"{element.classes} {values.get('id', '')}"
-        labels += " articleBody" if values.get("itemprop") == "articleBody" else ""
-        words = _naming_words(labels)
-        element.is_furniture |= bool(words & FURNITURE_WORDS) or role in FURNITURE_ROLES or _is_hidden(values)
-        if words & ARTICLE_WORDS:
-            named = map(_naming_words, labels.split())
-            element.article_names = tuple(dict.fromkeys(frozenset(own) for own in named if own & ARTICLE_WORDS))
-        element.claim = max(element.claim, BY_WORD * bool(element.article_names), AS_MAIN * (role == "main"))
+        element.attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+        element.is_hidden |= _is_hidden(element.attributes)
     return element
 
 
-def _naming_words(labels: str) -> set[str]:
-    split = ({part.lower() for part in NAME_PART.findall(label)} for label in labels.split())
-    return {word for words in split if not words & QUALIFIERS for word in words}
-
-
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or values.get("aria-hidden") == "true" or bool(INVISIBLE.search(values.get("style", "")))
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Hand the mark down, but lift it from a wrapper of the whole article and from the article's own title block."""
-    for element in reversed(elements[1:]):
-        element.has_title |= element.name in ("h1", "main")
-        element.parent.has_title |= element.has_title
-        element.parent.size += element.size
-    claimed = set()
-    for element in elements[1:]:
-        holds_most = 2 * element.size > elements[0].size and element.name != "header"
-        is_wrapper = holds_most and (element.has_title or element.name == "article")
-        is_title_block = element.has_title and element.parent in claimed
-        element.is_furniture &= not (is_wrapper or is_title_block)
-        element.is_furniture |= element.parent.is_furniture
-        if element.claim or element.parent in claimed:
-            claimed.add(element)
-
-
-def _gather_blocks(events: list[tuple[Element, str | None]]) -> list[Block]:
-    blocks, before, inside, texts, link_size = [], [], [], [], 0
-    for element, text in events:
-        if element.is_furniture and (text is not None or element.parent.is_furniture):
+def _gather_blocks(events: list[tuple[Element, str | None, str]]) -> list[Block]:
+    blocks, tags, texts, holder, link_size = [], [], [], None, 0
+    for element, tag, text in events:
+        if element.is_hidden:
             continue
-        if text is not None:
-            holder = element.block
-            texts.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", text)))
-            link_size += len(texts[-1].strip()) if element.is_link else 0
-        elif element.name not in BLOCKS:
-            inside.append(element)
-        else:
+        if not tag:
+            texts.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if not texts[-1].isspace():
+                holder = element if holder in (None, element) else element.block
+                link_size += len(texts[-1].strip()) if element.is_link else 0
+        elif element.name in BLOCKS:
             if words := "".join(texts).split():
                 joined = " ".join(words)
-                blocks.append(Block(holder, before, inside, joined, len(words), 2 * link_size > len(joined)))
-                before, inside = [], []
-            before += [*inside, element]
-            inside, texts, link_size = [], [], 0
+                blocks.append(Block(joined, holder, len(words), min(link_size / len(joined), 1), tags))
+                tags = []
+            tags.append((element, tag))
+            texts, holder, link_size = [], None, 0
     return blocks
-
-
-def _core(prose: list[Block]) -> Element:
-    """The element whose paragraphs hold the most words."""
-    held = Counter()
-    for block in prose:
-        holder = _holder(block)
-        held[holder] += block.n_words * (TITLE_BONUS if (holder.parent or holder).has_title else 1)
-    return max(held, key=held.get)
-
-
-def _holder(block: Block) -> Element:
-    """What a block is a paragraph of. Below the body, that is never a mere wrapper of it or a titled text's section."""
-    holder = block.element.parent if block.element.name in TEXT_BLOCKS else block.element
-    while holder.parent and holder.parent.name not in WHOLE_PAGE:
-        is_wrapper = holder is block.element and holder.prose == block.n_words
-        if not is_wrapper and (holder.name != "section" or holder.has_title or not holder.parent.has_title):
-            break
-        holder = holder.parent
-    return holder
-
-
-def _article_parts(elements: list[Element]) -> set[Element]:
-    """The like siblings with the best claim to be the article, and those between them, such as headings."""
-    alike = defaultdict(list)
-    for element in elements:
-        if element.claim > AS_MAIN and not element.is_furniture:
-            # An article element with a title, or with no name to share, is a text of its own beside any teasers.
-            is_whole = element.claim == BY_NAME and (element.has_title or not element.article_names)
-            for likeness in [element] if is_whole else element.article_names:
-                alike[element.parent, element.claim, likeness].append(element)
-
-    def strength(parts: list[Element]) -> tuple[int, bool, int]:
-        return parts[0].claim, any(part.has_title for part in parts), sum(part.prose for part in parts)
-
-    def is_credible(parts: list[Element]) -> bool:
-        claim, has_title, prose = strength(parts)
-        return 10 * prose >= elements[0].prose or (claim == BY_NAME and has_title)
-
-    parts = max(filter(is_credible, alike.values()), key=strength, default=None)
-    if parts is None:
-        return set()
-    run = elements[elements.index(parts[0]) : elements.index(parts[-1]) + 1]
-    return {element for element in run if element.parent is parts[0].parent}
-
-
-def _mark_zones(elements: list[Element], blocks: list[Block]) -> bool:
-    """Mark the core, and the declared article if there is one that holds the title or a fair share of the prose."""
-    prose = [block for block in blocks if not block.is_links]
-    for block in prose:
-        block.element.prose += block.n_words
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-
-    core = _core(prose) if prose else elements[0]
-    article = _article_parts(elements)
-    elements[0].in_core = core is elements[0]
-    for element in elements[1:]:
-        is_like_core = element.parent is core.parent and (element.name, element.classes) == (core.name, core.classes)
-        is_part = element is core or (is_like_core and bool(core.classes or core.name == "section"))
-        element.in_core = element.parent.in_core or is_part or element.name == "h1"
-        element.in_article = element.parent.in_article or element in article
-    return bool(article)

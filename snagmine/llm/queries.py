@@ -97,9 +97,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main text of each web page, with weights learned from the pages that declare their article."""
+    """The main text of each web page, with weights learned from declared articles and from practice pages."""
     pages = read_corpus_table(spark, tables_dir, "pages")
-    texts = html_text.extract_main_text(pages, html_text.fit_token_weights(html_text.label_by_markup(pages)))
+    texts = html_text.extract_main_text(pages, html_text.weights_for_crawl(pages))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

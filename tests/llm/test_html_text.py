@@ -1,19 +1,25 @@
 """Main-text extraction from made-up pages."""
 
 import random
+import re
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snagmine.llm import html_text
+from snagmine.llm.html_features import TAG, PageDescriber
+from snagmine.llm.html_labels import label_by_markup, practice_page
 from snagmine.llm.html_text import TokenWeights, best_region, main_text
+from snagmine.llm.html_tokens import Page
 from snagmine.scratch import local_table
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, sample_tables
 
 PAGES = "page_id bigint, url string, html string"
-UNTRAINED = TokenWeights({})
+UNTRAINED = TokenWeights()
 SOUP = '<p> </p> <li> <html> </html> <nav> <a> </a> <br/> <h1> <article> < > " = <!-- x'.split()
 MENU = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(6)) + "</ul>"
 LAYOUTS = {
@@ -29,6 +35,23 @@ LAYOUTS = {
     "{noise} {noise} {noise}</p></div></div></main>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}</table></form><p>Imprint",
 }
+# Names that mislead. [n] stands for n words of main text, and (n) for n words of something else.
+TRAPS = {
+    "wrapper named sidebar": '<div class="content-sidebar-wrap"><article><h2>[6]</h2><p>[50]<p>[30]</article></div>',
+    "form around the page": "<form>MENU<div><h2>[6]</h2><p>[50]<p>[30]</div><footer>(9)</footer></form>",
+    "section named related": '<article><h1>[6]</h1><p>[50]<p>[40]<section id="related-work"><h2>[2]</h2><p>[30]</section>'
+    '<section id="social-impact"><h2>[2]</h2><p>[25]</section></article>',
+    "header of the article": "<article><header><h2>[6]</h2><p>[14]</p></header><p>[50]<p>[30]</article>",
+    "comment in code": '<article><h1>[6]</h1><p>[50]<pre><code><span class="hljs-comment">[5]</span></code></pre><p>[30]'
+    "</article>",
+    "header row": '<article><h1>[6]</h1><p>[50]<table><tr class="header"><th>[1]<th>[1]</tr><tr><td>[2]<td>[1]</tr>'
+    "</table><p>[30]</article>",
+    "parts under two parents": '<div><h1>[6]</h1><div class="article-body"><p>[50]<p>[40]</div></div><aside>(9)</aside>'
+    '<div><div class="article-body"><p>[20]</div></div>',
+    "menu in the article": "<article><h1>[6]</h1><p>[50]</p>MENU<p>[30]</article>",
+    "comments in the article": '<article><h1>[6]</h1><p>[50]<p>[30]<div class="responses"><p>(25)<p>(40)</div></article>',
+    "advert in the article": '<article><h1>[6]</h1><p>[50]<div class="dfp-slot">(9)</div><p>[30]</article>',
+}
 
 
 def page(layout: str, seed: int) -> tuple[str, str]:
@@ -40,11 +63,22 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     return f"<!DOCTYPE html><html>{head}<body>{body}</body></html>", "\n\n".join([title, first, *rest])
 
 
+def trap(name: str, seed: int) -> tuple[str, str]:
+    rng, wanted = random.Random(seed), []
+
+    def fill(slot: re.Match) -> str:
+        text = prose(rng, int(slot[2])) + "." * (seed % 2 and int(slot[2]) > 9)
+        wanted.extend([text] * (slot[1] == "["))
+        return text
+
+    body = re.sub(r"([\[(])(\d+)[\])]", fill, TRAPS[name]).replace("MENU", MENU)
+    return f"<body><nav>{MENU}</nav>{body}<footer>Imprint</footer></body>" if seed > 1 else body, "\n\n".join(wanted)
+
+
 @pytest.fixture(scope="module")
 def trained(spark) -> TokenWeights:
-    sources = [page(layout, seed)[0] for layout in LAYOUTS for seed in range(100, 130)]
-    pages = local_table(spark, [(i, None, source) for i, source in enumerate(sources)], PAGES)
-    return html_text.fit_token_weights(html_text.label_by_markup(pages, max_pages=80))
+    """Weights that were fitted to none of the layouts in this file."""
+    return html_text.weights_for_crawl(spark.read.parquet(f"{sample_tables('sf0.01')}/pages.parquet"))
 
 
 @given(st.lists(st.tuples(st.integers(-9, 0), st.integers(-5, 9)), max_size=12))
@@ -56,10 +90,18 @@ def test_the_scan_finds_the_best_of_all_regions(steps):
     assert total(best_region(steps)) == max(map(total, regions))
 
 
+@pytest.mark.parametrize("n_blocks", [1, 2, 6])
+def test_training_weighs_every_choice_of_blocks_by_its_score(n_blocks):
+    scores = np.random.default_rng(34).normal(size=2 * n_blocks + 1)
+    uses = np.array([html_text._uses(np.array(chosen)) for chosen in product([False, True], repeat=n_blocks)])
+    expected = np.average(uses, axis=0, weights=np.exp(uses @ scores))
+    assert html_text._expected_uses(scores[:n_blocks], scores[n_blocks:-1], scores[-1]) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_held_out_pages_give_exactly_their_article(trained, layout):
     for source, text in (page(layout, seed) for seed in range(10)):
-        assert main_text(source, trained) == main_text(source, UNTRAINED) == text
+        assert main_text(source, trained) == text
 
 
 @pytest.mark.parametrize(
@@ -76,7 +118,26 @@ def test_an_article_in_like_siblings_comes_out_whole_and_alone(trained, layout):
     rng = random.Random(18)
     blocks = [prose(rng, n_words) for n_words in (40, 5, 25)]
     source = f"<body><div>{MENU}</div><div>{layout.format(*blocks)}<p>All rights reserved</div></body>"
-    assert main_text(source, trained) == main_text(source, UNTRAINED) == "\n\n".join(blocks)
+    assert main_text(source, trained) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("name", TRAPS)
+def test_weights_and_not_names_alone_decide_what_is_furniture(trained, name):
+    for source, text in (trap(name, seed) for seed in range(4)):
+        assert main_text(source, trained) == text
+
+
+def test_trained_weights_beat_uniform_ones_on_pages_that_they_have_not_seen(trained):
+    by_hand = [page(layout, 0) for layout in LAYOUTS] + [trap(name, 2) for name in TRAPS]
+    for pages in (by_hand, [practice_page(f"held out {number}") for number in range(300)]):
+        learned, uniform = (sum(main_text(html, own) == text for html, text in pages) for own in (trained, UNTRAINED))
+        assert learned > 0.7 * len(pages) > 1.5 * uniform
+
+
+def test_words_score_above_zero_and_tags_below(trained):
+    keys = PageDescriber().describe(Page("".join(page(layout, 0)[0] for layout in LAYOUTS))).keys
+    words, tags = trained.of(keys[keys & 1 != TAG]), trained.of(keys[keys & 1 == TAG])
+    assert words.min() > -1e-9 and words.max() > 0.5 and tags.max() < 1e-9 and tags.min() < -0.5
 
 
 def test_labels_teach_what_the_markup_does_not_say(spark):
@@ -106,8 +167,8 @@ def test_labels_teach_what_the_markup_does_not_say(spark):
         (f"<nav>{MENU}</nav>", ""),
     ],
 )
-def test_markup_is_read_as_a_browser_would(source, text):
-    assert main_text(source, UNTRAINED) == text
+def test_markup_is_read_as_a_browser_would(trained, source, text):
+    assert main_text(source, trained) == text
 
 
 @settings(deadline=None, derandomize=True, max_examples=500)
@@ -127,10 +188,10 @@ def test_a_table_with_odd_pages(spark, trained):
 @pytest.mark.parametrize("page_id", [None, 1])
 def test_the_number_of_labelled_pages_holds_under_one_id_or_none(spark, page_id):
     given_rows = [(page_id, f"u{i}", f"<article><p>text {i}") for i in range(60)] * 3
-    labelled = rows(html_text.label_by_markup(local_table(spark, given_rows, PAGES), max_pages=12))
+    labelled = rows(label_by_markup(local_table(spark, given_rows, PAGES), max_pages=12))
     assert len(labelled) == len(set(labelled)) == 12
 
 
 def test_no_pages_teach_nothing_and_give_nothing(spark):
     pages = local_table(spark, [], PAGES)
-    assert rows(html_text.extract_main_text(pages, html_text.fit_token_weights(html_text.label_by_markup(pages)))) == []
+    assert rows(html_text.extract_main_text(pages, html_text.fit_token_weights(label_by_markup(pages)))) == []
