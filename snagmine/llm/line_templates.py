@@ -4,12 +4,18 @@ A line descends a tree of fixed depth by its number of tokens and its leading to
 as wildcards. Within the leaf that it reaches, a field is variable if fewer lines share it than share most of the
 line's other fields, and becomes a wildcard too. Lines whose template recurs in enough texts are dropped.
 
+Three lines that agree in most of many fields are no accident. Lines that agree in less, such as ``Posted by <name>``,
+make a template only if they are a *form*: the other fields take many values, and far more lines follow the pattern than
+lie in most other leaves with the same leading tokens. Prose that begins alike goes on for any number of words instead,
+or ends like a sentence.
+
 The templates follow from counts, so they depend neither on the order of the lines nor on their partitioning.
 Tokens are compared by 32-bit hashes within one place of one leaf; lines and texts are compared by 64-bit hashes.
 """
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import partial, reduce
 from zlib import crc32
 
@@ -22,19 +28,28 @@ from snagmine.functions.arrays import let, ordered_list
 from snagmine.llm.frames import run_phase, spread, stow, text_key, unstow
 from snagmine.llm.tasks import derive, joined_bytes, places_within
 from snagmine.operators.lookup import lookup
+from snagmine.operators.numbering import top_per_group
 from snagmine.scratch import materialize
 
-WILDCARD = crc32(b"<*>")
+# The last bit of a line's last field says that the line reads like content: as a sentence, or as an item of a list.
+IS_CONTENT = 1
+SENTENCE_END = re.compile(rb"[.!?][\"')]?\Z")
+LIST_MARKS = frozenset(mark.encode() for mark in "- * + • – > # ## ###".split())
+WILDCARD = crc32(b"<*>") & ~IS_CONTENT
 FIELD_BYTES = 4
 DIGIT = re.compile(rb"[0-9]")
 # With fewer words than this, the numbers are the content of a line, as in a table.
 MIN_WORDS_BESIDE_NUMBERS = 2
 # Lines that agree in fewer fields than this may well do so by chance.
 MIN_SHARED_FIELDS = 4
+# A form has this many times as many variants as the leaf of this rank, by size, among those with its leading tokens.
+FORM_EXCESS, USUAL_RANK = 4, 5
 # A task parses whole leaves in groups of up to about this many tokens, or less if that would leave tasks idle. A leaf
 # that is larger than a group is counted by all tasks together.
 GROUP_TOKENS, LEAST_GROUP_TOKENS = 250_000, 20_000
-GENERALISED = "variant bigint, pattern binary"
+GENERALISED = "variant bigint, is_form boolean, pattern binary"
+
+Propose = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def drop_recurring_lines(
@@ -43,6 +58,7 @@ def drop_recurring_lines(
     min_documents: int = 3,
     leading_tokens: int = 2,
     min_shared: float = 0.7,
+    min_values: int = 10,
     keep_first: bool = False,
     count_column: str | None = "n_dropped",
     group_tokens: int = GROUP_TOKENS,
@@ -50,16 +66,19 @@ def drop_recurring_lines(
     """The documents with the lines of recurring templates cut from ``text``, and their number in `count_column`.
 
     A template recurs if it is in `min_documents` different texts. Exact copies and repeated rows count once and are
-    treated alike, and repeats within one text do not count. A line is only generalised if other lines of its leaf
-    share at least `min_shared` of its fields. With `keep_first`, the text of the smallest id keeps the template.
+    treated alike, and repeats within one text do not count. A line is generalised if other lines of its leaf share at
+    least `min_shared` of its fields, or if half of its words make a form that is filled in `min_values` different ways.
+    With `keep_first`, the text of the smallest id keeps the template.
 
     Lines end at LF and are split at ASCII white space. Blank lines stay, a null text stays null, and a text that
-    loses every line becomes empty. All rows and columns stay, except one that `count_column` replaces.
+    loses every line becomes empty. Texts and lines of any length are parsed whole. All rows and columns stay, except
+    one that `count_column` replaces, so an empty table stays empty.
     """
 
     def find_recurring() -> DataFrame:
         lines = materialize(parse_lines(documents, leading_tokens))
-        templates = generalise(lines, min_shared, group_tokens)
+        patterns = generalise(lines, partial(_patterns, min_shared=min_shared, min_values=min_values), group_tokens)
+        templates = _templates(patterns, _forms(patterns, lines, leading_tokens, min_values))
         labelled = lookup(lines.drop("fields", "leaf", "n_fields"), templates, "variant", "left")
         labelled = materialize(labelled.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
         holders = labelled.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
@@ -93,31 +112,59 @@ def parse_lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
     return lines.where(F.length("fields") > 0).withColumns(
         {
             "n_fields": (F.length("fields") / FIELD_BYTES).cast("int"),
-            "leaf": F.xxhash64(F.length("fields"), F.substring("fields", 1, FIELD_BYTES * leading_tokens)),
+            "leaf": F.xxhash64(F.length("fields"), _lead("fields", leading_tokens)),
             "variant": F.xxhash64("fields"),
         }
     )
 
 
-def generalise(lines: DataFrame, min_shared: float, group_tokens: int) -> DataFrame:
-    """``(variant, template)`` for the stored `lines` that have variable fields. Any other is its own template."""
+def generalise(lines: DataFrame, propose: Propose, group_tokens: int) -> DataFrame:
+    """`GENERALISED`: the patterns that `propose` makes of the stored `lines`, given the support of each field."""
     n_tokens = lines.agg(F.sum("n_fields")).first()[0] or 0
     n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_tokens = min(group_tokens, max(n_tokens // (4 * n_tasks), LEAST_GROUP_TOKENS))
     n_groups = 1 + n_tokens // group_tokens
     leaf_sizes = lines.groupBy("leaf").agg(F.sum("n_fields").alias("n_tokens"))
     crowded = materialize(leaf_sizes.where(F.col("n_tokens") > group_tokens).select("leaf"))
-    variants = lines.where(F.col("n_fields") > MIN_SHARED_FIELDS).select("leaf", "variant", "fields")
+    variants = lines.where(F.col("n_fields") > 1).select("leaf", "variant", "fields")
 
     small = lookup(variants, crowded, "leaf", "left_anti").withColumn("group", F.pmod("leaf", n_groups).cast("int"))
     grouped = small.repartitionById(min(n_groups, n_tasks), "group").groupBy("group")
-    found = [grouped.applyInArrow(lambda leaves: _generalise_leaves(leaves, min_shared), GENERALISED)]
+    found = [grouped.applyInArrow(lambda leaves: _generalise_leaves(leaves, propose), GENERALISED)]
     if not crowded.isEmpty():
         supported = _with_support(lookup(variants, crowded, "leaf", "left_semi"))
-        in_batches = partial(map, partial(_generalise_supported, min_shared=min_shared))
+        in_batches = partial(map, partial(_generalise_supported, propose=propose))
         found.append(supported.mapInArrow(in_batches, GENERALISED))
-    template = F.xxhash64("pattern").alias("template")
-    return reduce(DataFrame.union, (materialize(patterns.select("variant", template)) for patterns in found))
+    return reduce(DataFrame.union, map(materialize, found))
+
+
+def _lead(fields: str, leading_tokens: int) -> Column:
+    """The fields by which a line descends the tree. Its last field is never one of them."""
+    return F.substring(fields, 1, F.least(F.lit(FIELD_BYTES * leading_tokens), F.length(fields) - FIELD_BYTES))
+
+
+def _forms(patterns: DataFrame, lines: DataFrame, leading_tokens: int, min_values: int) -> DataFrame:
+    """The ``template`` of each proposed form that has enough variants, also compared with the lines that begin alike."""
+    proposed = patterns.where("is_form").groupBy(_template(), _lead("pattern", leading_tokens).alias("lead")).count()
+    filled = materialize(proposed.where(F.col("count") >= min_values))
+    each_lead = F.array_distinct(F.array(*(_lead("fields", n) for n in range(min(leading_tokens, 1), leading_tokens + 1))))
+    begun = lines.select("n_fields", "variant", F.explode(each_lead).alias("lead"))
+    alike = lookup(begun, materialize(filled.select("lead").distinct()), "lead", "left_semi")
+    leaves = alike.groupBy("lead", "n_fields").agg(F.count_distinct("variant").alias("usual"))
+    usual = top_per_group(leaves, ["lead"], [F.desc("usual")], USUAL_RANK, "rank").where(F.col("rank") == USUAL_RANK)
+    compared = filled.join(usual, "lead", "left")
+    return materialize(compared.where(F.col("count") >= FORM_EXCESS * F.zeroifnull("usual")).select("template"))
+
+
+def _template() -> Column:
+    return F.xxhash64("pattern").alias("template")
+
+
+def _templates(patterns: DataFrame, forms: DataFrame) -> DataFrame:
+    """``(variant, template)`` for the lines that have variable fields, with a form before any other pattern."""
+    named = patterns.select("variant", "is_form", _template())
+    valid = named.where(~F.col("is_form")).unionByName(lookup(named.where("is_form"), forms, "template", "left_semi"))
+    return materialize(valid.groupBy("variant").agg(F.max_by("template", "is_form").alias("template")))
 
 
 def _without(lines: Column, numbers: Column) -> Column:
@@ -126,11 +173,15 @@ def _without(lines: Column, numbers: Column) -> Column:
 
 def _fields(line: bytes) -> bytes:
     tokens = line.split()
+    hashes = array("I", map(crc32, tokens))
+    if tokens:
+        is_content = tokens[0] in LIST_MARKS or SENTENCE_END.search(tokens[-1][-2:])
+        hashes[-1] = hashes[-1] | IS_CONTENT if is_content else hashes[-1] & ~IS_CONTENT
     if DIGIT.search(line):
-        masked = array("I", (WILDCARD if DIGIT.search(token) else crc32(token) for token in tokens))
+        masked = array("I", (WILDCARD if DIGIT.search(token) else own for token, own in zip(tokens, hashes)))
         if len(masked) - masked.count(WILDCARD) >= MIN_WORDS_BESIDE_NUMBERS:
             return masked.tobytes()
-    return array("I", map(crc32, tokens)).tobytes()
+    return hashes.tobytes()
 
 
 def _with_support(variants: DataFrame) -> DataFrame:
@@ -149,13 +200,13 @@ def _with_support(variants: DataFrame) -> DataFrame:
     return counted.groupBy("variant").agg(support).join(distinct, "variant")
 
 
-def _generalise_supported(variants: pa.RecordBatch, min_shared: float) -> pa.RecordBatch:
+def _generalise_supported(variants: pa.RecordBatch, propose: Propose) -> pa.RecordBatch:
     fields, offsets = joined_bytes(variants["fields"])
     support = variants["support"].flatten().to_numpy()
-    return _patterns(variants["variant"].to_numpy(), fields.view("u4"), offsets // FIELD_BYTES, support, min_shared)
+    return propose(variants["variant"].to_numpy(), fields.view("u4"), offsets // FIELD_BYTES, support)
 
 
-def _generalise_leaves(lines: pa.Table, min_shared: float) -> pa.Table:
+def _generalise_leaves(lines: pa.Table, propose: Propose) -> pa.Table:
     """Count the same support as `_with_support` in memory, for whole leaves."""
     _, rows = np.unique(lines["variant"].to_numpy(), return_index=True)
     _, leaf_of, leaf_sizes = np.unique(lines["leaf"].to_numpy()[rows], return_inverse=True, return_counts=True)
@@ -169,20 +220,31 @@ def _generalise_leaves(lines: pa.Table, min_shared: float) -> pa.Table:
     first_place[leaf_of] = offsets[:-1]
     places = np.repeat(first_place[leaf_of], np.diff(offsets)) + places_within(np.diff(offsets))
     _, cell_of, cell_sizes = np.unique(places << 32 | fields, return_inverse=True, return_counts=True)
-    return pa.table(_patterns(variants["variant"].to_numpy(), fields, offsets, cell_sizes[cell_of], min_shared))
+    return pa.table(propose(variants["variant"].to_numpy(), fields, offsets, cell_sizes[cell_of]))
 
 
 def _patterns(
-    variants: np.ndarray, fields: np.ndarray, offsets: np.ndarray, support: np.ndarray, min_shared: float
+    variants: np.ndarray, fields: np.ndarray, offsets: np.ndarray, support: np.ndarray, min_shared: float, min_values: int
 ) -> pa.RecordBatch:
-    """Put wildcards where a field has less support than the best `min_shared` of the line's fields have."""
-    needed = np.maximum(np.ceil(min_shared * np.diff(offsets) - 1e-9).astype(np.int64), MIN_SHARED_FIELDS)
-    n_shared = np.diff(np.append(0, np.cumsum(support > 1))[offsets])
-    rows, patterns = [], []
-    for row in np.flatnonzero(n_shared >= needed):
-        line = slice(offsets[row], offsets[row + 1])
-        is_variable = support[line] < np.sort(support[line])[-needed[row]]
-        if is_variable.any():
-            rows.append(row)
-            patterns.append(np.where(is_variable, np.uint32(WILDCARD), fields[line]).tobytes())
-    return pa.record_batch({"variant": variants[rows], "pattern": pa.array(patterns, pa.binary())})
+    """Put wildcards where a field has less support than the best `min_shared` of the line's fields have.
+
+    To propose a form, do the same with the better half of its words, unless that would blank the end of content.
+    """
+
+    def per_line(flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(flags))[offsets])
+
+    most = np.maximum(np.ceil(min_shared * np.diff(offsets) - 1e-9).astype(np.int64), MIN_SHARED_FIELDS)
+    is_word = fields != WILDCARD
+    rules = {False: (support, most, 2), True: (support * is_word, (per_line(is_word) + 1) // 2, min_values)}
+    rows, kinds, patterns = [], [], []
+    for is_form, (shared, needed, least_support) in rules.items():
+        for row in np.flatnonzero(per_line(shared >= least_support) >= needed):
+            line = slice(offsets[row], offsets[row + 1])
+            is_variable = shared[line] < np.sort(shared[line])[-needed[row]]
+            if is_variable.any() and not (is_form and is_variable[-1] and fields[line][-1] & IS_CONTENT):
+                rows.append(row)
+                kinds.append(is_form)
+                patterns.append(np.where(is_variable, np.uint32(WILDCARD), fields[line]).tobytes())
+    columns = [variants[rows], pa.array(kinds, pa.bool_()), pa.array(patterns, pa.binary())]
+    return pa.record_batch(columns, names=["variant", "is_form", "pattern"])

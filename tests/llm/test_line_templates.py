@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pytest
 
@@ -18,15 +19,29 @@ def masked(line: str) -> tuple[str, ...]:
 
 def drop_plainly(texts: list[str]) -> list[str]:
     variants = {masked(line) for text in texts for line in text.split("\n")}
-    counts = Counter((len(v), v[:2], place, token) for v in variants for place, token in enumerate(v))
+    leads = {variant: variant[:-1][:2] for variant in variants}
+    counts = Counter((len(v), leads[v], place, token) for v in variants for place, token in enumerate(v))
 
-    def template(line: str) -> tuple[str, ...]:
-        variant = masked(line)
-        support = [counts[len(variant), variant[:2], place, token] for place, token in enumerate(variant)]
-        needed = max(4, math.ceil(7 * len(variant) / 10))
+    def pattern(variant: tuple, needed: int, ignored: str | None = None) -> tuple[str, ...]:
+        support = [counts[len(variant), leads[variant], *field] * (field[1] != ignored) for field in enumerate(variant)]
         level = sorted(support)[-needed] if needed < len(variant) else 0
         return tuple(token if shared >= level else "<*>" for token, shared in zip(variant, support))
 
+    def is_content(variant: tuple) -> bool:
+        return variant[-1] != "<*>" and (variant[0] in ("-", "*", "•", "#") or variant[-1].endswith((".", "!", "?")))
+
+    def usual(lead: tuple) -> int:
+        lengths = Counter(len(variant) for variant in variants if variant[:-1][: len(lead)] == lead)
+        return sorted([*lengths.values(), 0, 0, 0, 0, 0])[-5]
+
+    halves = {v: pattern(v, math.ceil((len(v) - v.count("<*>")) / 2), "<*>") for v in variants if len(v) > 1}
+    halves = {v: half for v, half in halves.items() if not (half[-1] == "<*>" and is_content(v))}
+    forms = {half for half, n in Counter(halves.values()).items() if n >= 10 and n >= 4 * usual(half[:-1][:2])}
+
+    def template(line: str) -> tuple[str, ...]:
+        variant = masked(line)
+        return halves[variant] if halves.get(variant) in forms else pattern(variant, max(4, math.ceil(7 * len(variant) / 10)))
+
     holders = defaultdict(set)
     for text in texts:
         for line in filter(str.strip, text.split("\n")):
@@ -43,6 +58,20 @@ def test_lines_go_whatever_their_variable_fields_hold(spark):
     assert_rows(drop_recurring_lines(documents(spark, texts)), expected)
 
 
+def test_short_forms_go_and_prose_that_merely_begins_alike_stays(spark):
+    rng = random.Random(36)
+
+    def words(n: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=7)) for _ in range(n))
+
+    def prose_lines() -> list[str]:
+        return [f"It was {words(1)}.", f"We saw {words(rng.randrange(1, 9))}", f"- {words(1)}", f"7 8 9 {words(2)}"]
+
+    kept = ["\n".join(prose_lines()) for _ in range(500)]
+    texts = [f"Posted by {words(1)}\n{own}\nWritten by {words(2)} in News\nAuthor: {words(1)}" for own in kept]
+    assert_rows(drop_recurring_lines(documents(spark, texts)), [(i, own, 3) for i, own in enumerate(kept)])
+
+
 def test_lines_that_differ_in_different_fields_share_one_template(spark):
     words = "do not reply to this message as nobody reads it".split()
     texts = [" ".join([*words[:place], "edited", *words[place + 1 :]]) for place in (3, 5, 8)]
@@ -53,13 +82,14 @@ def test_lines_that_differ_in_different_fields_share_one_template(spark):
 def test_crowded_leaves_give_the_same_result_as_a_plain_count(spark, group_tokens):
     rng = random.Random(11)
     forms = ["Sent from {} by way of {} with love today", "Sent from my phone at {} so be kind please", "© {} Ltd"]
+    forms += ["Seen by {}", "Seen by {} {}.", "Filed under {} {} today"]
     forms += [f"Sent from {prose(rng, 7)} {{}}" for _ in range(40)]
 
     def line() -> str:
         fields = (rng.choice([prose(rng, 1), "home", str(rng.randrange(99))]) for _ in range(2))
-        return rng.choice([rng.choice(forms[:3]), rng.choice(forms), prose(rng, rng.randrange(9))]).format(*fields)
+        return rng.choice([rng.choice(forms[:6]), rng.choice(forms), prose(rng, rng.randrange(9))]).format(*fields)
 
-    texts = ["\n".join(line() for _ in range(4)) for _ in range(90)]
+    texts = ["\n".join(line() for _ in range(4)) for _ in range(200)]
     with settings(spark, AS_IF_LARGE):
         cleaned = drop_recurring_lines(documents(spark, texts), group_tokens=group_tokens, count_column=None)
         assert_scalable_plan(cleaned)
