@@ -11,19 +11,19 @@ far apart. A term is then sanitised throughout every document that holds the ent
 data is never changed.
 
 Entities that are in the same documents have the same counts, and so do such terms. They are paired as groups, known by
-a 64-bit hash of their documents, so a directory does not pair all its addresses with all its names.
+a 64-bit hash of their documents, and `disclosure` finds the pairs that matter without forming all those of a document.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let, once, ordered_list
+from snagmine.llm.disclosure import PAIR, disclosing_pairs, may_disclose
 from snagmine.llm.frames import document_key, run_phase, spread, stow, unstow
 from snagmine.llm.pii_patterns import PATTERNS, entity_spans, may_hold_entities
 from snagmine.llm.spans import matches, rewrite
 from snagmine.operators.lookup import lookup
+from snagmine.parallel import side_by_side
 from snagmine.scratch import materialize
 
 ENTITY_KINDS = tuple(PATTERNS)
@@ -32,9 +32,6 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # One meeting is evidence enough if the term is within this many characters of the entity, as a name is of its
 # address. That holds in a corpus of any size and with any number of copies; the disclosure rules out common words.
 ADJACENT = 30
-# A document's groups are paired in blocks of this many by this many. It affects only how work is spread.
-BLOCK = 256
-GROUPS = ["entity_group", "term_group"]
 SPANS = "array<struct<start: int, end: int, kind: string, mask: string>>"
 
 
@@ -55,7 +52,8 @@ def sanitise(
     kind, entities first, and then by start.
 
     Null and empty texts stay as they are, with no spans. Repeated rows count as documents but as one text, and a
-    null id is an id like any other. All rows and columns stay, except one that `spans_column` replaces.
+    null id is an id like any other. Long texts are searched whole. All rows and columns stay, except one that
+    `spans_column` replaces, so an empty table stays empty.
     """
     if not 0 < generalise_at <= remove_at or min_texts < 1:
         raise ValueError("Needs 0 < generalise_at <= remove_at, and a positive min_texts")
@@ -65,7 +63,7 @@ def sanitise(
         suspects = documents.where(may_hold_entities(F.col("text"))).groupBy(key, "text").agg(F.count("*").alias("n"))
         searched = suspects.withColumn("entities", once(entity_spans(F.col("text"))))
         exposed = materialize(searched.where(F.size("entities") > 0))
-        risky = _risky_words(documents, exposed, generalise_at, min_texts)
+        risky = _risky_words(documents, exposed, (generalise_at, remove_at), min_texts)
         masked = F.transform("entities", lambda span: _span(span, span["kind"], _bracketed(F.upper(span["kind"]))))
         joined = exposed.join(_term_spans(risky, remove_at), "key", "left")
         return joined.select("key", F.concat(masked, F.coalesce("terms", _no_spans())).alias("spans"))
@@ -93,11 +91,6 @@ def _span(place: Column, kind: Column, mask: Column) -> Column:
     return F.struct(place["start"].alias("start"), place["end"].alias("end"), kind.alias("kind"), mask.alias("mask"))
 
 
-def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_documents: int) -> Column:
-    """The module's formula on document counts. An entity that is in every document has nothing to disclose."""
-    return 1 - F.try_divide(F.log(n_term / n_both), F.log(n_documents / n_entity))
-
-
 def _holders_hash() -> Column:
     """Aggregate rows that each have another ``key`` into a hash of the set of those keys."""
     return F.bit_xor(F.xxhash64("key"))
@@ -110,39 +103,26 @@ def _mentions(exposed: DataFrame) -> DataFrame:
     return lookup(exposed.select("key", F.inline("entities")).drop("kind"), materialize(counts), "entity")
 
 
-def _blanked() -> Column:
-    return rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
-
+def _words_outside_entities(exposed: DataFrame) -> DataFrame:
+    """``(key, n, words)``, with the span and ``value`` of each word."""
+    blanked = rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
+    return spread(exposed).select("key", "n", let(blanked, lambda text: matches(text, TERM)).alias("words"))
 
-def _words(exposed: DataFrame) -> DataFrame:
-    """``(key, n, word, term)`` for each word outside the entities: its span, and its text in lower case."""
-    words = exposed.select("key", "n", F.explode(let(_blanked(), lambda text: matches(text, TERM))).alias("word"))
-    return words.withColumn("term", F.lower("word.value"))
 
+def _concentrated_terms(documents: DataFrame, worded: DataFrame, threshold: float, n_documents: int) -> DataFrame:
+    """``(term, n_term, holders, term_group)`` for the terms that could reach `threshold` for some entity.
 
-def _concentrated_terms(documents: DataFrame, exposed: DataFrame, slack: float) -> DataFrame:
-    """``(term, n_term, term_group)`` for the terms in at most `slack` times more documents than `exposed` ones."""
+    No entity is disclosed by a term that mostly occurs far from all entities. This exact bound removes the common words
+    before anything is paired.
+    """
     each_term = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term")
     everywhere = spread(documents.select("text")).select(each_term).groupBy("term").agg(F.count("*").alias("n_term"))
-    outside = F.transform(F.regexp_extract_all(_blanked(), F.lit(TERM), 0), lambda word: F.lower(word))
-    held = exposed.select("key", "n", F.explode(F.array_distinct(outside)).alias("term"))
+    lowered = F.array_distinct(F.transform("words.value", lambda word: F.lower(word)))
+    held = worded.select("key", "n", F.explode(lowered).alias("term"))
     nearby = held.groupBy("term").agg(F.sum("n").alias("n_nearby"), _holders_hash().alias("holders"))
-    concentrated = everywhere.join(nearby, "term").where(F.col("n_term") <= F.col("n_nearby") * slack)
-    return concentrated.select("term", "n_term", F.xxhash64("holders", "n_term").alias("term_group"))
-
-
-def _meetings(words: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per document, each group of entities with each group of terms. All tasks share the pairs of a long list."""
-
-    def in_blocks(frame: DataFrame, name: str, *fields: str) -> DataFrame:
-        gathered = frame.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("all"))
-        starts = F.sequence(F.lit(1), F.size("all"), F.lit(BLOCK))
-        return gathered.select("key", F.explode(F.transform(starts, lambda i: F.slice("all", i, BLOCK))).alias(name))
-
-    entities = in_blocks(mentions, "entities", "entity_group", "n_entity")
-    tiles = in_blocks(words, "terms", "term_group", "n_term", "n").join(entities, "key")
-    dealt = tiles.repartition(words.sparkSession.sparkContext.defaultParallelism)
-    return dealt.select("key", "terms", F.inline("entities")).select("*", F.inline("terms")).drop("terms")
+    is_concentrated = may_disclose(F.col("n_nearby"), F.col("n_nearby"), threshold, n_documents)
+    term_group = F.xxhash64("holders", "n_term").alias("term_group")
+    return everywhere.join(nearby, "term").where(is_concentrated).select("term", "n_term", "holders", term_group)
 
 
 def _neighbours(words: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -157,32 +137,37 @@ def _neighbours(words: DataFrame, mentions: DataFrame) -> DataFrame:
     return placed.join(around, ["key", "stretch"]).where((F.col("word.end") >= first) & (F.col("word.start") <= last))
 
 
-def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, threshold: float, min_texts: int) -> DataFrame:
-    """``(entity_group, term_group, term, disclosure)`` from `threshold` on. A null term stands for its whole group."""
-    n_term, n_entity = F.col("n_term"), F.col("n_entity")
-    # A term cannot meet an entity in more documents than hold the entity, which is a second exact bound.
-    possible = _meetings(words, mentions).where(_disclosure(n_entity, n_term, n_entity, n_documents) >= threshold)
-    pairs = possible.groupBy(*GROUPS).agg(
-        _disclosure(F.sum("n"), F.max(n_term), F.max(n_entity), n_documents).alias("disclosure"),
-        (F.count_distinct("key.text_key") >= min_texts).alias("is_repeated"),
+def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, thresholds: tuple, min_texts: int) -> DataFrame:
+    """``(entity_group, term_group, term, disclosure)`` where there is evidence. A null term stands for its group."""
+    text = F.col("key.text_key").alias("text")
+    held = words.select("key", "n", "term_group", "holders", "n_term").distinct()
+    terms = held.groupBy(text, "term_group", "holders", "n_term").agg(F.sum("n").alias("n"))
+    entities, close = side_by_side(
+        words.sparkSession,
+        lambda: materialize(mentions.select(text, "entity_group", "n_entity").distinct()),
+        lambda: materialize(_neighbours(words, mentions).groupBy(*PAIR, "term").count()),
+    )
+    pairs = disclosing_pairs(terms, entities, close, n_documents, thresholds, min_texts)
+    counted = pairs.withColumn("is_repeated", F.col("n_texts") >= min_texts)
+    judged = counted.join(close.withColumn("is_repeated", F.lit(False)), [*PAIR, "is_repeated"], "left")
+    return judged.where(F.col("is_repeated") | F.col("term").isNotNull()).select(*PAIR, "term", "disclosure")
+
+
+def _risky_words(documents: DataFrame, exposed: DataFrame, thresholds: tuple, min_texts: int) -> DataFrame:
+    """``(key, word, disclosure)`` for the words that reach one of the rising `thresholds` for an entity of their document.
+
+    ``disclosure`` is not always the highest, but reaches the same threshold as that.
+    """
+    n_documents, mentions, worded = side_by_side(
+        documents.sparkSession,
+        documents.count,
+        lambda: materialize(_mentions(exposed)),
+        lambda: materialize(_words_outside_entities(exposed)),
     )
-    close = _neighbours(words, mentions).select(*GROUPS, "term").distinct()
-    judged = pairs.join(close.withColumn("is_repeated", F.lit(False)), [*GROUPS, "is_repeated"], "left")
-    has_evidence = F.col("is_repeated") | F.col("term").isNotNull()
-    return judged.where(has_evidence & (F.col("disclosure") >= threshold)).drop("is_repeated")
-
-
-def _risky_words(documents: DataFrame, exposed: DataFrame, threshold: float, min_texts: int) -> DataFrame:
-    """``(key, word, disclosure)``: the words that disclose at least `threshold` of an entity of their document."""
-    n_documents = documents.count()
-    mentions = materialize(_mentions(exposed))
-
-    # Not even the rarest entity is disclosed by a term that mostly occurs far from all entities. This exact bound
-    # removes the common words before anything is paired.
-    slack = math.pow(n_documents, 1 - min(threshold, 1)) * (1 + 1e-9)
-    terms = materialize(_concentrated_terms(documents, exposed, slack))
-    words = materialize(lookup(materialize(_words(exposed)), terms, "term"))
-    telling = materialize(_telling(words, mentions, n_documents, threshold, min_texts))
+    terms = materialize(_concentrated_terms(documents, worded, thresholds[0], n_documents))
+    each_word = worded.select("key", "n", F.explode("words").alias("word")).withColumn("term", F.lower("word.value"))
+    words = materialize(lookup(each_word, terms, "term"))
+    telling = materialize(_telling(words, mentions, n_documents, thresholds, min_texts))
 
     # A term is judged once per document. In a list that repeats it beside each address, every occurrence would
     # otherwise be paired with every address.

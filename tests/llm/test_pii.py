@@ -4,10 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from snagmine.llm import pii
+from snagmine.llm import disclosure, pii
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows, assert_scalable_plan, physical_plan, rows, settings
 
@@ -108,8 +109,28 @@ def test_a_unique_name_beside_its_address_goes_at_once_whatever_the_size_and_cop
     assert_rows(pii.sanitise(documents(spark, texts), spans_column=None), enumerate(expected))
 
 
-def test_disclosure_equals_a_plain_count(spark):
-    rng = random.Random(15)
+def test_the_pair_rows_of_overlapping_address_lists_grow_with_their_length(spark):
+    def pair_rows(n_people: int) -> int:
+        rng = random.Random(n_people)
+        lists = [rng.sample(range(n_people), n_people // 2) for _ in range(20)]
+        # One entry in ten lacks its name, so that names and addresses are not simply in the same lists.
+        texts = ["\n".join(f"n{i}x " * (rng.random() < 0.9) + f"u{i}@mail.example" for i in own) for own in lists]
+        with (
+            patch.object(pii, "run_phase", lambda _, compute: compute()),
+            patch.object(disclosure, "_possible", wraps=disclosure._possible) as formed,
+            patch.object(disclosure, "_counted", wraps=disclosure._counted) as counted,
+        ):
+            sanitised = rows(pii.sanitise(documents(spark, texts + ["plain words"] * 2000), spans_column=None))
+        assert not any("x" in text for _, text in sanitised)
+        n_verified = sum(call.args[0].join(call.args[1], "term_group").count() for call in counted.call_args_list)
+        return formed.call_args.args[0].count() + n_verified
+
+    assert pair_rows(1000) < 2.2 * pair_rows(500) < 50_000
+
+
+@pytest.mark.parametrize("seed, min_texts", [(15, 2), (35, 3)])
+def test_disclosure_equals_a_plain_count(spark, seed, min_texts):
+    rng = random.Random(seed)
     people = [(f"p{i}@mail.example", prose(rng, 6)) for i in range(25)]
 
     def text() -> str:
@@ -137,7 +158,7 @@ def test_disclosure_equals_a_plain_count(spark):
             1 - math.log(len(holders[term]) / len(both)) / math.log(len(texts) / len(holders[mail]))
             for mail in re.findall(r"\S+@\S+", own)
             if (both := holders[mail] & holders[term])
-            if len({texts[i] for i in both}) >= 2 or (mail, term) in side_by_side
+            if len({texts[i] for i in both}) >= min_texts or (mail, term) in side_by_side
         ]
         return "removed" if max(shares, default=0) >= 0.95 else "generalised" if max(shares, default=0) >= 0.6 else None
 
@@ -148,7 +169,7 @@ def test_disclosure_equals_a_plain_count(spark):
     expected = [plain_spans(own) for own in texts]
     assert {kind for spans in expected for *_, kind in spans} == {"email", "generalised", "removed"}
     with settings(spark, AS_IF_LARGE):
-        sanitised = pii.sanitise(documents(spark, texts), generalise_at=0.6, remove_at=0.95)
+        sanitised = pii.sanitise(documents(spark, texts), generalise_at=0.6, remove_at=0.95, min_texts=min_texts)
         assert found_spans(sanitised) == expected
         assert_scalable_plan(sanitised)
         assert not re.search("Python|Pandas|Arrow", physical_plan(sanitised))
