@@ -2,8 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py TABLES_DIR OUTPUT_DIR
 
-Every stage but the last returns the columns that it was given. What becomes of null and empty texts, missing ids
-and repeated rows is stated by the operator that the stage calls; a stage that is given no rows returns none.
+Every stage but the last returns the columns that it was given, and one that changes texts counts ``n_chars`` anew if
+that is among them. Long texts are processed whole. What becomes of null and empty texts, missing ids and repeated rows
+is stated by the operator that the stage calls; a stage that is given no rows returns none.
 """
 
 import sys
@@ -42,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
 
 
 STAGES = [
