@@ -21,7 +21,7 @@ from snagmine.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Candidates that start within the same 2^5 words share the postings around them. It affects only the cost.
+# Lists meet in regions of 2^5 words of one document. It affects only the cost.
 REGION_BITS = 5
 
 
@@ -90,6 +90,11 @@ def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataF
     return _in_order(_meet_all(index, candidates, phrases, counts, slop), slop)
 
 
+def _regions(first: Column, last: Column) -> Column:
+    """A generator of the regions that the positions from `first` to `last` touch."""
+    return F.explode(F.sequence(F.shiftright(first, REGION_BITS), F.shiftright(last, REGION_BITS)))
+
+
 def _rarest_pairs(slots: DataFrame, counts: DataFrame) -> DataFrame:
     """``(phrase, term, offset, second, gap)``: the two rarest terms of each phrase whose rarest occurs at all.
 
@@ -106,16 +111,17 @@ def _rarest_pairs(slots: DataFrame, counts: DataFrame) -> DataFrame:
 def _meet_rarest(index: PhraseIndex, pairs: DataFrame, counts: DataFrame, slop: int) -> DataFrame:
     """``(phrase, doc, origin)`` where both rarest terms are in place. ``origin`` is where an exact match would start.
 
-    A posting is moved once per distinct gap, not once per phrase, and lists meet by position, which is never hot.
+    A posting is moved once per distinct gap, not once per phrase, and lists meet by region, which is never hot.
     """
     moves = materialize(pairs.select("term", "gap").distinct())
-    widening = F.explode(F.sequence(F.lit(0), F.signum("gap").cast("int") * slop))
-    firsts = lookup(index.postings, moves, "term", frequencies=counts).withColumn("widening", widening)
-    moved = firsts.withColumn("target", F.col("pos") + F.col("gap") + F.col("widening"))
+    target = F.col("pos") + F.col("gap")
+    earliest, latest = target - slop * (F.col("gap") < 0).cast("int"), target + slop * (F.col("gap") > 0).cast("int")
+    moved = lookup(index.postings, moves, "term", frequencies=counts).withColumn("region", _regions(earliest, latest))
 
     second_terms = materialize(pairs.select(F.col("second").alias("term")).distinct())
-    seconds = lookup(index.postings, second_terms, "term", "left_semi", frequencies=counts)
-    met = moved.join(seconds.toDF("second", "doc", "target"), ["doc", "target"])
+    seconds = lookup(index.postings, second_terms, "term", "left_semi", frequencies=counts).toDF("second", "doc", "at")
+    close = moved.join(seconds.withColumn("region", F.shiftright("at", REGION_BITS)), ["doc", "region"])
+    met = close.where(F.col("at").between(earliest, latest))
     named = lookup(materialize(met.select("term", "gap", "second", "doc", "pos")), pairs, ["term", "gap", "second"])
     return named.select("phrase", "doc", (F.col("pos") - F.col("offset")).alias("origin")).distinct()
 
@@ -124,13 +130,15 @@ def _meet_all(index: PhraseIndex, candidates: DataFrame, phrases: DataFrame, cou
     """The candidates with ``hits``: the ``(offset, pos)`` of each posting of their terms within `slop` of its place."""
     longest = phrases.agg(F.max("n_terms")).first()[0] or 1
     placed = candidates.withColumn("region", F.shiftright("origin", REGION_BITS))
-    origins = (F.shiftright(F.col("pos") + shift, REGION_BITS) for shift in (1 - longest - slop, slop))
     sought = lookup(index.postings, counts.select("term"), "term", "left_semi", frequencies=counts)
-    # The documents are few enough for a broadcast long after their regions have ceased to be.
-    suspects = materialize(placed.select("doc").distinct())
+    served = _regions(F.col("pos") - (longest - 1 + slop), F.col("pos") + slop)
+    # A mask of regions per document is small enough for a broadcast long after the candidates have ceased to be.
+    suspects = materialize(placed.groupBy("doc").agg(F.bit_or(F.expr("shiftleft(1L, region & 63)")).alias("mask")))
     if fits_broadcast(suspects):
-        sought = sought.join(F.broadcast(suspects), "doc", "left_semi")
-    around = sought.withColumn("region", F.explode(F.sequence(*origins))).join(placed, ["doc", "region"], "left_semi")
+        masked = sought.join(F.broadcast(suspects), "doc").withColumn("region", served)
+        around = masked.where(F.bit_get("mask", F.col("region").bitwiseAND(63)) == 1).drop("mask")
+    else:
+        around = sought.withColumn("region", served).join(placed, ["doc", "region"], "left_semi")
     regions = around.groupBy("doc", "region").agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("at"))
 
     def hits_of(term: Column, offset: Column) -> Column:
