@@ -13,19 +13,20 @@ that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity
 * Bit signatures rule out most of the bugs that a probe meets before their terms are fetched.
 
 That is exact. But long documents, such as pasted traces, would split into too many paths. Where the bound does
-not settle their paths of one term, they find their further candidates by banded signatures, which may miss one
-in a hundred of the matches that only just reach the threshold. The cosines returned are always exact.
+not settle their paths of one term, they go on in `direction_search`. Its chance to miss a match depends on the cosine
+alone, and is about one in a hundred or less for a match that only just counts. The cosines returned are always exact.
 """
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snagmine.functions.arrays import array_sum, once
 from snagmine.functions.geometry import TIE_TOLERANCE
-from snagmine.operators.bands import Bands
+from snagmine.operators.direction_search import search_by_direction
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import top_per_group
 from snagmine.scratch import materialize
@@ -36,6 +37,8 @@ MIN_COSINE = 0.8
 # How many bugs a probe meets per path, and the most distinct terms with which a document is still split.
 WIDTH = 128
 SPLIT_UP_TO = 24
+# A long probe has more paths and is costlier to score, so it meets fewer bugs on each.
+LONG_WIDTH = 16
 # A signature gives each term's share of the squared length to this many binary digits.
 SHARE_DIGITS = 8
 
@@ -44,6 +47,7 @@ _ENTRY = ("rest", "term", "tf")
 # A document on a path: hashes of the path's terms and of its counts of them, the squared sum of those
 # counts, the number of its terms that lie behind it, and the cosine that a match must reach.
 _PATH_STATE = ("doc", "path", "counts", "mass", "passed", "floor")
+_MEETING = ("path", "is_long")
 
 
 def nearest_bugs(
@@ -73,21 +77,22 @@ def nearest_bugs(
     paths = _branch(vectors.withColumns({name: F.lit(value) for name, value in root.items()}))
 
     is_bug = F.col("is_bug")
-    found, long_meetings = [], []
+    found, found_by_direction = [], []
     while True:
         probe_paths, bug_paths = paths.where(~is_bug), paths.where(is_bug)
         leaders = _leaders(bug_paths, width)
-        found.append(materialize(_best_matches([lookup(probe_paths, leaders, "path"), *long_meetings], vectors)))
-        unsettled = _unsettled(probe_paths, leaders.where(F.col("rank") > width), found[-1])
+        found.append(materialize(_best_matches(_promising(lookup(probe_paths, leaders, _MEETING)), vectors)))
+        unsettled = _unsettled(probe_paths, leaders.where("is_last"), found[-1])
         if unsettled.isEmpty():
             break
         crowded = lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi")
-        long_meetings = _long_meetings(unsettled, crowded, vectors, min_cosine) if len(found) == 1 else []
-        to_split = unsettled.unionByName(crowded).where(~F.col("is_long"))
-        paths = _branch(to_split.select(*_PATH_STATE).join(vectors, "doc"))
+        to_split = unsettled.unionByName(crowded)
+        if len(found) == 1:
+            found_by_direction = _search_long(to_split, vectors, min_cosine)
+        paths = _branch(to_split.where(~F.col("is_long")).select(*_PATH_STATE).join(vectors, "doc"))
 
     log.info("Nearest bugs found on paths of up to %d terms", len(found))
-    best = _best_per_probe(reduce(DataFrame.unionByName, found))
+    best = _best_per_probe(reduce(DataFrame.unionByName, found + found_by_direction))
     matched = lookup(copies, best.withColumnRenamed("doc", "stand_in"), "stand_in").join(documents, "doc")
     return matched.select(*keys, "id", F.col("bug").alias("nearest_id"), "cosine")
 
@@ -179,9 +184,15 @@ def _as_bugs(paths: DataFrame, *keep: str) -> DataFrame:
 
 
 def _leaders(bug_paths: DataFrame, width: int) -> DataFrame:
-    """The `width` + 1 bugs of greatest reach on each open path, and the best two of each ending."""
+    """The `width` + 1 bugs of greatest reach on each open path, and the best two of each ending.
+
+    They are listed once for short probes and once for long ones, which ``is_long`` tells apart.
+    """
     ranked = top_per_group(bug_paths, ["path", "ending"], [F.desc("reach"), "id"], width + 1, "rank")
-    return materialize(_as_bugs(ranked.where(F.col("ending").isNull() | (F.col("rank") <= 2)), "rank"))
+    leaders = materialize(_as_bugs(ranked.where(F.col("ending").isNull() | (F.col("rank") <= 2)), "rank"))
+    last_rank = F.when(F.col("is_long"), min(width, LONG_WIDTH)).otherwise(width) + 1
+    listed = leaders.withColumn("is_long", F.explode(F.lit([False, True]))).where(F.col("rank") <= last_rank)
+    return listed.withColumn("is_last", F.col("rank") == last_rank)
 
 
 def _within_reach() -> Column:
@@ -191,7 +202,7 @@ def _within_reach() -> Column:
 def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame) -> DataFrame:
     """The paths on which a bug that the probe has not met could still beat its best match."""
     return materialize(
-        lookup(probe_paths, last_leaders, "path")
+        lookup(probe_paths, last_leaders, _MEETING)
         .join(found.select("doc", "cosine"), "doc", "left")
         .withColumn("floor", F.coalesce(F.col("cosine") + TIE_TOLERANCE, F.col("floor")))
         .where(_within_reach())
@@ -199,46 +210,32 @@ def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame
     )
 
 
-def _long_meetings(
-    probe_paths: DataFrame, bug_paths: DataFrame, vectors: DataFrame, min_cosine: float
-) -> list[DataFrame]:
-    """Where a probe and a bug on these paths share a band of their signatures, and one of the two is long."""
+def _search_long(paths: DataFrame, vectors: DataFrame, min_cosine: float) -> list[DataFrame]:
+    """The best matches between the probes and the bugs on these paths, where one of the two is long."""
     is_bug, is_long = F.col("is_bug"), F.col("is_long")
-    bounds = probe_paths.unionByName(bug_paths).groupBy("doc")
-    bounds = bounds.agg(F.min("floor").alias("floor"), F.max("reach").alias("reach"))
-    involved = materialize(vectors.join(bounds, "doc"))
-    counts = map(F.count_if, (is_bug, is_long & ~is_bug, is_long & is_bug))
-    n_bugs, long_probes, long_bugs = involved.select(*counts).first()
+    long_probes, long_bugs = paths.select(F.count_if(is_long & ~is_bug), F.count_if(is_long & is_bug)).first()
     if not long_probes and not long_bugs:
         return []
     has_long_partner = F.when(is_bug, long_probes > 0).otherwise(long_bugs > 0)
-    signed = Bands.for_search(n_bugs, min_cosine).signatures(involved.where(is_long | has_long_partner))
-    signed = materialize(signed.withColumnRenamed("bucket", "path"))
-    probes, bugs = signed.where(~is_bug), signed.where(is_bug)
-    return [
-        lookup(_as_bugs(bugs), probes.where(is_long), "path"),
-        lookup(probes.where(~is_long), _as_bugs(bugs.where(is_long)), "path"),
-    ]
+    floors = paths.where(is_long | has_long_partner).groupBy("doc").agg(F.min("floor").alias("floor"))
+    return list(search_by_direction(vectors.join(floors, "doc"), min_cosine, partial(_best_matches, vectors=vectors)))
 
 
-def _best_matches(meetings: Sequence[DataFrame], vectors: DataFrame) -> DataFrame:
-    """``(doc, bug, cosine)``: the best of the bugs that each probe met, if it reaches the probe's floor."""
+def _promising(meetings: DataFrame) -> DataFrame:
     own, other = F.col("signature"), F.col("bug_signature")
-    promising = _within_reach() & (F.sqrt(_shareable(own, other) * _shareable(other, own)) >= F.col("floor"))
-    candidates = (meeting.where(promising & ~F.col("id").eqNullSafe(F.col("bug"))) for meeting in meetings)
-    pairs = materialize(reduce(DataFrame.union, (met.select("doc", "bug", "floor") for met in candidates)).distinct())
+    may_match = _within_reach() & (F.sqrt(_shareable(own, other) * _shareable(other, own)) >= F.col("floor"))
+    return meetings.where(may_match & ~F.col("id").eqNullSafe(F.col("bug")))
 
+
+def _best_matches(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(doc, bug, cosine)``: the best of each probe's candidates, if it reaches the probe's floor."""
+    pairs = materialize(candidates.select("doc", "bug", "floor").distinct())
     tfs = F.map_from_arrays("entries.term", "entries.tf")
     probes = vectors.where(~F.col("is_bug")).select("doc", "norm2", tfs.alias("tfs"))
     bugs = vectors.where("is_bug").select("id", "norm2", tfs).toDF("bug", "bug_norm2", "bug_tfs")
-    dot = F.sum(F.col("tfs")[F.col("term")] * F.col("bug_tfs")[F.col("term")])
-    scored = (
-        lookup(pairs, bugs, "bug")
-        .join(probes, "doc")
-        .withColumn("term", F.explode(F.array_intersect(F.map_keys("tfs"), F.map_keys("bug_tfs"))))
-        .groupBy("doc", "bug", "floor", "norm2", "bug_norm2")
-        .agg((dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))).alias("cosine"))
-    )
+    dot = array_sum(F.map_values(F.map_zip_with("tfs", "bug_tfs", lambda _, tf, bug_tf: F.zeroifnull(tf * bug_tf))))
+    cosine = dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))
+    scored = lookup(pairs, bugs, "bug").join(probes, "doc").select("doc", "bug", "floor", once(cosine).alias("cosine"))
     return _best_per_probe(scored.where(F.col("cosine") >= F.col("floor")))
 
 

@@ -5,9 +5,11 @@ import random
 from collections import Counter
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from snagmine.operators import nearest
+from snagmine.operators import direction_filters, direction_search, nearest
 from snagmine.operators.nearest import nearest_bugs
 from snagmine.scratch import local_table
 from tests.support import rows
@@ -51,6 +53,36 @@ def test_every_probe_gets_its_best_match(spark, min_cosine, width, split_up_to):
         assert value == pytest.approx(cosines[probe][bug]) == max(cosines[probe].values())
 
 
+def measured_search(spark, probes: list[tuple], bugs: list[tuple], **options) -> tuple[list[tuple], int, int]:
+    """The matches, how often a probe met a bug on a path or a filter, and how many pairs were scored."""
+    with (
+        patch.object(nearest, "_promising", wraps=nearest._promising) as on_paths,
+        patch.object(direction_search, "_close_pairs", wraps=direction_search._close_pairs) as on_filters,
+        patch.object(nearest, "_best_matches", wraps=nearest._best_matches) as score,
+    ):
+        found = rows(nearest_bugs(*(local_table(spark, side, DOCUMENTS) for side in (probes, bugs)), **options))
+    n_met = sum(call.args[0].count() for call in on_paths.call_args_list + on_filters.call_args_list)
+    return found, n_met, sum(call.args[0].select("doc", "bug").distinct().count() for call in score.call_args_list)
+
+
+def share_of_best_matches(found: list[tuple], probes: list[tuple], bugs: list[tuple]) -> float:
+    """Against the cosines of all pairs. Ids are places in the lists, with the probes after the bugs."""
+    columns = {term: place for place, term in enumerate({term for _, terms in bugs + probes for term in terms})}
+    counts = np.array([np.bincount([*map(columns.get, terms)], minlength=len(columns)) for _, terms in bugs + probes])
+    units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    best = dict(enumerate((units[len(bugs) :] @ units[: len(bugs)].T).max(axis=1), len(bugs)))
+    assert all(value == pytest.approx(units[probe] @ units[bug]) and value > 0.8 - 1e-9 for probe, bug, value in found)
+    return sum(value > best[probe] - 1e-9 for probe, _, value in found) / sum(top > 0.8 - 1e-9 for top in best.values())
+
+
+def unevenly_repeated(n_bugs: int, n_probes: int) -> tuple[list[tuple], list[tuple]]:
+    """Bugs of 30 out of 60 terms that repeat their first 13, and probes that copy a bug but repeat its last 13."""
+    rng = random.Random(n_bugs)
+    drawn = [rng.sample([f"frame{number}" for number in range(60)], 30) for _ in range(n_bugs)]
+    probes = [(n_bugs + place, terms + terms[-13:]) for place, terms in enumerate(rng.sample(drawn, n_probes))]
+    return probes, [(bug, terms + terms[:13]) for bug, terms in enumerate(drawn)]
+
+
 def test_long_texts_meet_a_number_of_bugs_that_grows_about_linearly(spark):
     def search(n: int) -> int:
         rng = random.Random(n)
@@ -59,15 +91,45 @@ def test_long_texts_meet_a_number_of_bugs_that_grows_about_linearly(spark):
         # Every fourth probe has 32 of a bug's 40 terms and none of the others, which is just the threshold.
         others = [[frame for frame in frames if frame not in terms] for _, terms in bugs]
         probes = [(n + bug, terms[: 0 if bug % 4 else 32] + rng.sample(others[bug], 40)) for bug, terms in bugs]
-        sides = ([(key, terms[:40]) for key, terms in side] for side in (probes, bugs))
-        with patch.object(nearest, "_best_matches", wraps=nearest._best_matches) as score:
-            found = rows(nearest_bugs(*(local_table(spark, side, DOCUMENTS) for side in sides), width=2))
+        found, n_met, _ = measured_search(spark, [(key, terms[:40]) for key, terms in probes], bugs, width=2)
         assert all(probe == n + bug and value == pytest.approx(0.8) for probe, bug, value in found)
         assert len(found) >= 0.95 * n / 4
-        return sum(meetings.count() for call in score.call_args_list for meetings in call.args[0])
+        return n_met
 
     assert search(1000) < 2.3 * search(500) < 0.1 * 1000**2
 
 
+@pytest.mark.parametrize("n_bugs", [6000, 12_000])
+def test_long_texts_with_uneven_repeats_are_found_among_few_candidates(spark, n_bugs):
+    probes, bugs = unevenly_repeated(n_bugs, 200)
+    found, n_met, n_scored = measured_search(spark, probes, bugs)
+    assert share_of_best_matches(found, probes, bugs) >= 0.97
+    assert n_met < 0.2 * len(probes) * len(bugs) and n_scored < 0.01 * len(probes) * len(bugs)
+
+
+def test_a_crowd_of_near_copies_is_split_instead_of_compared_pair_by_pair(spark):
+    rng = random.Random(25)
+    trace, optional = [f"frame{number}" for number in range(40)], [f"caller{number}" for number in range(30)]
+    variants = [rng.sample(optional, 10) for _ in range(2000)]
+    bugs = [(bug, trace + own) for bug, own in enumerate(variants)]
+    probes = [(len(bugs) + bug, trace + own[1:]) for bug, own in enumerate(variants)]
+    found, n_met, n_scored = measured_search(spark, probes, bugs, width=2)
+    assert share_of_best_matches(found, probes, bugs) >= 0.97
+    assert n_met < 0.4 * len(probes) * len(bugs) and n_scored < 0.03 * len(probes) * len(bugs)
+
+
+@pytest.mark.parametrize(
+    "counts", [([1] * 25 + [0] * 5, [0] * 5 + [1] * 25), ([5, 0], [4, 3]), ([2, 1] * 99, [1, 2] * 99)]
+)
+def test_the_chance_to_share_a_filter_depends_on_the_cosine_alone(counts):
+    assert cosine(*(Counter(dict(enumerate(side))) for side in counts)) == pytest.approx(0.8)
+    n_tables, n_pairs = direction_filters.tables_needed(2, 0.8, miss_chance=0.1), 600
+    terms = np.random.default_rng(26).integers(2**63, size=(n_pairs, len(counts[0]))).repeat(2, axis=0)
+    batch = pa.record_batch({"terms": list(terms), "tfs": [*counts] * n_pairs, "n_tables": [n_tables] * len(terms)})
+    (taken,) = direction_filters.take_filters([batch], 2, n_tables)
+    keys = taken["filters"].flatten().to_numpy().reshape(n_pairs, 2, n_tables, -1)
+    assert 0.89 < (keys[:, 0, :, :, None] == keys[:, 1, :, None]).any(axis=(1, 2, 3)).mean() < 0.99
+
+
 def test_nothing_is_near_in_an_empty_corpus(spark):
     assert rows(nearest_bugs(local_table(spark, [(1, ["a"])], DOCUMENTS), local_table(spark, [], DOCUMENTS))) == []
