@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.operators.bayes import NaiveBayes
 from snagmine.operators.kmeans import ERROR_THRESHOLD, N_CLUSTERS
-from snagmine.operators.messages import BUG_TOPIC
+from snagmine.operators.messages import BUG_TOPIC, LATE_AFTER
 from snagmine.operators.topics import N_TOPICS
 from snagmine.plans import clustering, ingest, matching, topics
 from snagmine.plans.refresh import ClusterStore, TrackerStore
@@ -32,6 +33,7 @@ OPTIONS = {
     "source": {"required": True, "help": "kafka://<bootstrap servers>, or the path of a Parquet message log"},
     "topic": {"default": BUG_TOPIC, "help": "topic on which new bugs arrive"},
     "live": {"action": "store_true", "help": "keep running, every ten seconds, instead of only catching up"},
+    "max-delay": {"type": float, "default": LATE_AFTER.total_seconds(), "help": "seconds to wait for late messages"},
     "classifier": {"help": "folder of a saved classifier, to predict and count classes too"},
     "exports": {"action": "store_true", "help": "the input is whole-file exports, not JSON lines"},
     "seed": {"type": int, "default": topics.DEFAULT_SEED, "help": "seed of the random starts"},
@@ -74,6 +76,13 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(counts.select(F.count("*").alias("n_terms"), changed.alias("n_recounted")))
 
 
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of superseded table versions that earlier refreshes left, and that may be deleted."""
+    for store in (TrackerStore(spark, args.output), ClusterStore(spark, args.output).assignments):
+        for folder in store.obsolete_folders():
+            print(folder)
+
+
 def discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the topics of the resolved bugs."""
     listed = topics.discover_topics(spark, args.input, args.dictionary, args.output, args.seed, n_topics=args.topics)
@@ -117,6 +126,13 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     sink.start(messages, *tables, checkpoint_dir=f"{args.output}/checkpoint", live=args.live).awaitTermination()
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the word counts of each five-minute window to a folder once, when the window closes."""
+    messages, options = open_topic(spark, args.source, args.topic), {"max_delay": timedelta(seconds=args.max_delay)}
+    counting = windows.publish_closed_word_counts(messages, args.output, args.checkpoint, live=args.live, **options)
+    counting.awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named analysis over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.tables)
@@ -150,11 +166,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(validate, "input")
     add(load, "input", "dictionary", "output", "exports")
     add(refresh, "input", "dictionary", "output", "assign")
+    add(obsolete, "output")
     add(discover, "input", "dictionary", "output", "seed", "topics")
     add(cluster, "input", "dictionary", "output", "seed", "topics", "clusters", "max-clusters", "threshold")
     add(match, "input", "dictionary", "source", "topic", "output", "seed", "live")
     add(archive, "source", "topic", "output", "checkpoint", "live")
     add(watch, "source", "topic", "dictionary", "output", "classifier", "live")
+    add(publish, "source", "topic", "output", "checkpoint", "max-delay", "live")
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in named_queries().items():

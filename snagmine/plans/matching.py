@@ -24,8 +24,8 @@ class MatchingRun:
     """The running stream and the tables that it writes."""
 
     query: StreamingQuery
-    predictions: sink.StreamTable
-    ledger: sink.StreamTable
+    predictions: sink.BatchTable
+    ledger: sink.BatchTable
 
     def matches(self) -> DataFrame:
         """``(msg_partition, msg_offset, id, n_known, cluster_id)`` for the bugs that have arrived so far."""

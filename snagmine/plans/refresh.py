@@ -51,6 +51,10 @@ class TrackerStore:
         )
         return self
 
+    def obsolete_folders(self) -> list[str]:
+        """The superseded versions of the three tables, which may be deleted."""
+        return [path for table in (self.reports, self.history, self.vocabulary) for path in table.obsolete_folders()]
+
     def tracker(self, dictionary: DataFrame) -> Tracker:
         """The stored tracker as it is now."""
         return Tracker(self.reports.read(), self.history.read(), dictionary)

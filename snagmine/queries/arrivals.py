@@ -4,19 +4,20 @@ Each stream runs until it has caught up with the log. Its checkpoint, its models
 `output_dir`; called again with the same folder, it goes on where it stopped.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snagmine.folders import is_committed
 from snagmine.operators import messages
 from snagmine.operators.bayes import NaiveBayes
 from snagmine.operators.topics import TopicModel
-from snagmine.operators.vocabulary import count_terms
 from snagmine.plans.classification import train_classifier
 from snagmine.plans.inputs import Tracker
 from snagmine.plans.topics import DEFAULT_SEED, learn_topics
-from snagmine.schemas import TEXT_ATTRIBUTES, WORDS
+from snagmine.schemas import TEXT_ATTRIBUTES
 from snagmine.scratch import run_folder
-from snagmine.sources.stored import StoredTable
-from snagmine.sources.tables import read_table, table_path
+from snagmine.sources.tables import read_output, read_table, table_path, write_output
 from snagmine.streaming import intake, tagging, terms, topics, windows
 from snagmine.streaming.sink import StreamTable, catch_up
 from snagmine.streaming.source import open_topic
@@ -78,6 +79,16 @@ def stream_word_counts(spark: SparkSession, tables_dir: str, output_dir: str | N
     return _run(spark, tables_dir, folder, windows.word_counts(spark, f"{folder}/word_counts"))
 
 
+def stream_closed_word_counts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_delay: timedelta = messages.LATE_AFTER
+) -> DataFrame:
+    """The word counts of each sliding five-minute window, published once when the window closes."""
+    folder = output_dir or run_folder(spark, "words")
+    stream, counts = open_topic(spark, table_path(tables_dir, "bug_messages")), f"{folder}/closed_word_counts"
+    windows.publish_closed_word_counts(stream, counts, f"{folder}/checkpoint", max_delay=max_delay).awaitTermination()
+    return windows.read_closed_word_counts(spark, counts)
+
+
 def stream_classify(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The class of problem of each arriving bug, predicted by a classifier that is trained once."""
     folder = output_dir or run_folder(spark, "classes")
@@ -106,8 +117,10 @@ def stream_unseen_terms(spark: SparkSession, tables_dir: str, output_dir: str |
     """The terms of arriving bugs that no resolved bug had when the stream first started."""
     folder = output_dir or run_folder(spark, "terms")
     tracker = Tracker.from_tables(spark, tables_dir)
-    known = StoredTable(spark, f"{folder}/known_terms", WORDS).seed(count_terms(tracker.bags()))
-    table = terms.unseen_terms(spark, f"{folder}/unseen_terms", known.read(), tracker.dictionary)
+    if not is_committed(spark, f"{folder}/known_terms"):
+        write_output(tracker.bags().select("term").distinct(), folder, "known_terms")
+    known = read_output(spark, folder, "known_terms")
+    table = terms.unseen_terms(spark, f"{folder}/unseen_terms", known, tracker.dictionary)
     return _run(spark, tables_dir, folder, table)
 
 

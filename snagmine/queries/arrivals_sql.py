@@ -44,6 +44,10 @@ words AS (SELECT sent_at, unnest(string_split(what, ' ')) AS word FROM arrivals
 SELECT {WINDOW_BOUNDS}, word, count(*) AS n
 FROM (SELECT {WINDOW_STARTS} AS start, word FROM words WHERE word <> '') GROUP BY start, word"""
 
+# For a log that arrives as one batch.
+STREAM_CLOSED_WORD_COUNTS = f"""{STREAM_WORD_COUNTS}
+HAVING (start + 600) * 1000000 <= (SELECT max(epoch_us(sent_at)) FROM words WHERE word <> '')"""
+
 STREAM_CLASSIFY = f"""WITH {CLASSIFIED_STEPS}
 SELECT msg_partition, msg_offset, id, n_known, predicted, score FROM classified"""
 

@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,16 @@ def single_machine_settings(cores: int) -> dict[str, str]:
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or get the running one, with `settings` on top of the defaults."""
     return SparkSession.builder.appName("snagmine").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts within it keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs keep up to date.
+"""Parquet tables that jobs upsert into or replace.
 
 Plain Parquet has no merge, and overwriting a table from itself loses it if the job stops midway. So every
 change goes to a new subfolder, which counts only once it has been marked as committed.
@@ -6,31 +6,26 @@ change goes to a new subfolder, which counts only once it has been marked as com
 
 import re
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from snagmine.folders import OwnFolder, child_names, commit, is_committed, total_bytes
+from snagmine.folders import OwnFolder, child_names, commit, is_committed
 from snagmine.scratch import local_table
+from snagmine.sources.tables import conformed
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
-# No compaction rewrites more than this, so that it never holds up a stream for long.
-MAX_COMPACTION_BYTES = 64 << 30
-FILE_BYTES = 128 << 20
 
-_PART_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT})(?:-from-(\d+))?-[0-9a-f]+")
+_PART_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT})-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class _Part:
-    """A subfolder with the changes from `first_version` to `version`, or as a snapshot with all up to there."""
+    """A subfolder with the rows that one version added or, as a snapshot, with all of its rows."""
 
     version: int
-    first_version: int
     kind: str
     path: str
     own_folder: OwnFolder | None = None
@@ -39,28 +34,22 @@ class _Part:
 class StoredTable:
     """A table made of its latest snapshot and the increments written since. It has one writer at a time.
 
-    An instance sees the table as it was when opened, plus its own changes. Parts that a change supersedes stay
-    readable until the next such change, and are then removed if this instance wrote them.
+    An instance sees the table as it was when opened, plus its own changes. Parts that a replacement supersedes stay
+    readable until the next one, and are then removed if this instance wrote them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._parts = self._find_parts()
+        self._parts = self._current_parts()
         self._superseded: list[_Part] = []
-        self._sizes: dict[_Part, int] = {}
 
     @property
     def version(self) -> int:
         """The number of changes made since the table was seeded or created."""
         return self._parts[-1].version if self._parts else 0
 
-    @property
-    def n_parts(self) -> int:
-        """The number of subfolders that a read has to scan."""
-        return len(self._parts)
-
     def exists(self) -> bool:
         return bool(self._parts)
 
@@ -71,65 +60,50 @@ class StoredTable:
     def seed(self, rows: DataFrame) -> Self:
         """Give a new table its first rows. A table that exists is left as it is."""
         if not self.exists():
-            self._parts = [self._write(rows, SNAPSHOT, 0, 0)]
+            self._parts = [self._write(rows, SNAPSHOT, 0)]
         return self
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of the rows or, if the job stops, none. Returns a scan of what was added."""
-        self._parts.append(self._write(rows, INCREMENT, self.version + 1, self.version + 1))
+        self._parts.append(self._write(rows, INCREMENT, self.version + 1))
         return self._scan(self._parts[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows, which may derive from this table, its whole content."""
-        self._supersede(0, self._write(rows, SNAPSHOT, self.version + 1, self.version + 1))
+        snapshot = self._write(rows, SNAPSHOT, self.version + 1)
+        for part in self._superseded:
+            if part.own_folder:
+                part.own_folder.remove()
+        self._superseded, self._parts = self._parts, [snapshot]
         return self.read()
 
-    def compact(self, fan_in: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge the newest increments, through `combine` if given, once `fan_in` or more are of like size.
+    def obsolete_folders(self) -> list[str]:
+        """This table's subfolders from before its latest snapshot. Nothing reads them, so their owner may delete them.
 
-        An increment is only merged into something several times its size. So a row is rewritten a logarithmic number
-        of times, as few increments remain, and the snapshot is never touched. The version stays the same.
+        A run never does that itself to what another run wrote.
         """
-        increments = [part for part in self._parts if part.kind == INCREMENT]
-        self._sizes = {part: self._sizes.get(part) or total_bytes(self._spark, part.path) for part in increments}
-        n_merged = total = largest = 0
-        for count, size in enumerate(reversed(self._sizes.values()), 1):
-            total, largest = total + size, max(largest, size)
-            if count >= fan_in and largest * fan_in <= 2 * total and total <= MAX_COMPACTION_BYTES:
-                n_merged = count
-        if n_merged:
-            merged = increments[-n_merged:]
-            rows = combine(self._scan(merged)) if combine else self._scan(merged)
-            rows = rows.coalesce(1 + sum(map(self._sizes.get, merged)) // FILE_BYTES)
-            self._supersede(-n_merged, self._write(rows, INCREMENT, merged[0].first_version, self.version))
-
-    def _find_parts(self) -> list[_Part]:
-        """Walk back from the newest version by the widest committed parts. Superseded ones are not even opened."""
+        return [part.path for part in self._listed_parts() if self._parts and part.version < self._parts[0].version]
+
+    def _listed_parts(self) -> list[_Part]:
         names = filter(None, map(_PART_NAME.fullmatch, child_names(self._spark, self._folder)))
-        found = (_Part(int(name[1]), int(name[3] or name[1]), name[2], f"{self._folder}/{name[0]}") for name in names)
+        return [_Part(int(name[1]), name[2], f"{self._folder}/{name[0]}") for name in names]
+
+    def _current_parts(self) -> list[_Part]:
         parts: list[_Part] = []
-        for part in sorted(found, key=lambda part: (-part.version, part.first_version)):
-            if (not parts or part.version < parts[-1].first_version) and is_committed(self._spark, part.path):
+        for part in reversed(self._listed_parts()):
+            if (not parts or part.version < parts[-1].version) and is_committed(self._spark, part.path):
                 parts.append(part)
                 if part.kind == SNAPSHOT:
                     break
         return parts[::-1]
 
-    def _supersede(self, first: int, successor: _Part) -> None:
-        for part in self._superseded:
-            if part.own_folder:
-                part.own_folder.remove()
-        self._superseded, self._parts[first:] = self._parts[first:], [successor]
-
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
-    def _write(self, rows: DataFrame, kind: str, first_version: int, version: int) -> _Part:
-        span = f"-from-{first_version}" if first_version < version else ""
-        folder = OwnFolder(self._spark, f"{self._folder}/{version:012d}-{kind}{span}-{uuid.uuid4().hex}")
-        columns = (rows[field.name].cast(field.dataType) for field in StructType.fromDDL(self._schema))
-        rows.select(*columns).write.parquet(folder.path, mode="append")
+    def _write(self, rows: DataFrame, kind: str, version: int) -> _Part:
+        folder = OwnFolder(self._spark, f"{self._folder}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        conformed(rows, self._schema).write.parquet(folder.path, mode="append")
         commit(self._spark, folder.path)
-        return _Part(version, first_version, kind, folder.path, folder)
+        return _Part(version, kind, folder.path, folder)

@@ -1,6 +1,7 @@
 """Parquet tables: a tracker's warehouse folder, and the outputs of jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from snagmine import schemas
 from snagmine.folders import commit
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def conformed(frame: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    return frame.select(*(frame[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
 def write_output(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a job's table `name` in place of the one from its last run, and return a scan of it.
 

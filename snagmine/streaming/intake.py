@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snagmine.folders import is_committed
 from snagmine.operators.history import first_values
 from snagmine.operators.messages import arriving_bugs, message_corpus, offset_ranges
-from snagmine.sources.stored import StoredTable
-from snagmine.streaming.sink import StreamTable, launch
+from snagmine.sources.tables import read_output, write_output
+from snagmine.streaming.sink import BatchTable, append_to_folder
 from snagmine.streaming.source import open_topic
 
 ARCHIVE = "msg_partition int, msg_offset bigint, sent_at timestamp, msg_value string"
-LEDGER = "batch_id bigint, msg_partition int, from_offset bigint, until_offset bigint, n_messages bigint"
+LEDGER = "msg_partition int, from_offset bigint, until_offset bigint, n_messages bigint"
 CLEANED = "msg_partition int, msg_offset bigint, id bigint, sent_at timestamp, terms array<string>"
 DESCRIPTIONS = "id bigint, changed_at bigint, what string"
 
@@ -20,8 +21,7 @@ def archive_topic(
     spark: SparkSession, source: str, topic: str, output_dir: str, checkpoint_dir: str, *, live: bool = False, **options
 ) -> StreamingQuery:
     """Copy every message of a topic, whatever its value, to a Parquet folder exactly once."""
-    writer = open_topic(spark, source, topic, **options).writeStream.format("parquet").option("path", output_dir)
-    return launch(writer, checkpoint_dir, live)
+    return append_to_folder(open_topic(spark, source, topic, **options), output_dir, checkpoint_dir, live)
 
 
 def read_archive(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -29,12 +29,8 @@ def read_archive(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE).parquet(output_dir)
 
 
-def offset_ledger(spark: SparkSession, folder: str) -> StreamTable:
+def offset_ledger(spark: SparkSession, folder: str) -> BatchTable:
     """One stored row per batch and partition. The result says how far each partition has been read."""
-    ledger = StoredTable(spark, folder, LEDGER)
-
-    def entries(batch: DataFrame) -> DataFrame:
-        return offset_ranges(batch).withColumn("batch_id", F.lit(ledger.version))
 
     def progress(rows: DataFrame) -> DataFrame:
         first, end, n_messages = F.min("from_offset"), F.max("until_offset"), F.sum("n_messages")
@@ -45,16 +41,16 @@ def offset_ledger(spark: SparkSession, folder: str) -> StreamTable:
             (end - first - n_messages).alias("n_skipped"),
         )
 
-    return StreamTable(ledger, entries, present=progress)
+    return BatchTable(spark, folder, LEDGER, offset_ranges, progress)
 
 
-def cleaned_bugs(spark: SparkSession, folder: str, dictionary: DataFrame) -> StreamTable:
+def cleaned_bugs(spark: SparkSession, folder: str, dictionary: DataFrame) -> BatchTable:
     """The technical terms of each arriving bug. Messages with a bad payload are passed over."""
-    return StreamTable(StoredTable(spark, folder, CLEANED), lambda batch: message_corpus(batch, dictionary))
+    return BatchTable(spark, folder, CLEANED, lambda batch: message_corpus(batch, dictionary))
 
 
-def first_descriptions(spark: SparkSession, folder: str, history: DataFrame) -> StreamTable:
-    """Each bug's first description, starting from `history` and upserted with what arrives.
+def first_descriptions(spark: SparkSession, folder: str, history: DataFrame) -> BatchTable:
+    """Each bug's first description: those of `history` in ``initial``, upserted with those that have ``arrived``.
 
     The earliest description wins wherever it comes from, so order of arrival and resends change nothing.
     """
@@ -62,5 +58,9 @@ def first_descriptions(spark: SparkSession, folder: str, history: DataFrame) ->
     def earliest(offers: DataFrame) -> DataFrame:
         return first_values(offers, ["id"])
 
-    table = StoredTable(spark, folder, DESCRIPTIONS).seed(earliest(history.where(F.col("attr") == "short_desc")))
-    return StreamTable(table, lambda batch: earliest(arriving_bugs(batch)), combine=earliest)
+    def upserted(arrived: DataFrame) -> DataFrame:
+        return earliest(arrived.unionByName(read_output(spark, folder, "initial")))
+
+    if not is_committed(spark, f"{folder}/initial"):
+        write_output(earliest(history.where(F.col("attr") == "short_desc")), folder, "initial")
+    return BatchTable(spark, f"{folder}/arrived", DESCRIPTIONS, lambda batch: earliest(arriving_bugs(batch)), upserted)

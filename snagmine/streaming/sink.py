@@ -1,60 +1,89 @@
-"""Run a stream into tables so that each batch counts exactly once, also across restarts."""
+"""Run a stream into Parquet tables so that each batch counts exactly once, also across restarts.
+
+Spark's checkpoint decides what a batch holds, and gives a batch the same number when it is replayed after a stop.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from snagmine.scratch import materialize, scratch_scope
+from snagmine.folders import exists
+from snagmine.scratch import local_table, materialize, scratch_scope
 from snagmine.sources.stored import StoredTable
+from snagmine.sources.tables import conformed
 
 BATCH_INTERVAL = "10 seconds"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class ForeignCheckpoint(ValueError):
+    """A table was not written by the stream whose checkpoint is in use."""
+
+    def __init__(self, batch_id: int):
+        super().__init__(f"The checkpoint is at batch {batch_id} but the table is not; they do not belong together")
+
+
 @dataclass(frozen=True)
-class StreamTable:
-    """A table that a stream keeps up to date.
-
-    `contribute` turns a batch of messages into rows for `stored`. If those are partial aggregates, `combine`
-    merges any set of them. That happens on reading, and whenever `compact_every` stored batches or merges of like
-    size have gathered. A batch thus costs what it holds, not what the table holds, and a message counts however late
-    it is without any state on the executors. `present` turns the merged rows into the result. A table that
-    `is_summary` has a bounded size once combined, and is combined with every batch.
+class BatchTable:
+    """An ordinary Parquet table that is partitioned by ``batch_id``.
+
+    `contribute` turns a batch of messages into rows of `schema`, which overwrite that batch's partition, so a replay
+    changes nothing. `present` turns all rows into the result. If it adds up partial aggregates, a batch costs what it
+    holds rather than what the table holds, and a message counts however late it is.
     """
 
-    stored: StoredTable
+    spark: SparkSession
+    folder: str
+    schema: str
     contribute: Transform
-    combine: Transform | None = None
     present: Transform | None = None
-    compact_every: int = 8
-    is_summary: bool = False
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch as the table's next version, unless it was stored just before a stop."""
-        if self.stored.version == batch_id + 1:
-            return
-        if self.stored.version != batch_id:
-            raise ValueError(
-                f"The table holds {self.stored.version} batches but the checkpoint is at batch {batch_id}; "
-                "they do not belong together"
-            )
-        rows = self.contribute(batch)
-        if self.is_summary:
-            self.stored.replace(self.combine(rows.unionByName(self.stored.read())))
-        else:
-            self.stored.append(rows)
-            self.stored.compact(self.compact_every, self.combine)
+        follows_last = batch_id == 0 or exists(self.spark, self._partition(batch_id - 1))
+        if not follows_last or exists(self.spark, self._partition(batch_id + 1)):
+            raise ForeignCheckpoint(batch_id)
+        conformed(self.contribute(batch), self.schema).write.parquet(self._partition(batch_id), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """The stored rows with their ``batch_id``."""
+        schema = f"{self.schema}, batch_id bigint"
+        if not exists(self.spark, self.folder):
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.folder)
 
     def result(self) -> DataFrame:
         """What the stream has produced so far."""
-        rows = self.stored.read()
-        if self.combine and self.stored.n_parts > 1:
-            rows = self.combine(rows)
+        rows = self.read().drop("batch_id")
         return self.present(rows) if self.present else rows
 
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={batch_id}"
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """A model or summary that every batch replaces: `update` makes the next from the last one and the batch."""
+
+    stored: StoredTable
+    update: Callable[[DataFrame, DataFrame], DataFrame]
+    present: Transform
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stored.version == batch_id:
+            self.stored.replace(self.update(self.stored.read(), batch))
+        elif self.stored.version != batch_id + 1:
+            raise ForeignCheckpoint(batch_id)
+
+    def result(self) -> DataFrame:
+        """What the stream has produced so far."""
+        return self.present(self.stored.read())
+
+
+StreamTable = BatchTable | RunningTable
+
 
 def launch(writer: DataStreamWriter, checkpoint_dir: str, live: bool) -> StreamingQuery:
     """Start a query that runs every ten seconds if `live`, and otherwise stops once it has caught up."""
@@ -62,6 +91,11 @@ def launch(writer: DataStreamWriter, checkpoint_dir: str, live: bool) -> Streami
     return timed.option("checkpointLocation", checkpoint_dir).start()
 
 
+def append_to_folder(rows: DataFrame, output_dir: str, checkpoint_dir: str, live: bool = False) -> StreamingQuery:
+    """Write a stream through Spark's own Parquet sink."""
+    return launch(rows.writeStream.format("parquet").option("path", output_dir), checkpoint_dir, live)
+
+
 def start(messages: DataFrame, *tables: StreamTable, checkpoint_dir: str, live: bool = False) -> StreamingQuery:
     """Feed a stream of messages to the tables, going on from where the checkpoint left off."""
 

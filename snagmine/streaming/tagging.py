@@ -6,20 +6,23 @@ from snagmine.operators.bayes import NaiveBayes
 from snagmine.operators.messages import message_corpus
 from snagmine.operators.templates import best_templates, clean_templates
 from snagmine.scratch import materialize
-from snagmine.sources.stored import StoredTable
-from snagmine.streaming.sink import StreamTable
+from snagmine.streaming.sink import BatchTable
 
 _MESSAGE = "msg_partition int, msg_offset bigint, id bigint"
 
 
-def predictions(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> StreamTable:
+def predictions(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> BatchTable:
     """The most likely class of each arriving bug, with its score and number of known terms."""
-    table = StoredTable(spark, folder, f"{_MESSAGE}, n_known int, predicted {model.label_type}, score double")
-    return StreamTable(table, lambda batch: model.classify(message_corpus(batch, dictionary).drop("sent_at")))
+    schema = f"{_MESSAGE}, n_known int, predicted {model.label_type}, score double"
+    return BatchTable(spark, folder, schema, lambda batch: model.classify(_bugs(batch, dictionary)))
 
 
-def template_tags(spark: SparkSession, folder: str, templates: DataFrame, dictionary: DataFrame) -> StreamTable:
+def template_tags(spark: SparkSession, folder: str, templates: DataFrame, dictionary: DataFrame) -> BatchTable:
     """The known problem that each arriving bug resembles most, or null if it shares no term with any."""
     cleaned = materialize(clean_templates(templates, dictionary))
-    table = StoredTable(spark, folder, f"{_MESSAGE}, template_id bigint, cosine double")
-    return StreamTable(table, lambda batch: best_templates(message_corpus(batch, dictionary).drop("sent_at"), cleaned))
+    schema = f"{_MESSAGE}, template_id bigint, cosine double"
+    return BatchTable(spark, folder, schema, lambda batch: best_templates(_bugs(batch, dictionary), cleaned))
+
+
+def _bugs(batch: DataFrame, dictionary: DataFrame) -> DataFrame:
+    return message_corpus(batch, dictionary).drop("sent_at")

@@ -10,7 +10,7 @@ from snagmine.operators.lookup import lookup
 from snagmine.operators.messages import message_corpus
 from snagmine.scratch import materialize
 from snagmine.sources.stored import StoredTable
-from snagmine.streaming.sink import StreamTable
+from snagmine.streaming.sink import BatchTable, RunningTable
 
 HEAVY_SHARE = 0.002
 
@@ -18,7 +18,7 @@ UNSEEN_TERMS = "term string, n bigint, n_messages bigint, first_seen timestamp,
 TERM_COUNTERS = "term string, n bigint"
 
 
-def unseen_terms(spark: SparkSession, folder: str, vocabulary: DataFrame, dictionary: DataFrame) -> StreamTable:
+def unseen_terms(spark: SparkSession, folder: str, vocabulary: DataFrame, dictionary: DataFrame) -> BatchTable:
     """Running figures for the arriving terms that `vocabulary` lacks, a sign that models need refitting."""
 
     def add_up(figures: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def unseen_terms(spark: SparkSession, folder: str, vocabulary: DataFrame, dictio
         )
         return lookup(materialize(add_up(sightings)), vocabulary, "term", "left_anti")
 
-    return StreamTable(StoredTable(spark, folder, UNSEEN_TERMS), figures_of, combine=add_up)
+    return BatchTable(spark, folder, UNSEEN_TERMS, figures_of, add_up)
 
 
-def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share: float = HEAVY_SHARE) -> StreamTable:
+def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share: float = HEAVY_SHARE) -> RunningTable:
     """``(term, n_estimate, n_total)`` for every term with at least `share` of all occurrences.
 
     The state is a Misra-Gries summary of 4/`share` counters, merged with each batch's exact counts (Agarwal
@@ -47,12 +47,9 @@ def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share:
     """
     n_counters = math.ceil(4 / share)
 
-    def count_terms(batch: DataFrame) -> DataFrame:
-        terms = message_corpus(batch, dictionary).select(F.explode("terms").alias("term"))
-        return terms.groupBy("term").agg(F.count("*").alias("n"))
-
-    def summarize(counters: DataFrame) -> DataFrame:
-        merged = materialize(counters.groupBy("term").agg(F.sum("n").alias("n")))
+    def summarize(counters: DataFrame, batch: DataFrame) -> DataFrame:
+        arrived = message_corpus(batch, dictionary).select(F.explode("terms").alias("term"), F.lit(1).alias("n"))
+        merged = materialize(arrived.unionByName(counters).groupBy("term").agg(F.sum("n").alias("n")))
         n, is_counter = F.col("n"), F.col("term").isNotNull()
         leaders = merged.where(is_counter).orderBy(n.desc()).limit(n_counters + 1)
         cut = leaders.select(F.when(F.count("*") > n_counters, F.min(n)).otherwise(0)).first()[0]
@@ -66,5 +63,4 @@ def heavy_terms(spark: SparkSession, folder: str, dictionary: DataFrame, share:
         could_be_heavy = F.col("n_estimate") >= F.col("n_total") * (share - 1 / n_counters)
         return estimates.where(F.col("term").isNotNull() & could_be_heavy)
 
-    table = StoredTable(spark, folder, TERM_COUNTERS)
-    return StreamTable(table, count_terms, combine=summarize, present=heavy, is_summary=True)
+    return RunningTable(StoredTable(spark, folder, TERM_COUNTERS), summarize, heavy)

@@ -12,12 +12,12 @@ from snagmine.operators.weights import term_weights, weight_vectors
 from snagmine.schemas import MESSAGE_KEY
 from snagmine.scratch import materialize
 from snagmine.sources.stored import StoredTable
-from snagmine.streaming.sink import StreamTable
+from snagmine.streaming.sink import RunningTable
 
 
 def updated_topics(
     spark: SparkSession, folder: str, model: TopicModel, dictionary: DataFrame, seed: int = 0
-) -> StreamTable:
+) -> RunningTable:
     """``(topic, term, weight, initial_weight)``: `model` after all bugs that have arrived since it was fitted.
 
     This is incremental expectation-maximisation (Neal and Hinton, 1998). Each bug's term weights are divided
@@ -27,35 +27,29 @@ def updated_topics(
     """
     table = StoredTable(spark, folder, COUNTS_BY_TERM).seed(model.terms)
     beta = model.beta or TERM_PRIOR_MASS + 1
-    # The topics' totals by version of the table. They are only summed from the table itself after a restart.
-    running_totals = {0: model.totals}
 
-    def totals_of(counts: DataFrame) -> list[float]:
-        return counts.select(summed_counts(model.n_topics)).first()[0]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("term").agg(summed_counts(model.n_topics))
-
-    def counts_of(batch: DataFrame) -> DataFrame:
+    def fold_in(counts: DataFrame, batch: DataFrame) -> DataFrame:
         bugs = arriving_bugs(batch).select(
             F.struct(*MESSAGE_KEY).alias("id"), F.col("what").alias("short_desc"), F.lit("").alias("resolution")
         )
         weights = materialize(term_weights(clean_texts(bugs, F.col("short_desc"), dictionary)))
-        totals = running_totals.pop(table.version, None) or totals_of(table.read())
+        totals = counts.select(summed_counts(model.n_topics)).first()[0]
+        touched = materialize(weights.select("term").distinct())
+        needed = materialize(lookup(counts, touched, "term", "left_semi"))
         if any(totals):
-            needed = materialize(add_up(lookup(table.read(), weights.select("term").distinct(), "term", "left_semi")))
             current = TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta)
-            counts = materialize(current.expected_counts(weights, seed))
+            added = current.expected_counts(weights, seed)
         else:
             vocabulary = build_vocabulary(weights)
             vectors = materialize(weight_vectors(weights, vocabulary))
-            counts = fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms
-        running_totals[table.version + 1] = [old + new for old, new in zip(totals, totals_of(counts))]
-        return counts
+            added = fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms
+        # Only the terms of the batch are shuffled. The others are copied to the next version as they are.
+        changed = needed.union(added.select(*counts.columns)).groupBy("term").agg(summed_counts(model.n_topics))
+        return lookup(counts, touched, "term", "left_anti").unionByName(changed)
 
     def beside_initial(counts: DataFrame) -> DataFrame:
         current = TopicModel.of(counts, model.n_topics, model.alpha, beta).weights()
         initial = model.weights().select("topic", "term", F.col("weight").alias("initial_weight"))
         return current.join(initial, ["topic", "term"], "left")
 
-    return StreamTable(table, counts_of, combine=add_up, present=beside_initial)
+    return RunningTable(table, fold_in, beside_initial)

@@ -1,19 +1,35 @@
 """Counts over a five-minute window that slides every ten seconds, by the sender's clock."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from snagmine.functions.text import raw_words
 from snagmine.operators.bayes import NaiveBayes
-from snagmine.operators.messages import arriving_bugs, message_corpus
-from snagmine.sources.stored import StoredTable
-from snagmine.streaming.sink import StreamTable, Transform
+from snagmine.operators.messages import LATE_AFTER, arriving_bugs, message_corpus
+from snagmine.session import overridden
+from snagmine.streaming.sink import BatchTable, Transform, append_to_folder
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 10
 # Windows are summed per key and hour, so that a hot key's history is spread over the tasks.
 BLOCK_SECONDS = 3600
 
+WORD_COUNTS = "window_start timestamp, window_end timestamp, word string, n bigint"
+# Spark's watermark starts at 1970 and would drop everything older, so times are windowed this much later.
+CLOCK_SHIFT = timedelta(days=720_000)
+OPEN_WINDOW_SETTINGS = {
+    # With one stateful step, Spark judges lateness by the watermark of the last batch instead of the one before.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # A backlog opens more windows than a heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def _timed(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNotNull())
@@ -23,7 +39,7 @@ def _timed_words(messages: DataFrame) -> DataFrame:
     return arriving_bugs(_timed(messages)).select("sent_at", F.explode(raw_words(F.col("what"))).alias("word"))
 
 
-def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, events: Transform) -> StreamTable:
+def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, events: Transform) -> BatchTable:
     """Count the rows of `events` per window and `key`.
 
     Each event lies in thirty windows but in one ten-second pane. Only panes are counted and stored, and
@@ -35,9 +51,6 @@ def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, e
         counts = events(batch).groupBy(pane, key).agg(F.count("*").alias("n"))
         return counts.select(F.unix_seconds("window.start").alias("pane"), key, "n")
 
-    def add_panes(panes: DataFrame) -> DataFrame:
-        return panes.groupBy("pane", key).agg(F.sum("n").alias("n"))
-
     def sum_windows(panes: DataFrame) -> DataFrame:
         first, last = F.col("pane") - (WINDOW_SECONDS - SLIDE_SECONDS), F.col("pane")
         blocks = F.array_distinct(F.array(*(start - F.pmod(start, BLOCK_SECONDS) for start in (first, last))))
@@ -53,16 +66,15 @@ def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, e
             "n",
         )
 
-    table = StoredTable(spark, folder, f"pane bigint, {key} {key_type}, n bigint")
-    return StreamTable(table, count_panes, combine=add_panes, present=sum_windows)
+    return BatchTable(spark, folder, f"pane bigint, {key} {key_type}, n bigint", count_panes, sum_windows)
 
 
-def word_counts(spark: SparkSession, folder: str) -> StreamTable:
+def word_counts(spark: SparkSession, folder: str) -> BatchTable:
     """``(window_start, window_end, word, n)`` for the raw words of arriving bugs; none is too late."""
     return _sliding_counts(spark, folder, "word", "string", _timed_words)
 
 
-def class_counts(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> StreamTable:
+def class_counts(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> BatchTable:
     """``(window_start, window_end, predicted, n)`` for the classes of arriving bugs; none is too late."""
 
     def timed_classes(batch: DataFrame) -> DataFrame:
@@ -71,12 +83,24 @@ def class_counts(spark: SparkSession, folder: str, model: NaiveBayes, dictionary
     return _sliding_counts(spark, folder, "predicted", model.label_type, timed_classes)
 
 
-def closed_word_counts(messages: DataFrame, max_delay: str = "5 minutes") -> DataFrame:
-    """A stream that emits each window's word counts once, for consumers that cannot take corrections.
+def publish_closed_word_counts(
+    messages: DataFrame, output_dir: str, checkpoint_dir: str, *, max_delay: timedelta = LATE_AFTER, live: bool = False
+) -> StreamingQuery:
+    """Append each window's word counts to a folder once, as it closes, for readers that cannot take corrections.
 
-    A window closes when a bug has arrived whose time is `max_delay` past its end. Messages that come
-    after that are not counted in it. Write the stream in append mode.
+    A window closes after the batch that brings a word whose time is at least `max_delay` past the window's end. A
+    message of a later batch counts only in its windows that are still open, and only those are in the state store.
     """
-    window = F.window("sent_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    counts = _timed_words(messages).withWatermark("sent_at", max_delay).groupBy(window, "word").count()
-    return counts.select("window.start", "window.end", "word", "count").toDF("window_start", "window_end", "word", "n")
+    shift = F.lit(CLOCK_SHIFT // timedelta(microseconds=1))
+    words = _timed_words(messages).withColumn("sent_at", F.timestamp_micros(F.unix_micros("sent_at") + shift))
+    watermarked = words.withWatermark("sent_at", f"{max_delay // timedelta(milliseconds=1)} milliseconds")
+    counts = watermarked.groupBy(F.window("sent_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"), "word")
+    bounds = (F.timestamp_micros(F.unix_micros(bound) - shift) for bound in ("window.start", "window.end"))
+    closed = counts.count().select(*bounds, "word", "count").toDF("window_start", "window_end", "word", "n")
+    with overridden(messages.sparkSession, OPEN_WINDOW_SETTINGS):
+        return append_to_folder(closed, output_dir, checkpoint_dir, live)
+
+
+def read_closed_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The windows that `publish_closed_word_counts` has committed."""
+    return spark.read.schema(WORD_COUNTS).parquet(output_dir)

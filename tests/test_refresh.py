@@ -1,5 +1,7 @@
 """Stored tables, and merging dumps into them more than once."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,21 @@ def test_only_old_versions_from_the_same_run_are_removed(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_versions_that_earlier_runs_left_are_listed_and_not_needed(spark, tmp_path):
+    def reopened() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), "id bigint")
+
+    (tmp_path / "0-notes").mkdir()
+    assert reopened().seed(spark.range(1)).obsolete_folders() == []
+    for run in range(1, 4):
+        reopened().replace(spark.range(run, run + 1))
+    reopened().append(spark.range(1))
+    obsolete = reopened().obsolete_folders()
+    assert [int(Path(folder).name.split("-")[0]) for folder in obsolete] == [0, 1, 2]
+    assert not any(folder in file for folder in obsolete for file in reopened().read().inputFiles())
+    assert rows(reopened().read()) == [(0,), (3,)]
+
+
 def test_a_dump_keeps_old_indices_and_applying_it_again_changes_nothing(spark, small_tables, tmp_path):
     tracker, dump = Tracker.from_tables(spark, small_tables), local_table(spark, DUMP, schemas.DUMP_LINES)
 

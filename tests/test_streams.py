@@ -18,14 +18,14 @@ from snagmine.plans.classification import train_classifier
 from snagmine.plans.inputs import Tracker
 from snagmine.queries import arrivals_sql
 from snagmine.scratch import local_table, materialize
-from snagmine.sources.stored import StoredTable
 from snagmine.sources.tables import read_table
 from snagmine.streaming import intake, sink, tagging, terms, topics, windows
 from snagmine.streaming.source import from_kafka, open_topic
 from tests.support import assert_matches_sql, assert_rows, rows, write_parquet
 from tests.trackers import messy_tracker
 
-EXACT_TABLES = [name for name in vars(arrivals_sql) if name.startswith("STREAM_") and name != "STREAM_ARCHIVE"]
+OWN_QUERIES = ("STREAM_ARCHIVE", "STREAM_CLOSED_WORD_COUNTS")
+EXACT_TABLES = [name for name in vars(arrivals_sql) if name.startswith("STREAM_") and name not in OWN_QUERIES]
 
 
 class MessageLog:
@@ -63,7 +63,7 @@ def no_words(spark):
 
 
 @pytest.fixture(scope="module")
-def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.StreamTable]:
+def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.BatchTable]:
     """The tables after three shuffled batches, with a crash between storing the second and checkpointing it."""
     folder = tmp_path_factory.mktemp("survivors")
     tracker = Tracker.from_tables(spark, messy_tables)
@@ -71,8 +71,8 @@ def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.StreamTab
     model = train_classifier(tracker, read_table(spark, messy_tables, "bug_labels"), "problem_class", f"{folder}/model")
     vocabulary = materialize(count_terms(tracker.bags()))
 
-    def open_tables() -> dict[str, sink.StreamTable]:
-        tables = {
+    def open_tables() -> dict[str, sink.BatchTable]:
+        return {
             "STREAM_OFFSET_RANGES": intake.offset_ledger(spark, f"{folder}/offsets"),
             "STREAM_CORPUS": intake.cleaned_bugs(spark, f"{folder}/corpus", words),
             "STREAM_MERGE_DESCRIPTIONS": intake.first_descriptions(spark, f"{folder}/firsts", tracker.history),
@@ -82,7 +82,6 @@ def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.StreamTab
             "STREAM_BEST_TEMPLATE": tagging.template_tags(spark, f"{folder}/tags", templates, words),
             "STREAM_UNSEEN_TERMS": terms.unseen_terms(spark, f"{folder}/unseen", vocabulary, words),
         }
-        return {name: replace(table, compact_every=2) for name, table in tables.items()}
 
     def crash(_):
         raise OSError("power cut")
@@ -102,7 +101,7 @@ def survivors(spark, messy_tables, tmp_path_factory) -> dict[str, sink.StreamTab
 
 @pytest.mark.parametrize("name", EXACT_TABLES)
 def test_tables_survive_batching_and_a_crash(survivors, messy_tables, name):
-    assert survivors[name].stored.version == 3
+    assert sorted(path.name for path in Path(survivors[name].folder).iterdir()) == [f"batch_id={n}" for n in range(3)]
     assert_matches_sql(survivors[name].result(), getattr(arrivals_sql, name), messy_tables)
 
 
@@ -112,7 +111,7 @@ def test_the_ledger_has_a_row_per_batch_and_partition(spark, log, tmp_path):
         log.send(*batch)
         log.drain(ledger)
     log.drain(ledger)
-    assert rows(ledger.stored.read()) == [(0, 0, 0, 2, 2), (1, 0, 2, 3, 1)]
+    assert rows(spark.read.parquet(ledger.folder)) == rows(ledger.read()) == [(0, 0, 2, 2, 0), (0, 2, 3, 1, 1)]
 
 
 def test_a_table_refuses_the_checkpoint_of_another_stream(spark, log, tmp_path):
@@ -121,7 +120,34 @@ def test_a_table_refuses_the_checkpoint_of_another_stream(spark, log, tmp_path):
     log.send("b")
     with pytest.raises(StreamingQueryException, match="do not belong together"):
         log.drain(intake.offset_ledger(spark, f"{tmp_path}/second"))
-    assert not StoredTable(spark, f"{tmp_path}/second", intake.LEDGER).exists()
+    assert not (tmp_path / "second").exists()
+
+    first = intake.offset_ledger(spark, f"{tmp_path}/first")
+    log.drain(first)
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        sink.catch_up(open_topic(spark, str(log.path)), first, f"{tmp_path}/fresh")
+    assert rows(first.result()) == [(0, 0, 2, 2, 0)]
+
+
+def test_a_batch_that_fails_midway_shows_no_rows_and_is_replayed_once(spark, log, no_words, tmp_path):
+    def open_tables() -> tuple[sink.RunningTable, sink.BatchTable]:
+        return terms.heavy_terms(spark, f"{tmp_path}/top", no_words), windows.word_counts(spark, f"{tmp_path}/words")
+
+    def failing(batch):
+        return words.contribute(batch).repartition(4).where(F.assert_true(F.col("word") != "late").isNull())
+
+    log.send("soon", second=5000)
+    log.drain(*open_tables())
+    log.send("soon late", second=0)
+    counters, words = open_tables()
+    with pytest.raises(StreamingQueryException, match="is not true"):
+        log.drain(counters, replace(words, contribute=failing))
+    assert rows(words.result().groupBy("word").sum("n")) == [("soon", 30)]
+
+    counters, words = open_tables()
+    log.drain(counters, words)
+    assert rows(words.result().groupBy("word").sum("n")) == [("late", 30), ("soon", 60)]
+    assert rows(counters.result()) == [("late", 1, 3), ("soon", 2, 3)]
 
 
 def test_the_archive_resumes_live_and_adds_nothing_twice(spark, log, tmp_path):
@@ -185,32 +211,15 @@ def test_topics_that_start_from_nothing_separate_two_vocabularies(spark, log, no
     assert {(term[:3], topic) for term, topic in leading} in ({("net", 0), ("gui", 1)}, {("net", 1), ("gui", 0)})
 
 
-def test_hundreds_of_batches_leave_few_folders_and_do_not_rewrite_large_ones(spark, tmp_path):
-    def counted(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    def ones(*bounds: int):
-        return spark.range(*bounds, numPartitions=1).withColumn("n", F.lit(1))
-
-    schema = "id bigint, n bigint"
-    table = sink.StreamTable(StoredTable(spark, str(tmp_path), schema).seed(ones(50_000)), lambda batch: batch, counted)
-    table.absorb(ones(200_000), 0)
-    large = set(tmp_path.rglob("*.parquet"))
-    for batch_id in range(1, 201):
-        table.absorb(ones(batch_id % 2, batch_id % 2 + 1), batch_id)
-        assert len(list(tmp_path.iterdir())) <= 2 + 2 * table.compact_every
-
-    reopened = replace(table, stored=StoredTable(spark, str(tmp_path), schema))
-    assert {path.as_uri() for path in large} < set(reopened.stored.read().inputFiles())
-    assert rows(reopened.result().groupBy("n").count()) == [(1, 150_000), (2, 49_998), (102, 2)]
-
-
-def test_a_table_that_only_grows_is_compacted_too(spark, tmp_path):
-    for batch_id in range(40):
-        table = sink.StreamTable(StoredTable(spark, str(tmp_path), "id bigint"), lambda batch: batch)
-        table.absorb(spark.range(1000 * batch_id, 1000 * batch_id + 1000, numPartitions=1), batch_id)
-    assert table.stored.version == 40 and table.stored.n_parts < 10
-    assert rows(table.result()) == list(zip(range(40_000)))
+def test_a_batch_never_rewrites_the_files_of_another(spark, tmp_path):
+    table = sink.BatchTable(spark, f"{tmp_path}/ids", "id bigint", lambda batch: batch)
+    assert rows(table.result()) == []
+    written = set()
+    for batch_id in range(12):
+        for _ in range(2):
+            table.absorb(spark.range(1000 * batch_id, 1000 * batch_id + 1000, numPartitions=1), batch_id)
+        assert written < (written := set(tmp_path.rglob("*.parquet")))
+    assert len(written) == 12 and rows(table.result()) == list(zip(range(12_000)))
 
 
 @pytest.mark.parametrize("folders", [[], ["topic", "msg_partition"]])
@@ -225,13 +234,24 @@ def test_a_flat_or_partitioned_log_gives_what_its_single_file_does(spark, messy_
     assert_matches_sql(ranges, arrivals_sql.STREAM_OFFSET_RANGES, messy_tables)
 
 
-def test_closed_windows_are_emitted_once_and_miss_what_comes_later(spark, log, tmp_path):
-    for description, second in [("word word", 1000), ("word", 1200), ("later", 5000), ("word", 1001), ("later", 5001)]:
-        log.send(description, second=second)
-        writer = windows.closed_word_counts(log.stream()).writeStream.option("path", f"{tmp_path}/out")
-        sink.launch(writer, log.checkpoint, live=False).awaitTermination()
-    emitted = spark.read.parquet(f"{tmp_path}/out").select(F.unix_seconds("window_start"), "word", "n")
-    assert_rows(emitted, [(start, "word", 2 * (start <= 1000) + (start > 900)) for start in range(710, 1210, 10)])
+@pytest.mark.parametrize("restarts, origin", [(True, 0), (False, -100_000)])
+def test_closed_windows_are_emitted_once_and_miss_what_comes_later(spark, log, tmp_path, restarts, origin):
+    def publish() -> dict:
+        query = windows.publish_closed_word_counts(log.stream(), f"{tmp_path}/out", log.checkpoint)
+        query.awaitTermination()
+        return query.lastProgress
+
+    # The third message closes the windows that start up to 800, so the fourth counts only in the later ones.
+    for description, second in [("word word", 1000), (" ", 9000), ("on", 1400), ("word", 1001), ("later", 2000)]:
+        log.send(description, second=origin + second)
+        progress = publish() if restarts else None
+    assert (progress or publish())["stateOperators"][0]["numRowsTotal"] == 30
+    publish()
+
+    emitted = windows.read_closed_word_counts(spark, f"{tmp_path}/out")
+    expected = [(start, "word", 2 + (start > 800)) for start in range(710, 1010, 10)]
+    expected += [(start, "on", 1) for start in range(1110, 1410, 10)]
+    assert_rows(emitted.select(F.unix_seconds("window_start") - origin, "word", "n"), expected)
 
 
 def test_kafka_records_become_messages(spark):
