@@ -17,8 +17,10 @@ _FLAT = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]'
 _SHALLOW = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{_FLAT})*+[\]}}]'
 # A value that is nested two levels deep at most is one piece. Only deeper ones leave brackets to be counted.
 _PIECE = rf'(?:[^\[\]{{}}",:]++|{_STRING}|{_SHALLOW})++|[\[\]{{}},:]'
-# Valid JSON holds no raw control character, so this one can mark where to cut.
-_CUT = "\x01"
+# The same, but a list is opened unless an object holds it.
+_PIECE_OF_LIST = rf'(?:[^\[\]{{}}",:]++|{_STRING}|(?=\{{){_SHALLOW})++|[\[\]{{}},:]'
+# Valid JSON holds no raw control character, so these can mark where to cut a container, and where to cut its parts.
+_CUT, _INNER_CUT = "\x01", "\x02"
 _WHITE_SPACE = " \t\r\n"
 # Where a value may start that Spark would spell in its own way.
 _RESPELLED = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
@@ -53,25 +55,37 @@ def is_object(text: Column) -> Column:
     return parse_object(text, f"struct<{SEAL} string>").isNotNull()
 
 
-def written_parts(container: Column) -> Column:
-    """The elements of a valid list, or the keys and values of a valid object in turn, exactly as they are written."""
+def _inside(container: Column) -> Column:
+    return let(F.btrim(container, F.lit(_WHITE_SPACE)), lambda text: F.substring(text, 2, F.length(text) - 2))
+
+
+def _with_cuts(container: Column, piece_pattern: str, *cuts: str) -> Column:
+    """The inside of a valid container, with each comma or colon replaced by the one of `cuts` for its depth."""
 
-    def cut(pieces: Column) -> Column:
+    def mark(piece: Column, depth: Column) -> Column:
+        return F.coalesce(F.when(piece.isin(",", ":"), F.get(F.lit(list(cuts)), depth)), piece)
+
+    def marked(pieces: Column) -> Column:
         steps = F.transform(pieces, lambda piece: piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int"))
-        marked = F.zip_with(
-            pieces,
-            running(steps, lambda a, b: a + b),
-            lambda piece, depth: F.when((depth == 0) & piece.isin(",", ":"), _CUT).otherwise(piece),
-        )
-        parts = F.split(F.array_join(marked, ""), _CUT)
-        return F.array_remove(F.transform(parts, lambda part: F.btrim(part, F.lit(_WHITE_SPACE))), "")
+        return F.array_join(F.zip_with(pieces, running(steps, lambda a, b: a + b), mark), "")
+
+    return let(F.regexp_extract_all(_inside(container), F.lit(piece_pattern), 0), marked)
+
 
-    inside = let(F.btrim(container, F.lit(_WHITE_SPACE)), lambda text: F.substring(text, 2, F.length(text) - 2))
-    return let(F.regexp_extract_all(inside, F.lit(_PIECE), 0), cut)
+def _cut_at(marked: Column, cut: str) -> Column:
+    return F.array_remove(F.transform(F.split(marked, cut), lambda part: F.btrim(part, F.lit(_WHITE_SPACE))), "")
 
 
-def written_value(text: Column, key: Column) -> Column:
-    """The last value under a key of a valid object, exactly as it is written; null if there is none."""
+def written_parts(container: Column) -> Column:
+    """The elements of a valid list, or the keys and values of a valid object in turn, exactly as they are written."""
+    return _cut_at(_with_cuts(container, _PIECE, _CUT), _CUT)
+
+
+def written_elements(text: Column, key: Column) -> Column:
+    """The elements of the last value under a key of a valid object, as they are written; null unless that is a list.
+
+    One scan of the text finds both the list and its elements.
+    """
 
     def is_under_key(parts: Column, place: Column) -> Column:
         return F.from_json(F.concat(F.lit("["), F.get(parts, place - 1), F.lit("]")), "array<string>")[0] == key
@@ -79,7 +93,8 @@ def written_value(text: Column, key: Column) -> Column:
     def last_value(parts: Column) -> Column:
         return F.try_element_at(F.filter(parts, lambda _, i: (i % 2 == 1) & is_under_key(parts, i)), F.lit(-1))
 
-    return let(written_parts(text), last_value)
+    value = let(_cut_at(_with_cuts(text, _PIECE_OF_LIST, _CUT, _INNER_CUT), _CUT), last_value)
+    return let(value, lambda listed: F.when(listed.startswith("["), _cut_at(_inside(listed), _INNER_CUT)))
 
 
 def quote_values(text: Column) -> Column:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import once
-from snagmine.functions.strict_json import is_object, written_parts, written_value
-from snagmine.scratch import local_table
+from snagmine.functions.strict_json import is_object, written_elements
+from snagmine.sources.listing import empty_file_names
 from snagmine.sources.records import TRACKER_FILES, check_lines
 
 UNREADABLE_FILE = "unreadable_file"
@@ -30,10 +29,7 @@ def read_export_files(spark: SparkSession, folder: str, files: Sequence[str] = T
 
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(files) + "}")
     read = scan.select(*named(F.col("_metadata.file_name")), F.col("content").cast("string").alias("file_text"))
-    # A scan passes over empty files, but the listing from which it was planned has them.
-    paths = local_table(spark, zip(scan.inputFiles()), "path string")
-    listed = paths.select(*named(F.substring_index("path", "/", -1)))
-    empty = listed.exceptAll(read.drop("file_text")).withColumn("file_text", F.lit(""))
+    empty = empty_file_names(spark, folder).select(*named(F.col("name")), F.lit("").alias("file_text"))
     return read.unionByName(empty).where(F.col("file_name").isin(*files))
 
 
@@ -43,14 +39,13 @@ def check_exports(files: DataFrame) -> DataFrame:
     A file is readable only if all of it is one object with a list under its own name. Nothing is salvaged
     from a file that was cut off, whereas an invalid element does not spoil its neighbours.
     """
-    text, listed = F.col("file_text"), F.col("_list")
+    text = F.col("file_text")
 
     def entry(raw_line: Column, readable: bool) -> Column:
         return F.struct(raw_line.alias("raw_line"), F.lit(readable).alias("readable"))
 
-    own_value = F.when(is_object(text), written_value(text, F.substring_index("file_name", ".", 1)))
-    records = F.when(listed.startswith("["), written_parts(listed))
+    records = F.when(is_object(text), written_elements(text, F.substring_index("file_name", ".", 1)))
     entries = F.coalesce(F.transform(records, lambda record: entry(record, True)), F.array(entry(text, False)))
-    lines = files.withColumn("_list", once(own_value)).select("export_id", "file_name", F.inline(entries))
+    lines = files.select("export_id", "file_name", F.inline(entries))
     outcome = F.when(F.col("readable"), F.col("outcome")).otherwise(UNREADABLE_FILE)
     return check_lines(lines).withColumn("outcome", outcome).drop("readable")

@@ -9,6 +9,7 @@ from snagmine import schemas
 from snagmine.plans import ingest
 from snagmine.scratch import local_table
 from snagmine.sources import dumps, records
+from snagmine.sources.listing import empty_file_names
 from snagmine.sources.tables import read_output
 from snagmine.sources.word_lists import read_word_list
 from tests.support import assert_rows, rows, settings
@@ -136,7 +137,7 @@ def test_exports_keep_good_elements_and_nothing_of_unreadable_files(spark, tmp_p
     files = {
         "1.cc.json": '{\r\n "version": 2,\n "cc": [{"id": 1}, 7, null, "{\\"id\\": 9}", {"id": "x"}, {"id": 2}]}',
         "older/2.version.json": '{"version": [{"id": 3, "what": 6.10}, {"id": 3, "what": 6.10}]}',
-        "3.cc.json": '{"cc": []}',
+        "3.cc.json": '{"a": [[1, 2], {"cc": [{"id": 9}]}], "cc": [ ], "b": {"c": {"d": {"e": [3, 4]}, "f": 5}}}',
         "older/3.cc.json": "",
         "reports.json": '{"reports": [{"id": "4", "reporter": "{u1}"}]}',
         "4.keywords.json": '{"keywords": [{"id": 9}]}',
@@ -153,6 +154,21 @@ def test_exports_keep_good_elements_and_nothing_of_unreadable_files(spark, tmp_p
     assert_rows(quarantine.groupBy("outcome").count(), [("malformed", 3), ("bad_id", 1), ("unreadable_file", 7)])
 
 
+@pytest.mark.parametrize("only_through_hadoop", [False, True])
+def test_tasks_find_the_empty_files_and_the_plan_holds_no_list_of_paths(spark, tmp_path, only_through_hadoop):
+    empty = ["1.cc.json", "a/1.cc.json", "a/b c/2.cc.json", "d/3 .cc.json"]
+    ignored = {"_SUCCESS": "", ".4.cc.json": "", "a/_temporary/5.cc.json": "", "d/1.cc.json": "{}", "6.cc.json": " "}
+    for name, content in (dict.fromkeys(empty, "") | ignored).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./all", tmp_path.as_uri())
+    names = empty_file_names(spark, "viewfs://exports/all" if only_through_hadoop else str(tmp_path))
+    assert_rows(names, [(Path(name).name,) for name in empty])
+    leaves = names._jdf.queryExecution().analyzed().collectLeaves()
+    local = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LocalRelation"]
+    assert sum(leaf.data().size() for leaf in local) <= 1
+
+
 def test_other_values_read_as_written_and_alike_in_lines_and_exports(spark, tmp_path):
     lines = [f'{{"id": {bug}, "rep\\u006frter": {value} }}' for bug, value in enumerate([*OTHER_VALUES, "3.10"])]
     dump = write_files(tmp_path / "dump", {"reports.json": "\n".join(lines)})
