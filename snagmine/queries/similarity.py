@@ -1,14 +1,16 @@
 """Bugs compared with templates of known problems and with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snagmine.operators import templates
+from snagmine.operators import phrases, templates
 from snagmine.operators.history import open_reports
 from snagmine.operators.messages import message_corpus, on_topic
 from snagmine.operators.nearest import MIN_COSINE, nearest_bugs
 from snagmine.plans.inputs import Tracker
 from snagmine.schemas import MESSAGE_KEY
-from snagmine.sources.tables import read_table
+from snagmine.scratch import materialize, run_folder
+from snagmine.sources.tables import read_table, write_output
 
 
 def _templates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +42,24 @@ def template_aligned_similarity(spark: SparkSession, tables_dir: str) -> DataFra
     return templates.aligned_similarity(corpus, _templates(spark, tables_dir))
 
 
+def discover_templates(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    min_terms: int = phrases.MIN_TERMS,
+    min_bugs: int = phrases.MIN_BUGS,
+) -> DataFrame:
+    """The phrases that recur across resolved bugs, each with the first template that holds it.
+
+    Those that no template holds are written to ``proposals``, as key words for new templates.
+    """
+    recurring = phrases.closed_phrases(Tracker.from_tables(spark, tables_dir).corpus(), min_terms, min_bugs)
+    named = materialize(phrases.with_holding_template(recurring, _templates(spark, tables_dir), min_terms))
+    proposals = named.where(F.isnull("template_id")).drop("template_id")
+    write_output(proposals, output_dir or run_folder(spark, "templates"), "proposals")
+    return named
+
+
 def nearest_resolved_bug(spark: SparkSession, tables_dir: str, min_cosine: float = MIN_COSINE) -> DataFrame:
     """For each new bug in the message log, the resolved bug that describes the same problem, if any does."""
     tracker = Tracker.from_tables(spark, tables_dir)

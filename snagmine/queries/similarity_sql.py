@@ -65,6 +65,26 @@ runs AS (
 SELECT * FROM runs WHERE run_length > 1
 QUALIFY row_number() OVER (PARTITION BY id, template_id ORDER BY run_length DESC, bug_pos, template_pos) = 1"""
 
+DISCOVER_TEMPLATES = f"""WITH RECURSIVE {CORPUS_STEPS}, {TEMPLATE_STEPS},
+placed AS MATERIALIZED (SELECT id, pos, term FROM occurrences),
+grown AS (
+    SELECT id, pos + 1 AS next, 1 AS n_terms, term AS key_words, NULL::BIGINT AS n_bugs FROM placed
+    UNION ALL
+    SELECT grown.id, next + 1, n_terms + 1, key_words || ' ' || term AS longer,
+        count(DISTINCT grown.id) OVER (PARTITION BY longer) AS n
+    FROM grown JOIN placed ON placed.id = grown.id AND pos = next QUALIFY n >= 5
+),
+frequent AS (SELECT DISTINCT key_words, n_terms, n_bugs FROM grown WHERE n_terms >= 3),
+absorbed AS (
+    SELECT unnest([regexp_replace(key_words, '^[^ ]+ ', ''), regexp_replace(key_words, ' [^ ]+$', '')]) AS key_words,
+        n_bugs
+    FROM frequent
+)
+SELECT key_words, n_terms, n_bugs, min(template_id) AS template_id
+FROM frequent ANTI JOIN absorbed USING (key_words, n_bugs)
+LEFT JOIN templates ON contains(' ' || array_to_string(terms, ' ') || ' ', ' ' || key_words || ' ')
+GROUP BY key_words, n_terms, n_bugs"""
+
 # Every resolved bug that ties for the best match of a message, found by comparing all pairs that share a term.
 BEST_RESOLVED_BUGS = f"""WITH {BUG_VECTOR_STEPS}, {MESSAGE_STEPS},
 pairs AS (
