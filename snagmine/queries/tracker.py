@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snagmine.operators import history
+from snagmine.operators import history, lifecycles
 from snagmine.plans.ingest import parse_once
 from snagmine.plans.inputs import Tracker
 from snagmine.plans.refresh import TrackerStore
@@ -40,6 +40,12 @@ def history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_coverage(tracker.reports, tracker.history)
 
 
+def bug_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each bug took to resolve, and how often it was reopened or changed hands."""
+    tracker = Tracker.from_tables(spark, tables_dir)
+    return lifecycles.bug_lifecycles(tracker.reports, tracker.history)
+
+
 def validate_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable and unusable lines of a landed dump, counted per file and reason."""
     return validate_lines(read_table(spark, tables_dir, "dump_lines"))

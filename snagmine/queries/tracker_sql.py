@@ -115,3 +115,16 @@ SELECT merged.*,
 FROM merged_reports AS merged LEFT JOIN bug_reports AS stored ON merged.id = stored.id"""
 
 MERGE_DUMP_HISTORY = f"WITH {MERGE_STEPS} SELECT * FROM added_history"
+
+BUG_LIFECYCLES = """
+WITH steps AS (
+    SELECT *, lag(what) OVER (PARTITION BY id, attr ORDER BY changed_at, what) AS previous
+    FROM bug_history
+    WHERE what IS NOT NULL AND changed_at IS NOT NULL
+        AND (attr = 'bug_status' OR attr = 'assigned_to' AND what <> '' AND NOT ends_with(what, '-inbox'))
+)
+SELECT id, min(changed_at) FILTER (attr = 'bug_status' AND what = 'RESOLVED') AS resolved_at,
+    try_cast(resolved_at::HUGEINT - opening AS BIGINT) AS seconds_to_resolve,
+    count(*) FILTER (attr = 'bug_status' AND what = 'REOPENED' AND previous IS DISTINCT FROM what) AS n_reopened,
+    count(*) FILTER (attr = 'assigned_to' AND previous <> what) AS n_handovers
+FROM bug_reports LEFT JOIN steps USING (id) GROUP BY id, opening"""
