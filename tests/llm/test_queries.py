@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on the smallest sample tables."""
 
 import html
+import random
 import re
 import zlib
 from hashlib import sha256
@@ -9,9 +10,11 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snagmine.llm import queries, queries_sql
+from snagmine.llm.quality import score_quality
 from snagmine.scratch import local_table, materialize
 from snagmine.sources.tables import table_path
 from tests.llm.corpora import with_clashing_columns
@@ -60,11 +63,19 @@ def test_held_out_languages_are_right(spark, tables):
     assert np.mean([lang == languages[doc_id] for doc_id, lang in held_out.items()]) > 0.95
 
 
-def test_exact_neighbours_equal_their_statement(spark, tables):
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(queries.exact_neighbours, queries_sql.HIGHEST_INTEGER_PRODUCTS, id="neighbours"),
+        pytest.param(queries.contaminated_documents, queries_sql.BENCHMARK_OVERLAP, id="contamination"),
+    ],
+)
+def test_the_query_equals_its_statement(spark, tables, query, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(tables, "embeddings")).create_view("embeddings")
-        expected = connection.sql(queries_sql.HIGHEST_INTEGER_PRODUCTS).fetchall()
-    assert_rows(queries.exact_neighbours(spark, tables), expected)
+        for name in ("embeddings", "documents", "benchmark"):
+            connection.read_parquet(table_path(tables, name)).create_view(name)
+        expected = connection.sql(statement).fetchall()
+    assert_rows(query(spark, tables), expected)
 
 
 def test_approximate_neighbours_are_nearly_all_true(spark, tables):
@@ -94,6 +105,16 @@ def test_quality_agrees_with_the_labels(spark, tables):
     assert np.mean([kept[doc_id] == label for doc_id, label in column(tables, "labels", "quality").items()]) > 0.97
 
 
+def test_quality_agrees_with_labels_that_were_held_out(spark):
+    larger = sample_tables("sf0.01")
+    documents, labels = (queries.read_corpus_table(spark, larger, name) for name in ("documents", "labels"))
+    scores = score_quality(documents, labels.where("doc_id % 2 = 0"), host=F.col("source"), path=F.col("lang"))
+    kept = dict(rows(scores.select("doc_id", "keep")))
+    held_out = rows(labels.where("doc_id % 2 = 1").select("doc_id", "quality"))
+    for label, least in ((1, 0.97), (0, 0.85)):
+        assert np.mean([kept[doc_id] == label for doc_id, own in held_out if own == label]) > least
+
+
 def test_page_texts_are_the_blocks_of_their_articles(spark, tables):
     sources = column(tables, "pages", "html")
     found = rows(queries.page_texts(spark, tables))
@@ -133,6 +154,24 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tables, name, sta
     assert result.count() == (2 if name in ("quality", "near_dedup") else 4)
 
 
+def test_each_stage_takes_effect_at_the_end_of_a_very_long_text(spark, tables, texts, library_tokenizer):
+    labels = column(tables, "labels", "quality")
+    words = [word for i, text in texts.items() if labels.get(i) for word in text.split() if word.rstrip(".,").isalpha()]
+    body = "\n".join(" ".join(random.Random(line).choices(words, k=60)) for line in range(2500))
+    footer, contact = "\nShare this page with your friends", "\nthe and of someone@mail.example"
+    given = [(doc_id, text + footer, "en", "src", 0) for doc_id, text in texts.items()]
+    given += [(10**6, body + contact + footer, "en", "src", 0), (10**6 + 1, body + contact + footer, "en", "src", 0)]
+
+    docs = materialize(local_table(spark, given, DOCUMENTS))
+    endings = [[contact + footer] * 2, [contact] * 2, [contact], ["\nthe and of [EMAIL]"]]
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, endings):
+        docs = materialize(stage(spark, docs, tables))
+        assert [text.removeprefix(body) for _, text, *_ in rows(docs.where("doc_id >= 1000000"))] == expected
+    pieces = rows(corpus_pipeline.pack_sequences(spark, docs, tables).where("doc_id >= 1000000").select("start", "ids"))
+    ids = library_tokenizer.encode(body + endings[-1][0], add_special_tokens=False).ids
+    assert b"".join(piece for _, piece in pieces) == np.array([*ids, 1], "<u4").tobytes()
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     write_parquet(table_path(str(tmp_path), "documents"), [], DOCUMENTS)
     write_parquet(table_path(str(tmp_path), "labels"), [], "doc_id bigint, quality int, toxic int")
