@@ -1,13 +1,13 @@
-"""Find the terms that disclose an entity, as an exact overlap join of their sets of texts, with DataFrame functions only.
+"""Find the terms that disclose an entity by an exact overlap join of their texts, with DataFrame functions only.
 
 Pairing all entities of a text with all its terms is quadratic in an address list. Three exact steps avoid that:
 
 * A term is first tried against its *witnesses*: the entity that is in the very same texts, and the one that most often
   stands beside it. A witness that is in all the term's texts settles it up to some threshold, so that only a higher one
   remains to be searched for. For a name and its address, there is none.
-* The threshold sets a least overlap. So a term is paired only in a *prefix* of its texts, those with the fewest entities:
-  an entity that is in none of them cannot make up for that in the rest (Chaudhuri et al., "A primitive operator for
-  similarity joins in data cleaning", 2006).
+* The threshold sets a least overlap. So a term is paired only in a *prefix* of its texts, those with the fewest
+  entities: an entity that is in none of them cannot make up for that in the rest (Chaudhuri et al., "A primitive
+  operator for similarity joins in data cleaning", 2006).
 * Sizes, bit masks of the texts, and the overlap within the prefix rule out most of those pairs before they are counted.
 """
 
@@ -22,8 +22,8 @@ from snagmine.scratch import materialize
 PAIR = ["entity_group", "term_group"]
 # A text's groups are paired in blocks of this many by this many. It affects only how work is spread.
 BLOCK = 256
-# Texts are ordered by the magnitude of their number of entities, and then in this many slices. That bounds the number of
-# tiers, so a term's prefix is found without sorting its texts.
+# Texts are ordered by the magnitude of their number of entities, and then in this many slices. That bounds the number
+# of tiers, so a term's prefix is found without sorting its texts.
 SLICES = 1024
 ROUNDING = 1e-9
 
@@ -95,7 +95,7 @@ def _counted(pairs: DataFrame, postings: DataFrame, entities: DataFrame, n_docum
 def _prefixes(
     postings: DataFrame, witnessed: DataFrame, n_documents: int, thresholds: Sequence[float], min_texts: int
 ) -> DataFrame:
-    """For each unsettled term: the ``threshold`` to search for, the ``last_tier`` of its prefix, and what lies beyond."""
+    """Per unsettled term: the ``threshold`` to search for, the ``last_tier`` of its prefix, and what lies beyond."""
     tiers = postings.groupBy("term_group", "n_term", "tier").agg(
         F.sum("n").alias("n"), F.count("*").alias("texts"), _mask_of_texts().alias("mask")
     )
@@ -124,7 +124,8 @@ def _meetings(terms: DataFrame, entities: DataFrame) -> DataFrame:
     """Per text, each of the entities with each of the terms. All tasks share the pairs of a long list."""
 
     def in_blocks(frame: DataFrame, name: str) -> DataFrame:
-        gathered = frame.groupBy("text").agg(F.sort_array(F.collect_list(F.struct(*frame.drop("text").columns))).alias("all"))
+        member = F.struct(*frame.drop("text").columns)
+        gathered = frame.groupBy("text").agg(F.sort_array(F.collect_list(member)).alias("all"))
         starts = F.sequence(F.lit(1), F.size("all"), F.lit(BLOCK))
         return gathered.select("text", F.explode(F.transform(starts, lambda i: F.slice("all", i, BLOCK))).alias(name))
 

@@ -188,12 +188,13 @@ def _likeness(element: Element) -> tuple:
     return element.parent, element.name, element.attributes.get("class")
 
 
-def _of_words(name: str, length: int, unlinked: int, alike: int, ends: bool, likeness: tuple, stage: tuple) -> list[int]:
+def _of_words(name: str, length: int, unlinked: int, alike: int, ends: bool, likeness: tuple, stage: tuple) -> list:
     """`likeness` compares the block with the first paragraphs, and `stage` places it relative to the headline."""
     is_plain = 2 * unlinked >= len(SHARE_STEPS)
     steps = {"length": length, "unlinked": unlinked, "plain length": length * is_plain, "set alike": alike}
     described = [(measure, step) for measure, reached in steps.items() for step in range(reached)]
-    described += [("in", name), ("stage", stage), ("in", name, stage), ("ends", ends), ("like", name, likeness, is_plain)]
+    described += [("in", name), ("stage", stage), ("in", name, stage), ("ends", ends)]
+    described.append(("like", name, likeness, is_plain))
     return [feature(WORD, *parts) for parts in described]
 
 

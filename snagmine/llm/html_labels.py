@@ -38,7 +38,7 @@ CUSTOMARY_NAMES = {
     "comment": ("article", "comment comment-body reply response"),
     "footer": ("footer", "footer site-footer copyright legal bottom-bar"),
 }
-ROLES = {"header": "banner", "menu": "navigation", "sidebar": "complementary", "notice": "dialog", "footer": "contentinfo"}
+ROLES = dict(header="banner", menu="navigation", sidebar="complementary", notice="dialog", footer="contentinfo")
 # Headings lend their words to the ids of their sections, also words that elsewhere name parts of a page.
 HEADING_WORDS = "related social share menu cookie notice header navigation search results methods history".split()
 # No feature looks at what a text says, so a practice page has just two words: one for main text and one for the rest.
@@ -155,7 +155,8 @@ class _Composer:
             between = self._some([self._advert, self._menu, lambda: self._sidebar(True)])
             if self._chance(0.5):
                 return self._part("layout", title + first) + between + self._part("layout", second)
-            return self._part("article", title + first + between + second + ending + self._imprint() * self._chance(0.5))
+            ending += self._imprint() * self._chance(0.5)
+            return self._part("article", title + first + between + second + ending)
         body = self._flow(self._rng.choice([1, 4, 8, 10]))
         if self._chance(0.3):
             body = (self._text(MAIN, 8, "p", stop=0.5) if self._chance(0.4) else body) + self._several(self._section, 3)
@@ -213,7 +214,8 @@ class _Composer:
         return self._text(OTHER, longest, self._rng.choice(["", "p", "p", "span"]), stop=0.6)
 
     def _menu(self) -> str:
-        item, frame = self._rng.choice([("<li>{}</li>", "<ul>{}</ul>"), ("{} ", "<p>{}</p>"), ("{} | ", "<div>{}</div>")])
+        styles = [("<li>{}</li>", "<ul>{}</ul>"), ("{} ", "<p>{}</p>"), ("{} | ", "<div>{}</div>")]
+        item, frame = self._rng.choice(styles)
         longest = self._rng.choice([1, 2, 9])
         links = frame.format(self._several(lambda: item.format(self._text(OTHER, longest, "a href=x")), 6, least=3))
         return links if self._chance(0.25) else self._part("menu", self._caption(0.3) + links)
@@ -240,7 +242,8 @@ class _Composer:
         return self._part(kind, paragraphs if self._chance(0.5) else self._text(OTHER, 80, stop=0.7), must_show=True)
 
     def _notice(self) -> str:
-        return self._part("notice", self._remark(40) + self._text(OTHER, 2, "button") * self._chance(0.5), must_show=True)
+        content = self._remark(40) + self._text(OTHER, 2, "button") * self._chance(0.5)
+        return self._part("notice", content, must_show=True)
 
     def _form(self) -> str:
         controls = self._several(lambda: self._text(OTHER, 4, self._rng.choice(["label", "button", "select"])), 3)

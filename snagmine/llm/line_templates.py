@@ -144,10 +144,11 @@ def _lead(fields: str, leading_tokens: int) -> Column:
 
 
 def _forms(patterns: DataFrame, lines: DataFrame, leading_tokens: int, min_values: int) -> DataFrame:
-    """The ``template`` of each proposed form that has enough variants, also compared with the lines that begin alike."""
+    """The ``template`` of each proposed form that has enough variants, also beside the lines that begin alike."""
     proposed = patterns.where("is_form").groupBy(_template(), _lead("pattern", leading_tokens).alias("lead")).count()
     filled = materialize(proposed.where(F.col("count") >= min_values))
-    each_lead = F.array_distinct(F.array(*(_lead("fields", n) for n in range(min(leading_tokens, 1), leading_tokens + 1))))
+    depths = range(min(leading_tokens, 1), leading_tokens + 1)
+    each_lead = F.array_distinct(F.array(*(_lead("fields", depth) for depth in depths)))
     begun = lines.select("n_fields", "variant", F.explode(each_lead).alias("lead"))
     alike = lookup(begun, materialize(filled.select("lead").distinct()), "lead", "left_semi")
     leaves = alike.groupBy("lead", "n_fields").agg(F.count_distinct("variant").alias("usual"))
@@ -224,7 +225,13 @@ def _generalise_leaves(lines: pa.Table, propose: Propose) -> pa.Table:
 
 
 def _patterns(
-    variants: np.ndarray, fields: np.ndarray, offsets: np.ndarray, support: np.ndarray, min_shared: float, min_values: int
+    variants: np.ndarray,
+    fields: np.ndarray,
+    offsets: np.ndarray,
+    support: np.ndarray,
+    *,
+    min_shared: float,
+    min_values: int,
 ) -> pa.RecordBatch:
     """Put wildcards where a field has less support than the best `min_shared` of the line's fields have.
 

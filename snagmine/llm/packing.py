@@ -86,7 +86,7 @@ def pack_documents(
 
 
 def choose_cut(histogram: Mapping[int, int], capacity: int, max_gaps: float) -> tuple[int, np.ndarray, Plan]:
-    """The longest piece, halved from `capacity` until the lengths fit together, with the sizes and plan that it gives."""
+    """The longest piece, halved from `capacity` until the lengths fit together, with its sizes and their plan."""
     longest = capacity
     while True:
         counts = Counter()
@@ -119,8 +119,8 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
 
 def _cut_again(pieces: DataFrame, longest: int) -> DataFrame:
     skipped, width = F.col("skipped"), ID_TYPE.itemsize
-    parts = pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(longest))))
-    return parts.withColumns(
+    each_cut = F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(longest)))
+    return pieces.withColumn("skipped", each_cut).withColumns(
         {
             "start": F.col("start") + skipped,
             "length": F.least(F.col("length") - skipped, F.lit(longest)),

@@ -139,7 +139,8 @@ def _meet_all(index: PhraseIndex, candidates: DataFrame, phrases: DataFrame, cou
         around = masked.where(F.bit_get("mask", F.col("region").bitwiseAND(63)) == 1).drop("mask")
     else:
         around = sought.withColumn("region", served).join(placed, ["doc", "region"], "left_semi")
-    regions = around.groupBy("doc", "region").agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("at"))
+    term_at = F.map_from_entries(F.collect_list(F.struct("pos", "term")))
+    regions = around.groupBy("doc", "region").agg(term_at.alias("at"))
 
     def hits_of(term: Column, offset: Column) -> Column:
         places = F.sequence(F.col("origin") + offset - slop, F.col("origin") + offset + slop)

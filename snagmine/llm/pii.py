@@ -154,7 +154,7 @@ def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, thresholds
 
 
 def _risky_words(documents: DataFrame, exposed: DataFrame, thresholds: tuple, min_texts: int) -> DataFrame:
-    """``(key, word, disclosure)`` for the words that reach one of the rising `thresholds` for an entity of their document.
+    """``(key, word, disclosure)`` for the words that reach a threshold for an entity of their document.
 
     ``disclosure`` is not always the highest, but reaches the same threshold as that.
     """

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 
@@ -24,22 +24,24 @@ def faults_of(said: list[tuple[str, str]]) -> list[str]:
     return ["B" if not end else "D" if said[i] in said[:i] else ".T"[end not in ".!?"] for i, end in enumerate(ends)]
 
 
-def all_repairs(said: list[tuple], faults: list[str], done: tuple = (), audit: str = "") -> Iterator[tuple]:
-    """Every ``(cost, audit, rows)`` that is well formed and does not insert a whole empty exchange."""
+def all_repairs(said: list[tuple], faults: list[str], budget: int, done: tuple = ()) -> Iterator[tuple]:
+    """Every well-formed ``(audit, rows)`` that costs at most `budget`."""
     initials = "".join(role[:1] or "?" for role, _ in done)
-    if not re.fullmatch("s?(ua)*u?", initials) or audit.endswith("III"):
+    if budget < 0 or not re.fullmatch("s?(ua)*u?", initials):
         return
     if not said and re.fullmatch("(s?(ua)+)?", initials):
-        yield 0, audit, done
-    steps = [(5, "I", [(role, "")], 0) for role in ("user", "assistant") if audit[-1:] != "I" or initials == "su"]
-    if said:
-        steps.append((2, "D", [], 1))
+        yield "", done
+    steps = [(5, "I", [(role, "")], 0) for role in ("user", "assistant")] + [(2, "D", [], 1)] * bool(said)
     if said and faults[0] in ".T":
         steps.append((5 * (faults[0] == "T"), "K", said[:1], 1))
         steps += [(1 + 5 * (faults[0] == "T"), "R", [(role, said[0][1])], 1) for role in ("user", "assistant")]
     for price, edit, added, used in steps:
-        for cost, *rest in all_repairs(said[used:], faults[used:], (*done, *added), audit + edit):
-            yield price + cost, *rest
+        for audit, repaired in all_repairs(said[used:], faults[used:], budget - price, (*done, *added)):
+            yield edit + audit, repaired
+
+
+def best_repair(said: list[tuple], faults: list[str]) -> tuple:
+    return next((cost, *min(found)) for cost in count() if (found := list(all_repairs(said, faults, cost))))
 
 
 def plain_repairs(turns: list[tuple]) -> list[tuple]:
@@ -52,7 +54,7 @@ def plain_repairs(turns: list[tuple]) -> list[tuple]:
         faults = faults_of(said)
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(said))
-        cost, audit, repaired = min(all_repairs(said, faults))
+        cost, audit, repaired = best_repair(said, faults)
         digest = sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
         found.append((conv_id, gaps, *map(faults.count, "BDT"), illegal, cost, audit, digest))
     return found
@@ -68,7 +70,7 @@ def test_the_agenda_finds_the_cheapest_and_first_repair_of_every_short_shape():
         for codes in product(product("sua-", ".TD"), repeat=length):
             said, faults = [(role, "") for role, _ in codes], [fault for _, fault in codes]
             (found,) = repair_agenda.repair_segment("".join(map("".join, codes)), True, True, Costs())
-            assert (found.cost, found.script[:-1:2]) == min(all_repairs(said, faults))[:2]
+            assert (found.cost, found.script[:-1:2]) == best_repair(said, faults)[:2]
 
 
 def test_the_agenda_stops_at_its_goal_and_waits_for_all_premises():
@@ -111,8 +113,8 @@ def test_a_very_long_conversation_and_very_long_texts(spark):
     copies = [(3, 0, "user", "Again.")] * 3000
     repair = repair_conversations(local_table(spark, chat + wordy + copies, TURNS).repartition(3), fan_in=32)
     audit = "K" * 7001 + "R" + "K" * 4998
-    expected = [(1, 0, 0, 0, 0, 2, 1, audit), (2, None, 0, 0, 0, 1, 1, "KR"), (3, 0, 0, 2999, 0, 2999, 6000, "D" * 3000)]
-    assert rows(repair.summary) == expected
+    expected = [(1, 0, 0, 0, 0, 2, 1, audit), (2, None, 0, 0, 0, 1, 1, "KR")]
+    assert rows(repair.summary) == [*expected, (3, 0, 0, 2999, 0, 2999, 6000, "D" * 3000)]
     repaired = materialize(repair.turns)
     assert rows(repaired.where("conv_id = 1").select("position", "text")) == [(row[1], row[3]) for row in chat]
     assert rows(repaired.where("conv_id > 1").select("position", "text")) == [(0, wordy[0][3]), (1, wordy[1][3])]

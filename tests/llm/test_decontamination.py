@@ -56,7 +56,8 @@ def test_matches_are_those_of_a_plain_scan(spark, window_words, slop, options):
 
 def test_odd_rows_on_both_sides(spark):
     long_text = f"{prose(random.Random(21), 200_000)} Été_2 x"
-    given = [(1, None), (2, ""), (3, "?!"), (None, "ÉTé 2,X"), (4, "été 2 x"), *[(5, "Été 2 x only")] * 2, (6, long_text)]
+    given = [(1, None), (2, ""), (3, "?!"), (None, "ÉTé 2,X"), (4, "été 2 x"), (6, long_text)]
+    given += [(5, "Été 2 x only")] * 2
     items = [(7, "Été-2 X"), (7, "Été 2 x"), (8, "Été 2 x"), (None, "only"), (9, None), (10, " - ")]
     index = build_phrase_index(with_clashing_columns(documents(spark, given)))
     measured = measure_contamination(index, with_clashing_columns(local_table(spark, items, BENCHMARK)))

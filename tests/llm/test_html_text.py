@@ -39,17 +39,17 @@ LAYOUTS = {
 TRAPS = {
     "wrapper named sidebar": '<div class="content-sidebar-wrap"><article><h2>[6]</h2><p>[50]<p>[30]</article></div>',
     "form around the page": "<form>MENU<div><h2>[6]</h2><p>[50]<p>[30]</div><footer>(9)</footer></form>",
-    "section named related": '<article><h1>[6]</h1><p>[50]<p>[40]<section id="related-work"><h2>[2]</h2><p>[30]</section>'
-    '<section id="social-impact"><h2>[2]</h2><p>[25]</section></article>',
+    "section named related": '<article><h1>[6]</h1><p>[50]<p>[40]<section id="related-work"><h2>[2]</h2><p>[30]'
+    '</section><section id="social-impact"><h2>[2]</h2><p>[25]</section></article>',
     "header of the article": "<article><header><h2>[6]</h2><p>[14]</p></header><p>[50]<p>[30]</article>",
-    "comment in code": '<article><h1>[6]</h1><p>[50]<pre><code><span class="hljs-comment">[5]</span></code></pre><p>[30]'
-    "</article>",
+    "comment in code": '<article><h1>[6]</h1><p>[50]<pre><code><span class="hljs-comment">[5]</span></code></pre>'
+    "<p>[30]</article>",
     "header row": '<article><h1>[6]</h1><p>[50]<table><tr class="header"><th>[1]<th>[1]</tr><tr><td>[2]<td>[1]</tr>'
     "</table><p>[30]</article>",
     "parts under two parents": '<div><h1>[6]</h1><div class="article-body"><p>[50]<p>[40]</div></div><aside>(9)</aside>'
     '<div><div class="article-body"><p>[20]</div></div>',
     "menu in the article": "<article><h1>[6]</h1><p>[50]</p>MENU<p>[30]</article>",
-    "comments in the article": '<article><h1>[6]</h1><p>[50]<p>[30]<div class="responses"><p>(25)<p>(40)</div></article>',
+    "comments inside": '<article><h1>[6]</h1><p>[50]<p>[30]<div class="responses"><p>(25)<p>(40)</div></article>',
     "advert in the article": '<article><h1>[6]</h1><p>[50]<div class="dfp-slot">(9)</div><p>[30]</article>',
 }
 

@@ -40,7 +40,8 @@ def drop_plainly(texts: list[str]) -> list[str]:
 
     def template(line: str) -> tuple[str, ...]:
         variant = masked(line)
-        return halves[variant] if halves.get(variant) in forms else pattern(variant, max(4, math.ceil(7 * len(variant) / 10)))
+        most = max(4, math.ceil(7 * len(variant) / 10))
+        return halves[variant] if halves.get(variant) in forms else pattern(variant, most)
 
     holders = defaultdict(set)
     for text in texts:

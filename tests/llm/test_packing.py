@@ -92,7 +92,7 @@ def test_lengths_that_do_not_fit_together_are_cut_smaller(spark, tokenizer):
     assert rows(pieces.groupBy("sequence_id").sum("length")) == [(sequence, 64) for sequence in range(33)]
 
 
-def test_texts_of_one_awkward_length_are_tokenized_once_and_cut_from_the_stored_ids(spark, tokenizer, library_tokenizer):
+def test_texts_of_one_awkward_length_are_tokenized_once_and_then_cut(spark, tokenizer, library_tokenizer):
     rng = random.Random(28)
     texts = ["".join(rng.choices([" a", " the", " of"], k=229)) for _ in range(300)]
     with patch.object(packing, "cut_documents", wraps=packing.cut_documents) as tokenize:

@@ -61,7 +61,8 @@ def plain_posteriors(sites: list[tuple], votes: list[float], odds_ratios: list[f
 
     def strength(level: int) -> float:
         groups = {site[:level]: (within(site[:level]), within(site[: level - 1])) for site in set(sites)}
-        scatter = sum(len(own) * (np.mean(own) - (np.mean(up) if level > 1 else rate)) ** 2 for own, up in groups.values())
+        gaps = [(len(own), np.mean(own) - (np.mean(up) if level > 1 else rate)) for own, up in groups.values()]
+        scatter = sum(n * gap**2 for n, gap in gaps)
         excess = scatter / (rate * (1 - rate)) - len(groups) + len({group[:-1] for group in groups})
         return max(sum(len(own) * (1 - len(own) / len(up)) for own, up in groups.values()) / excess - 1, 1)
 
