@@ -1,5 +1,8 @@
 """Keep topics current by folding arriving bugs into a fitted model."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,32 +27,33 @@ def updated_topics(
     among the topics as they stand and added to their counts; earlier bugs are never read again. Topics keep
     their numbers. A term that the model lacks joins the topics of the bugs that hold it, and has no
     initial weight. If the model has learned nothing, the first bugs to arrive are fitted in full.
+
+    The table holds only the counts that arrivals have added. The fitted model is read, but never rewritten.
     """
-    table = StoredTable(spark, folder, COUNTS_BY_TERM).seed(model.terms)
     beta = model.beta or TERM_PRIOR_MASS + 1
 
-    def fold_in(counts: DataFrame, batch: DataFrame) -> DataFrame:
+    def add_up(*tables: DataFrame) -> DataFrame:
+        counts = reduce(DataFrame.union, (table.select("term", "counts") for table in tables))
+        return counts.groupBy("term").agg(summed_counts(model.n_topics))
+
+    def fold_in(added: DataFrame, batch: DataFrame) -> DataFrame:
         bugs = arriving_bugs(batch).select(
             F.struct(*MESSAGE_KEY).alias("id"), F.col("what").alias("short_desc"), F.lit("").alias("resolution")
         )
         weights = materialize(term_weights(clean_texts(bugs, F.col("short_desc"), dictionary)))
-        totals = counts.select(summed_counts(model.n_topics)).first()[0]
-        touched = materialize(weights.select("term").distinct())
-        needed = materialize(lookup(counts, touched, "term", "left_semi"))
-        if any(totals):
-            current = TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta)
-            added = current.expected_counts(weights, seed)
-        else:
+        totals = [*map(add, model.totals, added.select(summed_counts(model.n_topics)).first()[0])]
+        if not any(totals):
             vocabulary = build_vocabulary(weights)
             vectors = materialize(weight_vectors(weights, vocabulary))
-            added = fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms
-        # Only the terms of the batch are shuffled. The others are copied to the next version as they are.
-        changed = needed.union(added.select(*counts.columns)).groupBy("term").agg(summed_counts(model.n_topics))
-        return lookup(counts, touched, "term", "left_anti").unionByName(changed)
+            return add_up(added, fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms)
+        touched = materialize(weights.select("term").distinct())
+        needed = materialize(add_up(*(lookup(table, touched, "term", "left_semi") for table in (model.terms, added))))
+        current = TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta)
+        return add_up(added, current.expected_counts(weights, seed))
 
-    def beside_initial(counts: DataFrame) -> DataFrame:
-        current = TopicModel.of(counts, model.n_topics, model.alpha, beta).weights()
+    def beside_initial(added: DataFrame) -> DataFrame:
+        current = TopicModel.of(add_up(model.terms, added), model.n_topics, model.alpha, beta).weights()
         initial = model.weights().select("topic", "term", F.col("weight").alias("initial_weight"))
         return current.join(initial, ["topic", "term"], "left")
 
-    return RunningTable(table, fold_in, beside_initial)
+    return RunningTable(StoredTable(spark, folder, COUNTS_BY_TERM), fold_in, beside_initial)

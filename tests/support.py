@@ -3,8 +3,8 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -13,10 +13,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snagmine.session import overridden
 from snagmine.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -83,18 +84,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, tables_dir: str) -> Non
     assert_rows(frame, rows(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
+settings = overridden
 
 # Makes small tables take the paths that large ones do.
 AS_IF_LARGE = {

@@ -197,7 +197,8 @@ def test_arriving_bugs_teach_the_topics_new_terms(spark, log, no_words, tmp_path
         [("socket", 0, 2), ("quic", 0, 0), ("h3", 0, 0), ("button", 1, 2), ("hover", 1, 0)],
     )
     assert_rows(result.groupBy("topic").sum("weight"), [(0, 1.0), (1, 1.0)])
-    assert_rows(table.stored.read().select(F.explode("counts")).groupBy().sum(), [(18_000.0 + 6000.0,)])
+    all_counts = table.stored.read().union(model.terms.select("term", "counts"))
+    assert_rows(all_counts.select(F.explode("counts")).groupBy().sum(), [(18_000.0 + 6000.0,)])
 
 
 def test_topics_that_start_from_nothing_separate_two_vocabularies(spark, log, no_words, tmp_path):
