@@ -29,7 +29,8 @@ POOL_BITS = 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Bounds the numbers that a task holds at a time.
 NUMBERS_AT_ONCE = 1 << 20
-TRIALS = 1500
+# A chance is counted in steps of so many trials, until there are enough successes or trials.
+TRIALS_AT_ONCE, ENOUGH_SUCCESSES, MAX_TRIALS = 100, 600, 4000
 
 
 def best_filters(projections: np.ndarray) -> np.ndarray:
@@ -51,10 +52,14 @@ def tables_needed(depth: int, cosine: float, miss_chance: float) -> float:
 
     The chance per table has no closed form. It is counted in seeded trials and lowered by two standard errors.
     """
-    one, noise = np.random.default_rng(0).standard_normal((2, TRIALS, depth, DIRECTIONS_PER_SET), np.float32)
-    other = cosine * one + math.sqrt(1 - cosine**2) * noise
-    rate = (best_filters(one)[:, :, None] == best_filters(other)[:, None]).any(axis=(1, 2)).sum() / (TRIALS + 1)
-    chance = rate - 2 * math.sqrt(rate * (1 - rate) / TRIALS)
+    rng, n_shared, n_trials = np.random.default_rng(0), 0, 0
+    while n_shared < ENOUGH_SUCCESSES and n_trials < MAX_TRIALS:
+        one, noise = rng.standard_normal((2, TRIALS_AT_ONCE, depth, DIRECTIONS_PER_SET), np.float32)
+        other = cosine * one + math.sqrt(1 - cosine**2) * noise
+        n_shared += (best_filters(one)[:, :, None] == best_filters(other)[:, None]).any(axis=(1, 2)).sum()
+        n_trials += TRIALS_AT_ONCE
+    rate = n_shared / (n_trials + 1)
+    chance = rate - 2 * math.sqrt(rate * (1 - rate) / n_trials)
     return math.ceil(math.log(miss_chance) / math.log1p(-chance)) if chance > 0 else math.inf
 
 

@@ -32,7 +32,7 @@ MISS_CHANCE = 0.004
 SKETCH_DEVIATIONS = 3.5
 # A probe goes deeper if it would compare this many sketches for each filter that it takes there. Beyond a few tables
 # it must also make up for the filters of its bugs. Both numbers affect only the cost.
-MEETINGS_PER_ROW, FEW_TABLES = 4, 32
+MEETINGS_PER_ROW, FEW_TABLES = 4, 48
 # How many bugs of its crowd a probe scores before it goes deeper.
 SAMPLED_MATCHES = 4
 # Tables are planned for these cosines: the threshold, and then each time half as far from 1.
