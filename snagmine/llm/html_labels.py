@@ -242,11 +242,11 @@ class _Composer:
         return self._part(kind, paragraphs if self._chance(0.5) else self._text(OTHER, 80, stop=0.7), must_show=True)
 
     def _notice(self) -> str:
-        content = self._remark(40) + self._text(OTHER, 2, "button") * self._chance(0.5)
+        content = self._remark(40) + self._text(OTHER, 2, "a href=x") * self._chance(0.5)
         return self._part("notice", content, must_show=True)
 
     def _form(self) -> str:
-        controls = self._several(lambda: self._text(OTHER, 4, self._rng.choice(["label", "button", "select"])), 3)
+        controls = self._several(lambda: self._text(OTHER, 4, self._rng.choice(["label", "label", "legend"])), 3)
         content = self._caption(0.3) + self._remark(20) * self._chance(0.5) + controls
         return f"<form>{content}</form>" if self._chance(0.6) else self._part("form", content, must_show=True)
 

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmine.llm.frames import lottery, spread, whole_text
+from snagmine.llm.frames import bounded_sample, lottery, spread, whole_text
 from snagmine.llm.html_features import LENGTH_STEPS, TAG, WORD, Features, PageDescriber, feature
 from snagmine.llm.html_labels import BLOCK_SEPARATOR, label_by_markup, practice_pages
 from snagmine.llm.html_tokens import Page
 from snagmine.llm.tasks import derive, share
+from snagmine.scratch import materialize
 
 SKIP = feature(TAG, "skip")
 # Before any page is seen, all words are alike and so are all tags.
@@ -108,7 +109,7 @@ def fit_token_weights(labelled: DataFrame, *, max_pages: int = 2500, max_chars:
         return list(zip(*((*example.features, example.is_main) if example else (None,) * 4 for example in examples)))
 
     usable = labelled.select(whole_text("html"), whole_text()).where(F.length("html") <= max_chars)
-    drawn = usable.withColumn("ticket", lottery("html", "text")).orderBy("ticket").limit(max_pages)
+    drawn = bounded_sample(usable.withColumn("ticket", lottery("html", "text")), "ticket", max_pages)
     dealt = drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     table = derive(dealt.select("ticket", F.array("html", "text").alias("pair")), "pair", describe, EXAMPLES).dropna()
     columns = table.toArrow().sort_by("ticket").drop_columns("ticket").columns
@@ -118,7 +119,7 @@ def fit_token_weights(labelled: DataFrame, *, max_pages: int = 2500, max_chars:
 
 def weights_for_crawl(pages: DataFrame) -> TokenWeights:
     """Weights for pages that nobody has labelled, from a sample of their own markup and from practice pages."""
-    return fit_token_weights(label_by_markup(pages).union(practice_pages(pages.sparkSession)))
+    return fit_token_weights(materialize(label_by_markup(pages).union(practice_pages(pages.sparkSession))))
 
 
 def labelled_example(source: str, text: str, describer: PageDescriber) -> Example | None:

@@ -1,6 +1,6 @@
 """Turn a web page into the sequence of tags and text blocks that a browser would show.
 
-Nothing is judged here. All text is kept but what is never displayed as text: scripts, styles and hidden elements.
+Nothing is judged here. All text is kept but what is never shown as text: scripts, media, controls and hidden elements.
 """
 
 import html
@@ -11,12 +11,12 @@ from dataclasses import dataclass, field
 # Classes of elements in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
-NOT_DISPLAYED = frozenset("template svg object canvas audio video datalist".split())
+NOT_TEXT = frozenset("template svg object canvas audio video button select datalist".split())
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 TEXT_BLOCKS = frozenset([*HEADINGS, *"p li dd dt td th pre blockquote caption figcaption address summary".split()])
 BLOCKS = TEXT_BLOCKS | frozenset(
     "html body main article section div center header footer nav aside dialog menu details figure hgroup ul ol dl "
-    "table thead tbody tfoot tr hr form fieldset legend label button select".split()
+    "table thead tbody tfoot tr hr form fieldset legend".split()
 )
 SECTIONS = ("article", "section", "main")
 WHOLE_PAGE = ("html", "body")
@@ -122,7 +122,7 @@ def _parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None,
 
 
 def _element(name: str, parent: Element, attributes: str) -> Element:
-    is_hidden = parent.is_hidden or name in NOT_DISPLAYED
+    is_hidden = parent.is_hidden or name in NOT_TEXT
     element = Element(name, parent, is_hidden=is_hidden, is_link=parent.is_link or name == "a")
     if attributes and name not in WHOLE_PAGE:
         element.attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
