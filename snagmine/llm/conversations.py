@@ -157,7 +157,9 @@ def _with_segment_options(segments: DataFrame, costs: Costs) -> DataFrame:
         repair = cache(partial(agenda.repair_segment, costs=costs))
         return [[repair(**problem) for problem in problems.flatten().to_pylist()]]
 
-    posed = segments.withColumn("problem", F.array(F.struct("shape", "is_first", "is_last")))
+    # Shapes are tiny but costly, so their number of partitions is fixed instead of derived from their size.
+    dealt = segments.repartition(int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv", "part")
+    posed = dealt.withColumn("problem", F.array(F.struct("shape", "is_first", "is_last")))
     return derive(posed, "problem", solve, OPTIONS)
 
 
@@ -215,7 +217,7 @@ def _cut_scripts(scripts: DataFrame, piece: str) -> DataFrame:
 
 
 def _apply_scripts(solved: DataFrame, numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    whole = solved.select("conv", "script", F.col("first_place").alias("place"), F.lit(0).cast("long").alias("position"))
+    whole = solved.withColumns({"place": F.col("first_place"), "position": F.lit(0).cast("bigint")})
     by_segment = _cut_scripts(whole, f"[^{SEGMENT_END}]+").repartition("place")
     edit = F.left("script", F.lit(1))
     edits = _cut_scripts(by_segment, "..").where(edit != DELETE)
@@ -223,7 +225,8 @@ def _apply_scripts(solved: DataFrame, numbered: DataFrame, rows: DataFrame) -> D
     # An inserted row reads none. It keeps its place as its key in both joins, where a null would gather all such rows.
     sources = numbered.select("place", F.lit(False).alias("is_new"), "turn", "digest")
     located = edits.withColumn("is_new", edit == INSERT).join(sources, ["place", "is_new"], "left")
-    source = F.struct("conv", "turn", F.coalesce("digest", F.col("place").cast("string").cast("binary")).alias("digest"))
+    digest = F.coalesce("digest", F.col("place").cast("string").cast("binary"))
+    source = F.struct("conv", "turn", digest.alias("digest"))
     texts = rows.select(F.struct("conv", "turn", "digest").alias("source"), "role", "text").dropDuplicates(["source"])
     new_role = F.coalesce(*(F.when(F.col("script").endswith(initial), name) for initial, name in ROLE_NAMES.items()))
     return located.withColumn("source", source).join(texts, "source", "left").select(
