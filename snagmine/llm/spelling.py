@@ -141,11 +141,12 @@ def _neighbours(words: DataFrame, cell_words: int) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (routed for batch in batches for routed in _route(batch, cells.value))
 
-    drawn = spread(words).select("word", "n", F.length("word").alias("length"), F.xxhash64("word").alias("draw"))
+    drawn = words.select("word", "n", F.length("word").alias("length"), F.xxhash64("word").alias("draw"))
     # Tiles are small but costly, so their number of partitions is fixed instead of coalesced by size.
     tiles = drawn.mapInArrow(route, ROUTED).repartition(n_tasks, "length", "tile").groupBy("length", "tile")
     commonest = F.min(F.struct((-F.col("nearest_n")).alias("rarity"), "nearest", "nearest_n")).alias("commonest")
-    merged = tiles.applyInArrow(_search_tile, NEIGHBOURS).groupBy("word").agg(F.sum("n_near").alias("n_near"), commonest)
+    found = tiles.applyInArrow(_search_tile, NEIGHBOURS)
+    merged = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), commonest)
     return merged.select("word", "n_near", "commonest.nearest", "commonest.nearest_n")
 
 
