@@ -20,6 +20,7 @@ from snagmine.operators.lookup import lookup
 from snagmine.scratch import materialize
 
 PAIR = ["entity_group", "term_group"]
+ENTITY = ["entity_group", "n_entity", "entity_mask"]
 # A text's groups are paired in blocks of this many by this many. It affects only how work is spread.
 BLOCK = 256
 # Texts are ordered by the magnitude of their number of entities, and then in this many slices. That bounds the number
@@ -39,6 +40,11 @@ def may_disclose(n_both: Column, n_entity: Column, threshold: Column | float, n_
     return F.log(n_both / F.col("n_term")) + surprise * (1 - threshold) >= -ROUNDING
 
 
+def mask_of_texts(text: str) -> Column:
+    """Aggregate a column of hashes of texts to one of 64 bits each."""
+    return F.bit_or(F.expr(f"shiftleft(1L, int({text} & 63))"))
+
+
 def disclosing_pairs(
     terms: DataFrame,
     entities: DataFrame,
@@ -50,8 +56,8 @@ def disclosing_pairs(
     """``(entity_group, term_group, disclosure, n_texts)`` for pairs that reach the first of the rising `thresholds`.
 
     `terms` is ``(text, term_group, holders, n, n_term)``, where ``n`` counts the documents with that text and
-    ``holders`` is the group of the entities with the same documents, if there are any. `entities` is
-    ``(text, entity_group, n_entity)``, and `adjacent` has the pairs that stand side by side, with a ``count``.
+    ``holders`` is the group of the entities with the same documents, if there are any. `entities` has ``text`` and
+    `ENTITY`. `adjacent` has `ENTITY` with each ``term_group`` that stands beside it, and a ``count``.
 
     Of the pairs that are adjacent or share `min_texts` texts, one is only left out if a returned pair of the second
     kind takes the same term to the same threshold in all of its texts.
@@ -59,28 +65,24 @@ def disclosing_pairs(
     magnitudes = entities.groupBy("text").agg(F.floor(F.log2(F.count("*"))).alias("magnitude"))
     tier = F.col("magnitude") * SLICES + F.pmod("text", F.lit(SLICES))
     postings = materialize(terms.join(magnitudes, "text").withColumn("tier", tier))
-    masks = materialize(entities.groupBy("entity_group", "n_entity").agg(_mask_of_texts().alias("entity_mask")))
 
-    witnessed = materialize(_counted(_witnesses(postings, masks, adjacent), postings, entities, n_documents))
+    witnessed = materialize(_counted(_witnesses(postings, entities, adjacent), postings, entities, n_documents))
     prefixes = materialize(_prefixes(postings, witnessed, n_documents, thresholds, min_texts))
     in_prefix = lookup(postings.select("text", "term_group", "n", "tier"), prefixes, "term_group")
-    met = _meetings(in_prefix.where(F.col("tier") <= F.col("last_tier")), lookup(entities, masks, masks.columns[:2]))
-    beside = lookup(lookup(adjacent.select(*PAIR), prefixes, "term_group"), masks, "entity_group")
+    met = _meetings(in_prefix.where(F.col("tier") <= F.col("last_tier")), entities)
+    beside = lookup(adjacent.select(*ENTITY, "term_group"), prefixes, "term_group")
     candidates = _possible(met.unionByName(beside, allowMissingColumns=True), n_documents)
 
     found = witnessed.union(_counted(materialize(candidates), postings, entities, n_documents))
     return found.where(F.col("disclosure") >= thresholds[0]).select(*PAIR, "disclosure", "n_texts")
 
 
-def _mask_of_texts() -> Column:
-    return F.bit_or(F.expr("shiftleft(1L, int(text & 63))"))
-
-
-def _witnesses(postings: DataFrame, masks: DataFrame, adjacent: DataFrame) -> DataFrame:
+def _witnesses(postings: DataFrame, entities: DataFrame, adjacent: DataFrame) -> DataFrame:
     twins = postings.select(F.col("holders").alias("entity_group"), "term_group").distinct()
     closest = adjacent.groupBy("term_group").agg(F.max(F.struct("count", "entity_group")).alias("closest"))
     named = closest.select("closest.entity_group", "term_group")
-    return materialize(twins.join(masks, "entity_group", "left_semi").union(named).distinct())
+    existing = twins.join(entities.select("entity_group").distinct(), "entity_group")
+    return materialize(existing.union(named).distinct())
 
 
 def _counted(pairs: DataFrame, postings: DataFrame, entities: DataFrame, n_documents: int) -> DataFrame:
@@ -97,7 +99,7 @@ def _prefixes(
 ) -> DataFrame:
     """Per unsettled term: the ``threshold`` to search for, the ``last_tier`` of its prefix, and what lies beyond."""
     tiers = postings.groupBy("term_group", "n_term", "tier").agg(
-        F.sum("n").alias("n"), F.count("*").alias("texts"), _mask_of_texts().alias("mask")
+        F.sum("n").alias("n"), F.count("*").alias("texts"), mask_of_texts("text").alias("mask")
     )
     widest = witnessed.where(F.col("n_texts") >= min_texts).groupBy("term_group")
     proven = widest.agg(F.max(F.struct("n_texts", "disclosure")).alias("proven"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmine.functions.arrays import let, once, ordered_list
-from snagmine.llm.disclosure import PAIR, disclosing_pairs, may_disclose
+from snagmine.llm.disclosure import ENTITY, PAIR, disclosing_pairs, mask_of_texts, may_disclose
 from snagmine.llm.frames import document_key, run_phase, spread, stow, unstow
 from snagmine.llm.pii_patterns import PATTERNS, entity_spans, may_hold_entities
 from snagmine.llm.spans import matches, rewrite
@@ -97,9 +97,13 @@ def _holders_hash() -> Column:
 
 
 def _mentions(exposed: DataFrame) -> DataFrame:
-    """``(key, entity, start, end, n_entity, entity_group)`` for each mention. ``n_entity`` counts documents."""
+    """``(key, entity, start, end)`` and `ENTITY` for each mention. ``n_entity`` counts documents."""
     holders = exposed.select("key", "n", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    counts = holders.groupBy("entity").agg(F.sum("n").alias("n_entity"), _holders_hash().alias("entity_group"))
+    counts = holders.groupBy("entity").agg(
+        _holders_hash().alias("entity_group"),
+        F.sum("n").alias("n_entity"),
+        mask_of_texts("key.text_key").alias("entity_mask"),
+    )
     return lookup(exposed.select("key", F.inline("entities")).drop("kind"), materialize(counts), "entity")
 
 
@@ -144,8 +148,8 @@ def _telling(words: DataFrame, mentions: DataFrame, n_documents: int, thresholds
     terms = held.groupBy(text, "term_group", "holders", "n_term").agg(F.sum("n").alias("n"))
     entities, close = side_by_side(
         words.sparkSession,
-        lambda: materialize(mentions.select(text, "entity_group", "n_entity").distinct()),
-        lambda: materialize(_neighbours(words, mentions).groupBy(*PAIR, "term").count()),
+        lambda: materialize(mentions.select(text, *ENTITY).distinct()),
+        lambda: materialize(_neighbours(words, mentions).groupBy(*ENTITY, "term_group", "term").count()),
     )
     pairs = disclosing_pairs(terms, entities, close, n_documents, thresholds, min_texts)
     counted = pairs.withColumn("is_repeated", F.col("n_texts") >= min_texts)
