@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from snagmine import schemas
+from snagmine import cli, schemas
 from snagmine.folders import is_committed
 from snagmine.plans.inputs import Tracker
 from snagmine.plans.refresh import ClusterStore, TrackerStore
@@ -63,6 +63,13 @@ def test_the_versions_that_earlier_runs_left_are_listed_and_not_needed(spark, tm
     assert rows(reopened().read()) == [(0,), (3,)]
 
 
+def test_the_command_prints_obsolete_folders_and_leaves_them(spark, tmp_path, capsys):
+    for _ in range(2):
+        TrackerStore(spark, str(tmp_path)).reports.replace(local_table(spark, [], schemas.REPORTS))
+    cli.main(["obsolete", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(min((tmp_path / "reports").iterdir()))]
+
+
 def test_a_dump_keeps_old_indices_and_applying_it_again_changes_nothing(spark, small_tables, tmp_path):
     tracker, dump = Tracker.from_tables(spark, small_tables), local_table(spark, DUMP, schemas.DUMP_LINES)
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from snagmine import schemas
+from snagmine import cli, schemas
 from snagmine.operators.topics import TopicModel
 from snagmine.operators.vocabulary import count_terms
 from snagmine.plans.classification import train_classifier
@@ -255,6 +255,14 @@ def test_closed_windows_are_emitted_once_and_miss_what_comes_later(spark, log, t
     assert_rows(emitted.select(F.unix_seconds("window_start") - origin, "word", "n"), expected)
 
 
+def test_the_command_publishes_with_the_given_delay(spark, log, tmp_path):
+    log.send("word", second=1000)
+    log.send("next", second=1025)
+    folders = ["--source", str(log.path), "--output", f"{tmp_path}/out", "--checkpoint", log.checkpoint]
+    cli.main(["publish", *folders, "--max-delay", "5"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(710, 1010, "word", 1), (720, 1020, "word", 1)]
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = local_table(spark, [(b"k", "é".encode(), "bugs", 2, 7, datetime.fromtimestamp(9, UTC))], schema)
