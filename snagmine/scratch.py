@@ -61,14 +61,14 @@ def scratch_path(spark: SparkSession) -> str:
     return _unused_path(folder.path, "table")
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     """Compute a frame now, write it to a `scratch_path` and return a scan of the result."""
-    return _written(frame, scratch_path(frame.sparkSession))
+    return _written(frame, scratch_path(frame.sparkSession), partition_by)
 
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
