@@ -2,10 +2,14 @@
 
 ``pyspark.ml`` keeps a dense matrix of classes by terms on one machine, which a vocabulary of one-off
 codes outgrows. Here only the pairs of class and term that occur are stored, and scoring is a join.
+
+Where the classes are few, the joined rows are added up by one plain sum per class, also before the shuffle. Among many
+classes, a document scores only those that its terms point to.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,8 @@ from snagmine.scratch import materialize
 from snagmine.sources.tables import read_output, write_output
 
 SMOOTHING = 1.0
+# Up to this many classes each have a bit in a term's mask and a sum of their own. It affects only the cost.
+FEW_CLASSES = 64
 
 # No term is empty. Every document is given this one, through which it meets the classes that can win
 # without sharing a term with it.
@@ -55,23 +61,65 @@ class NaiveBayes:
         The other columns must identify a document. Unknown terms are ignored, so with no known term the
         prior decides. Ties go to the least label. An empty model predicts null.
         """
-        evidence = self.terms.unionByName(self._contenders())
-        if not fits_broadcast(evidence):
+        if not fits_broadcast(self.terms):
             # The join will then depend on the size and the keys of the documents.
             documents = materialize(documents)
         keys = documents.drop("terms").columns
+        score = self._score_all if 0 < len(self._first_labels) <= FEW_CLASSES else self._score_contenders
+        winner = F.inline(F.array(let(F.col("scores"), _winner))).alias("predicted", "score")
+        return score(documents, keys).select(*keys, "n_known", winner)
+
+    @cached_property
+    def _first_labels(self) -> list:
+        """The labels in order, but no more than it takes to tell whether they are few."""
+        return [label for (label,) in self.classes.select("label").distinct().orderBy("label").take(FEW_CLASSES + 1)]
+
+    def _score_all(self, documents: DataFrame, keys: list[str]) -> DataFrame:
+        """`keys`, ``n_known`` and ``scores``, a map from every class to its score.
+
+        A term lists gains only for the classes that hold it. Its mask has a bit for each of these, and the number of
+        bits below a class's own is its place in that list.
+        """
+        labels = F.lit(self._first_labels).cast(f"array<{self.label_type}>")
+
+        def place(label: Column) -> Column:
+            return (F.array_position(labels, label) - 1).cast("int")
+
+        def with_bit(mask: Column, label: Column) -> Column:
+            return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place(label)))
+
+        mask = F.aggregate("evidence.label", F.lit(0).cast("bigint"), with_bit).alias("mask")
+        packed = self.terms.select(*self.by, "term", mask, F.sort_array("evidence")["gain"].alias("gains"))
+        occurrences = documents.select(*keys, F.explode_outer("terms").alias("term"))
+        sums = (
+            F.expr(f"sum(if(bit_get(mask, {bit}) = 1, gains[bit_count(mask & {(1 << bit) - 1}L)], 0D))")
+            for bit in range(len(self._first_labels))
+        )
+        summed = lookup(occurrences, packed, [*self.by, "term"], "left").groupBy(*keys).agg(
+            F.count("mask").cast("int").alias("n_known"), F.array(*sums).alias("gains")
+        )
+
+        def score(entry: Column, gains: Column) -> Column:
+            return entry["log_prior"] + F.col("n_known") * entry["log_unseen"] + gains[entry["place"]]
+
+        member = F.struct("label", "log_prior", "log_unseen", place(F.col("label")).alias("place"))
+        rosters = self.classes.groupBy(*self.by).agg(F.collect_list(member).alias("classes"))
+        values = let(F.col("gains"), lambda gains: F.transform("classes", lambda entry: score(entry, gains)))
+        return _with_totals(summed, rosters, self.by).withColumn("scores", F.map_from_arrays("classes.label", values))
+
+    def _score_contenders(self, documents: DataFrame, keys: list[str]) -> DataFrame:
+        """The same as `_score_all`, but only for the classes that share a term or can win without one."""
         entry_point = F.struct(F.lit(_ANY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
         counts = F.array_append(term_counts(F.col("terms")), entry_point)
         occurrences = documents.select(*keys, F.inline(counts).alias("term", "n"))
 
-        found = lookup(occurrences, evidence, [*self.by, "term"], "left")
+        found = lookup(occurrences, self.terms.unionByName(self._contenders()), [*self.by, "term"], "left")
         known = found.where(F.col("evidence").isNotNull() | (F.col("term") == _ANY_DOCUMENT))
         sighting = F.when(F.col("evidence").isNotNull(), F.struct("n", "evidence"))
         gathered = known.groupBy(*keys).agg(
             F.sum("n").cast("int").alias("n_known"), F.collect_list(sighting).alias("sightings")
         )
-        scores = _class_scores(F.col("sightings"), F.col("n_known"), self.label_type)
-        return gathered.select(*keys, "n_known", F.inline(F.array(let(scores, _winner))).alias("predicted", "score"))
+        return gathered.withColumn("scores", _class_scores(F.col("sightings"), F.col("n_known"), self.label_type))
 
     def _contenders(self) -> DataFrame:
         """The row of `terms` for the empty term.

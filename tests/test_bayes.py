@@ -8,10 +8,10 @@ import pytest
 from pyspark.ml.classification import NaiveBayes as DenseNaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 
-from snagmine.operators import evaluation
-from snagmine.operators.bayes import NaiveBayes, fit_classifier
+from snagmine.operators import bayes, evaluation
+from snagmine.operators.bayes import FEW_CLASSES, NaiveBayes, fit_classifier
 from snagmine.scratch import local_table
-from tests.support import assert_rows, rows
+from tests.support import AS_IF_LARGE, assert_rows, rows, settings
 
 TRAINING = "id bigint, kind int, terms array<string>"
 DOCUMENTS = "id bigint, terms array<string>"
@@ -31,8 +31,10 @@ def textbook_prediction(training: list[tuple], terms: list[str], smoothing: floa
     return len(known), best, scores[best]
 
 
+@pytest.mark.parametrize("few_classes", [FEW_CLASSES, 0])
 @pytest.mark.parametrize("smoothing", [1.0, 0.3])
-def test_predictions_equal_the_textbook_formula(spark, smoothing):
+def test_predictions_equal_the_textbook_formula(spark, monkeypatch, smoothing, few_classes):
+    monkeypatch.setattr(bayes, "FEW_CLASSES", few_classes)
     rng = random.Random(7)
     pool = [f"t{number}" for number in range(25)]
     kinds = enumerate(rng.choices(range(0, 90, 3), k=70))
@@ -46,6 +48,19 @@ def test_predictions_equal_the_textbook_formula(spark, smoothing):
     assert_rows(model.classify(local_table(spark, documents, DOCUMENTS)), expected)
 
 
+@pytest.mark.parametrize("n_classes", [FEW_CLASSES, FEW_CLASSES + 1])
+def test_every_class_can_win_with_a_full_mask_and_beyond_it_when_nothing_is_broadcast(spark, n_classes):
+    training = [(kind, kind - 30, [f"own{kind}"] * 3 + ["common", f"shared{kind % 7}"]) for kind in range(n_classes)]
+    documents = [(kind, [f"own{kind}", "common", "unknown", "common"]) for kind in range(n_classes)]
+    documents += [(-1, []), (-2, ["unknown"]), (-3, ["shared3"] * 5000)]
+
+    model = fit_classifier(local_table(spark, training, TRAINING), "kind")
+    expected = [(bug, *textbook_prediction(training, terms, 1.0)) for bug, terms in documents]
+    assert len({kind for _, _, kind, _ in expected}) == n_classes
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(model.classify(local_table(spark, documents, DOCUMENTS)), expected)
+
+
 def test_parameters_equal_those_of_sparks_dense_model(spark):
     training = local_table(spark, [(1, 0, ["a", "a", "b"]), (2, 0, ["c"]), (3, 1, ["b", "c", "c"])], TRAINING)
     vectorizer = CountVectorizerModel.from_vocabulary(["a", "b", "c"], "terms", "features")
