@@ -29,6 +29,7 @@ from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.direction_search import search_by_direction
 from snagmine.operators.lookup import lookup
 from snagmine.operators.numbering import top_per_group
+from snagmine.parallel import side_by_side
 from snagmine.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -76,23 +77,16 @@ def nearest_bugs(
     root = {"path": 0, "counts": 0, "mass": 0.0, "passed": 0, "floor": min_cosine - TIE_TOLERANCE}
     paths = _branch(vectors.withColumns({name: F.lit(value) for name, value in root.items()}))
 
-    is_bug = F.col("is_bug")
-    found, found_by_direction = [], []
-    while True:
-        probe_paths, bug_paths = paths.where(~is_bug), paths.where(is_bug)
-        leaders = _leaders(bug_paths, width)
-        found.append(materialize(_best_matches(_promising(lookup(probe_paths, leaders, _MEETING)), vectors)))
-        unsettled = _unsettled(probe_paths, leaders.where("is_last"), found[-1])
-        if unsettled.isEmpty():
-            break
-        crowded = lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi")
-        to_split = unsettled.unionByName(crowded)
-        if len(found) == 1:
-            found_by_direction = _search_long(to_split, vectors, min_cosine)
-        paths = _branch(to_split.where(~F.col("is_long")).select(*_PATH_STATE).join(vectors, "doc"))
-
-    log.info("Nearest bugs found on paths of up to %d terms", len(found))
-    best = _best_per_probe(reduce(DataFrame.unionByName, found + found_by_direction))
+    found, to_split = _meet(paths, vectors, width)
+    if to_split is not None:
+        of_short, of_long = side_by_side(
+            probes.sparkSession,
+            lambda: _search_short(to_split, vectors, width),
+            lambda: _search_long(to_split, vectors, min_cosine),
+        )
+        found = reduce(DataFrame.unionByName, of_short + of_long, found)
+
+    best = _best_per_probe(found)
     matched = lookup(copies, best.withColumnRenamed("doc", "stand_in"), "stand_in").join(documents, "doc")
     return matched.select(*keys, "id", F.col("bug").alias("nearest_id"), "cosine")
 
@@ -210,6 +204,28 @@ def _unsettled(probe_paths: DataFrame, last_leaders: DataFrame, found: DataFrame
     )
 
 
+def _meet(paths: DataFrame, vectors: DataFrame, width: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each probe's best match among the leaders of its paths, and both sides of the unsettled paths, if any."""
+    probe_paths, bug_paths = paths.where(~F.col("is_bug")), paths.where("is_bug")
+    leaders = _leaders(bug_paths, width)
+    found = materialize(_best_matches(_promising(lookup(probe_paths, leaders, _MEETING)), vectors))
+    unsettled = _unsettled(probe_paths, leaders.where("is_last"), found)
+    if unsettled.isEmpty():
+        return found, None
+    return found, unsettled.unionByName(lookup(bug_paths, unsettled.select("path").distinct(), "path", "left_semi"))
+
+
+def _search_short(paths: DataFrame | None, vectors: DataFrame, width: int) -> list[DataFrame]:
+    """The better matches between short documents that each further term of these paths brings."""
+    found = []
+    while paths is not None:
+        longer = _branch(paths.where(~F.col("is_long")).select(*_PATH_STATE).join(vectors, "doc"))
+        matches, paths = _meet(longer, vectors, width)
+        found.append(matches)
+    log.info("Nearest bugs found on paths of up to %d terms", 1 + len(found))
+    return found
+
+
 def _search_long(paths: DataFrame, vectors: DataFrame, min_cosine: float) -> list[DataFrame]:
     """The best matches between the probes and the bugs on these paths, where one of the two is long."""
     is_bug, is_long = F.col("is_bug"), F.col("is_long")
