@@ -14,12 +14,18 @@ from snagmine.operators.vocabulary import build_vocabulary
 from snagmine.operators.weights import term_weights, weight_vectors
 from snagmine.schemas import MESSAGE_KEY
 from snagmine.scratch import materialize
+from snagmine.sources.sharded import SHARD_BYTES, ShardedTable
 from snagmine.sources.stored import StoredTable
 from snagmine.streaming.sink import RunningTable
 
 
 def updated_topics(
-    spark: SparkSession, folder: str, model: TopicModel, dictionary: DataFrame, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    model: TopicModel,
+    dictionary: DataFrame,
+    seed: int = 0,
+    shard_bytes: int = SHARD_BYTES,
 ) -> RunningTable:
     """``(topic, term, weight, initial_weight)``: `model` after all bugs that have arrived since it was fitted.
 
@@ -28,8 +34,10 @@ def updated_topics(
     their numbers. A term that the model lacks joins the topics of the bugs that hold it, and has no
     initial weight. If the model has learned nothing, the first bugs to arrive are fitted in full.
 
-    The table holds only the counts that arrivals have added. The fitted model is read, but never rewritten.
+    The table holds only the counts that arrivals have added. The fitted model is cut into shards of `shard_bytes` when
+    the stream starts, and a batch reads only the shards of its own terms.
     """
+    fitted = ShardedTable.of(model.terms, "term", shard_bytes)
     beta = model.beta or TERM_PRIOR_MASS + 1
 
     def add_up(*tables: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def updated_topics(
             vectors = materialize(weight_vectors(weights, vocabulary))
             return add_up(added, fit_topics(vectors, vocabulary, seed=seed, n_topics=model.n_topics).terms)
         touched = materialize(weights.select("term").distinct())
-        needed = materialize(add_up(*(lookup(table, touched, "term", "left_semi") for table in (model.terms, added))))
+        needed = materialize(add_up(fitted.fetch(touched), lookup(added, touched, "term", "left_semi")))
         current = TopicModel(needed, totals, max(model.vocab_size, 1), model.alpha, beta)
         return add_up(added, current.expected_counts(weights, seed))
 
