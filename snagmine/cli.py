@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ from snagmine.streaming.source import open_topic
 
 ROWS_SHOWN = 100
 
+
+def _instant(text: str) -> datetime:
+    try:
+        given = datetime.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected a time such as 2024-07-01T09:30, not {text!r}") from None
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "input": {"required": True, "help": "folder of the tracker's JSON files"},
     "dictionary": {"required": True, "nargs": "+", "help": "files of ordinary words; add a stop list to use it"},
@@ -34,6 +43,8 @@ OPTIONS = {
     "topic": {"default": BUG_TOPIC, "help": "topic on which new bugs arrive"},
     "live": {"action": "store_true", "help": "keep running, every ten seconds, instead of only catching up"},
     "max-delay": {"type": float, "default": LATE_AFTER.total_seconds(), "help": "seconds to wait for late messages"},
+    "since": {"type": _instant, "help": "only windows that start at this time or later; UTC unless it says otherwise"},
+    "until": {"type": _instant, "help": "only windows that start before this time"},
     "classifier": {"help": "folder of a saved classifier, to predict and count classes too"},
     "exports": {"action": "store_true", "help": "the input is whole-file exports, not JSON lines"},
     "seed": {"type": int, "default": topics.DEFAULT_SEED, "help": "seed of the random starts"},
@@ -126,6 +137,12 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     sink.start(messages, *tables, checkpoint_dir=f"{args.output}/checkpoint", live=args.live).awaitTermination()
 
 
+def words(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the words that `watch` has counted most often within five minutes, each with its busiest window."""
+    counts = windows.word_counts(spark, f"{args.output}/word_counts", windows.Period(args.since, args.until))
+    _show(windows.peak_windows(counts.result(), "word").orderBy(F.desc("n"), "word"))
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the word counts of each five-minute window to a folder once, when the window closes."""
     messages, options = open_topic(spark, args.source, args.topic), {"max_delay": timedelta(seconds=args.max_delay)}
@@ -172,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(match, "input", "dictionary", "source", "topic", "output", "seed", "live")
     add(archive, "source", "topic", "output", "checkpoint", "live")
     add(watch, "source", "topic", "dictionary", "output", "classifier", "live")
+    add(words, "output", "since", "until")
     add(publish, "source", "topic", "output", "checkpoint", "max-delay", "live")
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")

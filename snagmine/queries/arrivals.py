@@ -79,6 +79,15 @@ def stream_word_counts(spark: SparkSession, tables_dir: str, output_dir: str | N
     return _run(spark, tables_dir, folder, windows.word_counts(spark, f"{folder}/word_counts"))
 
 
+def stream_word_peaks(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, period: windows.Period = windows.ALL_TIME
+) -> DataFrame:
+    """The five minutes in which each word arrived most often, to date the outbreak of a problem."""
+    folder = output_dir or run_folder(spark, "words")
+    counts = _run(spark, tables_dir, folder, windows.word_counts(spark, f"{folder}/word_counts", period))
+    return windows.peak_windows(counts, "word")
+
+
 def stream_closed_word_counts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_delay: timedelta = messages.LATE_AFTER
 ) -> DataFrame:

@@ -44,6 +44,9 @@ words AS (SELECT sent_at, unnest(string_split(what, ' ')) AS word FROM arrivals
 SELECT {WINDOW_BOUNDS}, word, count(*) AS n
 FROM (SELECT {WINDOW_STARTS} AS start, word FROM words WHERE word <> '') GROUP BY start, word"""
 
+STREAM_WORD_PEAKS = f"""SELECT word, window_start, window_end, n FROM ({STREAM_WORD_COUNTS})
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY n DESC, window_start) = 1"""
+
 # For a log that arrives as one batch.
 STREAM_CLOSED_WORD_COUNTS = f"""{STREAM_WORD_COUNTS}
 HAVING (start + 600) * 1000000 <= (SELECT max(epoch_us(sent_at)) FROM words WHERE word <> '')"""

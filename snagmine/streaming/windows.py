@@ -1,14 +1,17 @@
 """Counts over a five-minute window that slides every ten seconds, by the sender's clock."""
 
-from datetime import timedelta
+import math
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snagmine.functions.text import raw_words
 from snagmine.operators.bayes import NaiveBayes
 from snagmine.operators.messages import LATE_AFTER, arriving_bugs, message_corpus
+from snagmine.operators.numbering import top_per_group
 from snagmine.session import overridden
 from snagmine.streaming.sink import BatchTable, Transform, append_to_folder
 
@@ -31,6 +34,23 @@ OPEN_WINDOW_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Period:
+    """The windows that start at `since` or later and before `until`. An end that is None is open."""
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def holds(self, second: Column, overhang: int = 0) -> Column:
+        """Whether a time in whole seconds is in the period, or less than `overhang` seconds past it."""
+        has_begun = second >= math.ceil(self.since.timestamp()) if self.since else F.lit(True)
+        goes_on = second < math.ceil(self.until.timestamp()) + overhang if self.until else F.lit(True)
+        return has_begun & goes_on
+
+
+ALL_TIME = Period()
+
+
 def _timed(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNotNull())
 
@@ -39,11 +59,16 @@ def _timed_words(messages: DataFrame) -> DataFrame:
     return arriving_bugs(_timed(messages)).select("sent_at", F.explode(raw_words(F.col("what"))).alias("word"))
 
 
-def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, events: Transform) -> BatchTable:
+def _sliding_counts(
+    spark: SparkSession, folder: str, key: str, key_type: str, events: Transform, period: Period
+) -> BatchTable:
     """Count the rows of `events` per window and `key`.
 
     Each event lies in thirty windows but in one ten-second pane. Only panes are counted and stored, and
     windows are summed from them on reading. A late message just adds to an old pane.
+
+    All panes are stored, but the result has only the windows of `period`. Their range of panes is pushed into the
+    scan, so the last hour can be read without summing the stream's whole history.
     """
 
     def count_panes(batch: DataFrame) -> DataFrame:
@@ -56,10 +81,11 @@ def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, e
         blocks = F.array_distinct(F.array(*(start - F.pmod(start, BLOCK_SECONDS) for start in (first, last))))
         last_in_block = F.col("block") + (BLOCK_SECONDS - SLIDE_SECONDS)
         starts = F.sequence(F.greatest(first, "block"), F.least(last, last_in_block), F.lit(SLIDE_SECONDS))
+        needed = panes.where(period.holds(F.col("pane"), WINDOW_SECONDS - SLIDE_SECONDS))
         # The shuffle comes before the thirtyfold expansion.
-        spread = panes.withColumn("block", F.explode(blocks)).repartition(key, "block")
-        windows = spread.withColumn("start", F.explode(starts)).groupBy(key, "block", "start")
-        return windows.agg(F.sum("n").alias("n")).select(
+        spread = needed.withColumn("block", F.explode(blocks)).repartition(key, "block")
+        windows = spread.withColumn("start", F.explode(starts)).where(period.holds(F.col("start")))
+        return windows.groupBy(key, "block", "start").agg(F.sum("n").alias("n")).select(
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("window_end"),
             key,
@@ -69,18 +95,26 @@ def _sliding_counts(spark: SparkSession, folder: str, key: str, key_type: str, e
     return BatchTable(spark, folder, f"pane bigint, {key} {key_type}, n bigint", count_panes, sum_windows)
 
 
-def word_counts(spark: SparkSession, folder: str) -> BatchTable:
+def word_counts(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> BatchTable:
     """``(window_start, window_end, word, n)`` for the raw words of arriving bugs; none is too late."""
-    return _sliding_counts(spark, folder, "word", "string", _timed_words)
+    return _sliding_counts(spark, folder, "word", "string", _timed_words, period)
 
 
-def class_counts(spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame) -> BatchTable:
+def class_counts(
+    spark: SparkSession, folder: str, model: NaiveBayes, dictionary: DataFrame, period: Period = ALL_TIME
+) -> BatchTable:
     """``(window_start, window_end, predicted, n)`` for the classes of arriving bugs; none is too late."""
 
     def timed_classes(batch: DataFrame) -> DataFrame:
         return model.classify(message_corpus(_timed(batch), dictionary)).where(F.col("predicted").isNotNull())
 
-    return _sliding_counts(spark, folder, "predicted", model.label_type, timed_classes)
+    return _sliding_counts(spark, folder, "predicted", model.label_type, timed_classes, period)
+
+
+def peak_windows(counts: DataFrame, key: str) -> DataFrame:
+    """``(<key>, window_start, window_end, n)``: the window with each key's highest count; of equal ones the first."""
+    busiest = top_per_group(counts, [key], [F.desc("n"), "window_start"], 1, "rank")
+    return busiest.select(key, "window_start", "window_end", "n")
 
 
 def publish_closed_word_counts(

@@ -18,13 +18,14 @@ from snagmine.plans.classification import train_classifier
 from snagmine.plans.inputs import Tracker
 from snagmine.queries import arrivals_sql
 from snagmine.scratch import local_table, materialize
+from snagmine.sources.sharded import SHARD_BYTES
 from snagmine.sources.tables import read_table
 from snagmine.streaming import intake, sink, tagging, terms, topics, windows
 from snagmine.streaming.source import from_kafka, open_topic
-from tests.support import assert_matches_sql, assert_rows, rows, write_parquet
+from tests.support import assert_matches_sql, assert_rows, rows, settings, write_parquet
 from tests.trackers import messy_tracker
 
-OWN_QUERIES = ("STREAM_ARCHIVE", "STREAM_CLOSED_WORD_COUNTS")
+OWN_QUERIES = ("STREAM_ARCHIVE", "STREAM_CLOSED_WORD_COUNTS", "STREAM_WORD_PEAKS")
 EXACT_TABLES = [name for name in vars(arrivals_sql) if name.startswith("STREAM_") and name not in OWN_QUERIES]
 
 
@@ -183,12 +184,43 @@ def test_heavy_terms_keep_their_bounds_with_few_counters(spark, log, no_words, t
         assert share / 2 * total <= estimate <= counts[term] <= estimate + share / 4 * total
 
 
-def test_arriving_bugs_teach_the_topics_new_terms(spark, log, no_words, tmp_path):
+def test_a_period_has_the_same_windows_as_the_whole_history_and_scans_only_their_panes(spark, log, tmp_path):
+    for description, second in [("old", -5), ("edge word", 3599), ("word", 3890), ("past", 3900)]:
+        log.send(description, second=second)
+    folder = f"{tmp_path}/words"
+    log.drain(windows.word_counts(spark, folder))
+
+    def read(*bounds: float | None):
+        period = windows.Period(*(None if bound is None else datetime.fromtimestamp(bound, UTC) for bound in bounds))
+        return windows.word_counts(spark, folder, period).result().select(F.unix_seconds("window_start"), "word", "n")
+
+    whole = rows(read())
+    assert rows(read(3590, 3610)) == [(3590, "edge", 1), (3590, "word", 1), (3600, "word", 1)]
+    assert rows(read(None, 0)) == [row for row in whole if row[1] == "old"]
+    assert rows(read(3590.5, None)) == [row for row in whole if row[0] >= 3600]
+    assert rows(read(3600, 3600)) == []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = read(3590, 3610)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(pane,3590), LessThan(pane,3900)" in plan
+
+
+def test_the_words_command_shows_the_busiest_windows_of_a_period(spark, log, tmp_path, capsys):
+    log.send("early early early crash", second=0)
+    log.send("crash", "crash hang", second=7200)
+    log.drain(windows.word_counts(spark, f"{tmp_path}/word_counts"))
+    cli.main(["words", "--output", str(tmp_path), "--since", "1970-01-01T02:58+01:00", "--until", "1970-01-02"])
+    shown = [line.replace(" ", "").split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if "1970" in line]
+    window = ["1970-01-0101:58:00", "1970-01-0102:03:00"]
+    assert shown == [["crash", *window, "2"], ["hang", *window, "1"]]
+
+
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 100])
+def test_arriving_bugs_teach_the_topics_new_terms(spark, log, no_words, tmp_path, shard_bytes):
     counts = [("socket", 0, [9000.0, 0.0]), ("button", 1, [0.0, 9000.0])]
     model = TopicModel.of(local_table(spark, counts, "term string, term_id int, counts array<double>"), 2, 2.0, 1.5)
     for batch in (["socket quic", "button hover", "LOUD"], ["quic h3"]):
         log.send(*batch)
-        table = topics.updated_topics(spark, f"{tmp_path}/topics", model, no_words)
+        table = topics.updated_topics(spark, f"{tmp_path}/topics", model, no_words, shard_bytes=shard_bytes)
         log.drain(table)
 
     result = materialize(table.result())
