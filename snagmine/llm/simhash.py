@@ -106,7 +106,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = BLO
 
     low, high = side("a", variants.where(hidden == 0)), side("b", variants.where(hidden == F.col("wildcard")))
     has_new_pairs = F.expr("wildcard <> 0 OR a_block < b_block OR a_block = b_block AND size(a) > 1")
-    meetings = low.join(high, ["segment", "wildcard", "rest"]).where(has_new_pairs)
+    # Spark sizes a side by the stored blocks and would broadcast it, though each block has a row per wildcard.
+    meetings = low.join(high.hint("merge"), ["segment", "wildcard", "rest"]).where(has_new_pairs)
     dealt = meetings.repartition("segment", "wildcard", "rest", "a_block", "b_block").select("a", "b")
     return dealt.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
 

@@ -99,6 +99,22 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def plan_metrics(frame: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a frame, and read one metric from each operator of its final plan whose name matches a pattern."""
+
+    def below(node) -> list[int]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = [node.metrics().apply(metric).value()] if re.fullmatch(operator, name) else []
+        children = node.children()
+        return own + [value for place in range(children.size()) for value in below(children.apply(place))]
+
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 def assert_scalable_plan(frame: DataFrame) -> None:
     """No join without keys, no row-by-row Python, and no window over a whole table."""
     plan = physical_plan(frame)
