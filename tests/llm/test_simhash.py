@@ -69,6 +69,11 @@ def test_links_span_all_close_pairs_even_in_a_crowded_segment(spark, distance):
     assert smallest_reachable(values, links) == smallest_reachable(values, close)
 
 
+def test_the_variants_of_fingerprints_are_not_broadcast_however_small_their_files_are(spark):
+    distinct = spark.range(2000).selectExpr("xxhash64(id) AS fingerprint")
+    assert plan_metrics(simhash.spanning_links(distinct, 3), "BroadcastExchange", "numOutputRows") == []
+
+
 def test_components_need_no_task_that_holds_all_links(spark):
     links = [(i, i + 1) for i in range(120)] + [(-1, leaf) for leaf in range(1000, 1200)] + [(500, 501)]
     found = rows(connected_components(local_table(spark, links, "a bigint, b bigint"), task_links=4))
