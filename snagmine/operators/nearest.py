@@ -13,8 +13,10 @@ that extends prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity
 * Bit signatures rule out most of the bugs that a probe meets before their terms are fetched.
 
 That is exact. But long documents, such as pasted traces, would split into too many paths. Where the bound does
-not settle their paths of one term, they go on in `direction_search`. Its chance to miss a match depends on the cosine
-alone, and is about one in a hundred or less for a match that only just counts. The cosines returned are always exact.
+not settle their paths of one term, a short document meets all the long ones on them, which is exact too. Long
+documents among themselves, and short ones in a crowd of long ones, go on in `direction_search`. Its chance to miss a
+match depends on the cosine alone, and is about one in a hundred or less for a match that only just counts. The
+cosines returned are always exact.
 """
 
 import logging
@@ -40,6 +42,8 @@ WIDTH = 128
 SPLIT_UP_TO = 24
 # A long probe has more paths and is costlier to score, so it meets fewer bugs on each.
 LONG_WIDTH = 16
+# A short document takes filters instead of meeting more long ones than this. Filters take disk and meetings do not.
+DIRECT_MEETINGS = 1 << 15
 # A signature gives each term's share of the squared length to this many binary digits.
 SHARE_DIGITS = 8
 
@@ -82,7 +86,7 @@ def nearest_bugs(
         of_short, of_long = side_by_side(
             probes.sparkSession,
             lambda: _search_short(to_split, vectors, width),
-            lambda: _search_long(to_split, vectors, min_cosine),
+            lambda: _search_long(to_split, vectors, min_cosine, split_up_to),
         )
         found = reduce(DataFrame.unionByName, of_short + of_long, found)
 
@@ -226,15 +230,43 @@ def _search_short(paths: DataFrame | None, vectors: DataFrame, width: int) -> li
     return found
 
 
-def _search_long(paths: DataFrame, vectors: DataFrame, min_cosine: float) -> list[DataFrame]:
+def _search_long(paths: DataFrame, vectors: DataFrame, min_cosine: float, split_up_to: int) -> list[DataFrame]:
     """The best matches between the probes and the bugs on these paths, where one of the two is long."""
-    is_bug, is_long = F.col("is_bug"), F.col("is_long")
-    long_probes, long_bugs = paths.select(F.count_if(is_long & ~is_bug), F.count_if(is_long & is_bug)).first()
-    if not long_probes and not long_bugs:
+    long = paths.where("is_long")
+    if long.isEmpty():
         return []
-    has_long_partner = F.when(is_bug, long_probes > 0).otherwise(long_bugs > 0)
-    floors = paths.where(is_long | has_long_partner).groupBy("doc").agg(F.min("floor").alias("floor"))
-    return list(search_by_direction(vectors.join(floors, "doc"), min_cosine, partial(_best_matches, vectors=vectors)))
+    found, crowded = _meet_long(paths.where(~F.col("is_long")), _towards_short(long, vectors, split_up_to), vectors)
+    floors = long.groupBy("doc").agg(F.min("floor").alias("floor")).unionByName(crowded)
+    score = partial(_best_matches, vectors=vectors)
+    return [found, *search_by_direction(vectors.join(floors, "doc"), min_cosine, score)]
+
+
+def _towards_short(long: DataFrame, vectors: DataFrame, split_up_to: int) -> DataFrame:
+    """The paths on which long documents can match a short one, which shares at most `split_up_to` of their terms."""
+    squares = F.sort_array(F.transform("entries.tf", lambda tf: tf * tf), asc=False)
+    heaviest = (array_sum(F.slice(squares, 1, split_up_to)) / F.col("norm2")).alias("heaviest")
+    limited = long.join(vectors.where("is_long").select("doc", heaviest), "doc")
+    return limited.withColumn("reach", F.least("reach", "heaviest")).where(F.sqrt("reach") >= F.col("floor"))
+
+
+def _meet_long(short: DataFrame, long: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The best matches of a short with a long document, and ``(doc, floor)`` of the short ones that are left over."""
+    is_bug = F.col("is_bug")
+    # Short probes share one lane of a path with long bugs, and short bugs the other with long probes.
+    short, long = (side.withColumn("path", F.xxhash64("path", is_bug == F.col("is_long"))) for side in (short, long))
+    sized = lookup(short.select("doc", "path", "floor"), materialize(long.groupBy("path").count()), "path")
+    loads = sized.groupBy("doc").agg(F.min("floor").alias("floor"), F.sum("count").alias("load"))
+    crowded = materialize(loads.where(F.col("load") > DIRECT_MEETINGS).drop("load"))
+
+    # The bounds are symmetric, so the long document stands in the place of the bug until the pair is scored.
+    partners = _as_bugs(long.withColumnsRenamed({"doc": "long_doc", "floor": "long_floor"}), "long_doc", "long_floor")
+    meetings = lookup(lookup(short, crowded.select("doc"), "doc", "left_anti"), partners, "path")
+    pairs = _promising(meetings.withColumn("floor", F.greatest("floor", "long_floor"))).select(
+        F.when(is_bug, F.col("long_doc")).otherwise(F.col("doc")).alias("doc"),
+        F.when(is_bug, F.col("id")).otherwise(F.col("bug")).alias("bug"),
+        "floor",
+    )
+    return materialize(_best_matches(pairs, vectors)), crowded
 
 
 def _promising(meetings: DataFrame) -> DataFrame:

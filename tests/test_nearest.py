@@ -131,5 +131,25 @@ def test_the_chance_to_share_a_filter_depends_on_the_cosine_alone(counts):
     assert 0.89 < (keys[:, 0, :, :, None] == keys[:, 1, :, None]).any(axis=(1, 2, 3)).mean() < 0.99
 
 
+def short_beside_long() -> tuple[list[tuple], list[tuple]]:
+    """On each side 150 texts of 4 terms, and 20 of 30 terms that repeat those of a short text on the other side."""
+    rng = random.Random(27)
+    pool = [f"frame{number}" for number in range(40)]
+    short = [[rng.sample(pool, 4) for _ in range(150)] for _ in range(2)]
+    long = [[terms * 8 + rng.sample(pool, 30) for terms in side[-20:]] for side in short]
+    return list(enumerate(short[0] + long[1], 170)), list(enumerate(short[1] + long[0]))
+
+
+@pytest.mark.parametrize("in_crowds", [False, True])
+def test_short_texts_find_long_ones_and_take_filters_only_in_crowds(spark, monkeypatch, in_crowds):
+    if in_crowds:
+        monkeypatch.setattr(nearest, "DIRECT_MEETINGS", 15)
+    probes, bugs = short_beside_long()
+    with patch.object(nearest, "search_by_direction", wraps=nearest.search_by_direction) as by_filters:
+        found = rows(nearest_bugs(*(local_table(spark, side, DOCUMENTS) for side in (probes, bugs)), width=2))
+    assert share_of_best_matches(found, probes, bugs) == 1
+    assert by_filters.call_args.args[0].where("NOT is_long").isEmpty() != in_crowds
+
+
 def test_nothing_is_near_in_an_empty_corpus(spark):
     assert rows(nearest_bugs(local_table(spark, [(1, ["a"])], DOCUMENTS), local_table(spark, [], DOCUMENTS))) == []
