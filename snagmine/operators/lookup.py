@@ -9,6 +9,8 @@ from snagmine.scratch import materialize
 
 # The share of rows from which key frequencies are estimated. It affects only how work is spread.
 PROBE_FRACTION = 0.01
+# The stored bytes that a task takes on if it keeps its rows in memory.
+TASK_BYTES = 16 << 20
 
 
 def lookup(
@@ -42,6 +44,11 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(table: DataFrame) -> int:
+    """How many tasks it takes to keep the cores busy and give each a bounded part of a stored table."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, 1 + stored_bytes(table) // TASK_BYTES)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's limit for broadcasts."""
     return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -26,11 +26,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snagmine.functions.arrays import array_sum, once
+from snagmine.functions.arrays import array_sum
 from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.direction_search import search_by_direction
-from snagmine.operators.lookup import lookup
+from snagmine.operators.lookup import lookup, task_count
 from snagmine.operators.numbering import top_per_group
+from snagmine.operators.pair_cosines import score_pairs
 from snagmine.parallel import side_by_side
 from snagmine.scratch import materialize
 
@@ -276,15 +277,21 @@ def _promising(meetings: DataFrame) -> DataFrame:
 
 
 def _best_matches(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(doc, bug, cosine)``: the best of each probe's candidates, if it reaches the probe's floor."""
+    """``(doc, bug, cosine)``: the best of each probe's candidates, if it reaches the probe's floor.
+
+    Probes are dealt into blocks, and a bug's terms travel once to each block that asks for them, not once per pair.
+    """
     pairs = materialize(candidates.select("doc", "bug", "floor").distinct())
-    tfs = F.map_from_arrays("entries.term", "entries.tf")
-    probes = vectors.where(~F.col("is_bug")).select("doc", "norm2", tfs.alias("tfs"))
-    bugs = vectors.where("is_bug").select("id", "norm2", tfs).toDF("bug", "bug_norm2", "bug_tfs")
-    dot = array_sum(F.map_values(F.map_zip_with("tfs", "bug_tfs", lambda _, tf, bug_tf: F.zeroifnull(tf * bug_tf))))
-    cosine = dot / F.sqrt(F.col("norm2").cast("double") * F.col("bug_norm2"))
-    scored = lookup(pairs, bugs, "bug").join(probes, "doc").select("doc", "bug", "floor", once(cosine).alias("cosine"))
-    return _best_per_probe(scored.where(F.col("cosine") >= F.col("floor")))
+    n_blocks = task_count(vectors)
+    block = F.pmod("doc", F.lit(n_blocks)).cast("int").alias("block")
+    counts = ("norm2", F.col("entries.term").alias("terms"), F.col("entries.tf").alias("tfs"))
+    floors = pairs.groupBy("doc").agg(F.min("floor").alias("floor"))
+    probes = vectors.where(~F.col("is_bug")).select("doc", block, *counts).join(floors, "doc")
+    asked = pairs.groupBy("bug", block).agg(F.collect_list("doc").alias("docs"))
+    bugs = vectors.where("is_bug").select(F.col("id").alias("bug"), *counts).join(asked, "bug")
+    blocks = probes.unionByName(bugs, allowMissingColumns=True).repartitionById(n_blocks, "block")
+    probes_first = blocks.sortWithinPartitions(F.isnotnull("docs"))
+    return _best_per_probe(probes_first.mapInArrow(score_pairs, "doc bigint, bug bigint, cosine double"))
 
 
 def _best_per_probe(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from snagmine.operators import direction_filters, direction_search, nearest
 from snagmine.operators.nearest import nearest_bugs
 from snagmine.scratch import local_table
-from tests.support import rows
+from tests.support import AS_IF_LARGE, plan_metrics, rows, settings
 
 DOCUMENTS = "id bigint, terms array<string>"
 
@@ -151,5 +151,19 @@ def test_short_texts_find_long_ones_and_take_filters_only_in_crowds(spark, monke
     assert by_filters.call_args.args[0].where("NOT is_long").isEmpty() != in_crowds
 
 
+def test_the_terms_of_a_bug_are_not_shuffled_once_per_pair(spark):
+    rng = random.Random(28)
+    pool = [f"frame{number}" for number in range(320)]
+    texts = list(enumerate(rng.sample(pool, 300) for _ in range(115)))
+    probes, bugs = texts[15:], texts[:15]
+    with patch.object(nearest, "_best_matches", wraps=nearest._best_matches) as score:
+        found = rows(nearest_bugs(*(local_table(spark, side, DOCUMENTS) for side in (probes, bugs))))
+    assert share_of_best_matches(found, probes, bugs) == 1
+    with settings(spark, AS_IF_LARGE):
+        shuffled = sum(plan_metrics(nearest._best_matches(*score.call_args_list[0].args), "Exchange", "dataSize"))
+    bytes_of_terms = 16 * 300 * len(texts)
+    assert shuffled < 4 * bytes_of_terms
+
+
 def test_nothing_is_near_in_an_empty_corpus(spark):
     assert rows(nearest_bugs(local_table(spark, [(1, ["a"])], DOCUMENTS), local_table(spark, [], DOCUMENTS))) == []
