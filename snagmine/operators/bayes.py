@@ -4,7 +4,7 @@
 codes outgrows. Here only the pairs of class and term that occur are stored, and scoring is a join.
 
 Where the classes are few, the joined rows are added up by one plain sum per class, also before the shuffle. Among many
-classes, a document scores only those that its terms point to.
+classes, a common term has a long row. Documents are then scored in blocks, each of which gets that row only once.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmine.folders import is_committed
-from snagmine.functions.arrays import let, term_counts
+from snagmine.functions.arrays import let
 from snagmine.functions.geometry import TIE_TOLERANCE
+from snagmine.operators.class_blocks import best_classes
 from snagmine.operators.lookup import fits_broadcast, lookup
 from snagmine.scratch import materialize
 from snagmine.sources.tables import read_output, write_output
@@ -25,6 +26,8 @@ from snagmine.sources.tables import read_output, write_output
 SMOOTHING = 1.0
 # Up to this many classes each have a bit in a term's mask and a sum of their own. It affects only the cost.
 FEW_CLASSES = 64
+# Among more classes, documents with about this many terms in all are scored together. It affects only the cost.
+BLOCK_TERMS = 1 << 18
 
 # No term is empty. Every document is given this one, through which it meets the classes that can win
 # without sharing a term with it.
@@ -61,13 +64,14 @@ class NaiveBayes:
         The other columns must identify a document. Unknown terms are ignored, so with no known term the
         prior decides. Ties go to the least label. An empty model predicts null.
         """
+        keys = documents.drop("terms").columns
+        if not 0 < len(self._first_labels) <= FEW_CLASSES:
+            return self._classify_in_blocks(documents, keys)
         if not fits_broadcast(self.terms):
             # The join will then depend on the size and the keys of the documents.
             documents = materialize(documents)
-        keys = documents.drop("terms").columns
-        score = self._score_all if 0 < len(self._first_labels) <= FEW_CLASSES else self._score_contenders
         winner = F.inline(F.array(let(F.col("scores"), _winner))).alias("predicted", "score")
-        return score(documents, keys).select(*keys, "n_known", winner)
+        return self._score_all(documents, keys).select(*keys, "n_known", winner)
 
     @cached_property
     def _first_labels(self) -> list:
@@ -107,19 +111,25 @@ class NaiveBayes:
         values = let(F.col("gains"), lambda gains: F.transform("classes", lambda entry: score(entry, gains)))
         return _with_totals(summed, rosters, self.by).withColumn("scores", F.map_from_arrays("classes.label", values))
 
-    def _score_contenders(self, documents: DataFrame, keys: list[str]) -> DataFrame:
-        """The same as `_score_all`, but only for the classes that share a term or can win without one."""
-        entry_point = F.struct(F.lit(_ANY_DOCUMENT).alias("term"), F.lit(0).cast("bigint").alias("tf"))
-        counts = F.array_append(term_counts(F.col("terms")), entry_point)
-        occurrences = documents.select(*keys, F.inline(counts).alias("term", "n"))
-
-        found = lookup(occurrences, self.terms.unionByName(self._contenders()), [*self.by, "term"], "left")
-        known = found.where(F.col("evidence").isNotNull() | (F.col("term") == _ANY_DOCUMENT))
-        sighting = F.when(F.col("evidence").isNotNull(), F.struct("n", "evidence"))
-        gathered = known.groupBy(*keys).agg(
-            F.sum("n").cast("int").alias("n_known"), F.collect_list(sighting).alias("sightings")
-        )
-        return gathered.withColumn("scores", _class_scores(F.col("sightings"), F.col("n_known"), self.label_type))
+    def _classify_in_blocks(self, documents: DataFrame, keys: list[str]) -> DataFrame:
+        """`classify` for any number of classes. A block scores those that share a term with it or can win without."""
+        whole = documents.groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
+        numbered = materialize(whole.withColumn("_row", F.monotonically_increasing_id()))
+        sizes = numbered.groupBy(*self.by).agg(F.sum(F.size("terms") + 1).alias("n_terms"))
+        n_blocks = 1 + (sizes.select(F.max("n_terms")).first()[0] or 0) // BLOCK_TERMS
+        block = [*self.by, "_block"]
+        dealt = numbered.withColumn("_block", F.pmod(F.hash("_row"), F.lit(n_blocks))).select(*block, "_row", "terms")
+
+        occurrences = dealt.select(*block, F.explode(F.array_append("terms", _ANY_DOCUMENT)).alias("term"))
+        asked = materialize(occurrences.distinct().groupBy(*self.by, "term").agg(F.collect_list("_block").alias("to")))
+        # The model is never the side to broadcast: its rows are many times larger in memory than in their files.
+        asked = asked.hint("broadcast" if fits_broadcast(asked) else "merge")
+        found = self.terms.unionByName(self._contenders()).join(asked, [*self.by, "term"])
+        sent = found.select(*self.by, F.explode("to").alias("_block"), "term", "evidence")
+
+        schema = f"_row bigint, n_known int, predicted {self.label_type}, score double"
+        best = dealt.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(best_classes, schema)
+        return numbered.join(best, "_row").select(*keys, "n_known", "predicted", "score")
 
     def _contenders(self) -> DataFrame:
         """The row of `terms` for the empty term.
@@ -157,19 +167,6 @@ def _evidence(tf: Column, gain: Column) -> Column:
     return F.struct("label", tf.alias("tf"), gain.alias("gain"), "log_prior", "log_unseen")
 
 
-def _class_scores(sightings: Column, n_known: Column, label_type: str) -> Column:
-    """A map from each class that a document's terms point to, to its score. It is built within the document's row."""
-
-    def add(scores: Column, sighting: Column) -> Column:
-        def raised(_, score: Column, entry: Column) -> Column:
-            so_far = F.coalesce(score, entry["log_prior"] + n_known * entry["log_unseen"])
-            return so_far + F.coalesce(sighting["n"] * entry["gain"], F.lit(0.0))
-
-        return F.map_zip_with(scores, F.map_from_arrays(sighting["evidence"]["label"], sighting["evidence"]), raised)
-
-    return F.aggregate(sightings, F.create_map().cast(f"map<{label_type}, double>"), add)
-
-
 def _winner(scores: Column) -> Column:
     """The least label among those that tie for the best score, with its score; null if there is none."""
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from snagmine.operators import bayes, evaluation
 from snagmine.operators.bayes import FEW_CLASSES, NaiveBayes, fit_classifier
 from snagmine.scratch import local_table
-from tests.support import AS_IF_LARGE, assert_rows, rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, plan_metrics, rows, settings
 
 TRAINING = "id bigint, kind int, terms array<string>"
 DOCUMENTS = "id bigint, terms array<string>"
@@ -61,6 +61,15 @@ def test_every_class_can_win_with_a_full_mask_and_beyond_it_when_nothing_is_broa
         assert_rows(model.classify(local_table(spark, documents, DOCUMENTS)), expected)
 
 
+def test_rows_with_one_key_or_none_are_one_document_among_many_classes(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "FEW_CLASSES", 0)
+    training = [(1, 0, ["a", "b"]), (2, 1, ["b", "c"])]
+    model = fit_classifier(local_table(spark, training, TRAINING), "kind")
+    documents = local_table(spark, [(1, ["a"]), (1, ["c", "c"]), (None, ["a", None]), (None, ["a"])], DOCUMENTS)
+    merged = [(1, ["a", "c", "c"]), (None, ["a", "a"])]
+    assert_rows(model.classify(documents), [(bug, *textbook_prediction(training, terms, 1.0)) for bug, terms in merged])
+
+
 def test_parameters_equal_those_of_sparks_dense_model(spark):
     training = local_table(spark, [(1, 0, ["a", "a", "b"]), (2, 0, ["c"]), (3, 1, ["b", "c", "c"])], TRAINING)
     vectorizer = CountVectorizerModel.from_vocabulary(["a", "b", "c"], "terms", "features")
@@ -90,6 +99,14 @@ def test_a_held_out_bug_never_learns_from_its_own_label(spark):
     assert_rows(predictions, [(bug, bug % 5, kind, kind % 2) for bug, kind, _ in bugs])
 
 
+def test_cross_validation_among_many_classes_shuffles_little_per_bug(spark):
+    bugs = [(bug, bug % 101, ["common", f"own{bug % 101}"]) for bug in range(3030)]
+    with settings(spark, AS_IF_LARGE):
+        predictions = evaluation.held_out_predictions(local_table(spark, bugs, TRAINING), "kind")
+        assert_rows(predictions, [(bug, bug % 5, kind, kind) for bug, kind, _ in bugs])
+        assert sum(plan_metrics(predictions, "Exchange", "dataSize")) < 500 * len(bugs)
+
+
 def test_a_lone_fold_scores_nothing(spark):
     predictions = evaluation.held_out_predictions(local_table(spark, [(5, 1, ["a"]), (10, 1, ["a"])], TRAINING), "kind")
     assert_rows(evaluation.fold_accuracy(predictions, "kind"), [(0, 2, 0, 0.0, 0.0)])
