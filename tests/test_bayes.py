@@ -61,6 +61,18 @@ def test_every_class_can_win_with_a_full_mask_and_beyond_it_when_nothing_is_broa
         assert_rows(model.classify(local_table(spark, documents, DOCUMENTS)), expected)
 
 
+def test_the_classes_of_a_common_term_travel_once_per_block_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "BLOCK_TERMS", 4000, raising=False)
+    training = [(kind, kind, ["common", f"own{kind}"]) for kind in range(100)]
+    documents = [(bug, ["common", f"own{bug % 100}", "unknown"]) for bug in range(3000)]
+    model = fit_classifier(local_table(spark, training, TRAINING), "kind")
+    expected = [textbook_prediction(training, terms, 1.0) for _, terms in documents[:100]]
+    with settings(spark, AS_IF_LARGE):
+        predicted = model.classify(local_table(spark, documents, DOCUMENTS))
+        assert_rows(predicted, [(bug, *expected[bug % 100]) for bug, _ in documents])
+        assert sum(plan_metrics(predicted, "Exchange", "dataSize")) < 500 * len(documents)
+
+
 def test_rows_with_one_key_or_none_are_one_document_among_many_classes(spark, monkeypatch):
     monkeypatch.setattr(bayes, "FEW_CLASSES", 0)
     training = [(1, 0, ["a", "b"]), (2, 1, ["b", "c"])]
