@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from snagmine.folders import is_committed
 from snagmine.functions.arrays import array_sum, ordered_list
 from snagmine.operators import topic_batches
-from snagmine.operators.lookup import lookup
+from snagmine.operators.lookup import lookup, task_count
 from snagmine.operators.numbering import number_rows
 from snagmine.scratch import Relay, local_table, materialize
 from snagmine.sources.tables import read_output, write_output
@@ -31,7 +31,7 @@ MAX_PASSES = 30
 TOPIC_PRIOR_MASS = 50
 TERM_PRIOR_MASS = 200
 
-# The most probabilities that are ever broadcast: 32 MB of doubles.
+# The most probabilities that a fit broadcasts, in all its passes together: 32 MB of doubles.
 BROADCAST_VALUES = 4_000_000
 # How often a document's mix of topics is refined within a pass, and when the mix itself is the result.
 FITTING_STEPS = 5
@@ -100,6 +100,7 @@ class _SplitVectors:
     within_head: DataFrame
     reaching: DataFrame | None = None
     tail_entries: DataFrame | None = None
+    n_parts: int | None = None
 
     @classmethod
     def of(cls, vectors: DataFrame, vocab_size: int, head_size: int) -> Self:
@@ -107,7 +108,9 @@ class _SplitVectors:
             return cls(vectors)
         reaches_tail = F.element_at("indices", -1) >= head_size
         entries = vectors.select("id", F.explode("indices").alias("term_id")).where(F.col("term_id") >= head_size)
-        return cls(vectors.where(~reaches_tail), vectors.where(reaches_tail), entries)
+        # Every task of every pass reports its counts of the head, so there are no more tasks than the vectors need.
+        n_parts = min(task_count(vectors), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return cls(vectors.where(~reaches_tail), vectors.where(reaches_tail), entries, n_parts)
 
     @contextmanager
     def laid_out(self) -> Iterator[Self]:
@@ -115,11 +118,10 @@ class _SplitVectors:
         if self.reaching is None:
             yield self
             return
-        n_parts = int(self.reaching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sides = ((self.reaching, "id"), (self.tail_entries, "term_id"))
-        kept = [side.repartition(n_parts, key).sortWithinPartitions(key).persist() for side, key in sides]
+        kept = [side.repartition(self.n_parts, key).sortWithinPartitions(key).persist() for side, key in sides]
         try:
-            yield type(self)(self.within_head, *kept)
+            yield type(self)(self.within_head, *kept, self.n_parts)
         finally:
             for side in kept:
                 side.unpersist()
@@ -131,8 +133,10 @@ class _SplitVectors:
         head, vectors = topics.head, self.within_head.withColumn("tail", F.array().cast("array<double>"))
         if self.reaching is not None:
             listed = F.flatten(ordered_list(F.col("probabilities"), F.col("term_id"))).alias("tail")
-            tails = self.tail_entries.join(topics.tail, "term_id").groupBy("id").agg(listed)
-            vectors = vectors.unionByName(self.reaching.join(tails, "id"))
+            # A broadcast would take the tail through the driver after all, once in every pass.
+            entries = self.tail_entries.join(topics.tail.hint("merge"), "term_id")
+            tails = entries.repartition(self.n_parts, "id").groupBy("id").agg(listed)
+            vectors = vectors.unionByName(self.reaching.join(tails.hint("merge"), "id"))
         return vectors.mapInArrow(lambda batches: task(batches, head.value, alpha, steps), schema)
 
 
@@ -236,7 +240,7 @@ def fit_topics(
     """Fit topics to non-empty ``(id, indices, weights)`` vectors, whose weights act as counts.
 
     All passes are run, and each reads `vectors` once. The model depends on `seed`, but neither on the partitioning
-    nor on `broadcast_values`.
+    nor on `broadcast_values`. The passes share that number, since each fetches and broadcasts its head anew.
     """
     vocab_size = vocabulary.count()
     alpha = TOPIC_PRIOR_MASS / n_topics + 1
@@ -247,7 +251,8 @@ def fit_topics(
         return TopicModel.of(terms.withColumn("counts", no_counts), n_topics, alpha, beta)
 
     counts = terms.select("term_id", _random_counts(n_topics, seed).alias("counts"))
-    head_size, relay, previous = _head_size(n_topics, vocab_size, broadcast_values), Relay(), None
+    head_size = _head_size(n_topics, vocab_size, broadcast_values // max(max_passes, 1))
+    relay, previous = Relay(), None
     with _SplitVectors.of(vectors, vocab_size, head_size).laid_out() as split:
         for _ in range(max_passes):
             counts = relay.store(counts) if head_size < vocab_size else counts

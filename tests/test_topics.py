@@ -11,7 +11,7 @@ import pytest
 from snagmine.operators import topics
 from snagmine.plans.topics import learn_topics
 from snagmine.scratch import local_table, materialize
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan_metrics, rows
 
 CORPUS = "id bigint, short_desc string, resolution string, terms array<string>"
 THEMES = ("net", "gui", "sql")
@@ -81,6 +81,18 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(run):
     assert_rows(whole.with_shares(run.vectors, broadcast_values=60), rows(whole.with_shares(run.vectors)))
 
 
+def test_all_passes_together_broadcast_no_more_than_is_allowed(spark, run):
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        topics.fit_topics(run.vectors, run.model.terms, seed=1, n_topics=3, max_passes=3, broadcast_values=100)
+    assert broadcast.call_count == 3
+    assert sum(call.args[0].size for call in broadcast.call_args_list) <= 100
+
+
+def test_a_small_tail_does_not_pass_through_the_driver_either(run):
+    shares = run.model.with_shares(run.vectors, broadcast_values=60)
+    assert plan_metrics(shares, "BroadcastExchange", "numOutputRows") == []
+
+
 def test_perplexity_equals_its_definition(run):
     matrix, totals, log_likelihood = probability_matrix(run.model), np.zeros(31), 0.0
     for indices, weights, shares in rows(run.model.with_shares(run.vectors).select("indices", "weights", "shares")):
