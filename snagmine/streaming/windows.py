@@ -4,14 +4,13 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snagmine.functions.text import raw_words
 from snagmine.operators.bayes import NaiveBayes
 from snagmine.operators.messages import LATE_AFTER, arriving_bugs, message_corpus
-from snagmine.operators.numbering import top_per_group
 from snagmine.session import overridden
 from snagmine.streaming.sink import BatchTable, Transform, append_to_folder
 
@@ -19,6 +18,8 @@ WINDOW_SECONDS = 300
 SLIDE_SECONDS = 10
 # Windows are summed per key and hour, so that a hot key's history is spread over the tasks.
 BLOCK_SECONDS = 3600
+# More seconds than lie between any two timestamps.
+ALL_SECONDS = 10**14
 
 WORD_COUNTS = "window_start timestamp, window_end timestamp, word string, n bigint"
 # Spark's watermark starts at 1970 and would drop everything older, so times are windowed this much later.
@@ -79,13 +80,21 @@ def _sliding_counts(
     def sum_windows(panes: DataFrame) -> DataFrame:
         first, last = F.col("pane") - (WINDOW_SECONDS - SLIDE_SECONDS), F.col("pane")
         blocks = F.array_distinct(F.array(*(start - F.pmod(start, BLOCK_SECONDS) for start in (first, last))))
-        last_in_block = F.col("block") + (BLOCK_SECONDS - SLIDE_SECONDS)
-        starts = F.sequence(F.greatest(first, "block"), F.least(last, last_in_block), F.lit(SLIDE_SECONDS))
+        enters = F.struct(F.greatest(first, "block").alias("since"), "n")
+        gone = F.least(last + SLIDE_SECONDS, F.col("block") + BLOCK_SECONDS)
+        leaves = F.struct(gone.alias("since"), (-F.col("n")).alias("n"))
         needed = panes.where(period.holds(F.col("pane"), WINDOW_SECONDS - SLIDE_SECONDS))
-        # The shuffle comes before the thirtyfold expansion.
         spread = needed.withColumn("block", F.explode(blocks)).repartition(key, "block")
-        windows = spread.withColumn("start", F.explode(starts)).where(period.holds(F.col("start")))
-        return windows.groupBy(key, "block", "start").agg(F.sum("n").alias("n")).select(
+        changes = spread.select(key, "block", F.inline(F.array(enters, leaves)))
+        # A count changes only where a pane enters or leaves the window. The thirtyfold expansion comes after the
+        # running sum of these changes, so its rows are neither shuffled nor held in memory.
+        in_order = Window.partitionBy(key, "block").orderBy("since")
+        count = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        levels = changes.select(key, "since", F.lead("since").over(in_order).alias("until"), count.alias("n"))
+        lasting = levels.where((F.col("n") > 0) & (F.col("since") < F.col("until")))
+        starts = F.sequence("since", F.col("until") - SLIDE_SECONDS, F.lit(SLIDE_SECONDS))
+        windows = lasting.withColumn("start", F.explode(starts)).where(period.holds(F.col("start")))
+        return windows.select(
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + WINDOW_SECONDS).alias("window_end"),
             key,
@@ -113,8 +122,10 @@ def class_counts(
 
 def peak_windows(counts: DataFrame, key: str) -> DataFrame:
     """``(<key>, window_start, window_end, n)``: the window with each key's highest count; of equal ones the first."""
-    busiest = top_per_group(counts, [key], [F.desc("n"), "window_start"], 1, "rank")
-    return busiest.select(key, "window_start", "window_end", "n")
+    # With both criteria in one number, a task keeps a row per key. For a struct or a rank it would sort all windows.
+    merit = F.col("n").cast("decimal(19, 0)") * ALL_SECONDS - F.unix_seconds("window_start")
+    bounds = (F.max_by(bound, "_merit").alias(bound) for bound in ("window_start", "window_end"))
+    return counts.withColumn("_merit", merit).groupBy(key).agg(*bounds, F.max("n").alias("n"))
 
 
 def publish_closed_word_counts(

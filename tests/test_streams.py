@@ -22,7 +22,7 @@ from snagmine.sources.sharded import SHARD_BYTES
 from snagmine.sources.tables import read_table
 from snagmine.streaming import intake, sink, tagging, terms, topics, windows
 from snagmine.streaming.source import from_kafka, open_topic
-from tests.support import assert_matches_sql, assert_rows, rows, settings, write_parquet
+from tests.support import assert_matches_sql, assert_rows, plan_metrics, rows, settings, write_parquet
 from tests.trackers import messy_tracker
 
 OWN_QUERIES = ("STREAM_ARCHIVE", "STREAM_CLOSED_WORD_COUNTS", "STREAM_WORD_PEAKS")
@@ -204,6 +204,20 @@ def test_a_period_has_the_same_windows_as_the_whole_history_and_scans_only_their
     assert "GreaterThanOrEqual(pane,3590), LessThan(pane,3900)" in plan
 
 
+@pytest.fixture
+def scattered_counts(spark, tmp_path):
+    """Three million windows: a hundred words that each come a thousand times, never twice within a window."""
+    panes = spark.range(100_000).selectExpr("id DIV 100 * 310 AS pane", "string(id % 100) AS word", "1L AS n")
+    panes.write.parquet(f"{tmp_path}/words/batch_id=0")
+    return windows.word_counts(spark, f"{tmp_path}/words").result()
+
+
+def test_finding_peaks_holds_no_row_per_window_in_memory(scattered_counts):
+    peaks = windows.peak_windows(scattered_counts, "word")
+    assert_rows(peaks, [(str(word), -290, 10, 1) for word in range(100)])
+    assert sum(plan_metrics(peaks, "Sort|HashAggregate", "peakMemory")) < 16 * 3_000_000
+
+
 def test_the_words_command_shows_the_busiest_windows_of_a_period(spark, log, tmp_path, capsys):
     log.send("early early early crash", second=0)
     log.send("crash", "crash hang", second=7200)
