@@ -8,7 +8,7 @@ import xxhash
 
 from snagmine.llm import simhash
 from snagmine.llm.components import connected_components
-from snagmine.scratch import local_table
+from snagmine.scratch import local_table, materialize
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows, plan_metrics, rows, settings
 
@@ -109,10 +109,13 @@ def test_the_other_columns_decide_between_rows_of_the_same_id_and_text(spark):
 def test_dropping_near_duplicates_broadcasts_no_more_than_a_row_per_document(spark):
     rng = random.Random(3)
     texts = [prose(rng, 20) for _ in range(50)]
-    with patch.object(simhash, "materialize", wraps=simhash.materialize) as store:
+
+    def store(frame):
+        assert all(n_rows <= len(texts) for n_rows in plan_metrics(frame, "BroadcastExchange", "numOutputRows"))
+        return materialize(frame)
+
+    with patch.object(simhash, "materialize", store):
         assert simhash.drop_near_duplicates(documents(spark, texts)).count() == len(texts)
-    for call in store.call_args_list:
-        assert all(n_rows <= len(texts) for n_rows in plan_metrics(call.args[0], "BroadcastExchange", "numOutputRows"))
 
 
 def test_no_documents_give_no_groups(spark):
