@@ -212,6 +212,11 @@ def scattered_counts(spark, tmp_path):
     return windows.word_counts(spark, f"{tmp_path}/words").result()
 
 
+def test_summing_panes_holds_no_row_per_window_in_memory(scattered_counts):
+    assert rows(scattered_counts.groupBy("n").count()) == [(1, 3_000_000)]
+    assert sum(plan_metrics(scattered_counts, "Sort|HashAggregate", "peakMemory")) < 16 * 3_000_000
+
+
 def test_finding_peaks_holds_no_row_per_window_in_memory(scattered_counts):
     peaks = windows.peak_windows(scattered_counts, "word")
     assert_rows(peaks, [(str(word), -290, 10, 1) for word in range(100)])
