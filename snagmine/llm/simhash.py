@@ -54,18 +54,20 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
     marked = materialize(fingerprints(documents, shingle_words))
 
     def name_groups() -> DataFrame:
-        distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        holders = F.min("doc_id").alias("first_id"), (F.count("*") > 1).alias("is_shared")
+        distinct = materialize(marked.groupBy("fingerprint").agg(*holders))
         components = connected_components(materialize(spanning_links(distinct, max_distance)))
+        # A document that is alone names its own group. Leaving those out keeps the corpus out of both broadcasts.
         members = materialize(
-            distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left").withColumn(
-                "component", F.coalesce("component", "fingerprint")
-            )
+            distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+            .where(F.col("is_shared") | F.col("component").isNotNull())
+            .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
         )
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
         return lookup(members, names, "component").select("fingerprint", "component_id")
 
-    groups = run_phase(documents.sparkSession, name_groups)
-    return lookup(marked, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = lookup(marked, run_phase(documents.sparkSession, name_groups), "fingerprint", "left")
+    return named.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

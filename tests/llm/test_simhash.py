@@ -74,6 +74,14 @@ def test_the_variants_of_fingerprints_are_not_broadcast_however_small_their_file
     assert plan_metrics(simhash.spanning_links(distinct, 3), "BroadcastExchange", "numOutputRows") == []
 
 
+def test_documents_without_a_near_duplicate_are_not_broadcast(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 20) for _ in range(50)]
+    groups = simhash.near_duplicate_groups(documents(spark, [*texts, texts[7]]))
+    assert plan_metrics(groups, "BroadcastExchange", "numOutputRows") == [1]
+    assert rows(groups.select("doc_id", "component_id")) == [*((doc, doc) for doc in range(50)), (50, 7)]
+
+
 def test_components_need_no_task_that_holds_all_links(spark):
     links = [(i, i + 1) for i in range(120)] + [(-1, leaf) for leaf in range(1000, 1200)] + [(500, 501)]
     found = rows(connected_components(local_table(spark, links, "a bigint, b bigint"), task_links=4))
