@@ -4,14 +4,17 @@
 codes outgrows. Here only the pairs of class and term that occur are stored, and scoring is a join.
 
 Where the classes are few, the joined rows are added up by one plain sum per class, also before the shuffle. Among many
-classes, a common term has a long row. Documents are then scored in blocks, each of which gets that row only once.
+classes, a common term has a long row. Documents are then scored in blocks. The rows that most blocks need are
+broadcast, up to a fixed size, and each of the others goes once to every block that holds its term.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from snagmine.functions.arrays import let
 from snagmine.functions.geometry import TIE_TOLERANCE
 from snagmine.operators.class_blocks import best_classes
 from snagmine.operators.lookup import fits_broadcast, lookup
+from snagmine.operators.numbering import number_rows
 from snagmine.scratch import materialize
 from snagmine.sources.tables import read_output, write_output
 
@@ -28,10 +32,8 @@ SMOOTHING = 1.0
 FEW_CLASSES = 64
 # Among more classes, documents with about this many terms in all are scored together. It affects only the cost.
 BLOCK_TERMS = 1 << 18
-
-# No term is empty. Every document is given this one, through which it meets the classes that can win
-# without sharing a term with it.
-_ANY_DOCUMENT = ""
+# The most bytes of a model that are broadcast to these blocks. It affects only the cost.
+BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ class NaiveBayes:
         return _with_totals(summed, rosters, self.by).withColumn("scores", F.map_from_arrays("classes.label", values))
 
     def _classify_in_blocks(self, documents: DataFrame, keys: list[str]) -> DataFrame:
-        """`classify` for any number of classes. A block scores those that share a term with it or can win without."""
+        """`classify` for any number of classes. A block gets each class once, and its terms name them by number."""
         whole = documents.groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
         numbered = materialize(whole.withColumn("_row", F.monotonically_increasing_id()))
         sizes = numbered.groupBy(*self.by).agg(F.sum(F.size("terms") + 1).alias("n_terms"))
@@ -120,33 +122,33 @@ class NaiveBayes:
         block = [*self.by, "_block"]
         dealt = numbered.withColumn("_block", F.pmod(F.hash("_row"), F.lit(n_blocks))).select(*block, "_row", "terms")
 
-        occurrences = dealt.select(*block, F.explode(F.array_append("terms", _ANY_DOCUMENT)).alias("term"))
-        asked = materialize(occurrences.distinct().groupBy(*self.by, "term").agg(F.collect_list("_block").alias("to")))
-        # The model is never the side to broadcast: its rows are many times larger in memory than in their files.
-        asked = asked.hint("broadcast" if fits_broadcast(asked) else "merge")
-        found = self.terms.unionByName(self._contenders()).join(asked, [*self.by, "term"])
-        sent = found.select(*self.by, F.explode("to").alias("_block"), "term", "evidence")
+        roster = number_rows(self.classes.drop("n_docs"), [*self.by, "label"], "_class")
+        found = self._rows_for(dealt, roster)
+        is_common = _most_wanted(found) if n_blocks > 1 else F.lit(False)
+        common = found.sparkSession.sparkContext.broadcast(found.where(is_common).drop(*self.by, "to").toArrow())
+        rare = found.where(~is_common).withColumn("_block", F.explode("to")).drop("to")
+        rosters = roster.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        sent = rare.unionByName(rosters, allowMissingColumns=True)
+
+        def score_block(documents: pa.Table, model: pa.Table) -> pa.Table:
+            return best_classes(documents, model, common.value)
 
         schema = f"_row bigint, n_known int, predicted {self.label_type}, score double"
-        best = dealt.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(best_classes, schema)
+        best = dealt.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(score_block, schema)
         return numbered.join(best, "_row").select(*keys, "n_known", "predicted", "score")
 
-    def _contenders(self) -> DataFrame:
-        """The row of `terms` for the empty term.
-
-        Of the classes with equally many documents only two can win on no shared term: the least label,
-        when no term is known, and otherwise the one that is least surprised by a term it lacks. N
-        documents make fewer than sqrt(2N) different class sizes, however many classes there are.
-        """
-        entry = _evidence(F.lit(0).cast("bigint"), F.lit(0.0))
-        per_size = self.classes.groupBy(*self.by, "n_docs").agg(
-            F.array(F.min(entry), F.min_by(entry, F.struct(-F.col("log_unseen"), "label"))).alias("entries")
-        )
-        return (
-            per_size.select(*self.by, F.lit(_ANY_DOCUMENT).alias("term"), F.explode("entries").alias("entry"))
-            .groupBy(*self.by, "term")
-            .agg(F.collect_set("entry").alias("evidence"))
-        )
+    def _rows_for(self, dealt: DataFrame, roster: DataFrame) -> DataFrame:
+        """Each known ``term`` of the documents, the blocks that it goes ``to``, its ``classes`` and their ``gains``."""
+        term, label = [*self.by, "term"], [*self.by, "label"]
+        occurrences = dealt.select(*self.by, "_block", F.explode("terms").alias("term"))
+        asked = materialize(occurrences.distinct().groupBy(*term).agg(F.collect_list("_block").alias("to")))
+        # The model is never the side to broadcast: its rows are many times larger in memory than in their files.
+        wanted = asked.select(*term).hint("broadcast" if fits_broadcast(asked) else "merge")
+        entries = self.terms.join(wanted, term, "left_semi").select(*term, F.inline("evidence"))
+        gains = lookup(entries.select(*term, "label", "gain"), roster.select(*label, "_class"), label)
+        listed = gains.groupBy(*term).agg(F.collect_list(F.struct("_class", "gain")).alias("evidence"))
+        lists = F.col("evidence._class").alias("classes"), F.col("evidence.gain").alias("gains")
+        return materialize(listed.join(asked.hint("merge"), term).select(*term, "to", *lists))
 
     def save(self, folder: str) -> Self:
         """Write the model and return the written copy. The classes go last and mark it as complete."""
@@ -167,6 +169,16 @@ def _evidence(tf: Column, gain: Column) -> Column:
     return F.struct("label", tf.alias("tf"), gain.alias("gain"), "log_prior", "log_unseen")
 
 
+def _most_wanted(found: DataFrame) -> Column:
+    """Whether a term is among those that go ``to`` the most blocks and together fit in `BROADCAST_BYTES`."""
+    # Levels of demand are few at any size. The hash splits each, so that a level can be taken in part.
+    level = F.floor(4 * F.log2(F.size("to"))) * 64 + F.pmod(F.xxhash64("term"), F.lit(64))
+    n_bytes = F.octet_length("term") + 12 * (F.size("classes") + 1).cast("bigint")
+    levels = sorted(found.where(F.size("to") > 1).groupBy(level).agg(F.sum(n_bytes)).collect(), reverse=True)
+    n_fitting = sum(total <= BROADCAST_BYTES for total in accumulate(size for _, size in levels))
+    return level >= levels[n_fitting - 1][0] if n_fitting else F.lit(False)
+
+
 def _winner(scores: Column) -> Column:
     """The least label among those that tie for the best score, with its score; null if there is none."""
 

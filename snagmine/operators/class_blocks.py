@@ -16,33 +16,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORES_AT_ONCE = 1 << 18
 
 
-def best_classes(documents: pa.Table, model: pa.Table) -> pa.Table:
-    """``(_row, n_known, predicted, score)`` for documents ``(_row, terms)`` and model rows ``(term, evidence)``."""
-    terms, evidence = documents["terms"].combine_chunks(), model["evidence"].combine_chunks()
+def best_classes(documents: pa.Table, sent: pa.Table, common: pa.Table) -> pa.Table:
+    """``(_row, n_known, predicted, score)`` for documents ``(_row, terms)``.
+
+    `sent` has rows ``(term, classes, gains)`` and, for each of the consecutive numbers of one classifier's classes, a
+    row ``(_class, label, log_prior, log_unseen)``. `common` has more rows of the first kind, of any classifier.
+    """
+    roster = sent.filter(sent["_class"].is_valid()).sort_by("_class")
+    numbers, log_prior, log_unseen = (roster[name].to_numpy() for name in ("_class", "log_prior", "log_unseen"))
+    is_own = np.isin(pc.list_element(common["classes"], 0).to_numpy(), numbers)
+    rare = sent.filter(sent["_class"].is_null()).select(common.column_names).cast(common.schema)
+    model = pa.concat_tables([common.filter(is_own), rare])
+
+    terms = documents["terms"].combine_chunks()
     found = pc.index_in(terms.flatten(), model["term"].combine_chunks())
     owners = terms.value_parent_indices().filter(found.is_valid()).to_numpy()
     n_known = np.bincount(owners, minlength=len(terms)).astype(np.int32)
     cells, tfs = np.unique(owners * len(model) + found.drop_null().to_numpy(), return_counts=True)
     owners, model_rows = np.divmod(cells, len(model))
 
-    entries, lengths = evidence.flatten(), evidence.value_lengths().to_numpy()
-    labels = pc.unique(entries.field("label")).sort()
-    classes, gains = pc.index_in(entries.field("label"), labels).to_numpy(), entries.field("gain").to_numpy()
-    log_prior, log_unseen = np.zeros((2, len(labels)))
-    log_prior[classes], log_unseen[classes] = entries.field("log_prior"), entries.field("log_unseen")
+    lengths, gains = pc.list_value_length(model["gains"]).to_numpy(), pc.list_flatten(model["gains"]).to_numpy()
+    classes = pc.list_flatten(model["classes"]).to_numpy()
 
     def winners(first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         scores = log_prior + n_known[first:end, None] * log_unseen
         own = slice(*np.searchsorted(owners, [first, end]))
-        offsets, counts = (owners[own] - first) * len(labels), tfs[own]
+        offsets, counts = (owners[own] - first) * len(roster) - numbers[0], tfs[own]
         for items, places in walk(lengths, model_rows[own]):
             np.add.at(scores.reshape(-1), offsets[items] + classes[places], counts[items] * gains[places])
         least_tied = (scores >= scores.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1)
         return least_tied, scores[np.arange(len(scores)), least_tied]
 
-    predicted, score = pa.nulls(len(terms), labels.type), pa.nulls(len(terms), pa.float64())
-    if len(labels):
-        step = max(1, SCORES_AT_ONCE // len(labels))
+    predicted, score = pa.nulls(len(terms), roster["label"].type), pa.nulls(len(terms), pa.float64())
+    if len(roster) and len(terms):
+        step = max(1, SCORES_AT_ONCE // len(roster))
         best, score = map(np.concatenate, zip(*(winners(first, first + step) for first in range(0, len(terms), step))))
-        predicted = labels.take(best)
+        predicted = roster["label"].take(best)
     return pa.table({"_row": documents["_row"], "n_known": n_known, "predicted": predicted, "score": score})

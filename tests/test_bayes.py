@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import NaiveBayes as DenseNaiveBayes
@@ -73,6 +74,30 @@ def test_the_classes_of_a_common_term_travel_once_per_block_of_documents(spark,
         assert sum(plan_metrics(predicted, "Exchange", "dataSize")) < 500 * len(documents)
 
 
+def test_terms_that_all_blocks_need_are_not_shuffled_to_each(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "BLOCK_TERMS", 1000)
+    common = [f"common{number}" for number in range(50)]
+    training = [(kind, kind, [*common, f"own{kind}"]) for kind in range(100)]
+    documents = [(bug, [*common, f"own{bug % 10}"]) for bug in range(200)]
+    model = fit_classifier(local_table(spark, training, TRAINING), "kind")
+    expected = [textbook_prediction(training, terms, 1.0) for _, terms in documents[:10]]
+    predicted = model.classify(local_table(spark, documents, DOCUMENTS))
+    assert_rows(predicted, [(bug, *expected[bug % 10]) for bug, _ in documents])
+    assert sum(plan_metrics(predicted, "Exchange", "dataSize")) < 50 * len(common) * len(documents)
+
+
+def test_folds_keep_their_own_evidence_when_only_some_of_it_fits_the_broadcast(spark, monkeypatch):
+    for name, value in {"FEW_CLASSES": 0, "BLOCK_TERMS": 40, "BROADCAST_BYTES": 3000}.items():
+        monkeypatch.setattr(bayes, name, value)
+    rng = random.Random(9)
+    bugs = [(bug, rng.randrange(12), [f"t{rng.randrange(20)}" for _ in range(5)]) for bug in range(100)]
+    others = [[bug for bug in bugs if bug[0] % 5 != fold] for fold in range(5)]
+    expected = [(bug, bug % 5, kind, textbook_prediction(others[bug % 5], terms, 1.0)[1]) for bug, kind, terms in bugs]
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        assert_rows(evaluation.held_out_predictions(local_table(spark, bugs, TRAINING), "kind"), expected)
+    assert 1500 < broadcast.call_args.args[0].nbytes <= 3000
+
+
 def test_rows_with_one_key_or_none_are_one_document_among_many_classes(spark, monkeypatch):
     monkeypatch.setattr(bayes, "FEW_CLASSES", 0)
     training = [(1, 0, ["a", "b"]), (2, 1, ["b", "c"])]
